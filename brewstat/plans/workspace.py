@@ -1,9 +1,11 @@
 """Lazily built layers over one folder of raw feeds: staging -> intermediate -> marts.
 
-Every attribute is a lazy DataFrame; nothing runs until a query result is
-written or collected. Layers reused by many analyses (identity, timeline,
-panel) are plain DataFrames here; :meth:`Workspace.persist_core` caches them
-when one session runs many analyses in a row.
+Staging layers are lazy DataFrames. The four layers that many later steps
+reuse - identity, the subscription timeline, the monthly panel and the per-touch
+attribution mart - are written once to the cluster's checkpoint folder when
+first used (``materialize=True``, the default). Analyses then start from those
+rows: plans stay small, nothing upstream is recomputed, and a lost executor
+cannot send a long chain back to the raw scans.
 """
 
 from __future__ import annotations
@@ -15,16 +17,21 @@ from pyspark.sql import functions as F
 
 from brewstat.operators import catalogue, identity, marts, staging
 from brewstat.operators import subscriptions as subs_ops
+from brewstat.session import materialize
 from brewstat.sources.raw import RawSource
 
 
 class Workspace:
     """All derived tables of one source folder, built on first use."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, materialize: bool = True):
         self.spark = spark
         self.root = root
         self.raw = RawSource(spark, root)
+        self._materialize = materialize
+
+    def _shared(self, df: DataFrame) -> DataFrame:
+        return materialize(df) if self._materialize else df
 
     # ---- staging -------------------------------------------------------------------------------------------
     @cached_property
@@ -78,7 +85,7 @@ class Workspace:
     # ---- intermediate --------------------------------------------------------------------------------------
     @cached_property
     def identity(self) -> DataFrame:
-        return identity.resolve_identity(self.customers)
+        return self._shared(identity.resolve_identity(self.customers))
 
     @cached_property
     def continuity(self) -> DataFrame:
@@ -103,8 +110,8 @@ class Workspace:
     @cached_property
     def timeline(self) -> DataFrame:
         carry = (*subs_ops.SUBSCRIPTION_ATTRIBUTES, "customer_key", "acquisition_channel")
-        return subs_ops.subscription_timeline(self.subscriptions_with_person, self.events, self.payments,
-                                              self.horizon, carry)
+        return self._shared(subs_ops.subscription_timeline(
+            self.subscriptions_with_person, self.events, self.payments, self.horizon, carry))
 
     @cached_property
     def state(self) -> DataFrame:
@@ -124,8 +131,8 @@ class Workspace:
 
     @cached_property
     def panel(self) -> DataFrame:
-        return subs_ops.subscriptions_monthly(self.state, self.price_list, self.payments, self.revenue,
-                                              self.shipments)
+        return self._shared(subs_ops.subscriptions_monthly(
+            self.state, self.price_list, self.payments, self.revenue, self.shipments))
 
     @cached_property
     def conversions(self) -> DataFrame:
@@ -145,7 +152,7 @@ class Workspace:
 
     @cached_property
     def attribution(self) -> DataFrame:
-        return marts.marketing_attribution(self.journeys, self.shared_claims)
+        return self._shared(marts.marketing_attribution(self.journeys, self.shared_claims))
 
     # ---- marts ---------------------------------------------------------------------------------------------
     @cached_property
@@ -184,8 +191,3 @@ class Workspace:
         )
         return h.select(F.col("horizon_date").alias("history_end"))
 
-    def persist_core(self) -> "Workspace":
-        """Cache the layers most analyses reuse (identity, timeline, panel)."""
-        for df in (self.identity, self.timeline, self.panel):
-            df.persist()
-        return self

@@ -5,10 +5,11 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
-def build_session(master: str = "local[*]", app: str = "brewstat", shuffle_partitions: int = 8) -> SparkSession:
+def build_session(master: str = "local[*]", app: str = "brewstat", shuffle_partitions: int = 8,
+                  driver_memory: str = "16g") -> SparkSession:
     """Local session with adaptive execution on, UTC dates and no web UI.
 
     On a cluster, submit with the cluster's own settings instead; the library
@@ -17,6 +18,7 @@ def build_session(master: str = "local[*]", app: str = "brewstat", shuffle_parti
     return (
         SparkSession.builder.master(master)
         .appName(app)
+        .config("spark.driver.memory", driver_memory)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
@@ -51,3 +53,21 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
     spark.conf.set("spark.checkpoint.dir", fallback)
     spark.sparkContext.setCheckpointDir(fallback)
     return fallback
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the cluster's checkpoint folder and return it with its lineage cut.
+
+    Used for layers that many later steps reuse (identity, the attribution
+    window): later plans start from the written rows instead of re-analysing and
+    re-running the whole chain, and a lost executor cannot force a recompute of
+    it. The folder comes from ``spark.checkpoint.dir``.
+    """
+    spark = df.sparkSession
+    sc = spark.sparkContext
+    if sc.getCheckpointDir() is None:
+        root = spark.conf.get("spark.checkpoint.dir", None)
+        if not root:
+            raise RuntimeError("spark.checkpoint.dir is not set; set it to a shared folder")
+        sc.setCheckpointDir(root)
+    return df.checkpoint(eager=True)
