@@ -45,13 +45,14 @@ def stage_subscriptions(subscriptions: DataFrame) -> DataFrame:
     )
 
 
-_EVENT_FAMILY = (
-    F.when(F.col("event_type").isin("paused", "resumed"), "lifecycle_pause")
-    .when(F.col("event_type").isin("upgraded", "downgraded"), "plan_change")
-    .when(F.col("event_type").isin("payment_failed", "payment_retried_ok"), "dunning")
-    .when(F.col("event_type") == "cancelled", "churn")
-    .otherwise("creation")
-)
+def event_family(event_type: F.Column) -> F.Column:
+    return (
+        F.when(event_type.isin("paused", "resumed"), "lifecycle_pause")
+        .when(event_type.isin("upgraded", "downgraded"), "plan_change")
+        .when(event_type.isin("payment_failed", "payment_retried_ok"), "dunning")
+        .when(event_type == "cancelled", "churn")
+        .otherwise("creation")
+    )
 
 
 def stage_subscription_events(events: DataFrame) -> DataFrame:
@@ -59,7 +60,7 @@ def stage_subscription_events(events: DataFrame) -> DataFrame:
         "event_id",
         "subscription_id",
         "event_type",
-        _EVENT_FAMILY.alias("event_family"),
+        event_family(F.col("event_type")).alias("event_family"),
         F.to_date("event_date").alias("event_date"),
         month_start(F.col("event_date")).alias("event_month"),
         "previous_plan",
