@@ -1,0 +1,8 @@
+"""Queries: each function takes (spark, root) and returns a DataFrame."""
+
+from brewstat.plans import (
+    approx, attribution, demand, economics, marts, quality, reporting, retention, rfm, timeseries,
+)
+
+__all__ = ["approx", "attribution", "demand", "economics", "marts", "quality", "reporting", "retention", "rfm",
+           "timeseries"]

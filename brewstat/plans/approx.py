@@ -11,7 +11,7 @@ from brewstat.plans.workspace import Workspace
 
 def approx_monthly_buyers(spark: SparkSession, root: str) -> DataFrame:
     """Distinct identified shop buyers and active subscribers (sign-up records) per month with shop orders."""
-    ws = Workspace(spark, root)
+    ws = Workspace.of(spark, root)
     buyers = approx_distinct(ws.shop_orders.withColumnRenamed("order_month", "month"), ["month"], "customer_id",
                              "buyers")
     active = ws.state.where("is_active_eom").select(F.col("month_start").alias("month"), "customer_id")
@@ -24,7 +24,7 @@ def approx_monthly_buyers(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_order_value_quantiles(spark: SparkSession, root: str) -> DataFrame:
     """Approximate median, 90th and 99th percentile of shop order value per month and sales channel."""
-    ws = Workspace(spark, root)
+    ws = Workspace.of(spark, root)
     amounts = ws.lines.groupBy("order_id").agg(F.sum("line_amount_eur").alias("_v"))
     orders = ws.shop_orders.join(amounts, "order_id", "left").select(
         F.col("order_month").alias("month"), "sales_channel", F.coalesce(F.col("_v"), F.lit(0.0)).alias("order_value"))

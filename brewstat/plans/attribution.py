@@ -27,15 +27,16 @@ class AttributionInputs:
 
 
 def inputs(spark: SparkSession, root: str) -> AttributionInputs:
-    return AttributionInputs(Workspace(spark, root))
+    ws = Workspace.of(spark, root)
+    return ws.memo("attribution", lambda: AttributionInputs(ws))
 
 
 def touchpoint_summary(spark: SparkSession, root: str) -> DataFrame:
-    return a.touchpoint_summary(Workspace(spark, root).attribution)
+    return a.touchpoint_summary(Workspace.of(spark, root).attribution)
 
 
 def apparent_cac_monthly(spark: SparkSession, root: str) -> DataFrame:
-    ws = Workspace(spark, root)
+    ws = Workspace.of(spark, root)
     return a.apparent_cac(ws.touchpoints, ws.first_subscription, a.censor_cutoff(ws.history_end))
 
 
@@ -48,7 +49,7 @@ def shared_code_inflation(spark: SparkSession, root: str) -> DataFrame:
 
 
 def tracking_loss(spark: SparkSession, root: str) -> DataFrame:
-    return a.tracking_loss(Workspace(spark, root).touchpoints)
+    return a.tracking_loss(Workspace.of(spark, root).touchpoints)
 
 
 def attribution_gap(spark: SparkSession, root: str) -> DataFrame:

@@ -33,7 +33,8 @@ class Demand:
 
 
 def demand(spark: SparkSession, root: str) -> Demand:
-    return Demand(Workspace(spark, root))
+    ws = Workspace.of(spark, root)
+    return ws.memo("demand", lambda: Demand(ws))
 
 
 def demand_grid(spark: SparkSession, root: str) -> DataFrame:
@@ -68,7 +69,7 @@ def stockout_event_context(spark: SparkSession, root: str) -> DataFrame:
 
 
 def relaunch_price_change(spark: SparkSession, root: str) -> DataFrame:
-    ws = Workspace(spark, root)
+    ws = Workspace.of(spark, root)
     return d.relaunch_price_change(ws.products, ws.lines, ws.shop_orders)
 
 

@@ -17,31 +17,36 @@ class Economics:
 
     def __init__(self, ws: Workspace):
         self.ws = ws
-        self.attribution = AttributionInputs(ws)
+        self.attribution = ws.memo("attribution", lambda: AttributionInputs(ws))
         self.ltv = materialize(channel_ltv(ws))
         self.cross = materialize(e.cac_ltv(self.ltv, self.attribution.cac))
 
 
+def economics(spark: SparkSession, root: str) -> Economics:
+    ws = Workspace.of(spark, root)
+    return ws.memo("economics", lambda: Economics(ws))
+
+
 def cac_ltv_by_channel(spark: SparkSession, root: str) -> DataFrame:
     """LTV against loaded CAC per acquisition channel, with payback, margin and a verdict."""
-    return Economics(Workspace(spark, root)).cross
+    return economics(spark, root).cross
 
 
 def ltv_drivers(spark: SparkSession, root: str) -> DataFrame:
-    return e.ltv_drivers(channel_ltv(Workspace(spark, root)))
+    return e.ltv_drivers(channel_ltv(Workspace.of(spark, root)))
 
 
 def ranking_robustness(spark: SparkSession, root: str) -> DataFrame:
-    ec = Economics(Workspace(spark, root))
+    ec = economics(spark, root)
     return e.ranking_robustness(ec.cross, ec.ltv, ec.attribution.cac)
 
 
 def margin_sensitivity(spark: SparkSession, root: str) -> DataFrame:
-    return e.margin_sensitivity(Economics(Workspace(spark, root)).cross)
+    return e.margin_sensitivity(economics(spark, root).cross)
 
 
 def blended_economics(spark: SparkSession, root: str) -> DataFrame:
-    ec = Economics(Workspace(spark, root))
+    ec = economics(spark, root)
     return e.blended_economics(ec.cross, ec.attribution.cac, ec.attribution.gap, ec.ws.panel)
 
 
@@ -54,5 +59,5 @@ def monthly_business_series(ws: Workspace) -> DataFrame:
 
 
 def growth_kpis(spark: SparkSession, root: str) -> DataFrame:
-    series = monthly_business_series(Workspace(spark, root))
+    series = monthly_business_series(Workspace.of(spark, root))
     return e.growth_kpis(series, ["active_net_of_pauses"], ["recognized_revenue_eur", "collected_eur"])

@@ -14,103 +14,103 @@ from brewstat.plans.workspace import Workspace
 
 def stage_customers(spark: SparkSession, root: str) -> DataFrame:
     """Cleaned sign-up records with channel and email identity key."""
-    return Workspace(spark, root).customers
+    return Workspace.of(spark, root).customers
 
 
 def stage_orders(spark: SparkSession, root: str) -> DataFrame:
     """Shop and machine order headers with month and normalised sales channel."""
-    raw = Workspace(spark, root).raw
+    raw = Workspace.of(spark, root).raw
     return staging_ops.stage_orders(raw.shop_orders, raw.machine_orders)
 
 
 def stage_subscriptions(spark: SparkSession, root: str) -> DataFrame:
-    return Workspace(spark, root).subscriptions
+    return Workspace.of(spark, root).subscriptions
 
 
 def stage_subscription_events(spark: SparkSession, root: str) -> DataFrame:
-    return Workspace(spark, root).events
+    return Workspace.of(spark, root).events
 
 
 def stage_payments(spark: SparkSession, root: str) -> DataFrame:
-    return Workspace(spark, root).payments
+    return Workspace.of(spark, root).payments
 
 
 def stage_touchpoints(spark: SparkSession, root: str) -> DataFrame:
-    return Workspace(spark, root).touchpoints
+    return Workspace.of(spark, root).touchpoints
 
 
 def consolidate_order_lines(spark: SparkSession, root: str) -> DataFrame:
-    return Workspace(spark, root).lines
+    return Workspace.of(spark, root).lines
 
 
 def stage_catalogue(spark: SparkSession, root: str) -> DataFrame:
     """Staged products (shipments, machines and stores are staged alongside in :class:`Workspace`)."""
-    return Workspace(spark, root).products
+    return Workspace.of(spark, root).products
 
 
 def resolve_identity(spark: SparkSession, root: str) -> DataFrame:
-    return Workspace(spark, root).identity.select(*identity_ops.IDENTITY_COLUMNS)
+    return Workspace.of(spark, root).identity.select(*identity_ops.IDENTITY_COLUMNS)
 
 
 def sku_continuity(spark: SparkSession, root: str) -> DataFrame:
-    return Workspace(spark, root).continuity
+    return Workspace.of(spark, root).continuity
 
 
 def subscription_monthly_state(spark: SparkSession, root: str) -> DataFrame:
-    return Workspace(spark, root).state.select(*subs_ops.STATE_COLUMNS)
+    return Workspace.of(spark, root).state.select(*subs_ops.STATE_COLUMNS)
 
 
 def plan_price_list(spark: SparkSession, root: str) -> DataFrame:
-    return Workspace(spark, root).price_list
+    return Workspace.of(spark, root).price_list
 
 
 def amortize_revenue(spark: SparkSession, root: str) -> DataFrame:
-    return Workspace(spark, root).revenue
+    return Workspace.of(spark, root).revenue
 
 
 def subscriptions_monthly(spark: SparkSession, root: str) -> DataFrame:
-    return Workspace(spark, root).panel.select(*subs_ops.PANEL_COLUMNS)
+    return Workspace.of(spark, root).panel.select(*subs_ops.PANEL_COLUMNS)
 
 
 def trial_conversions(spark: SparkSession, root: str) -> DataFrame:
-    return Workspace(spark, root).conversions
+    return Workspace.of(spark, root).conversions
 
 
 def marketing_journeys(spark: SparkSession, root: str) -> DataFrame:
-    return Workspace(spark, root).journeys.select(*mart_ops.JOURNEY_COLUMNS)
+    return Workspace.of(spark, root).journeys.select(*mart_ops.JOURNEY_COLUMNS)
 
 
 def shared_claim_weights(spark: SparkSession, root: str) -> DataFrame:
-    return Workspace(spark, root).shared_claims
+    return Workspace.of(spark, root).shared_claims
 
 
 def marketing_attribution_fact(spark: SparkSession, root: str) -> DataFrame:
-    return Workspace(spark, root).attribution.select(*mart_ops.ATTRIBUTION_COLUMNS)
+    return Workspace.of(spark, root).attribution.select(*mart_ops.ATTRIBUTION_COLUMNS)
 
 
 def shop_order_facts(spark: SparkSession, root: str) -> DataFrame:
-    return Workspace(spark, root).shop_facts
+    return Workspace.of(spark, root).shop_facts
 
 
 def shipment_facts(spark: SparkSession, root: str) -> DataFrame:
-    return Workspace(spark, root).shipment_facts
+    return Workspace.of(spark, root).shipment_facts
 
 
 def machine_order_facts(spark: SparkSession, root: str) -> DataFrame:
-    return Workspace(spark, root).machine_facts
+    return Workspace.of(spark, root).machine_facts
 
 
 def subscription_dim(spark: SparkSession, root: str) -> DataFrame:
-    return Workspace(spark, root).subscription_dim
+    return Workspace.of(spark, root).subscription_dim
 
 
 def customer_dim(spark: SparkSession, root: str) -> DataFrame:
-    return Workspace(spark, root).customer_dim
+    return Workspace.of(spark, root).customer_dim
 
 
 def order_grain_check(spark: SparkSession, root: str) -> DataFrame:
     """How much repeating the order total on every line inflates revenue."""
-    ws = Workspace(spark, root)
+    ws = Workspace.of(spark, root)
     lines = ws.lines.join(ws.shop_orders.select("order_id"), "order_id")
     per_order = lines.groupBy("order_id").agg(F.sum("line_amount_eur").alias("total"), F.count(F.lit(1)).alias("n"))
     return per_order.agg(
@@ -133,7 +133,7 @@ def refresh_panel(spark: SparkSession, root: str, path: str, from_month: str) ->
     """Merge the panel's months from ``from_month`` on, recomputed from all source rows, into the stored mart."""
     from brewstat.sources.marts import merge_months
 
-    panel = Workspace(spark, root).panel.select(*INCREMENTAL_COLUMNS)
+    panel = Workspace.of(spark, root).panel.select(*INCREMENTAL_COLUMNS)
     merge_months(panel, path, "month_start", from_month)
     return spark.read.parquet(path).select(*INCREMENTAL_COLUMNS)
 
@@ -143,7 +143,7 @@ def incremental_panel_upsert(spark: SparkSession, root: str) -> DataFrame:
     from brewstat.session import scratch_dir
 
     path = scratch_dir(spark, "panel")
-    first, last = Workspace(spark, root).horizon.select(
+    first, last = Workspace.of(spark, root).horizon.select(
         F.lit("1900-01-01").alias("first"), F.add_months("horizon_month", -2).cast("string").alias("last")).first()
     refresh_panel(spark, root, path, first)
     return refresh_panel(spark, root, path, last)

@@ -20,8 +20,9 @@ from brewstat.operators import rfm
 from brewstat.operators import timeseries as ts
 from brewstat.plans.attribution import AttributionInputs
 from brewstat.plans.demand import Demand
-from brewstat.plans.economics import monthly_business_series
-from brewstat.plans.retention import CHANNEL, channel_ltv
+from brewstat.plans.economics import Economics, monthly_business_series
+from brewstat.plans.retention import CHANNEL
+from brewstat.plans.rfm import scores as rfm_scores_of
 from brewstat.plans.workspace import Workspace
 from brewstat.session import materialize, scratch_dir
 from brewstat.sources.export import export_csv, write_json
@@ -33,15 +34,15 @@ class Results:
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.ws = Workspace(spark, root)
+        self.ws = Workspace.of(spark, root)
 
     @cached_property
     def attribution(self) -> AttributionInputs:
-        return AttributionInputs(self.ws)
+        return self.ws.memo("attribution", lambda: AttributionInputs(self.ws))
 
     @cached_property
     def demand(self) -> Demand:
-        return Demand(self.ws)
+        return self.ws.memo("demand", lambda: Demand(self.ws))
 
     @cached_property
     def reliable(self) -> DataFrame:
@@ -50,16 +51,15 @@ class Results:
 
     @cached_property
     def ltv(self) -> DataFrame:
-        return materialize(channel_ltv(self.ws))
+        return self.ws.memo("economics", lambda: Economics(self.ws)).ltv
 
     @cached_property
     def cross(self) -> DataFrame:
-        return materialize(e.cac_ltv(self.ltv, self.attribution.cac))
+        return self.ws.memo("economics", lambda: Economics(self.ws)).cross
 
     @cached_property
     def scores(self) -> DataFrame:
-        as_of = self.ws.history_end.select(F.col("history_end").alias("as_of"))
-        return materialize(rfm.rfm_scores(rfm.rfm_base(self.ws.shop_orders, self.ws.lines, self.ws.identity, as_of)))
+        return rfm_scores_of(self.ws)
 
     @cached_property
     def stockouts(self) -> DataFrame:
@@ -189,7 +189,7 @@ def build_marts(spark: SparkSession, root: str) -> DataFrame:
     from brewstat.operators.marts import ATTRIBUTION_COLUMNS
     from brewstat.operators.subscriptions import PANEL_COLUMNS
 
-    ws = Workspace(spark, root)
+    ws = Workspace.of(spark, root)
     target = scratch_dir(spark, "marts")
     marts = {
         "dim_customers": (ws.customer_dim, ()),

@@ -33,87 +33,87 @@ def channel_ltv(ws: Workspace) -> DataFrame:
 
 def population_summary(spark: SparkSession, root: str) -> DataFrame:
     """Size and outcome of gifted, discounted and plain subscriptions."""
-    return r.population_summary(Workspace(spark, root).subscription_dim)
+    return r.population_summary(Workspace.of(spark, root).subscription_dim)
 
 
 def retention_curve(spark: SparkSession, root: str) -> DataFrame:
     """Cohort-weighted retention by month of age per acquisition channel (gifts excluded)."""
-    c = channel_curve(Workspace(spark, root))
+    c = channel_curve(Workspace.of(spark, root))
     return c.select(CHANNEL, F.col("age").cast("int").alias("age"), "retention", "hazard", "n_cohorts",
                     "tail_hazard")
 
 
 def reliable_retention_curve(spark: SparkSession, root: str) -> DataFrame:
-    c = channel_reliable_curve(Workspace(spark, root))
+    c = channel_reliable_curve(Workspace.of(spark, root))
     return c.select(CHANNEL, F.col("age").cast("int").alias("age"), "retention", "is_extrapolated", "raw_rises",
                     "tail")
 
 
 def retention_at_age(spark: SparkSession, root: str) -> DataFrame:
-    c = r.retention_at(channel_curve(Workspace(spark, root)), [CHANNEL])
+    c = r.retention_at(channel_curve(Workspace.of(spark, root)), [CHANNEL])
     return c.select(CHANNEL, F.col("age").cast("int").alias("age"), "retention_at", "survival_from_12")
 
 
 def compare_retention_groups(spark: SparkSession, root: str) -> DataFrame:
-    ws = Workspace(spark, root)
+    ws = Workspace.of(spark, root)
     gifted = r.compare_groups(ws.state, "is_gifted", "gifted", min_cohort=5)
     discount = r.compare_groups(_paid_state(ws), "had_welcome_discount", "discount", min_cohort=5)
     return gifted.unionByName(discount)
 
 
 def cohort_retention_matrix(spark: SparkSession, root: str) -> DataFrame:
-    ws = Workspace(spark, root)
+    ws = Workspace.of(spark, root)
     return r.cohort_matrix(_paid_state(ws), ws.horizon, min_cohort=30)
 
 
 def pause_impact(spark: SparkSession, root: str) -> DataFrame:
-    return r.pause_impact(Workspace(spark, root).panel)
+    return r.pause_impact(Workspace.of(spark, root).panel)
 
 
 def cancel_reason_mix(spark: SparkSession, root: str) -> DataFrame:
-    return r.cancel_reason_mix(Workspace(spark, root).subscriptions)
+    return r.cancel_reason_mix(Workspace.of(spark, root).subscriptions)
 
 
 def discount_balance_test(spark: SparkSession, root: str) -> DataFrame:
     """Is the welcome discount independent of channel, tier, plan and start year?"""
-    dim = Workspace(spark, root).subscription_dim.where(~F.col("is_gifted"))
+    dim = Workspace.of(spark, root).subscription_dim.where(~F.col("is_gifted"))
     dims = [("acquisition_channel", F.col("acquisition_channel")), ("tier", F.col("tier")),
             ("current_plan", F.col("current_plan")), ("start_year", F.year("start_date"))]
     return r.balance_test(dim, "had_welcome_discount", dims)
 
 
 def discount_excess_churn(spark: SparkSession, root: str) -> DataFrame:
-    return r.excess_churn(_paid_state(Workspace(spark, root)))
+    return r.excess_churn(_paid_state(Workspace.of(spark, root)))
 
 
 def revenue_by_age(spark: SparkSession, root: str) -> DataFrame:
-    return r.revenue_by_age(_paid_panel(Workspace(spark, root)))
+    return r.revenue_by_age(_paid_panel(Workspace.of(spark, root)))
 
 
 def plan_transitions(spark: SparkSession, root: str) -> DataFrame:
-    ws = Workspace(spark, root)
+    ws = Workspace.of(spark, root)
     return r.plan_transitions(ws.events, ws.subscriptions, ws.price_list)
 
 
 def post_downgrade_hazard(spark: SparkSession, root: str) -> DataFrame:
-    return r.post_event_hazard(Workspace(spark, root).state)
+    return r.post_event_hazard(Workspace.of(spark, root).state)
 
 
 def revenue_retention(spark: SparkSession, root: str) -> DataFrame:
-    return r.revenue_retention(_paid_panel(Workspace(spark, root)))
+    return r.revenue_retention(_paid_panel(Workspace.of(spark, root)))
 
 
 def plan_mix_by_age(spark: SparkSession, root: str) -> DataFrame:
-    return r.plan_mix_by_age(_paid_state(Workspace(spark, root)))
+    return r.plan_mix_by_age(_paid_state(Workspace.of(spark, root)))
 
 
 def ltv_by_channel(spark: SparkSession, root: str) -> DataFrame:
     """Lifetime value per channel: ARPU x expected months of the reliable retention curve."""
-    return channel_ltv(Workspace(spark, root))
+    return channel_ltv(Workspace.of(spark, root))
 
 
 def discount_ltv_cost(spark: SparkSession, root: str) -> DataFrame:
-    ws = Workspace(spark, root)
+    ws = Workspace.of(spark, root)
     flag = "had_welcome_discount"
     curves = r.reliable_curve(r.retention_curve(_paid_state(ws), [flag], min_cohort=10), [flag])
     months = curves.groupBy(flag).agg(F.sum("retention").alias("m"))
@@ -126,5 +126,5 @@ def discount_ltv_cost(spark: SparkSession, root: str) -> DataFrame:
 
 
 def trial_conversion_audit(spark: SparkSession, root: str) -> DataFrame:
-    ws = Workspace(spark, root)
+    ws = Workspace.of(spark, root)
     return r.conversion_audit(ws.conversions, ws.machine_orders)

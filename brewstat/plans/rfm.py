@@ -11,32 +11,35 @@ from brewstat.session import materialize
 
 
 def scores(ws: Workspace) -> DataFrame:
-    """RFM scores as of the history end (the latest date in the feeds)."""
-    as_of = ws.history_end.select(F.col("history_end").alias("as_of"))
-    return materialize(rfm.rfm_scores(rfm.rfm_base(ws.shop_orders, ws.lines, ws.identity, as_of)))
+    """RFM scores as of the history end (the latest date in the feeds), written once per workspace."""
+    def build() -> DataFrame:
+        as_of = ws.history_end.select(F.col("history_end").alias("as_of"))
+        return materialize(rfm.rfm_scores(rfm.rfm_base(ws.shop_orders, ws.lines, ws.identity, as_of)), "rfm")
+
+    return ws.memo("rfm_scores", build)
 
 
 def identity_coverage(spark: SparkSession, root: str) -> DataFrame:
-    ws = Workspace(spark, root)
+    ws = Workspace.of(spark, root)
     return rfm.identity_coverage(ws.shop_orders, ws.lines)
 
 
 def rfm_scores(spark: SparkSession, root: str) -> DataFrame:
-    return scores(Workspace(spark, root))
+    return scores(Workspace.of(spark, root))
 
 
 def rfm_segments(spark: SparkSession, root: str) -> DataFrame:
-    return rfm.rfm_segments(scores(Workspace(spark, root)))
+    return rfm.rfm_segments(scores(Workspace.of(spark, root)))
 
 
 def rfm_matrix(spark: SparkSession, root: str) -> DataFrame:
-    return rfm.rfm_matrix(scores(Workspace(spark, root)))
+    return rfm.rfm_matrix(scores(Workspace.of(spark, root)))
 
 
 def segment_overlap(spark: SparkSession, root: str) -> DataFrame:
-    ws = Workspace(spark, root)
+    ws = Workspace.of(spark, root)
     return rfm.segment_overlap(scores(ws), ws.customer_dim)
 
 
 def customer_value_by_channel(spark: SparkSession, root: str) -> DataFrame:
-    return rfm.customer_value_by_channel(Workspace(spark, root).customer_dim)
+    return rfm.customer_value_by_channel(Workspace.of(spark, root).customer_dim)

@@ -22,16 +22,43 @@ from brewstat.sources.raw import RawSource
 
 
 class Workspace:
-    """All derived tables of one source folder, built on first use."""
+    """All derived tables of one source folder, built on first use.
+
+    :meth:`of` returns the session's workspace for a folder, so queries run in one
+    session share the written layers the way analyses share built marts. Use
+    :meth:`forget` after the source folder changes.
+    """
+
+    _open: dict[tuple[str, str], "Workspace"] = {}
 
     def __init__(self, spark: SparkSession, root: str, materialize: bool = True):
         self.spark = spark
         self.root = root
         self.raw = RawSource(spark, root)
         self._materialize = materialize
-
-    def _shared(self, df: DataFrame) -> DataFrame:
-        return materialize(df) if self._materialize else df
+        self._memo: dict[str, object] = {}
+
+    @classmethod
+    def of(cls, spark: SparkSession, root: str) -> "Workspace":
+        key = (spark.sparkContext.applicationId, root)
+        ws = cls._open.get(key)
+        if ws is None or ws.spark is not spark:
+            ws = cls._open[key] = cls(spark, root)
+        return ws
+
+    @classmethod
+    def forget(cls, root: str | None = None) -> None:
+        for key in [k for k in cls._open if root is None or k[1] == root]:
+            del cls._open[key]
+
+    def memo(self, key: str, build):
+        """Build a derived object once per workspace (attribution inputs, demand grid, ...)."""
+        if key not in self._memo:
+            self._memo[key] = build()
+        return self._memo[key]
+
+    def _shared(self, df: DataFrame, name: str = "layer") -> DataFrame:
+        return materialize(df, name) if self._materialize else df
 
     # ---- staging -------------------------------------------------------------------------------------------
     @cached_property

@@ -55,19 +55,16 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
     return fallback
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the cluster's checkpoint folder and return it with its lineage cut.
+def materialize(df: DataFrame, name: str = "layer") -> DataFrame:
+    """Write ``df`` as Parquet under the cluster's checkpoint folder and return it read back.
 
-    Used for layers that many later steps reuse (identity, the attribution
-    window): later plans start from the written rows instead of re-analysing and
-    re-running the whole chain, and a lost executor cannot force a recompute of
-    it. The folder comes from ``spark.checkpoint.dir``.
+    Used for layers that many later steps reuse (identity, the timeline, the
+    panel, the attribution window, small result tables): later plans start from
+    the written rows instead of re-analysing and re-running the whole chain, the
+    layer is computed exactly once, and a lost executor cannot send a long chain
+    back to the raw scans. The folder comes from ``spark.checkpoint.dir``.
     """
     spark = df.sparkSession
-    sc = spark.sparkContext
-    if sc.getCheckpointDir() is None:
-        root = spark.conf.get("spark.checkpoint.dir", None)
-        if not root:
-            raise RuntimeError("spark.checkpoint.dir is not set; set it to a shared folder")
-        sc.setCheckpointDir(root)
-    return df.checkpoint(eager=True)
+    path = scratch_dir(spark, name)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
