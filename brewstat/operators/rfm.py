@@ -17,16 +17,16 @@ SEGMENT_ORDER = ("champions", "loyal", "promising", "need_attention", "at_risk",
 
 
 def value_ranks(df: DataFrame, col: str, buckets: int = 64) -> DataFrame:
-    """(value, less, equal, total): how many rows have a smaller and an equal ``col``."""
+    """(value, less, equal, total): how many rows have a smaller and an equal ``col``.
+
+    Bucket bounds are approximate quantiles of the distinct values, computed in
+    the plan as one small row, so no step runs on the driver.
+    """
     counts = df.groupBy(F.col(col).alias("_v")).agg(F.count(F.lit(1)).alias("equal"))
     probs = [i / buckets for i in range(1, buckets)]
-    bounds = sorted(set(counts.approxQuantile("_v", probs, 0.001))) if buckets > 1 else []
-    if bounds:
-        arr = F.array(*[F.lit(float(b)) for b in bounds])
-        bucket = F.size(F.filter(arr, lambda b: b < F.col("_v").cast("double")))
-    else:
-        bucket = F.lit(0)
-    counts = counts.withColumn("_b", bucket)
+    bounds = counts.agg(F.percentile_approx(F.col("_v").cast("double"), probs, 10000).alias("_bounds"))
+    bucket = F.size(F.filter("_bounds", lambda b: b < F.col("_v").cast("double")))
+    counts = counts.crossJoin(F.broadcast(bounds)).withColumn("_b", bucket).drop("_bounds")
     in_bucket = Window.partitionBy("_b").orderBy("_v").rowsBetween(Window.unboundedPreceding, -1)
     local = counts.withColumn("_before", F.coalesce(F.sum("equal").over(in_bucket), F.lit(0)))
     totals = counts.groupBy("_b").agg(F.sum("equal").alias("_bt"))

@@ -219,3 +219,45 @@ def subscriptions_monthly(state: DataFrame, prices: DataFrame, payments: DataFra
         F.coalesce(F.col("_late"), zero).cast("bigint").alias("shipments_late"),
     ).drop("_collected", "_failed", "_n_collected", "_n_failed", "_revenue", "_shipments", "_capsules",
            "_ship_value", "_late", "monthly_price_eur")
+
+
+# DuckDB statement of the monthly state: range joins to the events instead of the
+# timeline window, as an independent check of the Spark job.
+SUBSCRIPTION_MONTHLY_STATE_SQL = """
+WITH s AS (SELECT subscription_id, CAST(date_trunc('month', start_date) AS DATE) AS cm,
+                  CAST(cancel_date AS DATE) AS cd FROM subscriptions),
+h AS (SELECT CAST(date_trunc('month', greatest(
+        (SELECT max(start_date) FROM subscriptions), (SELECT max(cancel_date) FROM subscriptions),
+        (SELECT max(event_date) FROM subscription_events), (SELECT max(ship_date) FROM shipments),
+        (SELECT max(payment_date) FROM payments))) AS DATE) AS hm),
+m AS (SELECT s.subscription_id, s.cm, s.cd,
+             CAST(unnest(generate_series(s.cm, coalesce(CAST(date_trunc('month', s.cd) AS DATE), h.hm),
+                                         INTERVAL 1 MONTH)) AS DATE) AS month_start
+      FROM s, h WHERE coalesce(CAST(date_trunc('month', s.cd) AS DATE), h.hm) >= s.cm),
+e AS (SELECT subscription_id, CAST(event_date AS DATE) AS ed, event_id, event_type, new_plan FROM subscription_events),
+plan AS (SELECT m.subscription_id, m.month_start, arg_max_null(e.new_plan, (e.ed, e.event_id)) AS plan_at_month
+         FROM m JOIN e ON e.subscription_id = m.subscription_id AND e.ed <= last_day(m.month_start)
+         WHERE e.event_type IN ('created', 'upgraded', 'downgraded') GROUP BY ALL),
+pause AS (SELECT m.subscription_id, m.month_start, arg_max_null(e.event_type = 'paused', (e.ed, e.event_id)) AS paused
+          FROM m JOIN e ON e.subscription_id = m.subscription_id AND e.ed <= last_day(m.month_start)
+          WHERE e.event_type IN ('paused', 'resumed') GROUP BY ALL),
+cnt AS (SELECT subscription_id, CAST(date_trunc('month', ed) AS DATE) AS month_start,
+               count(*) FILTER (WHERE event_type = 'payment_failed') AS payment_failed_events,
+               count(*) FILTER (WHERE event_type = 'paused') AS pause_events,
+               count(*) FILTER (WHERE event_type = 'downgraded') AS downgrade_events,
+               count(*) FILTER (WHERE event_type = 'upgraded') AS upgrade_events
+        FROM e GROUP BY ALL)
+SELECT m.subscription_id, m.month_start, last_day(m.month_start) AS month_end,
+       CAST(year(m.month_start) * 12 + month(m.month_start) - year(m.cm) * 12 - month(m.cm) AS INTEGER)
+         AS months_since_start,
+       plan.plan_at_month, coalesce(pause.paused, false) AS is_paused,
+       (m.cd IS NULL OR m.cd > last_day(m.month_start)) AS is_active_eom,
+       (m.cd IS NULL OR m.cd > last_day(m.month_start)) AND NOT coalesce(pause.paused, false)
+         AS is_active_net_of_pauses,
+       coalesce(CAST(date_trunc('month', m.cd) AS DATE) = m.month_start, false) AS is_churn_month,
+       coalesce(cnt.payment_failed_events, 0) AS payment_failed_events, coalesce(cnt.pause_events, 0) AS pause_events,
+       coalesce(cnt.downgrade_events, 0) AS downgrade_events, coalesce(cnt.upgrade_events, 0) AS upgrade_events,
+       coalesce(cnt.payment_failed_events, 0) > 0 AS is_dunning_month
+FROM m LEFT JOIN plan USING (subscription_id, month_start) LEFT JOIN pause USING (subscription_id, month_start)
+LEFT JOIN cnt USING (subscription_id, month_start)
+"""

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 
 from brewstat.operators import attribution as a
@@ -10,20 +12,43 @@ from brewstat.plans.workspace import Workspace
 
 
 class AttributionInputs:
-    """The censoring cutoff, the window of touches and the credit tables of one source folder."""
+    """The censoring cutoff, the window of touches and the credit tables of one source folder.
+
+    Each table is built on first use. The window and the small per-channel tables
+    are written once (they feed many others), which keeps combined plans small.
+    """
 
     def __init__(self, ws: Workspace, censor_days: int = 70):
         self.ws = ws
         self.cutoff = a.censor_cutoff(ws.history_end, censor_days)
-        self.window = materialize(a.censored_window(ws.attribution, self.cutoff))
-        # Credit, gap and cost tables have one row per channel and model; writing
-        # them keeps the plans that combine them small.
-        self.heuristic = materialize(a.heuristic_credit(self.window))
-        self.transitions = materialize(a.markov_transitions(self.window))
-        self.markov = materialize(a.removal_credit(self.transitions))
-        self.credits = materialize(a.all_credits(self.heuristic, self.markov))
-        self.gap = materialize(a.attribution_gap(self.window, ws.first_subscription, self.cutoff))
-        self.cac = materialize(a.cac_by_channel(self.credits, self.window, self.gap))
+
+    @cached_property
+    def window(self) -> DataFrame:
+        return materialize(a.censored_window(self.ws.attribution, self.cutoff), "touch-window")
+
+    @cached_property
+    def heuristic(self) -> DataFrame:
+        return materialize(a.heuristic_credit(self.window), "heuristic-credit")
+
+    @cached_property
+    def transitions(self) -> DataFrame:
+        return materialize(a.markov_transitions(self.window), "transitions")
+
+    @cached_property
+    def markov(self) -> DataFrame:
+        return materialize(a.removal_credit(self.transitions), "markov-credit")
+
+    @cached_property
+    def credits(self) -> DataFrame:
+        return materialize(a.all_credits(self.heuristic, self.markov), "credits")
+
+    @cached_property
+    def gap(self) -> DataFrame:
+        return materialize(a.attribution_gap(self.window, self.ws.first_subscription, self.cutoff), "gap")
+
+    @cached_property
+    def cac(self) -> DataFrame:
+        return materialize(a.cac_by_channel(self.credits, self.window, self.gap), "cac")
 
 
 def inputs(spark: SparkSession, root: str) -> AttributionInputs:
@@ -78,3 +103,17 @@ def attribution_model_spread(spark: SparkSession, root: str) -> DataFrame:
 
 def cac_by_channel(spark: SparkSession, root: str) -> DataFrame:
     return inputs(spark, root).cac
+
+
+# DuckDB statement of the tracking-loss table, used to test the Spark job.
+TRACKING_LOSS_SQL = """
+WITH t AS (SELECT DISTINCT touchpoint_id,
+                  CAST(date_trunc('month', "timestamp") AS DATE) AS month,
+                  CASE WHEN channel IS NULL OR trim(channel) = '' THEN 'direct_unknown'
+                       ELSE translate(lower(trim(channel)), '- ', '__') END AS channel,
+                  resolved_to_conversion
+           FROM marketing_touchpoints)
+SELECT month, channel, count(*) AS touches, count(*) FILTER (WHERE resolved_to_conversion) AS resolved,
+       count(*) FILTER (WHERE resolved_to_conversion) / count(*) AS resolved_rate
+FROM t GROUP BY month, channel
+"""

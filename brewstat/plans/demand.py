@@ -96,3 +96,17 @@ def demand_overdispersion(spark: SparkSession, root: str) -> DataFrame:
 
 def demand_mix(spark: SparkSession, root: str) -> DataFrame:
     return d.demand_mix(demand(spark, root).grid)
+
+
+# DuckDB statement of the relaunch price change, used to test the Spark job.
+RELAUNCH_PRICE_CHANGE_SQL = """
+WITH l AS (SELECT order_id, product_sku, sum(quantity) AS q, round(sum(quantity * unit_price), 2) AS amount
+           FROM shop_order_lines GROUP BY order_id, product_sku),
+r AS (SELECT product_sku, CASE WHEN sum(q) <> 0 THEN sum(amount) / sum(q) END AS price
+      FROM l JOIN shop_orders USING (order_id) GROUP BY product_sku)
+SELECT o.product_sku AS old_sku, n.product_sku AS new_sku, o.flavor, CAST(n.launch_date AS DATE) AS switch_date,
+       o.unit_price AS old_list_price, n.unit_price AS new_list_price, n.unit_price / o.unit_price - 1 AS list_change,
+       ro.price AS old_realised_price, rn.price AS new_realised_price, rn.price / ro.price - 1 AS realised_change
+FROM products o JOIN products n ON n.product_sku = o.replaced_by_sku
+LEFT JOIN r ro ON ro.product_sku = o.product_sku LEFT JOIN r rn ON rn.product_sku = n.product_sku
+"""

@@ -147,3 +147,16 @@ def incremental_panel_upsert(spark: SparkSession, root: str) -> DataFrame:
         F.lit("1900-01-01").alias("first"), F.add_months("horizon_month", -2).cast("string").alias("last")).first()
     refresh_panel(spark, root, path, first)
     return refresh_panel(spark, root, path, last)
+
+
+# DuckDB statement of the order-grain check, used to test the Spark job.
+ORDER_GRAIN_CHECK_SQL = """
+WITH l AS (SELECT order_id, product_sku, sum(quantity * unit_price) AS amount
+           FROM shop_order_lines GROUP BY order_id, product_sku),
+m AS (SELECT l.order_id, round(l.amount, 2) AS amount FROM l JOIN shop_orders o USING (order_id)),
+o AS (SELECT order_id, sum(amount) AS total, count(*) AS n FROM m GROUP BY order_id)
+SELECT round(sum(total), 2) AS line_revenue, round(sum(total), 2) AS dedup_order_revenue,
+       round(sum(total * n), 2) AS naive_order_revenue,
+       CASE WHEN sum(total) <> 0 THEN sum(total * n) / sum(total) END AS inflation_factor
+FROM o
+"""

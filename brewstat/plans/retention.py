@@ -128,3 +128,13 @@ def discount_ltv_cost(spark: SparkSession, root: str) -> DataFrame:
 def trial_conversion_audit(spark: SparkSession, root: str) -> DataFrame:
     ws = Workspace.of(spark, root)
     return r.conversion_audit(ws.conversions, ws.machine_orders)
+
+
+# DuckDB statement of the cancellation mix, used to test the Spark job.
+CANCEL_REASON_MIX_SQL = """
+WITH c AS (SELECT gifted AS is_gifted, cancel_reason, count(*) AS cancellations
+           FROM subscriptions WHERE cancel_date IS NOT NULL GROUP BY ALL)
+SELECT is_gifted, cancel_reason, cancellations,
+       cancellations / sum(cancellations) OVER (PARTITION BY is_gifted) AS share
+FROM c
+"""

@@ -43,3 +43,23 @@ def segment_overlap(spark: SparkSession, root: str) -> DataFrame:
 
 def customer_value_by_channel(spark: SparkSession, root: str) -> DataFrame:
     return rfm.customer_value_by_channel(Workspace.of(spark, root).customer_dim)
+
+
+# DuckDB statement of shop identity coverage, used to test the Spark job.
+IDENTITY_COVERAGE_SQL = """
+WITH l AS (SELECT order_id, round(sum(quantity * unit_price), 2) AS amount
+           FROM shop_order_lines GROUP BY order_id, product_sku),
+a AS (SELECT order_id, sum(amount) AS amount FROM l GROUP BY order_id),
+o AS (SELECT o.order_id, o.customer_id IS NOT NULL AS is_identified, a.amount,
+             CASE WHEN replace(lower(trim(channel)), '-', '_') IN ('online', 'web', 'ecommerce') THEN 'online'
+                  WHEN replace(lower(trim(channel)), '-', '_') IN ('store', 'boutique', 'retail') THEN 'store'
+                  ELSE 'unknown' END AS sales_channel
+      FROM shop_orders o LEFT JOIN a USING (order_id)),
+g AS (SELECT sales_channel, is_identified, count(DISTINCT order_id) AS orders,
+             coalesce(sum(amount), 0) AS rev FROM o GROUP BY ALL)
+SELECT sales_channel, is_identified, orders, round(rev, 2) AS revenue_eur,
+       orders / sum(orders) OVER (PARTITION BY sales_channel) AS order_share,
+       CASE WHEN sum(rev) OVER (PARTITION BY sales_channel) <> 0
+            THEN rev / sum(rev) OVER (PARTITION BY sales_channel) END AS revenue_share
+FROM g
+"""
