@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from brewstat.functions.markov import CONVERSION, NULL, START, removal_frame
+from brewstat.operators.ranking import rank_within
 
 MODELS = ("first_touch", "last_touch", "linear", "markov")
 
@@ -71,17 +72,17 @@ def heuristic_credit(window: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 def markov_transitions(window: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """First-order transitions start -> channels -> conversion/null over usable touches.
 
-    Built with ``lead`` over each person's ordered touches, so no per-person array is materialised.
+    Each touch is paired with the next one of the same person by an equi-join on
+    (person, position), with positions from :func:`rank_within`: no per-person
+    array and no per-person window, so one very active person cannot own a task.
     """
     by = list(by)
-    u = usable(window)
-    person = Window.partitionBy(*by, "customer_key").orderBy("touchpoint_at", "touchpoint_id")
+    keys = [*by, "customer_key"]
+    pos = rank_within(usable(window), keys, ["touchpoint_at", "touchpoint_id"], "_i")
+    nxt = pos.select(*keys, (F.col("_i") - 1).alias("_i"), F.col("channel").alias("_next"))
     end_state = F.when(F.col("converted"), F.lit(CONVERSION)).otherwise(F.lit(NULL))
-    steps = u.select(
-        *by, "channel",
-        F.row_number().over(person).alias("_i"),
-        F.coalesce(F.lead("channel").over(person), end_state).alias("dst"),
-    )
+    steps = pos.join(nxt, [*keys, "_i"], "left").select(
+        *by, "channel", "_i", F.coalesce(F.col("_next"), end_state).alias("dst"))
     starts = steps.where(F.col("_i") == 1).select(*by, F.lit(START).alias("src"), F.col("channel").alias("dst"))
     pairs = steps.select(*by, F.col("channel").alias("src"), "dst").unionByName(starts)
     counts = pairs.groupBy(*by, "src", "dst").agg(F.count(F.lit(1)).alias("n"))

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from brewstat.operators.ranking import group_totals, rank_within
 from brewstat.operators.staging import STAGE_CUSTOMERS_SQL
 
 IDENTITY_COLUMNS = (
@@ -16,35 +17,31 @@ IDENTITY_COLUMNS = (
 def resolve_identity(staged_customers: DataFrame) -> DataFrame:
     """Group records by email key; each record with a NULL email is a person alone.
 
-    Returns the identity columns plus the record's ``signup_date``, ``home_store_id``
-    and ``email_clean`` for downstream roll-ups.
+    Person totals are grouped aggregates joined back, and the rank inside a
+    person is skew-safe (:func:`rank_within`), so a placeholder email shared by a
+    large share of records never lands in one task. Returns the identity columns
+    plus the record's ``signup_date``, ``home_store_id`` and ``email_clean``.
     """
     # Email keys always contain '@', so the fallback key of an email-less record cannot collide.
     person = F.coalesce(F.col("email_key"), F.concat(F.lit("#"), F.col("customer_id")))
-    by_person = Window.partitionBy("_person")
-    ordered = by_person.orderBy("signup_date", "customer_id")
-    size = F.count(F.lit(1)).over(by_person)
-    return (
-        staged_customers.withColumn("_person", person)
-        .select(
-            "*",
-            F.min_by("customer_id", F.struct("signup_date", "customer_id")).over(by_person).alias("customer_key"),
-            size.alias("identity_group_size"),
-            F.row_number().over(ordered).alias("identity_rank"),
-            F.min("signup_date").over(by_person).alias("first_signup_date"),
-        )
-        .select(
-            "customer_id", "customer_key", "email_key",
-            F.col("identity_group_size").cast("bigint").alias("identity_group_size"),
-            F.col("identity_rank").cast("int").alias("identity_rank"),
-            "first_signup_date",
-            (F.col("identity_rank") > 1).alias("is_duplicate_record"),
-            F.when(F.col("identity_group_size") == 1, "no_match")
-            .when(F.col("email_clean") != F.col("email_key"), "normalized_match")
-            .otherwise("exact_match").alias("match_rule"),
-            "acquisition_channel", "has_unknown_acquisition_channel",
-            "signup_date", "home_store_id", "email_clean",
-        )
+    df = group_totals(
+        staged_customers.withColumn("_person", person), ["_person"],
+        customer_key=F.min_by("customer_id", F.struct("signup_date", "customer_id")),
+        identity_group_size=F.count(F.lit(1)),
+        first_signup_date=F.min("signup_date"),
+    )
+    df = rank_within(df, ["_person"], ["signup_date", "customer_id"], "identity_rank")
+    return df.select(
+        "customer_id", "customer_key", "email_key",
+        F.col("identity_group_size").cast("bigint").alias("identity_group_size"),
+        F.col("identity_rank").cast("int").alias("identity_rank"),
+        "first_signup_date",
+        (F.col("identity_rank") > 1).alias("is_duplicate_record"),
+        F.when(F.col("identity_group_size") == 1, "no_match")
+        .when(F.col("email_clean") != F.col("email_key"), "normalized_match")
+        .otherwise("exact_match").alias("match_rule"),
+        "acquisition_channel", "has_unknown_acquisition_channel",
+        "signup_date", "home_store_id", "email_clean",
     )
 
 

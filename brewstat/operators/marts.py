@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from brewstat.operators.ranking import group_totals, rank_within
+
 
 def trial_conversions(machine_orders: DataFrame, subscriptions: DataFrame, identity: DataFrame,
                       window_days: int = 120) -> DataFrame:
@@ -43,18 +45,16 @@ def first_subscription_by_person(subscriptions: DataFrame, identity: DataFrame)
 def marketing_journeys(touchpoints: DataFrame, identity: DataFrame, first_subscription: DataFrame) -> DataFrame:
     """Rank each person's touches by (time, id); anonymous touches pass through unranked.
 
-    Anonymous touches (no resolvable person, often ~40%) are split off before the
-    window so they never pile into one NULL-keyed partition.
+    Anonymous touches (no resolvable person, often ~40%) are split off first so
+    they never pile into one NULL-keyed partition, and the per-person rank is
+    skew-safe (:func:`rank_within`), so one very active person cannot own a task.
     """
     keyed = touchpoints.join(identity.select("customer_id", "customer_key"), "customer_id", "left")
     known = keyed.where(F.col("customer_key").isNotNull())
     anonymous = keyed.where(F.col("customer_key").isNull())
-    by_person = Window.partitionBy("customer_key")
-    ranked = known.join(first_subscription, "customer_key", "left").select(
-        "*",
-        F.row_number().over(by_person.orderBy("touchpoint_at", "touchpoint_id")).alias("touch_rank"),
-        F.count(F.lit(1)).over(by_person).cast("int").alias("journey_length"),
-    )
+    ranked = rank_within(known, ["customer_key"], ["touchpoint_at", "touchpoint_id"], "touch_rank")
+    ranked = group_totals(ranked, ["customer_key"], journey_length=F.count(F.lit(1)).cast("int"))
+    ranked = ranked.join(first_subscription, "customer_key", "left")
     identified = ranked.select(
         "touchpoint_id", "customer_key", "channel", "touchpoint_at", "touchpoint_date", "cost_eur",
         "influencer_code", "influencer_creator",

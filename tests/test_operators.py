@@ -221,3 +221,16 @@ def test_stockout_flags_unexpected_silence(spark):
     tests = demand.run_tests(grid, demand.zero_runs(grid)).collect()
     assert len(tests) == 1 and tests[0].is_stockout
     assert math.isclose(tests[0].expected_lines, 50.0, rel_tol=1e-9)
+
+
+def test_rank_within_hot_key_matches_row_number(spark):
+    from pyspark.sql import Window
+
+    from brewstat.operators.ranking import rank_within
+
+    # One key holds most rows, so the range partitioning splits it across partitions.
+    rows = [("hot", i % 37, f"id{i:05d}") for i in range(3000)] + [(f"k{i}", i, f"x{i}") for i in range(50)]
+    df = spark.createDataFrame(rows, "k string, t int, id string")
+    got = rank_within(df, ["k"], ["t", "id"], "r", partitions=8)
+    want = df.withColumn("r", F.row_number().over(Window.partitionBy("k").orderBy("t", "id")))
+    assert sorted(got.collect()) == sorted(want.collect())
