@@ -211,3 +211,15 @@ def tracking_loss(touches: DataFrame) -> DataFrame:
     return touches.groupBy(F.col("touchpoint_month").alias("month"), "channel").agg(
         F.count(F.lit(1)).alias("touches"), F.count_if("is_resolved_to_conversion").alias("resolved")
     ).withColumn("resolved_rate", F.col("resolved") / F.col("touches"))
+
+
+def tracking_loss_window(touches: DataFrame, channel: str, controls: Sequence[str], start: str,
+                         end: str) -> DataFrame:
+    """Share of touches flagged as converting inside and outside [start, end], for a channel and its controls."""
+    inside = F.col("touchpoint_date").between(F.to_date(F.lit(start)), F.to_date(F.lit(end)))
+    group = F.when(F.col("channel") == channel, F.lit("channel")).when(F.col("channel").isin(*controls),
+                                                                        F.lit("controls"))
+    flagged = F.col("is_resolved_to_conversion").cast("double")
+    return touches.where(group.isNotNull()).groupBy(group.alias("group")).agg(
+        F.avg(F.when(inside, flagged)).alias("rate_inside"), F.avg(F.when(~inside, flagged)).alias("rate_outside"),
+        F.count_if(inside).alias("touches_inside"), F.count_if(~inside).alias("touches_outside"))

@@ -46,3 +46,26 @@ def group_totals(df: DataFrame, keys: Sequence[str], **aggs) -> DataFrame:
     keys = list(keys)
     totals = df.groupBy(*keys).agg(*[expr.alias(name) for name, expr in aggs.items()])
     return df.join(totals, keys)
+
+
+def asof_join(left: DataFrame, right: DataFrame, on: Sequence[str], left_ts: str, right_ts: str,
+              right_cols: Sequence[str], tie: str | None = None) -> DataFrame:
+    """Left join each left row to the latest right row with ``right_ts`` at or before ``left_ts``.
+
+    Both sides are unioned and one window per key carries the latest right row
+    forward (right rows sort before left rows at equal times; ``tie`` breaks ties
+    between right rows). No range join is formed, so the cost is a sort per key.
+    """
+    on, right_cols = list(on), list(right_cols)
+    payload = F.struct(*[F.col(c) for c in right_cols])
+    r = right.select(*on, F.col(right_ts).alias("_t"), F.lit(0).alias("_side"),
+                     F.col(tie).alias("_tie") if tie else F.lit(None).cast("string").alias("_tie"),
+                     payload.alias("_payload"))
+    left_cols = [c for c in left.columns if c not in on]
+    l = left.select(*on, F.col(left_ts).alias("_t"), F.lit(1).alias("_side"), F.lit(None).cast("string").alias("_tie"),
+                    F.struct(*[F.col(c) for c in left_cols]).alias("_left"))
+    rows = r.unionByName(l, allowMissingColumns=True)
+    w = Window.partitionBy(*on).orderBy("_t", "_side", "_tie").rowsBetween(Window.unboundedPreceding, 0)
+    matched = rows.withColumn("_match", F.last("_payload", ignorenulls=True).over(w)).where(F.col("_side") == 1)
+    return matched.select(*on, *[F.col(f"_left.{c}").alias(c) for c in left_cols],
+                          *[F.col(f"_match.{c}").alias(c) for c in right_cols])

@@ -362,3 +362,44 @@ def balance_test(rows: DataFrame, treatment: str, dims: Sequence[tuple[str, Colu
     agg = agg.withColumn("dof", (F.col("categories") - 1).cast("int"))
     return agg.select("dimension", "categories", "chi2", "dof",
                       chi2_sf(F.col("chi2"), F.col("dof")).alias("p_value"), "min_share", "max_share")
+
+
+def curve_spread(curve: DataFrame, by: Sequence[str], ages: Sequence[int] = (3, 6, 12, 24)) -> DataFrame:
+    """Per age: best and worst group, their retention gap, and each group's drop from age 3 to 6.
+
+    One row per listed age; groups are few (channels), so the per-age ranking is small.
+    """
+    by = list(by)
+    key = F.concat_ws("|", *[F.col(c).cast("string") for c in by])
+    at = curve.where(F.col("age").isin(*ages)).withColumn("_g", key)
+    spread = at.groupBy("age").agg(
+        F.max_by("_g", F.struct("retention", F.col("_g").alias("n"))).alias("best_group"),
+        F.min_by("_g", F.struct("retention", F.col("_g").alias("n"))).alias("worst_group"),
+        (F.max("retention") - F.min("retention")).alias("best_minus_worst"))
+    drop = curve.withColumn("_g", key).groupBy("_g").agg(
+        (F.max(F.when(F.col("age") == 3, F.col("retention"))) - F.max(F.when(F.col("age") == 6, F.col("retention"))))
+        .alias("_drop"))
+    worst_drop = drop.agg(F.max_by("_g", F.struct("_drop", F.col("_g").alias("n"))).alias("steepest_3_to_6"),
+                          F.max("_drop").alias("steepest_drop_3_to_6"))
+    return spread.crossJoin(worst_drop).select(F.col("age").cast("int"), "best_group", "worst_group",
+                                               "best_minus_worst", "steepest_3_to_6", "steepest_drop_3_to_6")
+
+
+def compare_active_definitions(rows: DataFrame, min_cohort: int = 30) -> DataFrame:
+    """Retention by age counting a subscription as active at month end, against also not paused."""
+    eom = retention_curve(rows, min_cohort=min_cohort, active_col="is_active_eom").select(
+        "age", F.col("retention").alias("retention_eom"))
+    net = retention_curve(rows, min_cohort=min_cohort, active_col="is_active_net_of_pauses").select(
+        "age", F.col("retention").alias("retention_net_of_pauses"))
+    return eom.join(net, "age").withColumn("gap", F.col("retention_eom") - F.col("retention_net_of_pauses"))
+
+
+def cohort_year_summary(matrix: DataFrame, ages: Sequence[int] = (3, 6, 12)) -> DataFrame:
+    """Unweighted mean retention of the cohorts of each start year at the given ages, plus best and worst cohort."""
+    at = matrix.where(F.col("age").isin(*ages) & F.col("retention").isNotNull())
+    means = at.groupBy(F.year("cohort_month").alias("cohort_year"), "age").agg(
+        F.avg("retention").alias("mean_retention"), F.count(F.lit(1)).alias("cohorts"),
+        F.max_by("cohort_month", F.struct("retention", "cohort_month")).alias("best_cohort"),
+        F.min_by("cohort_month", F.struct("retention", "cohort_month")).alias("worst_cohort"))
+    return means.select("cohort_year", F.col("age").cast("int"), "mean_retention", "cohorts", "best_cohort",
+                        "worst_cohort")

@@ -138,3 +138,24 @@ SELECT is_gifted, cancel_reason, cancellations,
        cancellations / sum(cancellations) OVER (PARTITION BY is_gifted) AS share
 FROM c
 """
+
+
+def retention_channel_spread(spark: SparkSession, root: str) -> DataFrame:
+    """Best and worst acquisition channel by reliable retention at 3, 6, 12 and 24 months, and the steepest early drop."""
+    return r.curve_spread(channel_reliable_curve(Workspace.of(spark, root)), [CHANNEL])
+
+
+def cohort_year_retention(spark: SparkSession, root: str) -> DataFrame:
+    """Mean retention of each start year's cohorts at 3, 6 and 12 months, with the best and worst cohort."""
+    ws = Workspace.of(spark, root)
+    return r.cohort_year_summary(r.cohort_matrix(_paid_state(ws), ws.horizon, min_cohort=30))
+
+
+def trial_convert_retention(spark: SparkSession, root: str) -> DataFrame:
+    """Retention of subscriptions that came from a machine trial against all other paid subscriptions."""
+    ws = Workspace.of(spark, root)
+    converted = ws.conversions.where("is_converted").select(
+        F.col("converted_subscription_id").alias("subscription_id"), F.lit(True).alias("from_trial")).distinct()
+    rows = _paid_state(ws).join(converted, "subscription_id", "left").withColumn(
+        "from_trial", F.coalesce(F.col("from_trial"), F.lit(False)))
+    return r.compare_groups(rows, "from_trial", "machine_trial", min_cohort=5)

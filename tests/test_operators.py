@@ -234,3 +234,15 @@ def test_rank_within_hot_key_matches_row_number(spark):
     got = rank_within(df, ["k"], ["t", "id"], "r", partitions=8)
     want = df.withColumn("r", F.row_number().over(Window.partitionBy("k").orderBy("t", "id")))
     assert sorted(got.collect()) == sorted(want.collect())
+
+
+def test_asof_join_takes_latest_at_or_before(spark):
+    from brewstat.operators.ranking import asof_join
+
+    left = spark.createDataFrame([("s", D(2024, 1, 31)), ("s", D(2024, 2, 29)), ("s", D(2024, 3, 31)),
+                                  ("t", D(2024, 1, 31))], "k string, at date")
+    right = spark.createDataFrame([("s", D(2024, 1, 10), "e1", "monthly"), ("s", D(2024, 2, 29), "e2", "annual"),
+                                   ("s", D(2024, 2, 29), "e3", "quarterly")], "k string, t date, id string, plan string")
+    got = {(r.k, r.at): r.plan for r in asof_join(left, right, ["k"], "at", "t", ["plan"], tie="id").collect()}
+    assert got == {("s", D(2024, 1, 31)): "monthly", ("s", D(2024, 2, 29)): "quarterly",
+                   ("s", D(2024, 3, 31)): "quarterly", ("t", D(2024, 1, 31)): None}
