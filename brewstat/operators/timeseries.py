@@ -17,12 +17,14 @@ from brewstat.functions.stl import mstl as _mstl
 from brewstat.functions.stl import stl as _stl
 
 # Calendar step and default seasonal periods per frequency.
-FREQUENCIES = {"day": ("1 DAY", (7, 365)), "week": ("7 DAYS", (52,)), "month": ("1 MONTH", (12,)),
-               "quarter": ("3 MONTHS", (4,))}
+FREQUENCIES = {"hour": ("1 HOUR", (24, 8766)), "day": ("1 DAY", (7, 365)), "business_day": ("1 DAY", (5, 261)),
+               "week": ("7 DAYS", (52,)), "month": ("1 MONTH", (12,)), "quarter": ("3 MONTHS", (4,))}
 
 
 def _trunc(col: F.Column, freq: str) -> F.Column:
-    if freq == "day":
+    if freq == "hour":
+        return F.date_trunc("hour", col)
+    if freq in ("day", "business_day"):
         return F.to_date(col)
     if freq == "week":
         return F.to_date(F.date_trunc("week", col))
@@ -34,6 +36,9 @@ def build_series(df: DataFrame, date_col: str, value_col: str | None, by: Sequen
                  end: str | None = None, shared_calendar: bool = True) -> DataFrame:
     """Resample rows onto a gap-free calendar: (by..., ds, value).
 
+    ``freq`` is one of hour, day, business_day (Monday to Friday), week, month
+    or quarter; :data:`FREQUENCIES` gives each its default seasonal periods.
+
     The calendar runs from the first to the last period of all rows (or
     ``start``/``end``), shared by every series unless ``shared_calendar`` is False.
     Empty periods get ``fill_value`` (NULL when it is None).
@@ -56,6 +61,9 @@ def build_series(df: DataFrame, date_col: str, value_col: str | None, by: Sequen
     else:
         span = series.groupBy(*by).agg(F.min("ds").alias("_a"), F.max("ds").alias("_b"))
         grid = span.select(*by, F.explode(F.sequence("_a", "_b", F.expr(f"INTERVAL {step}"))).alias("ds"))
+    if freq == "business_day":
+        grid = grid.where(F.dayofweek("ds").between(2, 6))
+        series = series.where(F.dayofweek("ds").between(2, 6))
     out = grid.join(series, [*by, "ds"], "left")
     if fill_value is not None:
         out = out.withColumn("value", F.coalesce(F.col("value"), F.lit(float(fill_value))))

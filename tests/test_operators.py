@@ -246,3 +246,9 @@ def test_asof_join_takes_latest_at_or_before(spark):
     got = {(r.k, r.at): r.plan for r in asof_join(left, right, ["k"], "at", "t", ["plan"], tie="id").collect()}
     assert got == {("s", D(2024, 1, 31)): "monthly", ("s", D(2024, 2, 29)): "quarterly",
                    ("s", D(2024, 3, 31)): "quarterly", ("t", D(2024, 1, 31)): None}
+
+
+def test_business_day_calendar_skips_weekends(spark):
+    df = spark.createDataFrame([(D(2024, 1, 5), 1.0), (D(2024, 1, 9), 2.0)], "d date, v double")  # Friday, Tuesday
+    out = {r.ds: r.value for r in timeseries.build_series(df, "d", "v", freq="business_day").collect()}
+    assert sorted(out) == [D(2024, 1, 5), D(2024, 1, 8), D(2024, 1, 9)] and out[D(2024, 1, 8)] == 0.0
