@@ -15,21 +15,25 @@ from brewstat.session import materialize
 class Economics:
     """LTV per channel, CAC per channel and their join, for one source folder."""
 
-    def __init__(self, ws: Workspace):
+    def __init__(self, ws: Workspace, min_cohort: int = 10):
         self.ws = ws
         self.attribution = ws.memo("attribution", lambda: AttributionInputs(ws))
-        self.ltv = materialize(channel_ltv(ws))
+        self.ltv = materialize(channel_ltv(ws, min_cohort))
         self.cross = materialize(e.cac_ltv(self.ltv, self.attribution.cac))
 
 
-def economics(spark: SparkSession, root: str) -> Economics:
+def economics(spark: SparkSession, root: str, min_cohort: int = 10) -> Economics:
     ws = Workspace.of(spark, root)
-    return ws.memo("economics", lambda: Economics(ws))
+    return ws.memo(f"economics:{min_cohort}", lambda: Economics(ws, min_cohort))
 
 
-def cac_ltv_by_channel(spark: SparkSession, root: str) -> DataFrame:
-    """LTV against loaded CAC per acquisition channel, with payback, margin and a verdict."""
-    return economics(spark, root).cross
+def cac_ltv_by_channel(spark: SparkSession, root: str, min_cohort: int = 10) -> DataFrame:
+    """LTV against loaded CAC per acquisition channel, with payback, margin and a verdict.
+
+    ``min_cohort`` is the smallest monthly start cohort kept in the retention curves
+    behind LTV (10 by default; lower it only for very small samples).
+    """
+    return economics(spark, root, min_cohort).cross
 
 
 def ltv_drivers(spark: SparkSession, root: str) -> DataFrame:

@@ -51,11 +51,11 @@ class Results:
 
     @cached_property
     def ltv(self) -> DataFrame:
-        return self.ws.memo("economics", lambda: Economics(self.ws)).ltv
+        return self.ws.memo("economics:10", lambda: Economics(self.ws)).ltv
 
     @cached_property
     def cross(self) -> DataFrame:
-        return self.ws.memo("economics", lambda: Economics(self.ws)).cross
+        return self.ws.memo("economics:10", lambda: Economics(self.ws)).cross
 
     @cached_property
     def scores(self) -> DataFrame:

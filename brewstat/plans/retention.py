@@ -23,12 +23,12 @@ def channel_curve(ws: Workspace, min_cohort: int = 10) -> DataFrame:
     return r.retention_curve(_paid_state(ws), [CHANNEL], min_cohort=min_cohort)
 
 
-def channel_reliable_curve(ws: Workspace) -> DataFrame:
-    return r.reliable_curve(channel_curve(ws), [CHANNEL])
+def channel_reliable_curve(ws: Workspace, min_cohort: int = 10) -> DataFrame:
+    return r.reliable_curve(channel_curve(ws, min_cohort), [CHANNEL])
 
 
-def channel_ltv(ws: Workspace) -> DataFrame:
-    return r.ltv_by_group(_paid_panel(ws), channel_reliable_curve(ws), [CHANNEL])
+def channel_ltv(ws: Workspace, min_cohort: int = 10) -> DataFrame:
+    return r.ltv_by_group(_paid_panel(ws), channel_reliable_curve(ws, min_cohort), [CHANNEL])
 
 
 def population_summary(spark: SparkSession, root: str) -> DataFrame:
