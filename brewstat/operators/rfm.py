@@ -4,7 +4,7 @@ Quantile scores need each value's average rank over *all* buyers. An
 unpartitioned window would put every buyer into one task, so ranks come from
 value counts instead: distinct values are cut into range buckets, a running sum
 inside each bucket plus the (tiny) table of bucket totals gives the count of
-smaller values.
+smaller values. The three measures are ranked together in one pass.
 """
 
 from __future__ import annotations
@@ -16,36 +16,57 @@ SEGMENT_ORDER = ("champions", "loyal", "promising", "need_attention", "at_risk",
                  "hibernating")
 
 
-def value_ranks(df: DataFrame, col: str, buckets: int = 64) -> DataFrame:
-    """(value, less, equal, total): how many rows have a smaller and an equal ``col``.
+def value_ranks(long: DataFrame, buckets: int = 64) -> DataFrame:
+    """Per (measure, value): rows with a smaller value (``less``), equal ones and the measure's total.
 
-    Bucket bounds are approximate quantiles of the distinct values, computed in
-    the plan as one small row, so no step runs on the driver.
+    ``long`` has columns ``measure`` and ``value`` (double). Bucket bounds are
+    approximate quantiles of each measure's distinct values, computed in the plan.
     """
-    counts = df.groupBy(F.col(col).alias("_v")).agg(F.count(F.lit(1)).alias("equal"))
+    counts = long.groupBy("measure", "value").agg(F.count(F.lit(1)).alias("equal"))
     probs = [i / buckets for i in range(1, buckets)]
-    bounds = counts.agg(F.percentile_approx(F.col("_v").cast("double"), probs, 10000).alias("_bounds"))
-    bucket = F.size(F.filter("_bounds", lambda b: b < F.col("_v").cast("double")))
-    counts = counts.crossJoin(F.broadcast(bounds)).withColumn("_b", bucket).drop("_bounds")
-    in_bucket = Window.partitionBy("_b").orderBy("_v").rowsBetween(Window.unboundedPreceding, -1)
+    bounds = counts.groupBy("measure").agg(F.percentile_approx("value", probs, 10000).alias("_bounds"))
+    bucket = F.size(F.filter("_bounds", lambda b: b < F.col("value")))
+    counts = counts.join(F.broadcast(bounds), "measure").withColumn("_b", bucket).drop("_bounds")
+    in_bucket = Window.partitionBy("measure", "_b").orderBy("value").rowsBetween(Window.unboundedPreceding, -1)
     local = counts.withColumn("_before", F.coalesce(F.sum("equal").over(in_bucket), F.lit(0)))
-    totals = counts.groupBy("_b").agg(F.sum("equal").alias("_bt"))
-    # At most `buckets` rows: the running sum over bucket totals is a tiny single-task window.
-    offsets = totals.select("_b", F.coalesce(
-        F.sum("_bt").over(Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_off"),
-        F.sum("_bt").over(Window.partitionBy()).alias("total"))
-    return local.join(F.broadcast(offsets), "_b").select(
-        F.col("_v").alias(col), (F.col("_off") + F.col("_before")).alias("less"), "equal", "total")
-
-
-def quantile_score(df: DataFrame, col: str, out: str, q: int = 5, reverse: bool = False) -> DataFrame:
-    """Tie-aware quantile score 1..q: ceil(q * average rank / n), clipped; ``reverse`` gives q+1 - score."""
-    ranks = value_ranks(df, col)
+    totals = counts.groupBy("measure", "_b").agg(F.sum("equal").alias("_bt"))
+    # At most `buckets` rows per measure: running sums over bucket totals are tiny windows.
+    offsets = totals.select("measure", "_b", F.coalesce(F.sum("_bt").over(
+        Window.partitionBy("measure").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_off"),
+        F.sum("_bt").over(Window.partitionBy("measure")).alias("total"))
+    return local.join(F.broadcast(offsets), ["measure", "_b"]).select(
+        "measure", "value", (F.col("_off") + F.col("_before")).alias("less"), "equal", "total")
+
+
+def quantile_scores(df: DataFrame, key: str, scores: dict[str, tuple[str, bool]], q: int = 5) -> DataFrame:
+    """Tie-aware quantile scores 1..q of several columns in one pass.
+
+    ``scores`` maps output name -> (column, reverse). score = clip(ceil(q * average
+    rank / n), 1, q) with average rank = rows below + (ties + 1) / 2; reverse gives
+    q + 1 - score. All measures share one value-count job and one pivot back to ``key``.
+    """
+    pairs = [F.struct(F.lit(out).alias("measure"), F.col(col).cast("double").alias("value"))
+             for out, (col, _) in scores.items()]
+    long = df.select(key, F.explode(F.array(*pairs)).alias("_m")).select(key, "_m.measure", "_m.value")
+    ranks = value_ranks(long)
     avg_rank = F.col("less") + (F.col("equal") + 1) / 2.0
-    score = F.least(F.lit(q), F.greatest(F.lit(1), F.ceil(F.lit(q) * avg_rank / F.col("total")))).cast("int")
-    if reverse:
-        score = (F.lit(q + 1) - score).cast("int")
-    return df.join(ranks.select(col, score.alias(out)), col, "left")
+    score = F.least(F.lit(q), F.greatest(F.lit(1), F.ceil(F.lit(q) * avg_rank / F.col("total"))))
+    for out, (_, reverse) in scores.items():
+        if reverse:
+            score = F.when(F.col("measure") == out, F.lit(q + 1) - score).otherwise(score)
+    scored = long.join(ranks, ["measure", "value"]).select(key, "measure", score.cast("int").alias("_s"))
+    wide = scored.groupBy(key).agg(*[F.max(F.when(F.col("measure") == out, F.col("_s"))).alias(out) for out in scores])
+    return df.join(wide, key, "left")
+
+
+def quantile_score(df: DataFrame, col: str, out: str, q: int = 5, reverse: bool = False,
+                   key: str | None = None) -> DataFrame:
+    """Tie-aware quantile score of one column (see :func:`quantile_scores`)."""
+    if key is None:
+        key = "_row"
+        df = df.withColumn(key, F.monotonically_increasing_id())
+        return quantile_scores(df, key, {out: (col, reverse)}, q).drop(key)
+    return quantile_scores(df, key, {out: (col, reverse)}, q)
 
 
 def rfm_base(shop_orders: DataFrame, lines: DataFrame, identity: DataFrame, as_of: DataFrame) -> DataFrame:
@@ -62,9 +83,8 @@ def rfm_base(shop_orders: DataFrame, lines: DataFrame, identity: DataFrame, as_o
 
 
 def rfm_scores(base: DataFrame) -> DataFrame:
-    s = quantile_score(base, "recency_days", "r_score", reverse=True)
-    s = quantile_score(s, "frequency", "f_score")
-    s = quantile_score(s, "monetary", "m_score")
+    s = quantile_scores(base, "customer_key", {"r_score": ("recency_days", True), "f_score": ("frequency", False),
+                                               "m_score": ("monetary", False)})
     return s.select("customer_key", "recency_days", "frequency", "monetary", "r_score", "f_score", "m_score",
                     F.concat(F.col("r_score").cast("string"), F.col("f_score").cast("string"),
                              F.col("m_score").cast("string")).alias("rfm_code"))

@@ -63,3 +63,46 @@ SELECT sales_channel, is_identified, orders, round(rev, 2) AS revenue_eur,
             THEN rev / sum(rev) OVER (PARTITION BY sales_channel) END AS revenue_share
 FROM g
 """
+
+
+# DuckDB statement of the RFM scores (average ranks from rank() and tie counts), used to test the Spark job.
+RFM_SCORES_SQL = """
+WITH l AS (SELECT order_id, round(sum(quantity * unit_price), 2) AS amount
+           FROM shop_order_lines GROUP BY order_id, product_sku),
+a AS (SELECT order_id, sum(amount) AS amount FROM l GROUP BY order_id),
+c AS (SELECT customer_id, CAST(signup_date AS DATE) AS signup_date,
+             CASE WHEN email_raw IS NULL THEN '#' || customer_id ELSE
+               replace(split_part(split_part(lower(trim(email_raw)), '@', 1), '+', 1), '.', '') || '@' ||
+               CASE split_part(lower(trim(email_raw)), '@', 2)
+                    WHEN 'googlemail.com' THEN 'gmail.com' WHEN 'me.com' THEN 'icloud.com'
+                    WHEN 'outlook.com' THEN 'hotmail.com' WHEN 'yahoo.es' THEN 'yahoo.com'
+                    WHEN 'mailbox-mobile.example' THEN 'mailbox.example'
+                    WHEN 'postal-eu.example' THEN 'postal.example'
+                    ELSE split_part(lower(trim(email_raw)), '@', 2) END END AS person
+      FROM customers),
+ident AS (SELECT customer_id, arg_min(customer_id, (signup_date, customer_id)) OVER (PARTITION BY person) AS customer_key
+          FROM c),
+h AS (SELECT CAST(greatest((SELECT max(start_date) FROM subscriptions), (SELECT max(cancel_date) FROM subscriptions),
+                           (SELECT max(event_date) FROM subscription_events), (SELECT max(ship_date) FROM shipments),
+                           (SELECT max(payment_date) FROM payments), (SELECT max(order_date) FROM shop_orders),
+                           (SELECT max(order_date) FROM machine_orders),
+                           (SELECT max("timestamp") FROM marketing_touchpoints)) AS DATE) AS as_of),
+base AS (SELECT i.customer_key,
+                CAST(date_diff('day', max(CAST(o.order_date AS DATE)), (SELECT as_of FROM h)) AS INTEGER) AS recency_days,
+                count(DISTINCT o.order_id) AS frequency, round(coalesce(sum(a.amount), 0), 2) AS monetary
+         FROM shop_orders o JOIN ident i ON i.customer_id = o.customer_id LEFT JOIN a USING (order_id)
+         GROUP BY i.customer_key),
+r AS (SELECT *, count(*) OVER () AS n,
+             rank() OVER (ORDER BY recency_days) - 1 + (count(*) OVER (PARTITION BY recency_days) + 1) / 2.0 AS ar,
+             rank() OVER (ORDER BY frequency) - 1 + (count(*) OVER (PARTITION BY frequency) + 1) / 2.0 AS af,
+             rank() OVER (ORDER BY monetary) - 1 + (count(*) OVER (PARTITION BY monetary) + 1) / 2.0 AS am
+      FROM base)
+SELECT customer_key, recency_days, frequency, monetary,
+       CAST(6 - least(5, greatest(1, ceil(5 * ar / n))) AS INTEGER) AS r_score,
+       CAST(least(5, greatest(1, ceil(5 * af / n))) AS INTEGER) AS f_score,
+       CAST(least(5, greatest(1, ceil(5 * am / n))) AS INTEGER) AS m_score,
+       CAST(CAST(6 - least(5, greatest(1, ceil(5 * ar / n))) AS INTEGER) AS VARCHAR)
+         || CAST(CAST(least(5, greatest(1, ceil(5 * af / n))) AS INTEGER) AS VARCHAR)
+         || CAST(CAST(least(5, greatest(1, ceil(5 * am / n))) AS INTEGER) AS VARCHAR) AS rfm_code
+FROM r
+"""
