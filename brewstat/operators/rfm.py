@@ -12,10 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-SEGMENT_ORDER = ("champions", "loyal", "promising", "need_attention", "at_risk", "about_to_sleep", "lost",
-                 "hibernating")
-
-
 def value_ranks(long: DataFrame, buckets: int = 64) -> DataFrame:
     """Per (measure, value): rows with a smaller value (``less``), equal ones and the measure's total.
 

@@ -73,23 +73,6 @@ NEVER_NULL: dict[str, tuple[str, ...]] = {
     "stores": ("store_id", "city", "opening_date"),
 }
 
-# Child id column -> (parent table, parent key), per table.
-PARENTS: dict[str, tuple[tuple[str, str, str], ...]] = {
-    "customers": (("home_store_id", "stores", "store_id"),),
-    "subscriptions": (("customer_id", "customers", "customer_id"),),
-    "subscription_events": (("subscription_id", "subscriptions", "subscription_id"),),
-    "payments": (("subscription_id", "subscriptions", "subscription_id"),),
-    "shipments": (("subscription_id", "subscriptions", "subscription_id"), ("capsule_sku", "products", "product_sku")),
-    "shop_orders": (("customer_id", "customers", "customer_id"), ("store_id", "stores", "store_id")),
-    "shop_order_lines": (("order_id", "shop_orders", "order_id"), ("product_sku", "products", "product_sku")),
-    "machine_orders": (("customer_id", "customers", "customer_id"),
-                       ("machine_model_id", "machines", "machine_model_id"), ("store_id", "stores", "store_id")),
-    "marketing_touchpoints": (("customer_id", "customers", "customer_id"),),
-    "products": (),
-    "machines": (),
-    "stores": (),
-}
-
 # Allowed values of the enumerated columns, exactly as the feeds spell them.
 ACCEPTED_VALUES: dict[tuple[str, str], tuple[str, ...]] = {
     ("subscriptions", "plan"): ("monthly", "quarterly", "annual"),
