@@ -54,6 +54,55 @@ def _loess(y: np.ndarray, x: np.ndarray, at: np.ndarray, span: int, degree: int,
         return ym + slope * (at - xm)
 
 
+def _cycle_subseries(y: np.ndarray, weights: np.ndarray, period: int, span: int, degree: int) -> np.ndarray:
+    """Smooth each cycle-subseries and extend it one point on either side (length n + 2 * period).
+
+    Subseries of equal length share their neighbour windows, so they are fitted
+    together as rows of one array (there are at most two lengths).
+    """
+    n = len(y)
+    cycle = np.empty(n + 2 * period)
+    lengths = {}
+    for k in range(period):
+        lengths.setdefault(len(range(k, n, period)), []).append(k)
+    for m, ks in lengths.items():
+        rows = np.array([np.arange(k, n, period) for k in ks])
+        fits = _loess_rows(y[rows], weights[rows], span, degree)
+        for k, fit in zip(ks, fits):
+            cycle[k::period] = fit
+    return cycle
+
+
+def _loess_rows(ys: np.ndarray, ws: np.ndarray, span: int, degree: int) -> np.ndarray:
+    """Fit every row of ``ys`` at positions -1..m on the grid 0..m-1 (see :func:`_loess`)."""
+    m = ys.shape[1]
+    x = np.arange(m, dtype=float)
+    at = np.arange(-1, m + 1, dtype=float)
+    q = min(span, m)
+    start = np.clip(np.floor(at - (q - 1) / 2.0 + 0.5).astype(int), 0, m - q)
+    idx = start[:, None] + np.arange(q)[None, :]
+    xs = x[idx]
+    dist = np.abs(xs - at[:, None])
+    h = dist.max(axis=1)
+    if span > m:
+        h = h + (span - m) / 2.0
+    h = np.maximum(h, 1e-12)
+    tri = (1 - np.clip(dist / h[:, None], 0, 1) ** 3) ** 3
+    w = tri[None, :, :] * ws[:, idx]
+    yv = ys[:, idx]
+    sw = w.sum(axis=2)
+    with np.errstate(invalid="ignore", divide="ignore"):
+        ym = (w * yv).sum(axis=2) / sw
+        if degree == 0:
+            return ym
+        xm = (w * xs[None]).sum(axis=2) / sw
+        dx = xs[None] - xm[:, :, None]
+        sxx = (w * dx * dx).sum(axis=2)
+        sxy = (w * dx * (yv - ym[:, :, None])).sum(axis=2)
+        slope = np.where(sxx > 1e-12 * sw, sxy / np.where(sxx > 0, sxx, 1.0), 0.0)
+        return ym + slope * (at[None, :] - xm)
+
+
 def _moving_average(y: np.ndarray, k: int) -> np.ndarray:
     c = np.cumsum(np.insert(y, 0, 0.0))
     return (c[k:] - c[:-k]) / k
@@ -79,13 +128,7 @@ def stl(y: np.ndarray, period: int, seasonal: int = 7, robust: bool = True, seas
     for _ in range(outer + 1):
         for _ in range(inner):
             detrended = y - t
-            cycle = np.empty(n + 2 * period)
-            for k in range(period):
-                idx = np.arange(k, n, period)
-                sub_x = np.arange(len(idx), dtype=float)
-                at = np.arange(-1, len(idx) + 1, dtype=float)
-                fit = _loess(detrended[idx], sub_x, at, seasonal, seasonal_deg, rw[idx])
-                cycle[k::period][: len(at)] = fit[: len(cycle[k::period])]
+            cycle = _cycle_subseries(detrended, rw, period, seasonal, seasonal_deg)
             low = _moving_average(_moving_average(_moving_average(cycle, period), period), 3)
             low = _loess(low, pos, pos, low_pass, 1)
             s = cycle[period: period + n] - low
