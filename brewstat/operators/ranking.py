@@ -22,13 +22,28 @@ from pyspark.sql import functions as F
 from brewstat.session import materialize
 
 
+# Rows of one key that a single task ranks comfortably; larger keys take the range-partitioned path.
+MAX_ROWS_PER_TASK = 1_000_000
+
+
+def largest_group(df: DataFrame, keys: Sequence[str]) -> int:
+    """Row count of the largest group (one small aggregate over the key columns only)."""
+    top = df.select(*keys).groupBy(*keys).count().agg(F.max("count").alias("m")).first()
+    return int(top["m"] or 0)
+
+
 def rank_within(df: DataFrame, keys: Sequence[str], order: Sequence[str], out: str,
-                partitions: int | None = None) -> DataFrame:
+                partitions: int | None = None, max_rows_per_task: int | None = MAX_ROWS_PER_TASK) -> DataFrame:
     """Add ``out``: 1-based position of each row among rows with equal ``keys``, by ``order``.
 
     ``order`` must make the order total within a key (end it with a unique id).
+    The largest key is measured first: when every key fits in one task a plain
+    window ranks them; otherwise (or with ``max_rows_per_task=None``) the hot keys
+    are split by range partitioning.
     """
     keys, order = list(keys), list(order)
+    if max_rows_per_task is not None and largest_group(df, keys) <= max_rows_per_task:
+        return df.withColumn(out, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)).cast("int"))
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ranged = materialize(df.repartitionByRange(n, *keys, *order).withColumn("_pid", F.spark_partition_id()),
                          "ranked")

@@ -231,9 +231,10 @@ def test_rank_within_hot_key_matches_row_number(spark):
     # One key holds most rows, so the range partitioning splits it across partitions.
     rows = [("hot", i % 37, f"id{i:05d}") for i in range(3000)] + [(f"k{i}", i, f"x{i}") for i in range(50)]
     df = spark.createDataFrame(rows, "k string, t int, id string")
-    got = rank_within(df, ["k"], ["t", "id"], "r", partitions=8)
+    got = rank_within(df, ["k"], ["t", "id"], "r", partitions=8, max_rows_per_task=None)
+    small = rank_within(df, ["k"], ["t", "id"], "r")
     want = df.withColumn("r", F.row_number().over(Window.partitionBy("k").orderBy("t", "id")))
-    assert sorted(got.collect()) == sorted(want.collect())
+    assert sorted(got.collect()) == sorted(want.collect()) == sorted(small.collect())
 
 
 def test_asof_join_takes_latest_at_or_before(spark):
