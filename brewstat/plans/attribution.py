@@ -52,56 +52,69 @@ class AttributionInputs:
 
 
 def inputs(spark: SparkSession, root: str) -> AttributionInputs:
+    """The session's attribution inputs for a source folder (built once, shared by the attribution queries)."""
     ws = Workspace.of(spark, root)
     return ws.memo("attribution", lambda: AttributionInputs(ws))
 
 
 def touchpoint_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Touches, raw and claim-weighted cost, people and anonymous touches by attribution status and by channel."""
     return a.touchpoint_summary(Workspace.of(spark, root).attribution)
 
 
 def apparent_cac_monthly(spark: SparkSession, root: str) -> DataFrame:
+    """Raw monthly spend over first subscriptions that month, flagging months past the censoring cutoff."""
     ws = Workspace.of(spark, root)
     return a.apparent_cac(ws.touchpoints, ws.first_subscription, a.censor_cutoff(ws.history_end))
 
 
 def censored_touch_window(spark: SparkSession, root: str) -> DataFrame:
+    """Touches usable for attribution: on or before the cutoff, without persons who convert after it."""
     return inputs(spark, root).window.select(*a.WINDOW_COLUMNS)
 
 
 def shared_code_inflation(spark: SparkSession, root: str) -> DataFrame:
+    """Raw against claim-weighted cost per influencer code and creator, and how much sharing overstates spend."""
     return a.shared_code_inflation(inputs(spark, root).window)
 
 
 def tracking_loss(spark: SparkSession, root: str) -> DataFrame:
+    """Share of touches flagged by the ad platform as converting, per month and channel."""
     return a.tracking_loss(Workspace.of(spark, root).touchpoints)
 
 
 def attribution_gap(spark: SparkSession, root: str) -> DataFrame:
+    """Spend reaching no known person, sign-ups without a usable touch, and attributable against loaded CAC."""
     return inputs(spark, root).gap
 
 
 def journey_paths(spark: SparkSession, root: str) -> DataFrame:
+    """Each person's ordered channel path in the window and whether it ends in a subscription."""
     return a.journey_paths(inputs(spark, root).window)
 
 
 def heuristic_attribution(spark: SparkSession, root: str) -> DataFrame:
+    """First-touch, last-touch and linear credit per channel over converting journeys, scaled to 100."""
     return inputs(spark, root).heuristic
 
 
 def markov_transitions(spark: SparkSession, root: str) -> DataFrame:
+    """Counts and probabilities of moves between journey states (start, channels, conversion, null)."""
     return inputs(spark, root).transitions
 
 
 def markov_removal_credit(spark: SparkSession, root: str) -> DataFrame:
+    """Conversion probability of the journey chain, its drop with each channel removed, and the credit."""
     return inputs(spark, root).markov
 
 
 def attribution_model_spread(spark: SparkSession, root: str) -> DataFrame:
+    """Per channel, the range of credit across the four attribution models."""
     return a.model_spread(inputs(spark, root).credits)
 
 
 def cac_by_channel(spark: SparkSession, root: str) -> DataFrame:
+    """Acquisition cost per channel under each attribution model, with loaded CAC carrying anonymous spend."""
     return inputs(spark, root).cac
 
 

@@ -33,6 +33,7 @@ class Demand:
 
 
 def demand(spark: SparkSession, root: str) -> Demand:
+    """The session's demand grid and stockout tests for a source folder (built once, shared by the demand queries)."""
     ws = Workspace.of(spark, root)
     return ws.memo("demand", lambda: Demand(ws))
 
@@ -43,6 +44,7 @@ def demand_grid(spark: SparkSession, root: str) -> DataFrame:
 
 
 def rolling_mean_demand(spark: SparkSession, root: str) -> DataFrame:
+    """Trailing seven-day mean of daily shop lines per flavour."""
     from brewstat.operators.timeseries import rolling_mean
 
     grid = demand(spark, root).grid
@@ -51,34 +53,41 @@ def rolling_mean_demand(spark: SparkSession, root: str) -> DataFrame:
 
 
 def zero_sale_runs(spark: SparkSession, root: str) -> DataFrame:
+    """Stretches of five or more sellable days without a shop sale per flavour, ranked by length."""
     return demand(spark, root).runs
 
 
 def detect_stockouts(spark: SparkSession, root: str) -> DataFrame:
+    """Poisson test of each zero-sale run against demand expected from the other flavours."""
     return demand(spark, root).tests.drop("share_units")
 
 
 def impute_lost_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Shop units and euros lost on each day of a detected stockout."""
     dm = demand(spark, root)
     return d.impute_lost_sales(dm.grid, dm.tests)
 
 
 def stockout_event_context(spark: SparkSession, root: str) -> DataFrame:
+    """Observed, imputed and control units from 60 days before to 60 days after each stockout."""
     dm = demand(spark, root)
     return d.event_context(dm.grid, dm.tests, d.impute_lost_sales(dm.grid, dm.tests))
 
 
 def relaunch_price_change(spark: SparkSession, root: str) -> DataFrame:
+    """List and realised shop price change from each SKU to its relaunch."""
     ws = Workspace.of(spark, root)
     return d.relaunch_price_change(ws.products, ws.lines, ws.shop_orders)
 
 
 def relaunch_did_effect(spark: SparkSession, root: str) -> DataFrame:
+    """Difference-in-differences effect of each relaunch on flavour demand with a 95% interval."""
     dm = demand(spark, root)
     return d.did_effect(dm.grid, dm.ws.products)
 
 
 def relaunch_placebo(spark: SparkSession, root: str) -> DataFrame:
+    """The relaunch estimator at dates without a relaunch: empirical p-value and spread."""
     dm = demand(spark, root)
     effects = materialize(d.did_effect(dm.grid, dm.ws.products))
     return d.did_placebo(dm.grid, dm.ws.products, effects)
@@ -91,10 +100,12 @@ def relaunch_did_bootstrap(spark: SparkSession, root: str) -> DataFrame:
 
 
 def demand_overdispersion(spark: SparkSession, root: str) -> DataFrame:
+    """Variance over mean of daily shop units per flavour, to judge the Poisson assumption."""
     return d.overdispersion(demand(spark, root).grid)
 
 
 def demand_mix(spark: SparkSession, root: str) -> DataFrame:
+    """Each flavour's share of capsule units overall and recently, months with sales and shop share."""
     return d.demand_mix(demand(spark, root).grid)
 
 

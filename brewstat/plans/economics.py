@@ -23,6 +23,7 @@ class Economics:
 
 
 def economics(spark: SparkSession, root: str, min_cohort: int = 10) -> Economics:
+    """The session's LTV, CAC and their join for a source folder (built once per cohort minimum)."""
     ws = Workspace.of(spark, root)
     return ws.memo(f"economics:{min_cohort}", lambda: Economics(ws, min_cohort))
 
@@ -37,19 +38,23 @@ def cac_ltv_by_channel(spark: SparkSession, root: str, min_cohort: int = 10) ->
 
 
 def ltv_drivers(spark: SparkSession, root: str) -> DataFrame:
+    """How much of the best-to-worst channel LTV gap comes from ARPU and how much from lifetime."""
     return e.ltv_drivers(channel_ltv(Workspace.of(spark, root)))
 
 
 def ranking_robustness(spark: SparkSession, root: str) -> DataFrame:
+    """Channel LTV-to-CAC ratio and rank under four cost and value definitions."""
     ec = economics(spark, root)
     return e.ranking_robustness(ec.cross, ec.ltv, ec.attribution.cac)
 
 
 def margin_sensitivity(spark: SparkSession, root: str) -> DataFrame:
+    """LTV-to-CAC ratio at several gross margins and the margin each channel needs to reach 3."""
     return e.margin_sensitivity(economics(spark, root).cross)
 
 
 def blended_economics(spark: SparkSession, root: str) -> DataFrame:
+    """Whole-business unit economics: weighted LTV over overall loaded CAC, slowest payback, unpriced weight."""
     ec = economics(spark, root)
     return e.blended_economics(ec.cross, ec.attribution.cac, ec.attribution.gap, ec.ws.panel)
 
@@ -63,5 +68,6 @@ def monthly_business_series(ws: Workspace) -> DataFrame:
 
 
 def growth_kpis(spark: SparkSession, root: str) -> DataFrame:
+    """Last value and growth of the subscriber stock and of revenue and cash flows."""
     series = monthly_business_series(Workspace.of(spark, root))
     return e.growth_kpis(series, ["active_net_of_pauses"], ["recognized_revenue_eur", "collected_eur"])

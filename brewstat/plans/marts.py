@@ -24,22 +24,27 @@ def stage_orders(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stage_subscriptions(spark: SparkSession, root: str) -> DataFrame:
+    """Subscriptions with cohort month, current plan and an involuntary-churn flag."""
     return Workspace.of(spark, root).subscriptions
 
 
 def stage_subscription_events(spark: SparkSession, root: str) -> DataFrame:
+    """Lifecycle events with their month and event family."""
     return Workspace.of(spark, root).events
 
 
 def stage_payments(spark: SparkSession, root: str) -> DataFrame:
+    """One row per charge with its month and whether cash was collected."""
     return Workspace.of(spark, root).payments
 
 
 def stage_touchpoints(spark: SparkSession, root: str) -> DataFrame:
+    """One row per marketing touch with normalised channel, dates and influencer code and creator."""
     return Workspace.of(spark, root).touchpoints
 
 
 def consolidate_order_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Shop basket lines merged to one row per order and SKU with the effective unit price."""
     return Workspace.of(spark, root).lines
 
 
@@ -49,62 +54,77 @@ def stage_catalogue(spark: SparkSession, root: str) -> DataFrame:
 
 
 def resolve_identity(spark: SparkSession, root: str) -> DataFrame:
+    """Sign-up records resolved into persons by normalised email, keyed by the earliest record."""
     return Workspace.of(spark, root).identity.select(*identity_ops.IDENTITY_COLUMNS)
 
 
 def sku_continuity(spark: SparkSession, root: str) -> DataFrame:
+    """Each SKU's first SKU of its flavour and version number, walking relaunch chains."""
     return Workspace.of(spark, root).continuity
 
 
 def subscription_monthly_state(spark: SparkSession, root: str) -> DataFrame:
+    """One row per subscription and month of life: plan, pause, active flags, churn and event counts."""
     return Workspace.of(spark, root).state.select(*subs_ops.STATE_COLUMNS)
 
 
 def plan_price_list(spark: SparkSession, root: str) -> DataFrame:
+    """Price of each tier and plan inferred from collected charges."""
     return Workspace.of(spark, root).price_list
 
 
 def amortize_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Each collected charge spread evenly over the months its plan covers."""
     return Workspace.of(spark, root).revenue
 
 
 def subscriptions_monthly(spark: SparkSession, root: str) -> DataFrame:
+    """The monthly subscription panel: state, person, channel, MRR, cash, recognised revenue, shipments."""
     return Workspace.of(spark, root).panel.select(*subs_ops.PANEL_COLUMNS)
 
 
 def trial_conversions(spark: SparkSession, root: str) -> DataFrame:
+    """Trial machine orders linked to the same person's first subscription 1 to 120 days later."""
     return Workspace.of(spark, root).conversions
 
 
 def marketing_journeys(spark: SparkSession, root: str) -> DataFrame:
+    """Each person's touches ranked into a journey, with position against the first subscription."""
     return Workspace.of(spark, root).journeys.select(*mart_ops.JOURNEY_COLUMNS)
 
 
 def shared_claim_weights(spark: SparkSession, root: str) -> DataFrame:
+    """Influencer touches claimed by several creators for one person, day and code, with split weights."""
     return Workspace.of(spark, root).shared_claims
 
 
 def marketing_attribution_fact(spark: SparkSession, root: str) -> DataFrame:
+    """Per-touch attribution mart: linear credit, claim-weighted cost and attribution status."""
     return Workspace.of(spark, root).attribution.select(*mart_ops.ATTRIBUTION_COLUMNS)
 
 
 def shop_order_facts(spark: SparkSession, root: str) -> DataFrame:
+    """Shop order lines with person, canonical SKU, store city and order totals."""
     return Workspace.of(spark, root).shop_facts
 
 
 def shipment_facts(spark: SparkSession, root: str) -> DataFrame:
+    """Subscription shipments with subscription, person, tier and canonical SKU."""
     return Workspace.of(spark, root).shipment_facts
 
 
 def machine_order_facts(spark: SparkSession, root: str) -> DataFrame:
+    """Machine sales with person, list price, discount rate, store and trial-conversion flags."""
     return Workspace.of(spark, root).machine_facts
 
 
 def subscription_dim(spark: SparkSession, root: str) -> DataFrame:
+    """One row per subscription with person, channel, cohort, observed days and censoring flag."""
     return Workspace.of(spark, root).subscription_dim
 
 
 def customer_dim(spark: SparkSession, root: str) -> DataFrame:
+    """One row per person with sign-up attributes, roll-ups of all activity, lifetime revenue and recency."""
     return Workspace.of(spark, root).customer_dim
 
 

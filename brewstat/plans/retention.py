@@ -20,14 +20,17 @@ def _paid_panel(ws: Workspace) -> DataFrame:
 
 
 def channel_curve(ws: Workspace, min_cohort: int = 10) -> DataFrame:
+    """Raw retention curve per acquisition channel over paid subscriptions."""
     return r.retention_curve(_paid_state(ws), [CHANNEL], min_cohort=min_cohort)
 
 
 def channel_reliable_curve(ws: Workspace, min_cohort: int = 10) -> DataFrame:
+    """Monotone, extrapolated retention curve per acquisition channel."""
     return r.reliable_curve(channel_curve(ws, min_cohort), [CHANNEL])
 
 
 def channel_ltv(ws: Workspace, min_cohort: int = 10) -> DataFrame:
+    """Lifetime value per acquisition channel from the reliable curves and ARPU."""
     return r.ltv_by_group(_paid_panel(ws), channel_reliable_curve(ws, min_cohort), [CHANNEL])
 
 
@@ -44,17 +47,20 @@ def retention_curve(spark: SparkSession, root: str) -> DataFrame:
 
 
 def reliable_retention_curve(spark: SparkSession, root: str) -> DataFrame:
+    """Retention per channel cut where cohorts thin out, made monotone and extended to 36 months."""
     c = channel_reliable_curve(Workspace.of(spark, root))
     return c.select(CHANNEL, F.col("age").cast("int").alias("age"), "retention", "is_extrapolated", "raw_rises",
                     "tail")
 
 
 def retention_at_age(spark: SparkSession, root: str) -> DataFrame:
+    """Retention at ages 0 to 48 per channel, extrapolated with the tail hazard, and survival from month 12."""
     c = r.retention_at(channel_curve(Workspace.of(spark, root)), [CHANNEL])
     return c.select(CHANNEL, F.col("age").cast("int").alias("age"), "retention_at", "survival_from_12")
 
 
 def compare_retention_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Retention gaps between gifted and paid, and discounted and full-price subscriptions."""
     ws = Workspace.of(spark, root)
     gifted = r.compare_groups(ws.state, "is_gifted", "gifted", min_cohort=5)
     discount = r.compare_groups(_paid_state(ws), "had_welcome_discount", "discount", min_cohort=5)
@@ -62,15 +68,18 @@ def compare_retention_groups(spark: SparkSession, root: str) -> DataFrame:
 
 
 def cohort_retention_matrix(spark: SparkSession, root: str) -> DataFrame:
+    """Retention of each monthly start cohort at each age."""
     ws = Workspace.of(spark, root)
     return r.cohort_matrix(_paid_state(ws), ws.horizon, min_cohort=30)
 
 
 def pause_impact(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly pause rate, MRR withdrawn by pauses and subscriptions ever paused."""
     return r.pause_impact(Workspace.of(spark, root).panel)
 
 
 def cancel_reason_mix(spark: SparkSession, root: str) -> DataFrame:
+    """Cancellations by reason for gifted and paid subscriptions."""
     return r.cancel_reason_mix(Workspace.of(spark, root).subscriptions)
 
 
@@ -83,27 +92,33 @@ def discount_balance_test(spark: SparkSession, root: str) -> DataFrame:
 
 
 def discount_excess_churn(spark: SparkSession, root: str) -> DataFrame:
+    """Churn in months 1 and 2 attributable to the welcome discount."""
     return r.excess_churn(_paid_state(Workspace.of(spark, root)))
 
 
 def revenue_by_age(spark: SparkSession, root: str) -> DataFrame:
+    """Mean MRR and recognised revenue of active subscriptions by age, discounted against full price."""
     return r.revenue_by_age(_paid_panel(Workspace.of(spark, root)))
 
 
 def plan_transitions(spark: SparkSession, root: str) -> DataFrame:
+    """Upgrades and downgrades by plan pair with MRR before and after."""
     ws = Workspace.of(spark, root)
     return r.plan_transitions(ws.events, ws.subscriptions, ws.price_list)
 
 
 def post_downgrade_hazard(spark: SparkSession, root: str) -> DataFrame:
+    """Churn rate after a first downgrade against never-downgraded subscriptions of similar age."""
     return r.post_event_hazard(Workspace.of(spark, root).state)
 
 
 def revenue_retention(spark: SparkSession, root: str) -> DataFrame:
+    """Customer, list-price and billable retention by age, with plan-mix and pause effects."""
     return r.revenue_retention(_paid_panel(Workspace.of(spark, root)))
 
 
 def plan_mix_by_age(spark: SparkSession, root: str) -> DataFrame:
+    """Share of each billing plan among active subscriptions at each age."""
     return r.plan_mix_by_age(_paid_state(Workspace.of(spark, root)))
 
 
@@ -113,6 +128,7 @@ def ltv_by_channel(spark: SparkSession, root: str) -> DataFrame:
 
 
 def discount_ltv_cost(spark: SparkSession, root: str) -> DataFrame:
+    """Expected months lost to the welcome discount, valued at ARPU."""
     ws = Workspace.of(spark, root)
     flag = "had_welcome_discount"
     curves = r.reliable_curve(r.retention_curve(_paid_state(ws), [flag], min_cohort=10), [flag])
@@ -126,6 +142,7 @@ def discount_ltv_cost(spark: SparkSession, root: str) -> DataFrame:
 
 
 def trial_conversion_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Same-day join against the windowed trial match, and conversion lag statistics."""
     ws = Workspace.of(spark, root)
     return r.conversion_audit(ws.conversions, ws.machine_orders)
 

@@ -20,28 +20,34 @@ def scores(ws: Workspace) -> DataFrame:
 
 
 def identity_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Shop orders and revenue by sales channel and whether the buyer is identified."""
     ws = Workspace.of(spark, root)
     return rfm.identity_coverage(ws.shop_orders, ws.lines)
 
 
 def rfm_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Recency, frequency and monetary values and tie-aware 1-5 scores of identified shop buyers."""
     return scores(Workspace.of(spark, root))
 
 
 def rfm_segments(spark: SparkSession, root: str) -> DataFrame:
+    """Eight RFM segments with size, median recency, mean frequency and spend, and shares."""
     return rfm.rfm_segments(scores(Workspace.of(spark, root)))
 
 
 def rfm_matrix(spark: SparkSession, root: str) -> DataFrame:
+    """Customers and mean spend in each of the 25 recency-by-frequency score cells."""
     return rfm.rfm_matrix(scores(Workspace.of(spark, root)))
 
 
 def segment_overlap(spark: SparkSession, root: str) -> DataFrame:
+    """Per RFM segment, how many persons subscribe, still subscribe or bought a machine."""
     ws = Workspace.of(spark, root)
     return rfm.segment_overlap(scores(ws), ws.customer_dim)
 
 
 def customer_value_by_channel(spark: SparkSession, root: str) -> DataFrame:
+    """Mean lifetime, subscription, shop and machine revenue per person by acquisition channel."""
     return rfm.customer_value_by_channel(Workspace.of(spark, root).customer_dim)
 
 
