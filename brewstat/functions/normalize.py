@@ -46,6 +46,7 @@ def sales_channel(raw: Column) -> Column:
 
 
 def clean_email(raw: Column) -> Column:
+    """Trimmed, lower-cased email."""
     return F.lower(F.trim(raw))
 
 
@@ -76,6 +77,7 @@ def month_index(col: Column) -> Column:
 
 
 def months_between_starts(later: Column, earlier: Column) -> Column:
+    """Whole calendar months from one date's month to another's."""
     return (month_index(later) - month_index(earlier)).cast("int")
 
 

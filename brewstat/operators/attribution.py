@@ -125,11 +125,13 @@ def all_credits(heuristic: DataFrame, markov: DataFrame) -> DataFrame:
 
 
 def model_spread(credits: DataFrame) -> DataFrame:
+    """Lowest and highest credit of each channel across models, and their difference."""
     return credits.groupBy("channel").agg(F.min("credit").alias("min_credit"), F.max("credit").alias("max_credit")) \
         .withColumn("spread", F.col("max_credit") - F.col("min_credit"))
 
 
 def attribution_gap(window: DataFrame, first_subscription: DataFrame, cutoff: DataFrame) -> DataFrame:
+    """One row: anonymous spend, sign-ups without a usable touch, attributable and loaded CAC."""
     anonymous = F.col("customer_key").isNull()
     costs = window.agg(F.sum("weighted_cost_eur").alias("total_cost"),
                        F.coalesce(F.sum(F.when(anonymous, F.col("weighted_cost_eur"))), F.lit(0.0)).alias("gap_cost"))
@@ -172,6 +174,7 @@ def cac_by_channel(credits: DataFrame, window: DataFrame, gap: DataFrame) -> Dat
 
 
 def touchpoint_summary(attribution: DataFrame) -> DataFrame:
+    """Touch counts, costs, people and anonymous touches by attribution status and by channel."""
     def by(dim: str, col: str) -> DataFrame:
         return attribution.groupBy(F.col(col).alias("value")).agg(
             F.count(F.lit(1)).alias("touches"), F.sum("cost_eur").alias("raw_cost_eur"),
@@ -183,6 +186,7 @@ def touchpoint_summary(attribution: DataFrame) -> DataFrame:
 
 
 def apparent_cac(touches: DataFrame, first_subscription: DataFrame, cutoff: DataFrame) -> DataFrame:
+    """Monthly raw spend over first subscriptions of the month, with months after the cutoff flagged."""
     spend = touches.groupBy(F.col("touchpoint_month").alias("month")).agg(F.sum("cost_eur").alias("spend_eur"))
     firsts = first_subscription.groupBy(F.trunc("first_subscription_date", "month").alias("month")).agg(
         F.count(F.lit(1)).alias("first_subscriptions"))
@@ -195,6 +199,7 @@ def apparent_cac(touches: DataFrame, first_subscription: DataFrame, cutoff: Data
 
 
 def shared_code_inflation(window: DataFrame) -> DataFrame:
+    """Raw and weighted cost per influencer code and creator, and the overstatement share."""
     coded = window.where(F.col("influencer_code").isNotNull())
     channel_total = window.where(F.col("channel") == "influencer_code").agg(
         F.sum("weighted_cost_eur").alias("_channel_weighted"))
@@ -208,6 +213,7 @@ def shared_code_inflation(window: DataFrame) -> DataFrame:
 
 
 def tracking_loss(touches: DataFrame) -> DataFrame:
+    """Touches, platform-flagged conversions and their rate per month and channel."""
     return touches.groupBy(F.col("touchpoint_month").alias("month"), "channel").agg(
         F.count(F.lit(1)).alias("touches"), F.count_if("is_resolved_to_conversion").alias("resolved")
     ).withColumn("resolved_rate", F.col("resolved") / F.col("touches"))

@@ -101,6 +101,7 @@ def run_tests(grid: DataFrame, runs: DataFrame, ref_days: int = 45, alpha: float
 
 
 def impute_lost_sales(grid: DataFrame, tests: DataFrame) -> DataFrame:
+    """Per stockout day: other flavours' units times the flavour's reference share, valued at its mean price."""
     g = with_others(grid)
     price = grid.groupBy("flavor").agg(
         F.try_divide(F.sum("shop_eur"), F.sum("shop_units")).alias("mean_price"))
@@ -113,6 +114,7 @@ def impute_lost_sales(grid: DataFrame, tests: DataFrame) -> DataFrame:
 
 
 def event_context(grid: DataFrame, tests: DataFrame, imputed: DataFrame, days: int = 60) -> DataFrame:
+    """Observed, imputed and control units around each detected stockout."""
     g = with_others(grid)
     stock = tests.where("is_stockout").select("flavor", "run_start", "run_end")
     around = stock.join(g, "flavor").where(
@@ -134,6 +136,7 @@ def relaunches(products: DataFrame) -> DataFrame:
 
 
 def relaunch_price_change(products: DataFrame, lines: DataFrame, shop_orders: DataFrame) -> DataFrame:
+    """List and realised price of each relaunched SKU and its successor."""
     sold = lines.join(shop_orders.select("order_id"), "order_id")
     realised = sold.groupBy("product_sku").agg(
         F.try_divide(F.sum("line_amount_eur"), F.when(F.sum("quantity") != 0, F.sum("quantity"))).alias("_price"))
@@ -149,6 +152,7 @@ def relaunch_price_change(products: DataFrame, lines: DataFrame, shop_orders: Da
 
 
 def control_flavours(grid: DataFrame, products: DataFrame) -> DataFrame:
+    """Flavours never relaunched and not seasonal, used as the demand control."""
     relaunched = relaunches(products).select("flavor").distinct()
     return grid.select("flavor").distinct().join(relaunched, "flavor", "left_anti").where(
         ~F.startswith(F.col("flavor"), F.lit("seasonal_")))
@@ -185,6 +189,7 @@ def did_at(points: DataFrame, units: DataFrame, controls: DataFrame, window: int
 
 
 def did_effect(grid: DataFrame, products: DataFrame, window: int = 120) -> DataFrame:
+    """Log difference-in-differences of each relaunch with a Poisson interval."""
     units, controls = daily_units(grid, products)
     points = relaunches(products).select("new_sku", "flavor", "switch_date", F.col("switch_date").alias("at"))
     d = did_at(points, units, controls, window)
@@ -257,6 +262,7 @@ def did_bootstrap(grid: DataFrame, products: DataFrame, window: int = 120, block
 
 
 def overdispersion(grid: DataFrame) -> DataFrame:
+    """Daily variance over mean of shop units per flavour on sellable days."""
     alive = grid.where("alive")
     agg = alive.groupBy("flavor").agg(F.count(F.lit(1)).alias("days"), F.avg("shop_units").alias("mean_units"),
                                       F.var_samp("shop_units").alias("var_units"))
@@ -265,6 +271,7 @@ def overdispersion(grid: DataFrame) -> DataFrame:
 
 
 def demand_mix(grid: DataFrame, recent_months: int = 12) -> DataFrame:
+    """Each flavour's unit share overall and in the recent months, months with sales and shop share."""
     g = grid.withColumn("_units", F.col("shop_units") + F.col("sub_units")).withColumn(
         "_month", F.trunc("day", "month"))
     last = g.agg(F.max("_month").alias("_last"))

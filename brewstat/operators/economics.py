@@ -60,6 +60,7 @@ def ltv_drivers(ltv: DataFrame) -> DataFrame:
 
 
 def ranking_robustness(cross: DataFrame, ltv: DataFrame, cac: DataFrame) -> DataFrame:
+    """Ratio and rank of each priced channel under loaded or attributed cost and projected or mature value."""
     priced = cross.where(F.col("verdict") != "unpriced").select("channel", "loaded_cac", "projected_ltv")
     attributed = cac.where(F.col("model") == "markov").select("channel", F.col("cac").alias("attributed_cac"))
     mature = ltv.select(F.col("acquisition_channel").alias("channel"), "mature_ltv")
@@ -84,6 +85,7 @@ def ranking_robustness(cross: DataFrame, ltv: DataFrame, cac: DataFrame) -> Data
 
 def margin_sensitivity(cross: DataFrame, margins: Sequence[float] = (0.1, 0.3, 0.5, 0.7),
                        target: float = 3.0) -> DataFrame:
+    """Ratio at each gross margin and the margin needed to reach the target ratio."""
     priced = cross.where(F.col("verdict") != "unpriced")
     m = F.explode(F.array(*[F.lit(float(x)) for x in margins])).alias("margin")
     rows = priced.select("channel", "projected_ltv", "loaded_cac", m)
@@ -94,6 +96,7 @@ def margin_sensitivity(cross: DataFrame, margins: Sequence[float] = (0.1, 0.3, 0
 
 
 def blended_economics(cross: DataFrame, cac: DataFrame, gap: DataFrame, panel: DataFrame) -> DataFrame:
+    """One row of whole-business unit economics over the priced channels."""
     priced = cross.where(F.col("verdict") != "unpriced")
     conv = cac.where(F.col("model") == "markov").select("channel", "conversions")
     w = priced.join(conv, "channel", "left").agg(

@@ -38,6 +38,7 @@ def trial_conversions(machine_orders: DataFrame, subscriptions: DataFrame, ident
 
 
 def first_subscription_by_person(subscriptions: DataFrame, identity: DataFrame) -> DataFrame:
+    """Earliest subscription start of every person."""
     return subscriptions.join(identity.select("customer_id", "customer_key"), "customer_id").groupBy(
         "customer_key").agg(F.min("start_date").alias("first_subscription_date"))
 
@@ -153,6 +154,7 @@ def shop_order_facts(lines: DataFrame, shop_orders: DataFrame, identity: DataFra
 
 def shipment_facts(shipments: DataFrame, subscriptions: DataFrame, identity: DataFrame, versions: DataFrame,
                    products: DataFrame) -> DataFrame:
+    """Shipments with subscription, person, tier and canonical SKU."""
     subs = subscriptions.select("subscription_id", "customer_id", "tier").join(
         identity.select("customer_id", "customer_key"), "customer_id", "left")
     return (
@@ -168,6 +170,7 @@ def shipment_facts(shipments: DataFrame, subscriptions: DataFrame, identity: Dat
 
 def machine_order_facts(machine_orders: DataFrame, identity: DataFrame, machines: DataFrame, stores: DataFrame,
                         conversions: DataFrame) -> DataFrame:
+    """Machine orders with person, list price, discount rate, store city and trial flags."""
     list_price = F.col("price")
     discount = F.when(list_price > 0, F.round(F.lit(1.0) - F.col("price_paid") / list_price, 4)).otherwise(F.lit(0.0))
     return (
@@ -185,6 +188,7 @@ def machine_order_facts(machine_orders: DataFrame, identity: DataFrame, machines
 
 
 def subscription_dim(subscriptions: DataFrame, identity: DataFrame, horizon: DataFrame) -> DataFrame:
+    """Subscriptions with person, channel, observed lifetime in days and the censoring flag."""
     until = F.coalesce(F.col("cancel_date"), F.last_day("horizon_month"))
     return (
         subscriptions.join(identity.select("customer_id", "customer_key", "acquisition_channel"), "customer_id",

@@ -137,6 +137,7 @@ def retention_at(curve: DataFrame, by: Sequence[str] | None = None, max_age: int
 
 
 def population_summary(subscription_dim: DataFrame) -> DataFrame:
+    """Count, cancellations, censoring and mean observed days of gifted, discounted and plain subscriptions."""
     group = F.when(F.col("is_gifted"), "gifted").when(F.col("had_welcome_discount"), "discounted").otherwise("plain")
     agg = subscription_dim.groupBy(group.alias("group")).agg(
         F.count(F.lit(1)).alias("subscriptions"),
@@ -173,6 +174,7 @@ def cohort_matrix(state: DataFrame, horizon: DataFrame, min_cohort: int = 30) ->
 
 
 def pause_impact(panel: DataFrame) -> DataFrame:
+    """Monthly pause rate and paused MRR, and subscriptions ever paused."""
     ever = panel.where("is_paused").agg(F.countDistinct("subscription_id").alias("subscriptions_ever_paused"))
     monthly = panel.groupBy("month_start").agg(
         F.count(F.lit(1)).alias("live"), F.count_if("is_paused").alias("paused"),
@@ -185,6 +187,7 @@ def pause_impact(panel: DataFrame) -> DataFrame:
 
 
 def cancel_reason_mix(subscriptions: DataFrame) -> DataFrame:
+    """Cancellations per reason and their share within gifted and paid subscriptions."""
     counts = subscriptions.where(F.col("cancel_date").isNotNull()).groupBy("is_gifted", "cancel_reason").agg(
         F.count(F.lit(1)).alias("cancellations"))
     per_flag = Window.partitionBy("is_gifted")
@@ -212,6 +215,7 @@ def excess_churn(state: DataFrame, treatment: str = "had_welcome_discount", ages
 
 
 def revenue_by_age(panel: DataFrame, treatment: str = "had_welcome_discount") -> DataFrame:
+    """Mean MRR and recognised revenue of active rows by age for treated and control groups."""
     t = F.col(treatment)
     g = panel.where("is_active_eom").groupBy(F.col(AGE).cast("int").alias("age")).agg(
         F.avg(F.when(t, F.col("contracted_mrr_eur"))).alias("mrr_treated"),
@@ -225,6 +229,7 @@ def revenue_by_age(panel: DataFrame, treatment: str = "had_welcome_discount") ->
 
 
 def plan_transitions(events: DataFrame, subscriptions: DataFrame, prices: DataFrame) -> DataFrame:
+    """Plan changes per (type, from, to) with mean monthly price before and after."""
     from brewstat.functions.normalize import plan_months
 
     moves = events.where(F.col("event_type").isin("upgraded", "downgraded")).join(
@@ -256,6 +261,7 @@ def post_event_hazard(state: DataFrame, event_col: str = "downgrade_events") ->
 
 
 def revenue_retention(panel: DataFrame, min_cohort: int = 30, mean_ages: tuple[int, int] = (3, 18)) -> DataFrame:
+    """Customer, list-price and billable retention by age and their plan-mix and pause gaps."""
     rows = panel.withColumn("_gross", F.col("contracted_mrr_eur") + F.col("paused_mrr_eur")).withColumn(
         "_contracted", F.col("contracted_mrr_eur"))
     counts = cohort_counts(rows, value_cols=("_gross", "_contracted"))
@@ -275,6 +281,7 @@ def revenue_retention(panel: DataFrame, min_cohort: int = 30, mean_ages: tuple[i
 
 
 def plan_mix_by_age(state: DataFrame) -> DataFrame:
+    """Active subscriptions per plan and age with the plan's share at that age."""
     counts = state.where("is_active_eom").groupBy(F.col(AGE).cast("int").alias("age"), "plan_at_month").agg(
         F.count(F.lit(1)).alias("subscriptions"))
     return counts.withColumn("share", F.col("subscriptions") / F.sum("subscriptions").over(Window.partitionBy("age")))
@@ -302,6 +309,7 @@ def ltv_by_group(panel: DataFrame, reliable: DataFrame, by: Sequence[str], matur
 
 
 def conversion_audit(conversions: DataFrame, machine_orders: DataFrame) -> DataFrame:
+    """Precision and recall of a same-day join against the windowed match, lag statistics, trial price."""
     lag = F.col("days_to_subscription")
     conv = F.col("is_converted")
     stats = conversions.agg(

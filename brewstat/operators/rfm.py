@@ -79,6 +79,7 @@ def rfm_base(shop_orders: DataFrame, lines: DataFrame, identity: DataFrame, as_o
 
 
 def rfm_scores(base: DataFrame) -> DataFrame:
+    """Tie-aware 1-5 recency, frequency and monetary scores and the three-digit code."""
     s = quantile_scores(base, "customer_key", {"r_score": ("recency_days", True), "f_score": ("frequency", False),
                                                "m_score": ("monetary", False)})
     return s.select("customer_key", "recency_days", "frequency", "monetary", "r_score", "f_score", "m_score",
@@ -87,6 +88,7 @@ def rfm_scores(base: DataFrame) -> DataFrame:
 
 
 def segment(r: F.Column, f: F.Column) -> F.Column:
+    """Segment name from recency and frequency scores; the first matching rule wins."""
     return (
         F.when((r >= 4) & (f >= 4), "champions").when((r >= 3) & (f >= 3), "loyal")
         .when((r >= 4) & (f <= 2), "promising").when((r == 3) & (f <= 2), "need_attention")
@@ -96,10 +98,12 @@ def segment(r: F.Column, f: F.Column) -> F.Column:
 
 
 def with_segments(scores: DataFrame) -> DataFrame:
+    """Scores with their segment."""
     return scores.withColumn("segment", segment(F.col("r_score"), F.col("f_score")))
 
 
 def rfm_segments(scores: DataFrame) -> DataFrame:
+    """Size, median recency, mean frequency and spend, and shares of each segment."""
     seg = with_segments(scores)
     totals = seg.agg(F.count(F.lit(1)).alias("_n"), F.sum("monetary").alias("_m"))
     per = seg.groupBy("segment").agg(
@@ -113,6 +117,7 @@ def rfm_segments(scores: DataFrame) -> DataFrame:
 
 
 def rfm_matrix(scores: DataFrame, q: int = 5) -> DataFrame:
+    """Customers and mean spend in every recency-by-frequency cell, empty cells included."""
     cells = scores.groupBy("r_score", "f_score").agg(F.count(F.lit(1)).alias("_n"),
                                                      F.avg("monetary").alias("mean_monetary"))
     grid = scores.sparkSession.range(1, q + 1).select(F.col("id").cast("int").alias("r_score")).crossJoin(
@@ -122,6 +127,7 @@ def rfm_matrix(scores: DataFrame, q: int = 5) -> DataFrame:
 
 
 def segment_overlap(scores: DataFrame, customer_dim: DataFrame) -> DataFrame:
+    """Subscriber, active-subscriber and machine-buyer rates and mean lifetime revenue per segment."""
     seg = with_segments(scores).select("customer_key", "segment").join(customer_dim, "customer_key", "left")
     return seg.groupBy("segment").agg(
         F.count(F.lit(1)).alias("customers"),
@@ -132,6 +138,7 @@ def segment_overlap(scores: DataFrame, customer_dim: DataFrame) -> DataFrame:
 
 
 def customer_value_by_channel(customer_dim: DataFrame) -> DataFrame:
+    """Mean revenue per person by acquisition channel and the spread of lifetime value."""
     per = customer_dim.groupBy("acquisition_channel").agg(
         F.count(F.lit(1)).alias("persons"), F.avg("lifetime_revenue_eur").alias("mean_lifetime"),
         F.avg("subscription_revenue_eur").alias("mean_subscription"), F.avg("shop_revenue_eur").alias("mean_shop"),
@@ -141,6 +148,7 @@ def customer_value_by_channel(customer_dim: DataFrame) -> DataFrame:
 
 
 def identity_coverage(shop_orders: DataFrame, lines: DataFrame) -> DataFrame:
+    """Orders and revenue per sales channel and identified flag, with shares inside the channel."""
     amounts = lines.groupBy("order_id").agg(F.sum("line_amount_eur").alias("_amount"))
     orders = shop_orders.join(amounts, "order_id", "left")
     per = orders.groupBy("sales_channel", F.col("is_identified_customer").alias("is_identified")).agg(

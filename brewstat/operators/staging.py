@@ -46,6 +46,7 @@ def stage_subscriptions(subscriptions: DataFrame) -> DataFrame:
 
 
 def event_family(event_type: F.Column) -> F.Column:
+    """Family of a lifecycle event type."""
     return (
         F.when(event_type.isin("paused", "resumed"), "lifecycle_pause")
         .when(event_type.isin("upgraded", "downgraded"), "plan_change")
@@ -56,6 +57,7 @@ def event_family(event_type: F.Column) -> F.Column:
 
 
 def stage_subscription_events(events: DataFrame) -> DataFrame:
+    """Events with their month and family."""
     return events.select(
         "event_id",
         "subscription_id",
@@ -82,6 +84,7 @@ def stage_payments(payments: DataFrame) -> DataFrame:
 
 
 def stage_shop_orders(shop_orders: DataFrame) -> DataFrame:
+    """Shop order headers with month, normalised sales channel and identified flag."""
     return shop_orders.select(
         "order_id",
         "customer_id",
@@ -94,6 +97,7 @@ def stage_shop_orders(shop_orders: DataFrame) -> DataFrame:
 
 
 def stage_machine_orders(machine_orders: DataFrame) -> DataFrame:
+    """Machine order headers with month, normalised sales channel and identified flag."""
     return machine_orders.select(
         "order_id",
         "customer_id",
@@ -122,6 +126,7 @@ def stage_orders(shop_orders: DataFrame, machine_orders: DataFrame) -> DataFrame
 
 
 def stage_products(products: DataFrame) -> DataFrame:
+    """Products with calendar dates and discontinued and replaced flags."""
     return products.select(
         "product_sku",
         "product_type",
@@ -136,6 +141,7 @@ def stage_products(products: DataFrame) -> DataFrame:
 
 
 def stage_shipments(shipments: DataFrame) -> DataFrame:
+    """Shipments with ship month, value and on-time flag."""
     return shipments.select(
         "shipment_id",
         "subscription_id",
@@ -149,6 +155,7 @@ def stage_shipments(shipments: DataFrame) -> DataFrame:
 
 
 def stage_machines(machines: DataFrame) -> DataFrame:
+    """Machine models with calendar dates."""
     return machines.select(
         "machine_model_id", "name", F.to_date("launch_date").alias("launch_date"),
         F.to_date("discontinue_date").alias("discontinue_date"), "price",
@@ -156,6 +163,7 @@ def stage_machines(machines: DataFrame) -> DataFrame:
 
 
 def stage_stores(stores: DataFrame) -> DataFrame:
+    """Stores with their opening date."""
     return stores.select("store_id", "city", F.to_date("opening_date").alias("opening_date"))
 
 

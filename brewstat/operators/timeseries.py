@@ -207,6 +207,7 @@ def weekday_profile(daily: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def active_base_series(state: DataFrame) -> DataFrame:
+    """Live, active, net-active, paused and new subscriptions per month."""
     return state.groupBy("month_start").agg(
         F.count(F.lit(1)).alias("live"), F.count_if("is_active_eom").alias("active_eom"),
         F.count_if("is_active_net_of_pauses").alias("active_net_of_pauses"), F.count_if("is_paused").alias("paused"),
@@ -230,6 +231,7 @@ def marketing_context(touches: DataFrame, shop_orders: DataFrame, margin_days: i
 
 
 def revenue_mix(panel: DataFrame, shop_orders: DataFrame, lines: DataFrame, machine_orders: DataFrame) -> DataFrame:
+    """Monthly revenue by stream with monthly and overall shares."""
     sub = panel.select(F.col("month_start").alias("month"), F.lit("subscription").alias("stream"),
                        F.col("recognized_revenue_eur").alias("amount"))
     shop = lines.join(shop_orders.select("order_id", "order_month", "sales_channel"), "order_id").select(

@@ -29,6 +29,7 @@ def write_json(df: DataFrame, path: str) -> None:
 
 
 def read_json(spark, path: str, schema: T.StructType) -> DataFrame:
+    """Read a result handed on by :func:`write_json`."""
     return spark.read.schema(schema).option("dateFormat", "yyyy-MM-dd").json(path)
 
 

@@ -86,6 +86,7 @@ ACCEPTED_VALUES: dict[tuple[str, str], tuple[str, ...]] = {
 
 
 def table_path(root: str, name: str) -> str:
+    """Path of a raw feed under a folder."""
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
