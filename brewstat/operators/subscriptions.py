@@ -261,3 +261,39 @@ SELECT m.subscription_id, m.month_start, last_day(m.month_start) AS month_end,
 FROM m LEFT JOIN plan USING (subscription_id, month_start) LEFT JOIN pause USING (subscription_id, month_start)
 LEFT JOIN cnt USING (subscription_id, month_start)
 """
+
+
+_CHARGES_IN_STATE_SQL = """
+st AS (""" + SUBSCRIPTION_MONTHLY_STATE_SQL + """),
+pay AS (SELECT DISTINCT payment_id, subscription_id, CAST(date_trunc('month', payment_date) AS DATE) AS pm, amount,
+               status FROM payments WHERE status IN ('success', 'retried_success')),
+charged AS (SELECT pay.*, st.plan_at_month, st.months_since_start, st.month_start IS NOT NULL AS in_life
+            FROM pay LEFT JOIN st ON st.subscription_id = pay.subscription_id AND st.month_start = pay.pm)
+"""
+
+# DuckDB statement of the price list, used to test the Spark job.
+PLAN_PRICE_LIST_SQL = """
+WITH """ + _CHARGES_IN_STATE_SQL + """,
+priced AS (SELECT s.tier, c.plan_at_month AS plan, c.amount
+           FROM charged c JOIN subscriptions s USING (subscription_id)
+           WHERE c.in_life AND NOT (c.months_since_start = 0 AND coalesce(s.had_welcome_discount, false)))
+SELECT tier, plan,
+       CAST(CASE plan WHEN 'monthly' THEN 1 WHEN 'quarterly' THEN 3 WHEN 'annual' THEN 12 END AS INTEGER) AS plan_months,
+       count(*) AS payments_observed, round(median(amount), 2) AS cycle_price_eur,
+       round(median(amount) / CASE plan WHEN 'monthly' THEN 1 WHEN 'quarterly' THEN 3 WHEN 'annual' THEN 12 END, 2)
+         AS monthly_price_eur
+FROM priced GROUP BY tier, plan
+"""
+
+# DuckDB statement of the amortised revenue, used to test the Spark job.
+AMORTIZE_REVENUE_SQL = """
+WITH """ + _CHARGES_IN_STATE_SQL + """,
+n AS (SELECT subscription_id, pm, amount,
+             coalesce(CASE WHEN in_life THEN CASE plan_at_month WHEN 'monthly' THEN 1 WHEN 'quarterly' THEN 3
+                                                                WHEN 'annual' THEN 12 END END, 1) AS months
+      FROM charged),
+parts AS (SELECT subscription_id, pm, amount / months AS part, unnest(range(0, months)) AS k FROM n)
+SELECT subscription_id, CAST(pm + to_months(CAST(k AS INTEGER)) AS DATE) AS revenue_month,
+       round(sum(part), 2) AS recognized_revenue_eur
+FROM parts GROUP BY ALL
+"""
