@@ -253,3 +253,50 @@ def customer_dim(identity: DataFrame, subscriptions: DataFrame, payments: DataFr
         F.round(sub_rev + mach_rev + shop_rev, 2).alias("lifetime_revenue_eur"),
         F.col("_last").alias("last_activity_date"),
     )
+
+
+# DuckDB statement of the person dimension (identity by window, roll-ups by joins), used to test the Spark job.
+CUSTOMER_DIM_SQL = """
+WITH c AS (SELECT customer_id, CAST(signup_date AS DATE) AS signup_date, home_store_id,
+                  CASE WHEN acquisition_channel IS NULL OR trim(acquisition_channel) = '' THEN 'direct_unknown'
+                       ELSE translate(lower(trim(acquisition_channel)), '- ', '__') END AS acquisition_channel,
+                  CASE WHEN email_raw IS NULL THEN '#' || customer_id ELSE
+                    replace(split_part(split_part(lower(trim(email_raw)), '@', 1), '+', 1), '.', '') || '@' ||
+                    CASE split_part(lower(trim(email_raw)), '@', 2)
+                         WHEN 'googlemail.com' THEN 'gmail.com' WHEN 'me.com' THEN 'icloud.com'
+                         WHEN 'outlook.com' THEN 'hotmail.com' WHEN 'yahoo.es' THEN 'yahoo.com'
+                         WHEN 'mailbox-mobile.example' THEN 'mailbox.example'
+                         WHEN 'postal-eu.example' THEN 'postal.example'
+                         ELSE split_part(lower(trim(email_raw)), '@', 2) END END AS person
+           FROM customers),
+ident AS (SELECT customer_id, arg_min(customer_id, (signup_date, customer_id)) OVER (PARTITION BY person) AS customer_key,
+                 count(*) OVER (PARTITION BY person) AS records, min(signup_date) OVER (PARTITION BY person) AS first_signup
+          FROM c),
+keyrec AS (SELECT i.customer_key, i.first_signup, i.records, c.acquisition_channel, c.home_store_id
+           FROM ident i JOIN c USING (customer_id) WHERE i.customer_id = i.customer_key),
+subs AS (SELECT i.customer_key, count(*) AS n, bool_or(s.cancel_date IS NULL) AS active,
+                max(CAST(s.start_date AS DATE)) AS last
+         FROM subscriptions s JOIN ident i USING (customer_id) GROUP BY 1),
+pay AS (SELECT DISTINCT payment_id, subscription_id, CAST(payment_date AS DATE) AS pd, amount, status FROM payments),
+subrev AS (SELECT i.customer_key, sum(CASE WHEN p.status IN ('success', 'retried_success') THEN p.amount END) AS rev,
+                  max(p.pd) AS last
+           FROM pay p JOIN subscriptions s USING (subscription_id) JOIN ident i ON i.customer_id = s.customer_id
+           GROUP BY 1),
+mach AS (SELECT i.customer_key, count(*) AS n, sum(m.price_paid) AS rev, max(CAST(m.order_date AS DATE)) AS last
+         FROM machine_orders m JOIN ident i USING (customer_id) GROUP BY 1),
+l AS (SELECT order_id, round(sum(quantity * unit_price), 2) AS amount FROM shop_order_lines GROUP BY order_id, product_sku),
+a AS (SELECT order_id, sum(amount) AS amount FROM l GROUP BY order_id),
+shop AS (SELECT i.customer_key, count(*) AS n, sum(a.amount) AS rev, max(CAST(o.order_date AS DATE)) AS last
+         FROM shop_orders o JOIN ident i USING (customer_id) LEFT JOIN a USING (order_id) GROUP BY 1)
+SELECT k.customer_key, k.first_signup AS signup_date, k.acquisition_channel, k.home_store_id,
+       CAST(k.records AS BIGINT) AS records, coalesce(subs.n, 0) AS subscriptions,
+       coalesce(subs.active, false) AS has_active_subscription,
+       round(coalesce(subrev.rev, 0), 2) AS subscription_revenue_eur, coalesce(mach.n, 0) AS machine_orders,
+       round(coalesce(mach.rev, 0), 2) AS machine_revenue_eur, coalesce(shop.n, 0) AS shop_orders,
+       round(coalesce(shop.rev, 0), 2) AS shop_revenue_eur,
+       round(round(coalesce(subrev.rev, 0), 2) + round(coalesce(mach.rev, 0), 2) + round(coalesce(shop.rev, 0), 2), 2)
+         AS lifetime_revenue_eur,
+       greatest(subs.last, subrev.last, mach.last, shop.last) AS last_activity_date
+FROM keyrec k LEFT JOIN subs USING (customer_key) LEFT JOIN subrev USING (customer_key)
+LEFT JOIN mach USING (customer_key) LEFT JOIN shop USING (customer_key)
+"""
