@@ -105,9 +105,9 @@ def blended_economics(cross: DataFrame, cac: DataFrame, gap: DataFrame, panel: D
             "slowest_payback_channel"))
     revenue = panel.agg(F.sum("recognized_revenue_eur").alias("_revenue"))
     paid = panel.where(~F.col("is_gifted")).select("subscription_id", "acquisition_channel").distinct()
-    unpriced = cross.where(F.col("verdict") == "unpriced").select(F.col("channel").alias("acquisition_channel"))
-    share = paid.join(unpriced.withColumn("_u", F.lit(1)), "acquisition_channel", "left").agg(
-        (F.count(F.col("_u")) / F.count(F.lit(1))).alias("unpriced_share"))
+    priced_channels = priced.select(F.col("channel").alias("acquisition_channel"), F.lit(1).alias("_p"))
+    share = paid.join(priced_channels, "acquisition_channel", "left").agg(
+        (F.count_if(F.col("_p").isNull()) / F.count(F.lit(1))).alias("unpriced_share"))
     out = w.crossJoin(gap.select(F.col("loaded_cac").alias("overall_loaded_cac"), "total_cost")).crossJoin(
         revenue).crossJoin(share)
     return out.select(
