@@ -297,3 +297,48 @@ SELECT subscription_id, CAST(pm + to_months(CAST(k AS INTEGER)) AS DATE) AS reve
        round(sum(part), 2) AS recognized_revenue_eur
 FROM parts GROUP BY ALL
 """
+
+
+def _panel_sql() -> str:
+    from brewstat.operators.identity import RESOLVE_IDENTITY_SQL
+
+    return """
+WITH st AS (""" + SUBSCRIPTION_MONTHLY_STATE_SQL + """),
+pl AS (""" + PLAN_PRICE_LIST_SQL + """),
+am AS (""" + AMORTIZE_REVENUE_SQL + """),
+idn AS (""" + RESOLVE_IDENTITY_SQL + """),
+sub AS (SELECT subscription_id, customer_id, tier,
+               coalesce(cancel_reason = 'involuntary_payment_failure', false) AS invol FROM subscriptions),
+pay AS (SELECT DISTINCT payment_id, subscription_id, CAST(date_trunc('month', payment_date) AS DATE) AS month_start,
+               amount, status FROM payments),
+pa AS (SELECT subscription_id, month_start,
+              sum(amount) FILTER (WHERE status IN ('success', 'retried_success')) AS coll,
+              sum(amount) FILTER (WHERE status = 'failed') AS failed,
+              count(*) FILTER (WHERE status IN ('success', 'retried_success')) AS nc,
+              count(*) FILTER (WHERE status = 'failed') AS nf
+       FROM pay GROUP BY ALL),
+sh AS (SELECT subscription_id, CAST(date_trunc('month', ship_date) AS DATE) AS month_start, count(*) AS n,
+              sum(quantity) AS q, sum(cost) AS v, count(*) FILTER (WHERE NOT on_time) AS late
+       FROM shipments GROUP BY ALL)
+SELECT st.subscription_id, st.month_start, idn.customer_key, idn.acquisition_channel, sub.tier, st.plan_at_month,
+       st.is_active_eom, st.is_paused, st.is_active_net_of_pauses,
+       st.is_churn_month AND NOT sub.invol AS is_voluntary_churn_month,
+       round(CASE WHEN st.is_active_net_of_pauses THEN coalesce(pl.monthly_price_eur, 0) ELSE 0 END, 2)
+         AS contracted_mrr_eur,
+       round(CASE WHEN st.is_paused THEN coalesce(pl.monthly_price_eur, 0) ELSE 0 END, 2) AS paused_mrr_eur,
+       round(coalesce(pa.coll, 0), 2) AS collected_eur, round(coalesce(pa.failed, 0), 2) AS failed_amount_eur,
+       coalesce(pa.nc, 0) AS payments_collected, coalesce(pa.nf, 0) AS payments_failed,
+       round(coalesce(am.recognized_revenue_eur, 0), 2) AS recognized_revenue_eur,
+       coalesce(sh.n, 0) AS shipments, coalesce(sh.q, 0) AS capsules_shipped,
+       round(coalesce(sh.v, 0), 2) AS shipment_value_eur, coalesce(sh.late, 0) AS shipments_late
+FROM st JOIN sub USING (subscription_id)
+LEFT JOIN idn ON idn.customer_id = sub.customer_id
+LEFT JOIN pl ON pl.tier = sub.tier AND pl.plan = st.plan_at_month
+LEFT JOIN pa USING (subscription_id, month_start)
+LEFT JOIN am ON am.subscription_id = st.subscription_id AND am.revenue_month = st.month_start
+LEFT JOIN sh USING (subscription_id, month_start)
+"""
+
+
+# DuckDB statement of the monthly panel, composed from the statements above, used to test the Spark job.
+SUBSCRIPTIONS_MONTHLY_SQL = _panel_sql()
