@@ -300,3 +300,38 @@ SELECT k.customer_key, k.first_signup AS signup_date, k.acquisition_channel, k.h
 FROM keyrec k LEFT JOIN subs USING (customer_key) LEFT JOIN subrev USING (customer_key)
 LEFT JOIN mach USING (customer_key) LEFT JOIN shop USING (customer_key)
 """
+
+
+def _shop_order_facts_sql() -> str:
+    from brewstat.operators.catalogue import SKU_CONTINUITY_SQL
+    from brewstat.operators.identity import RESOLVE_IDENTITY_SQL
+
+    return """
+WITH l AS (SELECT order_id, product_sku, CAST(sum(quantity) AS BIGINT) AS quantity,
+                  round(sum(quantity * unit_price), 2) AS amount
+           FROM shop_order_lines GROUP BY order_id, product_sku),
+o AS (SELECT order_id, customer_id, CAST(order_date AS DATE) AS order_date, store_id,
+             CASE WHEN replace(lower(trim(channel)), '-', '_') IN ('online', 'web', 'ecommerce') THEN 'online'
+                  WHEN replace(lower(trim(channel)), '-', '_') IN ('store', 'boutique', 'retail') THEN 'store'
+                  ELSE 'unknown' END AS sales_channel
+      FROM shop_orders),
+b AS (SELECT l.*, o.customer_id, o.order_date, o.sales_channel, o.store_id FROM l JOIN o USING (order_id)),
+t AS (SELECT order_id, round(sum(amount), 2) AS order_total_eur, CAST(sum(quantity) AS BIGINT) AS order_units,
+             count(*) AS order_line_count FROM b GROUP BY order_id),
+idn AS (""" + RESOLVE_IDENTITY_SQL + """),
+cont AS (""" + SKU_CONTINUITY_SQL + """),
+ver AS (SELECT product_sku, min(canonical_sku) AS canonical_sku, arg_min(version_number, canonical_sku) AS version_number
+        FROM cont GROUP BY product_sku)
+SELECT b.order_id, b.product_sku, b.order_date, b.sales_channel, idn.customer_key, b.store_id, st.city,
+       ver.canonical_sku, ver.version_number, p.flavor, p.product_type, b.quantity, b.amount AS line_amount_eur,
+       t.order_total_eur, t.order_units, t.order_line_count
+FROM b JOIN t USING (order_id)
+LEFT JOIN idn ON idn.customer_id = b.customer_id
+LEFT JOIN ver ON ver.product_sku = b.product_sku
+LEFT JOIN products p ON p.product_sku = b.product_sku
+LEFT JOIN stores st ON st.store_id = b.store_id
+"""
+
+
+# DuckDB statement of the shop order facts, used to test the Spark job.
+SHOP_ORDER_FACTS_SQL = _shop_order_facts_sql()
