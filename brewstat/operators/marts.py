@@ -335,3 +335,27 @@ LEFT JOIN stores st ON st.store_id = b.store_id
 
 # DuckDB statement of the shop order facts, used to test the Spark job.
 SHOP_ORDER_FACTS_SQL = _shop_order_facts_sql()
+
+
+def _subscription_dim_sql() -> str:
+    from brewstat.operators.identity import RESOLVE_IDENTITY_SQL
+
+    return """
+WITH idn AS (""" + RESOLVE_IDENTITY_SQL + """),
+h AS (SELECT last_day(CAST(date_trunc('month', greatest(
+        (SELECT max(start_date) FROM subscriptions), (SELECT max(cancel_date) FROM subscriptions),
+        (SELECT max(event_date) FROM subscription_events), (SELECT max(ship_date) FROM shipments),
+        (SELECT max(payment_date) FROM payments))) AS DATE)) AS horizon_end)
+SELECT s.subscription_id, idn.customer_key, idn.acquisition_channel, s.tier, s.plan AS current_plan,
+       CAST(s.start_date AS DATE) AS start_date, CAST(date_trunc('month', s.start_date) AS DATE) AS cohort_month,
+       CAST(s.cancel_date AS DATE) AS cancel_date, s.cancel_reason, s.gifted AS is_gifted, s.had_welcome_discount,
+       coalesce(CAST(s.cancel_date AS DATE), h.horizon_end) AS observed_until,
+       CAST(date_diff('day', CAST(s.start_date AS DATE), coalesce(CAST(s.cancel_date AS DATE), h.horizon_end))
+            AS INTEGER) AS observed_days,
+       s.cancel_date IS NULL AS is_right_censored
+FROM subscriptions s CROSS JOIN h LEFT JOIN idn ON idn.customer_id = s.customer_id
+"""
+
+
+# DuckDB statement of the subscription dimension, used to test the Spark job.
+SUBSCRIPTION_DIM_SQL = _subscription_dim_sql()
