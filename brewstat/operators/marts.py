@@ -359,3 +359,35 @@ FROM subscriptions s CROSS JOIN h LEFT JOIN idn ON idn.customer_id = s.customer_
 
 # DuckDB statement of the subscription dimension, used to test the Spark job.
 SUBSCRIPTION_DIM_SQL = _subscription_dim_sql()
+
+
+def _machine_order_facts_sql() -> str:
+    from brewstat.operators.identity import RESOLVE_IDENTITY_SQL
+
+    return """
+WITH idn AS (""" + RESOLVE_IDENTITY_SQL + """),
+tr AS (SELECT m.order_id, i.customer_key, CAST(m.order_date AS DATE) AS od
+       FROM machine_orders m LEFT JOIN idn i USING (customer_id)
+       WHERE m.bundled_capsules_trial AND m.customer_id IS NOT NULL),
+ps AS (SELECT i.customer_key, s.subscription_id, CAST(s.start_date AS DATE) AS sd
+       FROM subscriptions s JOIN idn i USING (customer_id)),
+tc AS (SELECT tr.order_id, coalesce(bool_or(ps.sd <= tr.od), false) AS already,
+              min(ps.sd) FILTER (WHERE date_diff('day', tr.od, ps.sd) BETWEEN 1 AND 120) AS conv_date, tr.od
+       FROM tr LEFT JOIN ps ON ps.customer_key = tr.customer_key GROUP BY tr.order_id, tr.od)
+SELECT m.order_id, i.customer_key, m.machine_model_id, CAST(m.order_date AS DATE) AS order_date,
+       CASE WHEN replace(lower(trim(m.channel)), '-', '_') IN ('online', 'web', 'ecommerce') THEN 'online'
+            WHEN replace(lower(trim(m.channel)), '-', '_') IN ('store', 'boutique', 'retail') THEN 'store'
+            ELSE 'unknown' END AS sales_channel,
+       m.store_id, st.city, m.price_paid, mc.price AS list_price,
+       CASE WHEN mc.price > 0 THEN round(1 - m.price_paid / mc.price, 4) ELSE 0 END AS discount_rate,
+       m.bundled_capsules_trial,
+       CASE WHEN tc.order_id IS NOT NULL THEN NOT tc.already AND tc.conv_date IS NOT NULL END AS is_converted,
+       tc.already AS was_already_subscriber,
+       CASE WHEN NOT tc.already THEN CAST(date_diff('day', tc.od, tc.conv_date) AS INTEGER) END AS days_to_subscription
+FROM machine_orders m LEFT JOIN idn i USING (customer_id) LEFT JOIN machines mc USING (machine_model_id)
+LEFT JOIN stores st USING (store_id) LEFT JOIN tc USING (order_id)
+"""
+
+
+# DuckDB statement of the machine order facts (trial match by a grouped range join), used to test the Spark job.
+MACHINE_ORDER_FACTS_SQL = _machine_order_facts_sql()
