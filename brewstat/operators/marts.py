@@ -391,3 +391,26 @@ LEFT JOIN stores st USING (store_id) LEFT JOIN tc USING (order_id)
 
 # DuckDB statement of the machine order facts (trial match by a grouped range join), used to test the Spark job.
 MACHINE_ORDER_FACTS_SQL = _machine_order_facts_sql()
+
+
+def _shipment_facts_sql() -> str:
+    from brewstat.operators.catalogue import SKU_CONTINUITY_SQL
+    from brewstat.operators.identity import RESOLVE_IDENTITY_SQL
+
+    return """
+WITH idn AS (""" + RESOLVE_IDENTITY_SQL + """),
+cont AS (""" + SKU_CONTINUITY_SQL + """),
+ver AS (SELECT product_sku, min(canonical_sku) AS canonical_sku, arg_min(version_number, canonical_sku) AS version_number
+        FROM cont GROUP BY product_sku)
+SELECT sh.shipment_id, sh.subscription_id, idn.customer_key, s.tier, CAST(sh.ship_date AS DATE) AS ship_date,
+       CAST(date_trunc('month', sh.ship_date) AS DATE) AS ship_month, sh.capsule_sku, ver.canonical_sku,
+       ver.version_number, p.flavor, sh.quantity, sh.cost AS shipment_value_eur, sh.on_time AS is_on_time
+FROM shipments sh JOIN subscriptions s USING (subscription_id)
+LEFT JOIN idn ON idn.customer_id = s.customer_id
+LEFT JOIN ver ON ver.product_sku = sh.capsule_sku
+LEFT JOIN products p ON p.product_sku = sh.capsule_sku
+"""
+
+
+# DuckDB statement of the shipment facts, used to test the Spark job.
+SHIPMENT_FACTS_SQL = _shipment_facts_sql()
