@@ -156,11 +156,13 @@ def judged_documents(docs: DataFrame, labels: DataFrame, strata: Sequence[str] =
 
 
 def keep_good(docs: DataFrame, labels: DataFrame, strata: Sequence[str] = STRATA) -> DataFrame:
-    """The whole rows of the documents that :func:`judged_documents` keeps."""
+    """The whole rows of the documents that :func:`judged_documents` keeps.
+
+    Rows are written once with their counts, so texts are measured once only.
+    """
     rows = carrying(docs, doc_id="doc_id", text="text", lang="lang").withColumn("stratum", stratum("lang", strata))
-    counts = materialize(measured(rows.drop("_row"), "text").drop("text", "lang"), "measures")
-    cutoffs = materialize(certified_cutoffs(counts, labels, strata), "cutoffs")
-    return unpacked(with_verdict(measured(rows, "text"), cutoffs).where("kept"))
+    rows = materialize(measured(rows.drop("lang"), "text").drop("text"), "measured")
+    return unpacked(with_verdict(rows, certified_cutoffs(rows.drop("_row"), labels, strata)).where("kept"))
 
 
 def document_quality(spark: SparkSession, root: str) -> DataFrame:
