@@ -38,12 +38,12 @@ def numbered(rows: DataFrame, key: str, out: str) -> DataFrame:
     one split does.
     """
     placed = materialize(rows.withColumn("_at", F.monotonically_increasing_id()), "numbered")
-    placed = placed.withColumn("_split", F.shiftright("_at", 33))
-    inside = Window.partitionBy(key, "_split").orderBy("_at")
-    earlier = Window.partitionBy(key).orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = placed.groupBy(key, "_split").agg(F.count(F.lit(1)).alias("_n")).select(
-        F.col(key).alias("_key"), F.col("_split").alias("_part"),
-        F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    # Packed keys compare equal where both are null, so window and join share one shuffle.
+    placed = placed.withColumn("_split", F.shiftright("_at", 33)).withColumn("_key", F.struct(key))
+    inside = Window.partitionBy("_key", "_split").orderBy("_at")
+    earlier = Window.partitionBy("_key").orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = placed.groupBy("_key", "_split").agg(F.count(F.lit(1)).alias("_n")).select(
+        "_key", "_split", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
     local = placed.withColumn("_inside", F.row_number().over(inside) - 1)
-    return local.join(offsets, F.col(key).eqNullSafe(F.col("_key")) & (F.col("_split") == F.col("_part"))).withColumn(
-        out, F.col("_before") + F.col("_inside")).drop("_key", "_part", "_before", "_inside", "_split", "_at")
+    return local.join(offsets, ["_key", "_split"]).withColumn(out, F.col("_before") + F.col("_inside")).drop(
+        "_key", "_split", "_before", "_inside", "_at")
