@@ -75,12 +75,12 @@ def labelled_urls(spark: SparkSession) -> DataFrame:
 
 
 def trained(urls: DataFrame) -> PipelineModel:
-    """Fit the classifier on ``urls`` (host, path, label)."""
+    """Fit the classifier on ``urls`` (host, path, label); it blocks from a probability of 0.7, so not without a sign."""
     stages = [step for n in GRAMS for step in (
         NGram(n=n, inputCol="characters", outputCol=f"grams{n}"),
         HashingTF(numFeatures=HASHED, binary=True, inputCol=f"grams{n}", outputCol=f"hashed{n}"))]
     stages += [VectorAssembler(inputCols=[f"hashed{n}" for n in GRAMS], outputCol="features"),
-               LogisticRegression(regParam=0.002, maxIter=30, standardization=False)]
+               LogisticRegression(regParam=0.002, maxIter=30, standardization=False, threshold=0.7)]
     return Pipeline(stages=stages).fit(with_characters(urls).coalesce(1))
 
 
