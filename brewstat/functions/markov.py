@@ -1,8 +1,7 @@
-"""Absorbing Markov chain over journey states: conversion probability with a channel removed.
+"""Absorbing Markov chain over journey states: conversion probability with and without each channel.
 
-Runs inside ``groupBy(...).applyInPandas``: one group is one (segment, removed
-channel) pair and holds only that segment's transition table, whose size is
-bounded by the number of states squared, never by the number of journeys.
+Runs inside ``applyInPandas``: a group holds one segment's transition table, whose
+size is bounded by the number of channels squared, never by the number of journeys.
 """
 
 from __future__ import annotations
@@ -13,42 +12,21 @@ import pandas as pd
 START, CONVERSION, NULL = "start", "conversion", "null"
 
 
-def conversion_probability(src: list[str], dst: list[str], prob: list[float], removed: str | None = None,
-                           steps: int = 500) -> float:
-    """Mass absorbed in 'conversion' after ``steps`` steps from 'start'.
+def removal_probabilities(transitions: pd.DataFrame, steps: int = 500) -> pd.DataFrame:
+    """(channel, p, p_without) from the probabilities ``p`` of moves ``src`` -> ``dst``.
 
-    Rows are renormalised; 'conversion' and 'null' absorb; a removed state sends
-    all of its mass to 'null'.
+    ``p`` is the share of journeys that have converted after ``steps`` moves. Without a
+    channel, every journey that reaches it is lost. All cases are solved together, as one
+    stack of matrices raised to a power.
     """
-    states = sorted(set(src) | set(dst) | {START, CONVERSION, NULL})
-    idx = {s: i for i, s in enumerate(states)}
-    m = np.zeros((len(states), len(states)))
-    for s, d, p in zip(src, dst, prob):
-        m[idx[s], idx[d]] += p
-    for absorbing in (CONVERSION, NULL):
-        m[idx[absorbing], :] = 0.0
-        m[idx[absorbing], idx[absorbing]] = 1.0
-    if removed is not None and removed in idx:
-        m[idx[removed], :] = 0.0
-        m[idx[removed], idx[NULL]] = 1.0
-    totals = m.sum(axis=1, keepdims=True)
-    m = np.divide(m, totals, out=np.zeros_like(m), where=totals > 0)
-    v = np.zeros(len(states))
-    v[idx[START]] = 1.0
-    for _ in range(steps):
-        v = v @ m
-    return float(v[idx[CONVERSION]])
-
-
-def removal_frame(keys: list[str], steps: int = 500):
-    """applyInPandas function: one output row (keys..., p) per group."""
-
-    def solve(pdf: pd.DataFrame) -> pd.DataFrame:
-        removed = pdf["removed"].iloc[0]
-        removed = None if pd.isna(removed) else removed
-        p = conversion_probability(pdf["src"].tolist(), pdf["dst"].tolist(), pdf["p"].tolist(), removed, steps)
-        row = {k: [pdf[k].iloc[0]] for k in keys}
-        row["p"] = [p]
-        return pd.DataFrame(row)
-
-    return solve
+    inner = transitions[~transitions["src"].isin([CONVERSION, NULL])]
+    table = inner.pivot_table(index="src", columns="dst", values="p", aggfunc="sum", fill_value=0.0)
+    channels = [c for c in table.index if c != START]
+    states = [START, *channels, CONVERSION, NULL]
+    chain = table.reindex(index=states, columns=states, fill_value=0.0).to_numpy(copy=True)
+    chain[-2:, -2:] = np.eye(2)
+    cases = np.repeat(chain[None], len(channels) + 1, axis=0)  # the last case keeps every channel
+    lost = np.arange(len(channels))
+    cases[lost, lost + 1] = np.eye(len(states))[-1]
+    converted = np.linalg.matrix_power(cases, steps)[:, 0, -2]
+    return pd.DataFrame({"channel": channels, "p": converted[-1], "p_without": converted[:-1]})

@@ -160,7 +160,7 @@ def mstl(y: np.ndarray, periods: list[int], rounds: int = 2, robust: bool = True
     for _ in range(rounds):
         for i, p in enumerate(used):
             deseason = deseason + seasonals[p]
-            t, s, _ = stl(deseason, p, seasonal=7 + 4 * (i + 1), robust=robust)
+            t, s, _ = stl(deseason, p, seasonal=7 + 4 * (i + 1), robust=robust, seasonal_deg=1)
             seasonals[p] = s
             deseason = deseason - s
     resid = y - t - sum(seasonals.values())

@@ -10,12 +10,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from brewstat.functions.markov import CONVERSION, NULL, START, removal_frame
-from brewstat.operators.ranking import rank_within
+from brewstat.functions.markov import CONVERSION, NULL, START, removal_probabilities
 
 MODELS = ("first_touch", "last_touch", "linear", "markov")
 
@@ -73,12 +73,13 @@ def markov_transitions(window: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """First-order transitions start -> channels -> conversion/null over usable touches.
 
     Each touch is paired with the next one of the same person by an equi-join on
-    (person, position), with positions from :func:`rank_within`: no per-person
-    array and no per-person window, so one very active person cannot own a task.
+    (person, position): no per-person array and no per-person window, so one very
+    active person cannot own a task. Unusable touches only stand at the end of a
+    journey, so the positions of the others, ``touch_rank``, have no gaps.
     """
     by = list(by)
     keys = [*by, "customer_key"]
-    pos = rank_within(usable(window), keys, ["touchpoint_at", "touchpoint_id"], "_i")
+    pos = usable(window).withColumn("_i", F.col("touch_rank"))
     nxt = pos.select(*keys, (F.col("_i") - 1).alias("_i"), F.col("channel").alias("_next"))
     end_state = F.when(F.col("converted"), F.lit(CONVERSION)).otherwise(F.lit(NULL))
     steps = pos.join(nxt, [*keys, "_i"], "left").select(
@@ -93,19 +94,15 @@ def markov_transitions(window: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 def removal_credit(transitions: DataFrame, by: Sequence[str] = (), steps: int = 500) -> DataFrame:
     """Conversion probability, its drop with each channel removed, and the normalised credit."""
     by = list(by)
-    channels = transitions.where(~F.col("src").isin(START, CONVERSION, NULL)).select(
-        *by, F.col("src").alias("removed")).distinct()
-    scenarios = channels.unionByName(transitions.select(*by).distinct().withColumn("removed", F.lit(None).cast("string")))
-    tagged = transitions.join(scenarios, by) if by else transitions.crossJoin(scenarios)
-    keys = [*by, "removed"]
-    schema = T.StructType(
-        [tagged.schema[k] for k in by]
-        + [T.StructField("removed", T.StringType()), T.StructField("p", T.DoubleType())])
-    solved = tagged.select(*keys, "src", "dst", "p").groupBy(*keys).applyInPandas(removal_frame(keys, steps), schema)
-    base = solved.where(F.col("removed").isNull()).select(*by, F.col("p"))
-    without = solved.where(F.col("removed").isNotNull()).select(*by, F.col("removed").alias("channel"),
-                                                              F.col("p").alias("p_without"))
-    joined = without.join(base, by) if by else without.crossJoin(base)
+
+    def solve(segment: pd.DataFrame) -> pd.DataFrame:
+        solved = removal_probabilities(segment, steps)
+        return solved.assign(**{k: segment[k].iloc[0] for k in by})[[*by, *solved.columns]]
+
+    schema = T.StructType([transitions.schema[k] for k in by] + [
+        T.StructField("channel", T.StringType()), T.StructField("p", T.DoubleType()),
+        T.StructField("p_without", T.DoubleType())])
+    joined = transitions.select(*by, "src", "dst", "p").groupBy(*by).applyInPandas(solve, schema)
     joined = joined.withColumn("removal_effect", F.try_divide(F.col("p") - F.col("p_without"), F.col("p")))
     total = joined.groupBy(*by).agg(F.sum("removal_effect").alias("_sum"))
     joined = joined.join(total, by) if by else joined.crossJoin(total)

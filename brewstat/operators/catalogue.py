@@ -1,43 +1,40 @@
-"""Product catalogue: relaunch chains walked to each flavour's first SKU."""
+"""Product catalogue: relaunch chains followed to each flavour's first SKU."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_SKU_WALK = """
-WITH RECURSIVE walk(product_sku, canonical_sku, version_number, next_sku, path) AS (
-  SELECT p.product_sku, p.product_sku, 1, p.replaced_by_sku, array(p.product_sku)
-  FROM {products} p
-  LEFT ANTI JOIN {products} q ON q.replaced_by_sku = p.product_sku
-  UNION ALL
-  SELECT p.product_sku, w.canonical_sku, w.version_number + 1, p.replaced_by_sku, array_append(w.path, p.product_sku)
-  FROM walk w JOIN {products} p ON p.product_sku = w.next_sku
-  WHERE NOT array_contains(w.path, p.product_sku)
-)
-SELECT product_sku, canonical_sku, CAST(version_number AS INT) AS version_number, next_sku FROM walk
-"""
+from brewstat.session import materialize
 
 
-def sku_continuity(spark: SparkSession, products: DataFrame) -> DataFrame:
-    """One row per (SKU, root) reached by walking ``replaced_by_sku`` from the roots.
+def sku_continuity(products: DataFrame) -> DataFrame:
+    """One row per (SKU, root) on the chain of ``replaced_by_sku`` that starts at the root.
 
-    Roots are SKUs no other SKU names as replacement. A walk stops at a SKU it has
-    already visited, so a chain that runs into a cycle ends; SKUs only on a cycle
-    are unreachable and get no row. The catalogue is small and the recursion runs
-    as a Spark recursive query, one join per chain step.
+    Roots are SKUs no other SKU names as replacement. Each round joins what is reached
+    with jumps twice as long as in the round before, so a chain of n SKUs takes log2(n)
+    rounds. On a chain that runs into a cycle every SKU counts where it is met first; SKUs
+    only on a cycle get no row.
     """
-    cat = products.select("product_sku", "replaced_by_sku")
-    walk = spark.sql(_SKU_WALK, products=cat)
-    known = cat.select(F.col("product_sku").alias("_succ"))
-    return (
-        walk.join(known, F.col("_succ") == F.col("next_sku"), "left")
-        .select(
-            "product_sku", "canonical_sku", "version_number",
-            (F.col("version_number") > 1).alias("is_relaunch"),
-            F.col("_succ").isNotNull().alias("has_successor"),
-        )
-    )
+    cat = products.select("product_sku", "replaced_by_sku").distinct()
+    known = cat.select(F.col("product_sku").alias("replaced_by_sku"))
+    jumps = cat.join(known, "replaced_by_sku", "left_semi").select(
+        F.col("product_sku").alias("at"), F.col("replaced_by_sku").alias("to"))
+    followed = materialize(jumps, "jumps")
+    reached = materialize(cat.join(cat.select(F.col("replaced_by_sku").alias("product_sku")), "product_sku", "left_anti").select(
+        F.col("product_sku").alias("canonical_sku"), "product_sku", F.lit(1).alias("version_number")), "reached")
+    jumps, width, found = followed, 1, 0
+    while (n := reached.count()) > found:
+        further = reached.join(jumps, F.col("product_sku") == F.col("at")).select(
+            "canonical_sku", F.col("to").alias("product_sku"), F.col("version_number") + width)
+        reached = materialize(reached.union(further).groupBy("canonical_sku", "product_sku").agg(
+            F.min("version_number").alias("version_number")), "reached")
+        jumps = materialize(jumps.join(jumps.select(F.col("at").alias("to"), F.col("to").alias("then")), "to").select(
+            "at", F.col("then").alias("to")), "jumps")
+        width, found = 2 * width, n
+    return reached.join(followed.select(F.col("at").alias("product_sku"), "to"), "product_sku", "left").select(
+        "product_sku", "canonical_sku", "version_number", (F.col("version_number") > 1).alias("is_relaunch"),
+        F.col("to").isNotNull().alias("has_successor"))
 
 
 def sku_versions(continuity: DataFrame) -> DataFrame:
@@ -50,17 +47,19 @@ def sku_versions(continuity: DataFrame) -> DataFrame:
 
 
 SKU_CONTINUITY_SQL = """
-WITH RECURSIVE walk(product_sku, canonical_sku, version_number, next_sku, path) AS (
-  SELECT p.product_sku, p.product_sku, 1, p.replaced_by_sku, [p.product_sku]
-  FROM products p
-  WHERE NOT EXISTS (SELECT 1 FROM products q WHERE q.replaced_by_sku = p.product_sku)
+WITH RECURSIVE successor AS (
+  SELECT DISTINCT a.product_sku, b.product_sku AS next_sku
+  FROM products a LEFT JOIN products b ON a.replaced_by_sku = b.product_sku
+),
+ahead(first_sku, sku, steps) AS (
+  SELECT product_sku, product_sku, 0 FROM successor
   UNION ALL
-  SELECT p.product_sku, w.canonical_sku, w.version_number + 1, p.replaced_by_sku, list_append(w.path, p.product_sku)
-  FROM walk w JOIN products p ON p.product_sku = w.next_sku
-  WHERE NOT list_contains(w.path, p.product_sku)
+  SELECT first_sku, next_sku, steps + 1 FROM ahead JOIN successor ON sku = product_sku
+  WHERE next_sku IS NOT NULL AND steps < (SELECT count(*) FROM successor)
 )
-SELECT w.product_sku, w.canonical_sku, CAST(w.version_number AS INTEGER) AS version_number,
-       w.version_number > 1 AS is_relaunch,
-       EXISTS (SELECT 1 FROM products s WHERE s.product_sku = w.next_sku) AS has_successor
-FROM walk w
+SELECT sku AS product_sku, first_sku AS canonical_sku, CAST(min(steps) + 1 AS INTEGER) AS version_number,
+       min(steps) > 0 AS is_relaunch, any_value(next_sku) IS NOT NULL AS has_successor
+FROM ahead JOIN successor ON sku = product_sku
+WHERE first_sku NOT IN (SELECT replaced_by_sku FROM products WHERE replaced_by_sku IS NOT NULL)
+GROUP BY sku, first_sku
 """

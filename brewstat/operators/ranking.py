@@ -1,15 +1,9 @@
 """Ranking inside groups without letting one hot group own a task.
 
-A plain ``row_number()`` over ``Window.partitionBy(key)`` sends every row of a
-key to one task; a placeholder email or a bot account holding a third of all
-rows would then run on one core. Here rows are range-partitioned on
-(key, order) instead, so a hot key is spread over several partitions; rows are
-numbered inside each (key, partition) and shifted by the count of the key's rows
-in earlier partitions, taken from a small (key, partition) count table.
-
-The partition id is read once and written with the rows (to the checkpoint
-folder): adaptive execution may coalesce partitions differently in two branches
-of one plan, so the local numbering and the offsets must come from stored ids.
+A plain ``row_number()`` over a key sends every row of the key to one task; a
+placeholder email or a bot account holding a third of all rows would then run on one
+core. Here rows are numbered inside (key, day) and shifted by the key's rows on earlier
+days, so a hot key is spread over the days of history.
 """
 
 from __future__ import annotations
@@ -19,41 +13,21 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from brewstat.session import materialize
-
-
-# Rows of one key that a single task ranks comfortably; larger keys take the range-partitioned path.
-MAX_ROWS_PER_TASK = 1_000_000
-
-
-def largest_group(df: DataFrame, keys: Sequence[str]) -> int:
-    """Row count of the largest group (one small aggregate over the key columns only)."""
-    top = df.select(*keys).groupBy(*keys).count().agg(F.max("count").alias("m")).first()
-    return int(top["m"] or 0)
-
 
-def rank_within(df: DataFrame, keys: Sequence[str], order: Sequence[str], out: str,
-                partitions: int | None = None, max_rows_per_task: int | None = MAX_ROWS_PER_TASK) -> DataFrame:
+def rank_within(df: DataFrame, keys: Sequence[str], order: Sequence[str], out: str) -> DataFrame:
     """Add ``out``: 1-based position of each row among rows with equal ``keys``, by ``order``.
 
-    ``order`` must make the order total within a key (end it with a unique id).
-    The largest key is measured first: when every key fits in one task a plain
-    window ranks them; otherwise (or with ``max_rows_per_task=None``) the hot keys
-    are split by range partitioning.
+    ``order`` starts with a date or timestamp and must make the order total within a key
+    (end it with a unique id). Null keys form a group of their own, null times come first.
     """
-    keys, order = list(keys), list(order)
-    if max_rows_per_task is not None and largest_group(df, keys) <= max_rows_per_task:
-        return df.withColumn(out, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)).cast("int"))
-    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = materialize(df.repartitionByRange(n, *keys, *order).withColumn("_pid", F.spark_partition_id()),
-                         "ranked")
-    local = ranged.withColumn("_local", F.row_number().over(Window.partitionBy(*keys, "_pid").orderBy(*order)))
-    counts = ranged.groupBy(*keys, "_pid").agg(F.count(F.lit(1)).alias("_n"))
-    # One row per (key, partition): a key spans at most `n` rows here.
-    before = Window.partitionBy(*keys).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(*keys, "_pid", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
-    return local.join(offsets, [*keys, "_pid"]).withColumn(out, (F.col("_local") + F.col("_off")).cast("int")).drop(
-        "_pid", "_local", "_off")
+    # Packed, null keys and days compare equal, so window and join share one shuffle.
+    placed = df.withColumn("_key", F.struct(*keys)).withColumn("_day", F.struct(F.to_date(order[0]).alias("day")))
+    counts = placed.groupBy("_key", "_day").agg(F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy("_key").orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_key", "_day", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    local = F.row_number().over(Window.partitionBy("_key", "_day").orderBy(*order))
+    return placed.withColumn("_inside", local).join(offsets, ["_key", "_day"]).withColumn(
+        out, (F.col("_before") + F.col("_inside")).cast("int")).drop("_key", "_day", "_before", "_inside")
 
 
 def group_totals(df: DataFrame, keys: Sequence[str], **aggs) -> DataFrame:

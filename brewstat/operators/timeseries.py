@@ -154,14 +154,12 @@ def seasonal_profile(decomposition: DataFrame, by: Sequence[str], unit: str = "m
 
 
 def residual_outliers(decomposition: DataFrame, by: Sequence[str], warmup: int = 12, k: float = 2.0) -> DataFrame:
-    """After ``warmup`` points, flag |resid/trend| above k sample deviations (root mean square, n-1)."""
+    """After ``warmup`` points, flag |resid/trend| above k sample standard deviations."""
     by = list(by)
     pos = Window.partitionBy(*by).orderBy("ds")
     d = decomposition.where(~F.col("status").startswith("skipped")).withColumn("_i", F.row_number().over(pos)).where(
         F.col("_i") > warmup).withColumn("rel_resid", F.try_divide(F.col("resid"), F.col("trend")))
-    whole = Window.partitionBy(*by)
-    sd = F.sqrt(F.sum(F.col("rel_resid") ** 2).over(whole) / (F.count("rel_resid").over(whole) - 1))
-    d = d.withColumn("_sd", sd).withColumn("z", F.try_divide(F.col("rel_resid"), F.col("_sd")))
+    d = d.withColumn("_sd", F.stddev_samp("rel_resid").over(Window.partitionBy(*by))).withColumn("z", F.try_divide(F.col("rel_resid"), F.col("_sd")))
     d = d.withColumn("year", F.year("ds"))
     year_sd = d.groupBy(*by, "year").agg(F.stddev_samp("resid").alias("resid_sd_year"))
     return d.join(year_sd, [*by, "year"], "left").select(

@@ -116,7 +116,7 @@ class Workspace:
 
     @cached_property
     def continuity(self) -> DataFrame:
-        return catalogue.sku_continuity(self.spark, self.products)
+        return catalogue.sku_continuity(self.products)
 
     @cached_property
     def sku_versions(self) -> DataFrame:

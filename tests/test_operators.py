@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+from datetime import timedelta
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -60,7 +61,7 @@ def test_sku_chain_and_cycle(spark):
         ("X", "capsule", "g", TS(2020, 1, 1), None, "Y", 1.0),
         ("Y", "capsule", "g", TS(2020, 1, 1), None, "X", 1.0),
     ])
-    rows = {(r.product_sku, r.canonical_sku): r for r in catalogue.sku_continuity(spark, products).collect()}
+    rows = {(r.product_sku, r.canonical_sku): r for r in catalogue.sku_continuity(products).collect()}
     assert [rows[(s, "A")].version_number for s in "ABC"] == [1, 2, 3]
     assert rows[("B", "A")].has_successor and not rows[("C", "A")].has_successor
     assert rows[("Y", "R")].version_number == 3 and ("X", "X") not in rows
@@ -161,9 +162,9 @@ def test_tie_aware_scores(spark):
 
 def test_markov_removal_example(spark):
     window = spark.createDataFrame([
-        ("p1", "t1", TS(2024, 1, 1), "a", True, True), ("p1", "t2", TS(2024, 1, 2), "b", True, True),
-        ("p2", "t3", TS(2024, 1, 1), "a", False, False), ("p3", "t4", TS(2024, 1, 1), "b", True, True)],
-        "customer_key string, touchpoint_id string, touchpoint_at timestamp, channel string, converted boolean, "
+        ("p1", "t1", 1, "a", True, True), ("p1", "t2", 2, "b", True, True),
+        ("p2", "t3", 1, "a", False, False), ("p3", "t4", 1, "b", True, True)],
+        "customer_key string, touchpoint_id string, touch_rank int, channel string, converted boolean, "
         "is_pre_conversion boolean")
     credit = {r.channel: r for r in attribution.removal_credit(attribution.markov_transitions(window)).collect()}
     assert math.isclose(credit["a"].p, 2 / 3, rel_tol=1e-9)
@@ -228,13 +229,21 @@ def test_rank_within_hot_key_matches_row_number(spark):
 
     from brewstat.operators.ranking import rank_within
 
-    # One key holds most rows, so the range partitioning splits it across partitions.
-    rows = [("hot", i % 37, f"id{i:05d}") for i in range(3000)] + [(f"k{i}", i, f"x{i}") for i in range(50)]
-    df = spark.createDataFrame(rows, "k string, t int, id string")
-    got = rank_within(df, ["k"], ["t", "id"], "r", partitions=8, max_rows_per_task=None)
-    small = rank_within(df, ["k"], ["t", "id"], "r")
+    start = D(2024, 1, 1)
+    rows = [("hot", start + timedelta(days=i % 37), f"id{i:05d}") for i in range(3000)]
+    rows += [(f"k{i}", start, f"x{i}") for i in range(50)] + [(None, start, "a"), (None, None, "b"), (None, None, "c")]
+    df = spark.createDataFrame(rows, "k string, t date, id string")
     want = df.withColumn("r", F.row_number().over(Window.partitionBy("k").orderBy("t", "id")))
-    assert sorted(got.collect()) == sorted(want.collect()) == sorted(small.collect())
+    assert sorted(rank_within(df, ["k"], ["t", "id"], "r").collect(), key=str) == sorted(want.collect(), key=str)
+
+
+def test_residual_outliers_use_the_sample_deviation(spark):
+    rows = [("s", D(2024, 1, 1) + timedelta(days=i), 100.0, 100.0, r, "ok") for i, r in enumerate([0.0] * 12 + [1.0, 2.0, 9.0])]
+    schema = "k string, ds date, value double, trend double, resid double, status string"
+    out = {r.resid: r for r in timeseries.residual_outliers(spark.createDataFrame(rows, schema), ["k"], k=2.0).collect()}
+    assert math.isclose(out[9.0].z, 9 / math.sqrt(19)) and out[9.0].is_outlier and not out[1.0].is_outlier
+    one = timeseries.residual_outliers(spark.createDataFrame(rows[:13], schema), ["k"]).collect()
+    assert len(one) == 1 and one[0].z is None
 
 
 def test_asof_join_takes_latest_at_or_before(spark):

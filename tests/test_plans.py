@@ -35,15 +35,21 @@ def _identity(spark, root):
     return identity.resolve_identity(Workspace(spark, root, materialize=False).customers)
 
 
-def _transitions(spark, root):
-    from brewstat.operators import attribution as ops
-
-    return ops.markov_transitions(attribution.inputs(spark, root).window)
-
-
-@pytest.mark.parametrize("query", [marts.marketing_journeys, _identity, _transitions])
+@pytest.mark.parametrize("query", [marts.marketing_journeys, _identity])
 def test_per_person_windows_are_partitioned(spark, query):
     plan = executed(query(spark, data_root("sf0.01")))
     windows = re.findall(r"Window \[.*?\], \[(.*?)\], \[", plan)
     assert windows
     assert all(spec.strip() for spec in windows)
+
+
+@pytest.mark.parametrize("query", [marts.marketing_journeys, _identity])
+def test_rows_of_a_person_are_spread_over_days(spark, query):
+    plan = executed(query(spark, data_root("sf0.01")))
+    ranks = re.findall(r"row_number\(\) windowspecdefinition\((.*?), specifiedwindowframe", plan)
+    assert ranks and all("_day" in spec for spec in ranks)
+
+
+def test_transitions_need_no_window_per_person(spark):
+    plan = executed(attribution.markov_transitions(spark, data_root("sf0.01")))
+    assert "windowspecdefinition(customer_key" not in plan
