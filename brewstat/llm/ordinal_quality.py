@@ -22,7 +22,7 @@ from brewstat.llm.tables import read
 # Weights are kept for this many hash values of words.
 BUCKETS = 1 << 18
 # Most rated documents that the model is fitted on.
-FIT_ROWS = 20_000
+FIT_ROWS = 12_000
 # Words of fewer rated documents get no weight: they could only be learnt by heart.
 MIN_RATED = 20
 # A text is kept if it reaches the top grade with at least this probability.
@@ -77,12 +77,13 @@ def fit(texts: list[np.ndarray], grades: np.ndarray, rounds: int = 150, rate: fl
     """
     top = int(grades.max()) if len(grades) else 1
     counts = np.array([len(t) for t in texts], dtype="int64")
-    rows = np.repeat(np.arange(len(texts)), counts)
-    words = np.concatenate(texts) if len(texts) else np.array([], dtype="int64")
+    rows = np.repeat(np.arange(len(texts), dtype="int32"), counts)
+    words = np.concatenate(texts) if len(texts) else np.array([], dtype="int32")
     known = np.bincount(words, minlength=BUCKETS)[words] >= min_rated
     rows, words = rows[known], words[known]
     # Used buckets, then the first threshold and the logarithms of the steps to the next ones.
     used, at = np.unique(words, return_inverse=True)
+    at = at.astype("int32")
     above = np.array([(grades > k).mean() if len(grades) else 0.5 for k in range(top)]).clip(1e-3, 1 - 1e-3)
     cuts = np.log(1 / above - 1)
     params = np.concatenate((np.zeros(len(used)), cuts[:1], np.log(np.maximum(np.diff(cuts), 1e-2))))
@@ -112,10 +113,10 @@ def fit(texts: list[np.ndarray], grades: np.ndarray, rounds: int = 150, rate: fl
 
 
 def bucketed(text: Column) -> Column:
-    """:func:`word_buckets` of a binary column."""
-    @F.pandas_udf("array<int>")
+    """:func:`word_buckets` of a binary column, as the bytes of 32-bit numbers."""
+    @F.pandas_udf("binary")
     def buckets(texts: pd.Series) -> pd.Series:
-        return pd.Series([word_buckets(t) for t in texts], dtype=object)
+        return pd.Series([word_buckets(t).astype("int32").tobytes() for t in texts], dtype=object)
 
     return buckets(text)
 
@@ -129,8 +130,9 @@ def fitted(docs: DataFrame, ratings: DataFrame, fit_rows: int = FIT_ROWS) -> Cum
     sample = ratings.where("doc_id IS NOT NULL AND grade >= 0").groupBy("doc_id").agg(F.min("grade").alias("grade"))
     sample = sample.orderBy(F.xxhash64("doc_id"), "doc_id").limit(fit_rows)
     rows = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select(
-        "grade", bucketed(F.col("text").cast("binary")).alias("buckets"), "doc_id").orderBy("doc_id", "buckets").collect()
-    return fit([np.array(r["buckets"], dtype="int64") for r in rows], np.array([r["grade"] for r in rows], dtype="int64"))
+        "doc_id", "grade", bucketed(F.col("text").cast("binary")).alias("buckets")).toPandas()
+    rows = rows.sort_values(["doc_id", "buckets"])
+    return fit([np.frombuffer(b, dtype="int32") for b in rows["buckets"]], rows["grade"].to_numpy("int64"))
 
 
 def graded(docs: DataFrame, model: CumulativeLink, min_top: float = MIN_TOP_PROBABILITY) -> DataFrame:
