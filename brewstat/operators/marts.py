@@ -43,14 +43,21 @@ def first_subscription_by_person(subscriptions: DataFrame, identity: DataFrame)
         "customer_key").agg(F.min("start_date").alias("first_subscription_date"))
 
 
+def with_person(rows: DataFrame, identity: DataFrame, row_id: str) -> DataFrame:
+    """Add ``customer_key``. Rows without a customer id get a key of their own to join by, so none pile up on NULL."""
+    person = identity.select(F.col("customer_id").alias("_who"), "customer_key")
+    who = F.coalesce(F.col("customer_id"), F.concat(F.lit("#"), F.col(row_id)))
+    return rows.withColumn("_join", who).join(person, F.col("_join") == F.col("_who"), "left").drop("_join", "_who")
+
+
 def marketing_journeys(touchpoints: DataFrame, identity: DataFrame, first_subscription: DataFrame) -> DataFrame:
     """Rank each person's touches by (time, id); anonymous touches pass through unranked.
 
-    Anonymous touches (no resolvable person, often ~40%) are split off first so
-    they never pile into one NULL-keyed partition, and the per-person rank is
-    skew-safe (:func:`rank_within`), so one very active person cannot own a task.
+    Anonymous touches (no resolvable person, often ~40%) are spread over all
+    partitions by their own id, and the per-person rank is skew-safe
+    (:func:`rank_within`), so one very active person cannot own a task.
     """
-    keyed = touchpoints.join(identity.select("customer_id", "customer_key"), "customer_id", "left")
+    keyed = with_person(touchpoints, identity, "touchpoint_id")
     known = keyed.where(F.col("customer_key").isNotNull())
     anonymous = keyed.where(F.col("customer_key").isNull())
     ranked = rank_within(known, ["customer_key"], ["touchpoint_at", "touchpoint_id"], "touch_rank")
@@ -129,7 +136,9 @@ def shop_order_facts(lines: DataFrame, shop_orders: DataFrame, identity: DataFra
     """Consolidated lines with person, canonical SKU, store city and order totals on each line.
 
     Order totals are a grouped aggregate joined back on order_id (partial
-    aggregation keeps a huge order from owning one task).
+    aggregation keeps a huge order from owning one task). The catalogues are broadcast:
+    their size does not follow the orders, and lines dealt out by SKU would pile up
+    on the best sellers.
     """
     base = lines.join(shop_orders.select("order_id", "customer_id", "order_date", "sales_channel", "store_id"),
                       "order_id")
@@ -139,11 +148,10 @@ def shop_order_facts(lines: DataFrame, shop_orders: DataFrame, identity: DataFra
         F.count(F.lit(1)).cast("bigint").alias("order_line_count"),
     )
     return (
-        base.join(totals, "order_id")
-        .join(identity.select("customer_id", "customer_key"), "customer_id", "left")
-        .join(versions, "product_sku", "left")
-        .join(products.select("product_sku", "flavor", "product_type"), "product_sku", "left")
-        .join(stores.select("store_id", "city"), "store_id", "left")
+        with_person(base.join(totals, "order_id"), identity, "order_id")
+        .join(F.broadcast(versions), "product_sku", "left")
+        .join(F.broadcast(products.select("product_sku", "flavor", "product_type")), "product_sku", "left")
+        .join(F.broadcast(stores.select("store_id", "city")), "store_id", "left")
         .select(
             "order_id", "product_sku", "order_date", "sales_channel", "customer_key", "store_id", "city",
             "canonical_sku", "version_number", "flavor", "product_type", "quantity", "line_amount_eur",
@@ -159,8 +167,8 @@ def shipment_facts(shipments: DataFrame, subscriptions: DataFrame, identity: Dat
         identity.select("customer_id", "customer_key"), "customer_id", "left")
     return (
         shipments.join(subs, "subscription_id")
-        .join(versions.withColumnRenamed("product_sku", "capsule_sku"), "capsule_sku", "left")
-        .join(products.select(F.col("product_sku").alias("capsule_sku"), "flavor"), "capsule_sku", "left")
+        .join(F.broadcast(versions.withColumnRenamed("product_sku", "capsule_sku")), "capsule_sku", "left")
+        .join(F.broadcast(products.select(F.col("product_sku").alias("capsule_sku"), "flavor")), "capsule_sku", "left")
         .select(
             "shipment_id", "subscription_id", "customer_key", "tier", "ship_date", "ship_month", "capsule_sku",
             "canonical_sku", "version_number", "flavor", "quantity", "shipment_value_eur", "is_on_time",

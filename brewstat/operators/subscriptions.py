@@ -198,8 +198,9 @@ def subscriptions_monthly(state: DataFrame, prices: DataFrame, payments: DataFra
         )
     )
     price = F.coalesce(F.col("monthly_price_eur"), zero.cast("double"))
+    # The price list has a row per tier and plan: broadcast, so that the panel is not dealt out by so few keys.
     priced = state.join(
-        prices.select("tier", F.col("plan").alias("plan_at_month"), "monthly_price_eur"),
+        F.broadcast(prices.select("tier", F.col("plan").alias("plan_at_month"), "monthly_price_eur")),
         ["tier", "plan_at_month"], "left",
     )
     return priced.join(measures, ["subscription_id", "month_start"], "left").select(

@@ -150,12 +150,14 @@ INCREMENTAL_COLUMNS = ("subscription_id", "month_start", "customer_key", "is_act
 
 
 def refresh_panel(spark: SparkSession, root: str, path: str, from_month: str) -> DataFrame:
-    """Merge the panel's months from ``from_month`` on, recomputed from all source rows, into the stored mart."""
+    """Merge the panel's months from ``from_month`` on, recomputed from all source rows, into the stored mart.
+
+    The sources are read anew, so rows that arrived since an earlier query are seen.
+    """
     from brewstat.sources.marts import merge_months
 
-    panel = Workspace.of(spark, root).panel.select(*INCREMENTAL_COLUMNS)
-    merge_months(panel, path, "month_start", from_month)
-    return spark.read.parquet(path).select(*INCREMENTAL_COLUMNS)
+    panel = Workspace(spark, root).panel.select(*INCREMENTAL_COLUMNS)
+    return merge_months(panel, path, "month_start", from_month).select(*INCREMENTAL_COLUMNS)
 
 
 def incremental_panel_upsert(spark: SparkSession, root: str) -> DataFrame:

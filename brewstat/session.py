@@ -62,9 +62,12 @@ def materialize(df: DataFrame, name: str = "layer") -> DataFrame:
     panel, the attribution window, small result tables): later plans start from
     the written rows instead of re-analysing and re-running the whole chain, the
     layer is computed exactly once, and a lost executor cannot send a long chain
-    back to the raw scans. The folder comes from ``spark.checkpoint.dir``.
+    back to the raw scans. The folder comes from ``spark.checkpoint.dir`` and is deleted
+    when the application ends.
     """
     spark = df.sparkSession
     path = scratch_dir(spark, name)
     df.write.mode("errorifexists").parquet(path)
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(folder)
     return spark.read.parquet(path)

@@ -262,3 +262,19 @@ def test_business_day_calendar_skips_weekends(spark):
     df = spark.createDataFrame([(D(2024, 1, 5), 1.0), (D(2024, 1, 9), 2.0)], "d date, v double")  # Friday, Tuesday
     out = {r.ds: r.value for r in timeseries.build_series(df, "d", "v", freq="business_day").collect()}
     assert sorted(out) == [D(2024, 1, 5), D(2024, 1, 8), D(2024, 1, 9)] and out[D(2024, 1, 8)] == 0.0
+
+
+def test_month_merge_inserts_changes_and_deletes(spark):
+    from brewstat.session import scratch_dir
+    from brewstat.sources.marts import merge_months
+
+    def merged(rows, start):
+        table = spark.createDataFrame([(k, D(2024, m, 1), v) for k, m, v in rows], "k string, month date, v int")
+        return {(r.k, r.month.month, r.v) for r in merge_months(table, path, "month", start).collect()}
+
+    path = scratch_dir(spark, "merge")
+    first = [("a", 1, 1), ("a", 2, 1), ("b", 2, 1), ("a", 3, 1)]
+    assert merged(first, "1900-01-01") == set(first)
+    second = [("a", 1, 9), ("a", 2, 2), ("c", 2, 1), ("c", 4, 1)]  # January is not refreshed, March has gone
+    for _ in range(2):
+        assert merged(second, "2024-02-01") == {("a", 1, 1), *second[1:]}
