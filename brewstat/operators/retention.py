@@ -91,7 +91,8 @@ def reliable_curve(curve: DataFrame, by: Sequence[str] | None = None, horizon: i
 
     L = greatest age with at least ``min_cohorts`` cohorts (else the last age).
     Up to L the curve is the running minimum; past L it decays with the mean of
-    the last ``window`` monotone hazards, clamped to [0.001, 0.5].
+    the last ``window`` monotone hazards, clamped to [0.001, 0.5]. A curve with no
+    age but 0 up to L has no hazard and decays at the lower bound.
     """
     by = _by(by)
     last_age = horizon - 1
@@ -112,6 +113,7 @@ def reliable_curve(curve: DataFrame, by: Sequence[str] | None = None, horizon: i
         F.least(F.greatest(F.avg("_h"), F.lit(0.001)), F.lit(0.5)).alias("tail"))
     anchor = g.where(F.col("age") == F.col("L")).select(*by, F.col("_mono").alias("_anchor"))
     out = g.join(tail, by, "left") if by else g.crossJoin(tail)
+    out = out.withColumn("tail", F.coalesce("tail", F.lit(0.001)))
     out = out.join(anchor, by, "left") if by else out.crossJoin(anchor)
     value = F.when(F.col("age") <= F.col("L"), F.col("_mono")).otherwise(
         F.col("_anchor") * F.pow(F.lit(1.0) - F.col("tail"), F.col("age") - F.col("L")))

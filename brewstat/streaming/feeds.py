@@ -27,7 +27,9 @@ TOUCH_COLUMNS = ("touchpoint_id", "customer_id", "channel", "campaign_id", "cost
 def _existing(spark: SparkSession, path: str, columns: list[str]) -> DataFrame | None:
     try:
         return spark.read.parquet(path).select(*columns)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 

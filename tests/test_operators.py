@@ -278,3 +278,9 @@ def test_month_merge_inserts_changes_and_deletes(spark):
     second = [("a", 1, 9), ("a", 2, 2), ("c", 2, 1), ("c", 4, 1)]  # January is not refreshed, March has gone
     for _ in range(2):
         assert merged(second, "2024-02-01") == {("a", 1, 1), *second[1:]}
+
+
+def test_reliable_curve_with_one_reliable_age_still_decays(spark):
+    curve = spark.createDataFrame([("a", 0, 1.0, 8), ("a", 1, 0.5, 2)], "channel string, age int, retention double, n_cohorts int")
+    rows = retention.reliable_curve(curve, ["channel"]).orderBy("age").collect()
+    assert len(rows) == 36 and all(math.isclose(r.retention, 0.999**r.age) for r in rows)
