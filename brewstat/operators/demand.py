@@ -13,9 +13,11 @@ from pyspark.sql import functions as F
 MEASURES = ("shop_lines", "shop_units", "sub_units")
 
 
-def demand_grid(shop_facts: DataFrame, shipment_facts: DataFrame, products: DataFrame,
-                shop_orders: DataFrame) -> DataFrame:
-    """Zero-filled (flavour, day) grid of shop lines, units, euros and club units with the alive flag."""
+def demand_grid(lines: DataFrame, shipments: DataFrame, products: DataFrame, shop_orders: DataFrame) -> DataFrame:
+    """Zero-filled (flavour, day) grid of shop lines, units, euros and club units with the alive flag.
+
+    ``lines``: shop lines merged per order and SKU; ``shipments``, ``products``, ``shop_orders``: staged tables.
+    """
     flavours = products.where(F.col("flavor").isNotNull())
     life = flavours.groupBy("flavor").agg(
         F.collect_list(F.struct("launch_date", "discontinue_date")).alias("_life"))
@@ -25,11 +27,14 @@ def demand_grid(shop_facts: DataFrame, shipment_facts: DataFrame, products: Data
     alive = F.exists("_life", lambda v: (v["launch_date"] <= F.col("day")) & (
         v["discontinue_date"].isNull() | (F.col("day") <= v["discontinue_date"])))
     grid = grid.select("flavor", "day", alive.alias("alive"))
-    shop = shop_facts.where(F.col("flavor").isNotNull()).groupBy("flavor", F.col("order_date").alias("day")).agg(
+    # The catalogue is small: broadcast, so that rows are not dealt out by so few SKUs.
+    flavour_of = F.broadcast(flavours.select("product_sku", "flavor"))
+    shop = lines.join(flavour_of, "product_sku").join(
+        shop_orders.select("order_id", F.col("order_date").alias("day")), "order_id").groupBy("flavor", "day").agg(
         F.count(F.lit(1)).alias("shop_lines"), F.sum("quantity").alias("shop_units"),
         F.sum("line_amount_eur").alias("_eur"))
-    club = shipment_facts.where(F.col("flavor").isNotNull()).groupBy("flavor", F.col("ship_date").alias("day")).agg(
-        F.sum("quantity").alias("sub_units"))
+    club = shipments.withColumnsRenamed({"capsule_sku": "product_sku", "ship_date": "day"}).join(
+        flavour_of, "product_sku").groupBy("flavor", "day").agg(F.sum("quantity").alias("sub_units"))
     z = F.lit(0)
     return grid.join(shop, ["flavor", "day"], "left").join(club, ["flavor", "day"], "left").select(
         "flavor", "day", "alive",
@@ -39,6 +44,13 @@ def demand_grid(shop_facts: DataFrame, shipment_facts: DataFrame, products: Data
         F.coalesce(F.col("sub_units"), z).cast("bigint").alias("sub_units"))
 
 
+def in_season(grid: DataFrame) -> DataFrame:
+    """The grid with seasonal flavours not alive in calendar months in which no year has a sale."""
+    season = Window.partitionBy("flavor", F.month("day"))
+    closed = F.startswith("flavor", F.lit("seasonal_")) & (F.sum("shop_lines").over(season) == 0)
+    return grid.withColumn("alive", F.col("alive") & ~closed)
+
+
 def with_others(grid: DataFrame) -> DataFrame:
     """Add x_<measure>: the sum over all other flavours on the same day."""
     day = Window.partitionBy("day")
@@ -291,30 +303,116 @@ def demand_mix(grid: DataFrame, recent_months: int = 12) -> DataFrame:
         F.startswith(F.col("flavor"), F.lit("seasonal_")).alias("is_seasonal"))
 
 
-def score_detection(found: DataFrame, truth: DataFrame) -> DataFrame:
-    """Score detected runs against known stockout windows of the same flavour.
+def stockout_alerts(grid: DataFrame, ref_days: int = 45, min_expected: float = 20.0,
+                    min_reference: int = 20) -> DataFrame:
+    """First day of each sales gap on which the gap can no longer be chance, from earlier days only.
 
-    ``found``: flavor, run_start, run_end; ``truth``: flavor, start, end. A detection
-    that overlaps a known window is a true positive; a detection overlapping none is a
-    false positive; a known window no detection overlaps is a miss. One row per
-    detection or missed window, with the length difference in days for matches.
+    ``grid``: demand grid with closed seasons not alive (:func:`in_season`). The flavour's share of
+    shop lines over the ``ref_days`` before the gap gives the lines expected since the gap began; the
+    alert is due once they reach ``min_expected`` while subscription boxes still carry the flavour.
+    """
+    g = with_others(grid)
+    gaps = zero_runs(grid, min_len=1).select("flavor", "run_start", "run_end")
+    near = gaps.join(g, "flavor").where(F.col("day").between(F.date_sub("run_start", ref_days), F.col("run_end")))
+    share = near.where(F.col("alive") & (F.col("day") < F.col("run_start"))).groupBy("flavor", "run_start").agg(
+        F.count(F.lit(1)).alias("_days"),
+        (F.sum("shop_lines") / F.greatest(F.sum("x_shop_lines"), F.lit(1))).alias("_share")
+    ).where(F.col("_days") >= min_reference)
+    so_far = Window.partitionBy("flavor", "run_start").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    days = near.where(F.col("day") >= F.col("run_start")).join(share, ["flavor", "run_start"]).select(
+        "flavor", "run_start", "run_end", "day", (F.col("_share") * F.sum("x_shop_lines").over(so_far)).alias("_lines"),
+        F.sum("sub_units").over(so_far).alias("_boxes"))
+    first = F.min_by(F.struct("day", "_lines", "_boxes"), F.col("day")).alias("_a")
+    last_day = grid.agg(F.max("day").alias("_last"))
+    return days.where((F.col("_lines") >= min_expected) & (F.col("_boxes") > 0)).groupBy(
+        "flavor", "run_start", "run_end").agg(first).crossJoin(last_day).select(
+        "flavor", "run_start", F.col("_a.day").alias("alert_date"),
+        F.datediff("_a.day", "run_start").cast("int").alias("days_to_alert"),
+        F.col("_a._lines").alias("expected_lines"), F.col("_a._boxes").cast("bigint").alias("sub_units"),
+        F.when(F.col("run_end") < F.col("_last"), F.col("run_end")).alias("run_end"))
+
+
+def corrected_monthly_demand(grid: DataFrame, imputed: DataFrame) -> DataFrame:
+    """Units per flavour and month with the sales lost in stockouts added back."""
+    month = F.trunc("day", "month").alias("month")
+    sold = grid.groupBy("flavor", month).agg(
+        F.sum(F.col("shop_units") + F.col("sub_units")).cast("bigint").alias("observed_units"))
+    lost = imputed.groupBy("flavor", month).agg(F.sum("imputed_units").alias("_units"), F.sum("lost_eur").alias("_eur"))
+    lost_units = F.coalesce("_units", F.lit(0.0))
+    return sold.join(lost, ["flavor", "month"], "left").select(
+        "flavor", "month", "observed_units", lost_units.alias("lost_units"),
+        (F.col("observed_units") + lost_units).alias("units"), F.coalesce("_eur", F.lit(0.0)).alias("lost_eur"),
+        (lost_units > 0).alias("has_stockout"))
+
+
+def purchase_plan(grid: DataFrame, monthly: DataFrame, months: int = 12) -> DataFrame:
+    """Mean and peak monthly demand of each flavour on sale, over the last ``months`` months.
+
+    ``monthly``: :func:`corrected_monthly_demand`. Months in which the flavour was never alive do not count.
+    """
+    last = grid.agg(F.max("day").alias("_last"))
+    alive = grid.where("alive").crossJoin(last)
+    on_sale = alive.where(F.col("day") == F.col("_last")).select("flavor")
+    recent = alive.where(F.trunc("day", "month") > F.add_months(F.trunc("_last", "month"), -months)).select(
+        "flavor", F.trunc("day", "month").alias("month")).distinct()
+    peak = F.max_by(F.struct("month", "units"), F.struct("units", -F.unix_date("month"))).alias("_peak")
+    return monthly.join(recent, ["flavor", "month"]).join(on_sale, "flavor").groupBy("flavor").agg(
+        F.count(F.lit(1)).cast("int").alias("months"), F.avg("units").alias("mean_units"), peak,
+        F.sum("lost_units").alias("lost_units")).select(
+        "flavor", "months", "mean_units", F.col("_peak.month").alias("peak_month"),
+        F.col("_peak.units").alias("peak_units"),
+        (F.col("_peak.units") - F.col("mean_units")).alias("safety_stock_units"), "lost_units")
+
+
+def sku_version_demand(lines: DataFrame, shop_orders: DataFrame, shipments: DataFrame, products: DataFrame,
+                       versions: DataFrame) -> DataFrame:
+    """Monthly shop and subscription demand of every SKU of the relaunched flavours.
+
+    ``versions``: version number per SKU (``catalogue.sku_versions``).
+    """
+    skus = products.where(F.col("flavor").isNotNull()).select("product_sku", "flavor").join(
+        versions.select("product_sku", "version_number"), "product_sku", "left")
+    relaunched = skus.where(F.col("version_number") > 1).select("flavor").distinct()
+    skus = F.broadcast(skus.join(relaunched, "flavor"))
+    shop = lines.join(skus, "product_sku").join(shop_orders.select("order_id", "order_date"), "order_id").select(
+        "product_sku", "flavor", "version_number", F.trunc("order_date", "month").alias("month"),
+        F.col("quantity").alias("shop_units"), F.lit(0).alias("sub_units"), F.col("line_amount_eur").alias("eur"))
+    boxes = shipments.withColumnRenamed("capsule_sku", "product_sku").join(skus, "product_sku").select(
+        "product_sku", "flavor", "version_number", F.col("ship_month").alias("month"), F.lit(0).alias("shop_units"),
+        F.col("quantity").alias("sub_units"), F.col("shipment_value_eur").alias("eur"))
+    sold = shop.unionByName(boxes).groupBy("product_sku", "month", "flavor", "version_number").agg(
+        F.sum("shop_units").alias("shop_units"), F.sum("sub_units").alias("sub_units"), F.sum("eur").alias("eur"))
+    return sold.select("product_sku", "month", "flavor", "version_number", "shop_units", "sub_units",
+                       (F.col("shop_units") + F.col("sub_units")).alias("units"), "eur")
+
+
+def known_stockouts(log: DataFrame) -> DataFrame:
+    """One row per stockout: warehouses that report the same flavour and start day are merged."""
+    return log.groupBy("flavor", F.to_date("start_date").alias("known_start")).agg(
+        F.to_date(F.max("end_date")).alias("known_end"), F.sum("lost_lines").alias("lost_lines"))
+
+
+def score_detection(found: DataFrame, known: DataFrame) -> DataFrame:
+    """Score detected stockouts against the known ones of the same flavour.
+
+    ``found``: flavor, run_start, run_end, expected_lines; ``known``: :func:`known_stockouts`. One row
+    per known stockout and per detection that meets none. ``status``: 'true_positive' when the days of
+    a detection and of a known stockout overlap, else 'miss' or 'false_positive'. Several detections
+    in one known stockout count together. ``days_error`` and ``size_error`` compare the detected
+    length and lost order lines with the known ones (0 = exact, 0.1 = a tenth too much).
     """
-    f = found.select("flavor", "run_start", "run_end")
-    t = truth.select("flavor", F.col("start").alias("known_start"), F.col("end").alias("known_end"))
-    overlaps = (F.col("run_start") <= F.col("known_end")) & (F.col("known_start") <= F.col("run_end"))
-    pairs = f.join(t, "flavor").where(overlaps)
-    size_error = F.abs(F.datediff("run_end", "run_start") - F.datediff("known_end", "known_start"))
-    matched = pairs.groupBy("flavor", "run_start", "run_end").agg(
-        F.min("known_start").alias("known_start"), F.min(size_error).cast("int").alias("size_error_days"))
-    false_pos = f.join(pairs.select("flavor", "run_start").distinct(), ["flavor", "run_start"], "left_anti")
-    misses = t.join(pairs.select("flavor", "known_start").distinct(), ["flavor", "known_start"], "left_anti")
-    return (
-        matched.select("flavor", "run_start", "run_end", "known_start", F.lit("true_positive").alias("status"),
-                       "size_error_days")
-        .unionByName(false_pos.select("flavor", "run_start", "run_end", F.lit(None).cast("date").alias("known_start"),
-                                      F.lit("false_positive").alias("status"),
-                                      F.lit(None).cast("int").alias("size_error_days")))
-        .unionByName(misses.select("flavor", F.lit(None).cast("date").alias("run_start"),
-                                   F.lit(None).cast("date").alias("run_end"), "known_start",
-                                   F.lit("miss").alias("status"), F.lit(None).cast("int").alias("size_error_days")))
-    )
+    overlap = (found["flavor"] == known["flavor"]) & (found["run_start"] <= known["known_end"]) & (
+        known["known_start"] <= found["run_end"])
+    met = known.join(found, overlap, "left").drop(found["flavor"])
+    scored = met.groupBy("flavor", "known_start", "known_end", "lost_lines").agg(
+        F.min("run_start").alias("run_start"), F.max("run_end").alias("run_end"),
+        F.sum("expected_lines").alias("expected_lines"))
+    alone = found.join(known, overlap, "left_anti")
+    days = F.datediff("run_end", "run_start") - F.datediff("known_end", "known_start")
+    status = F.when(F.col("run_start").isNull(), "miss").when(F.col("known_start").isNull(), "false_positive").otherwise(
+        "true_positive")
+    return scored.unionByName(alone.select("flavor", "run_start", "run_end", "expected_lines"),
+                              allowMissingColumns=True).select(
+        "flavor", status.alias("status"), "known_start", "known_end", "run_start", "run_end", "lost_lines",
+        "expected_lines", days.cast("int").alias("days_error"),
+        (F.try_divide("expected_lines", "lost_lines") - 1).alias("size_error"))

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from brewstat.operators import demand as d
 from brewstat.plans.workspace import Workspace
 from brewstat.session import materialize
+from brewstat.sources.raw import read_stock_log
 
 
 class Demand:
@@ -15,21 +17,26 @@ class Demand:
 
     def __init__(self, ws: Workspace):
         self.ws = ws
-        self.grid = materialize(d.demand_grid(ws.shop_facts, ws.shipment_facts, ws.products, ws.shop_orders))
-        self._runs = None
-        self._tests = None
+        self.grid = materialize(d.demand_grid(ws.lines, ws.shipments, ws.products, ws.shop_orders))
 
-    @property
-    def runs(self) -> DataFrame:
-        if self._runs is None:
-            self._runs = materialize(d.zero_runs(self.grid))
-        return self._runs
+    @cached_property
+    def season_grid(self) -> DataFrame:
+        """The grid with closed seasons not alive: they are no stockouts."""
+        return materialize(d.in_season(self.grid))
 
-    @property
+    @cached_property
     def tests(self) -> DataFrame:
-        if self._tests is None:
-            self._tests = materialize(d.run_tests(self.grid, self.runs))
-        return self._tests
+        return materialize(d.run_tests(self.season_grid, d.zero_runs(self.season_grid)))
+
+    @cached_property
+    def lost(self) -> DataFrame:
+        """Units and euros lost on each day of a detected stockout."""
+        return d.impute_lost_sales(self.grid, self.tests)
+
+    @cached_property
+    def monthly(self) -> DataFrame:
+        """Demand per flavour and month with lost sales added back."""
+        return d.corrected_monthly_demand(self.grid, self.lost)
 
 
 def demand(spark: SparkSession, root: str) -> Demand:
@@ -54,7 +61,7 @@ def rolling_mean_demand(spark: SparkSession, root: str) -> DataFrame:
 
 def zero_sale_runs(spark: SparkSession, root: str) -> DataFrame:
     """Stretches of five or more sellable days without a shop sale per flavour, ranked by length."""
-    return demand(spark, root).runs
+    return d.zero_runs(demand(spark, root).grid)
 
 
 def detect_stockouts(spark: SparkSession, root: str) -> DataFrame:
@@ -64,14 +71,13 @@ def detect_stockouts(spark: SparkSession, root: str) -> DataFrame:
 
 def impute_lost_sales(spark: SparkSession, root: str) -> DataFrame:
     """Shop units and euros lost on each day of a detected stockout."""
-    dm = demand(spark, root)
-    return d.impute_lost_sales(dm.grid, dm.tests)
+    return demand(spark, root).lost
 
 
 def stockout_event_context(spark: SparkSession, root: str) -> DataFrame:
     """Observed, imputed and control units from 60 days before to 60 days after each stockout."""
     dm = demand(spark, root)
-    return d.event_context(dm.grid, dm.tests, d.impute_lost_sales(dm.grid, dm.tests))
+    return d.event_context(dm.grid, dm.tests, dm.lost)
 
 
 def relaunch_price_change(spark: SparkSession, root: str) -> DataFrame:
@@ -109,6 +115,34 @@ def demand_mix(spark: SparkSession, root: str) -> DataFrame:
     return d.demand_mix(demand(spark, root).grid)
 
 
+def stockout_detection_score(spark: SparkSession, root: str) -> DataFrame:
+    """Detected stockouts against the stock log: hits, false alarms, misses and the error in length and size."""
+    found = demand(spark, root).tests.where("is_stockout").select("flavor", "run_start", "run_end", "expected_lines")
+    return d.score_detection(found, d.known_stockouts(read_stock_log(spark, root)))
+
+
+def stockout_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """Alerts on flavours that stopped selling in the shop while boxes still carry them, from earlier days only."""
+    return d.stockout_alerts(demand(spark, root).season_grid)
+
+
+def corrected_monthly_demand(spark: SparkSession, root: str) -> DataFrame:
+    """Capsule demand per flavour and month with the sales lost in stockouts added back."""
+    return demand(spark, root).monthly
+
+
+def purchase_plan(spark: SparkSession, root: str) -> DataFrame:
+    """How much of each flavour on sale to buy: mean and peak month of the last year, and the safety stock between."""
+    dm = demand(spark, root)
+    return d.purchase_plan(dm.grid, dm.monthly)
+
+
+def sku_version_demand(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly demand of each SKU version of the relaunched flavours."""
+    ws = Workspace.of(spark, root)
+    return d.sku_version_demand(ws.lines, ws.shop_orders, ws.shipments, ws.products, ws.sku_versions)
+
+
 # DuckDB statement of the relaunch price change, used to test the Spark job.
 RELAUNCH_PRICE_CHANGE_SQL = """
 WITH l AS (SELECT order_id, product_sku, sum(quantity) AS q, round(sum(quantity * unit_price), 2) AS amount

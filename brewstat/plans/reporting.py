@@ -63,7 +63,7 @@ class Results:
 
     @cached_property
     def stockouts(self) -> DataFrame:
-        lost = d.impute_lost_sales(self.demand.grid, self.demand.tests).groupBy("flavor", "run_start").agg(
+        lost = self.demand.lost.groupBy("flavor", "run_start").agg(
             F.sum("imputed_units").alias("lost_units"), F.sum("lost_eur").alias("lost_eur"))
         return self.demand.tests.where("is_stockout").join(lost, ["flavor", "run_start"], "left").drop("share_units")
 

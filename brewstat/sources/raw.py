@@ -95,6 +95,15 @@ def read_raw(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(RAW_SCHEMAS[name]).parquet(table_path(root, name))
 
 
+STOCK_LOG_SCHEMA = _schema(("stockout_id", _S), ("warehouse_id", _S), ("flavor", _S), ("start_date", _TS),
+                           ("end_date", _TS), ("lost_lines", T.LongType()))
+
+
+def read_stock_log(spark: SparkSession, root: str) -> DataFrame:
+    """The warehouses' log of known stockouts; it checks the analyses and feeds no mart."""
+    return spark.read.schema(STOCK_LOG_SCHEMA).parquet(table_path(root, "stockouts"))
+
+
 class RawSource:
     """Lazy accessor for the raw feeds under one folder: ``raw.customers`` etc."""
 
