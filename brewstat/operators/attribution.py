@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from brewstat.functions.markov import CONVERSION, NULL, START, removal_probabilities
+from brewstat.session import materialize
 
 MODELS = ("first_touch", "last_touch", "linear", "markov")
 
@@ -184,7 +185,8 @@ def touchpoint_summary(attribution: DataFrame) -> DataFrame:
 
 def apparent_cac(touches: DataFrame, first_subscription: DataFrame, cutoff: DataFrame) -> DataFrame:
     """Monthly raw spend over first subscriptions of the month, with months after the cutoff flagged."""
-    spend = touches.groupBy(F.col("touchpoint_month").alias("month")).agg(F.sum("cost_eur").alias("spend_eur"))
+    spend = touches.groupBy(F.col("touchpoint_month").alias("month")).agg(
+        F.sum("cost_eur").alias("spend_eur"), F.count(F.lit(1)).alias("touches"))
     firsts = first_subscription.groupBy(F.trunc("first_subscription_date", "month").alias("month")).agg(
         F.count(F.lit(1)).alias("first_subscriptions"))
     out = spend.join(firsts, "month", "full").crossJoin(F.broadcast(cutoff))
@@ -192,7 +194,8 @@ def apparent_cac(touches: DataFrame, first_subscription: DataFrame, cutoff: Data
     subs_col = F.coalesce(F.col("first_subscriptions"), F.lit(0)).cast("bigint")
     return out.select("month", spend_col.alias("spend_eur"), subs_col.alias("first_subscriptions"),
                       F.try_divide(spend_col, F.when(subs_col != 0, subs_col)).alias("apparent_cac"),
-                      (F.col("month") > F.col("cutoff")).alias("is_censored"))
+                      (F.col("month") > F.col("cutoff")).alias("is_censored"),
+                      F.coalesce("touches", F.lit(0)).alias("touches"))
 
 
 def shared_code_inflation(window: DataFrame) -> DataFrame:
@@ -216,13 +219,99 @@ def tracking_loss(touches: DataFrame) -> DataFrame:
     ).withColumn("resolved_rate", F.col("resolved") / F.col("touches"))
 
 
-def tracking_loss_window(touches: DataFrame, channel: str, controls: Sequence[str], start: str,
-                         end: str) -> DataFrame:
-    """Share of touches flagged as converting inside and outside [start, end], for a channel and its controls."""
+def outage_effect(touches: DataFrame, start: str, end: str, controls: Sequence[str]) -> DataFrame:
+    """Share of touches flagged as converting inside and outside [start, end], per channel.
+
+    ``control_change`` is the same change over all touches of the ``controls`` channels together.
+    """
     inside = F.col("touchpoint_date").between(F.to_date(F.lit(start)), F.to_date(F.lit(end)))
-    group = F.when(F.col("channel") == channel, F.lit("channel")).when(F.col("channel").isin(*controls),
-                                                                        F.lit("controls"))
-    flagged = F.col("is_resolved_to_conversion").cast("double")
-    return touches.where(group.isNotNull()).groupBy(group.alias("group")).agg(
-        F.avg(F.when(inside, flagged)).alias("rate_inside"), F.avg(F.when(~inside, flagged)).alias("rate_outside"),
-        F.count_if(inside).alias("touches_inside"), F.count_if(~inside).alias("touches_outside"))
+    flagged = F.col("is_resolved_to_conversion")
+    per = touches.groupBy("channel").agg(
+        F.count_if(inside).alias("touches_inside"), F.count_if(~inside).alias("touches_outside"),
+        F.count_if(inside & flagged).alias("_in"), F.count_if(~inside & flagged).alias("_out"))
+
+    def change(rate_in: Column, rate_out: Column) -> Column:
+        return F.try_divide(rate_in, rate_out) - 1
+
+    control = per.where(F.col("channel").isin(*controls)).agg(change(
+        F.try_divide(F.sum("_in"), F.sum("touches_inside")),
+        F.try_divide(F.sum("_out"), F.sum("touches_outside"))).alias("control_change"))
+    rate_in, rate_out = F.try_divide("_in", "touches_inside"), F.try_divide("_out", "touches_outside")
+    return per.crossJoin(control).select(
+        "channel", F.col("channel").isin(*controls).alias("is_control"), "touches_inside", "touches_outside",
+        rate_in.alias("rate_inside"), rate_out.alias("rate_outside"), change(rate_in, rate_out).alias("change"),
+        "control_change")
+
+
+def gap_by_channel(window: DataFrame, cac: DataFrame) -> DataFrame:
+    """Per channel, touches and spend that reach no known person, and what they add to its Markov CAC."""
+    orphan = F.col("customer_key").isNull()
+    cost = F.col("weighted_cost_eur")
+    per = window.groupBy("channel").agg(
+        F.count(F.lit(1)).alias("touches"), F.count_if(orphan).alias("orphan_touches"),
+        F.sum(F.when(orphan, 0.0).otherwise(cost)).alias("attributable_cost"),
+        F.sum(F.when(orphan, cost).otherwise(0.0)).alias("orphan_cost"), F.sum(cost).alias("total_cost"))
+    markov = cac.where(F.col("model") == "markov").select("channel", "cac", "loaded_cac")
+    paid = F.col("total_cost") > 0
+    return per.join(markov, "channel", "left").select(
+        "channel", paid.alias("is_paid"), "touches", "orphan_touches",
+        (F.col("orphan_touches") / F.col("touches")).alias("orphan_share"), "attributable_cost", "orphan_cost",
+        "total_cost", F.when(paid, F.col("cac")).alias("cac_attributed"),
+        F.when(paid, F.col("loaded_cac")).alias("cac_loaded"),
+        F.when(paid, F.try_divide("loaded_cac", "cac") - 1).alias("cac_uplift"))
+
+
+def campaign_cac(window: DataFrame, gap: DataFrame) -> DataFrame:
+    """First-touch, last-touch and linear acquisition cost of every campaign in the window.
+
+    A campaign is the campaign id without the tracking text behind its first '?'. A person has one
+    first and one last touch, so counting those touches counts the converters. A campaign's
+    conversions are its share of the model's credit times the attributed converters of ``gap``.
+    """
+    identified = F.col("customer_key").isNotNull()
+    credited = identified & F.col("is_pre_conversion") & F.col("converted")
+    credits = {"first_touch": F.when(credited & F.col("is_first_touch"), 1.0),
+               "last_touch": F.when(credited & F.col("is_last_touch"), 1.0),
+               "linear": F.when(credited, F.col("linear_credit"))}
+    per = window.groupBy("channel", F.trim(F.substring_index("campaign_id", "?", 1)).alias("campaign")).agg(
+        F.count(F.lit(1)).alias("touches"),
+        F.coalesce(F.sum(F.when(identified, F.col("weighted_cost_eur"))), F.lit(0.0)).alias("identified_spend"),
+        F.sum("weighted_cost_eur").alias("campaign_spend"),
+        *[F.coalesce(F.sum(credit), F.lit(0.0)).alias(model) for model, credit in credits.items()])
+    long = materialize(per, "campaigns").unpivot(
+        ["channel", "campaign", "touches", "identified_spend", "campaign_spend"], list(credits), "model", "_credit")
+    totals = long.groupBy("model").agg(F.sum("_credit").alias("_total")).crossJoin(gap.select("attributed"))
+    conversions = F.coalesce(F.try_divide("_credit", "_total") * F.col("attributed"), F.lit(0.0))
+    priced = F.when(F.col("campaign_spend") != 0, F.col("conversions"))
+    return long.join(F.broadcast(totals), "model").withColumn("conversions", conversions).select(
+        "model", "channel", "campaign", "touches", "conversions", "identified_spend", "campaign_spend",
+        F.try_divide("identified_spend", priced).alias("cac"), F.try_divide("campaign_spend", priced).alias("loaded_cac"))
+
+
+def journey_lengths(window: DataFrame) -> DataFrame:
+    """Persons and conversions by number of usable touches, with the means over all journeys."""
+    journeys = usable(window).groupBy("customer_key").agg(
+        F.count(F.lit(1)).cast("int").alias("path_length"), F.max("converted").alias("_converts"))
+    per = journeys.groupBy("path_length").agg(
+        F.count(F.lit(1)).alias("persons"), F.count_if("_converts").alias("converting"))
+    total = per.agg(F.sum("persons").alias("_n"), F.sum("converting").alias("_c"),
+                    F.sum(F.col("path_length") * F.col("persons")).alias("_touches"))
+    return per.crossJoin(total).select(
+        "path_length", "persons", "converting", (F.col("converting") / F.col("persons")).alias("conversion_rate"),
+        F.try_divide("converting", "_c").alias("converting_share"), (F.col("_touches") / F.col("_n")).alias("mean_length"),
+        (F.col("_c") / F.col("_n")).alias("overall_rate"))
+
+
+def apparent_cac_drop(monthly: DataFrame, first_month: str, last_month: str) -> DataFrame:
+    """One row: the last month's apparent CAC against its mean over the months from first to last_month.
+
+    ``monthly``: :func:`apparent_cac`. Months without touches or without first subscriptions do not count.
+    """
+    both = monthly.where((F.col("touches") > 0) & (F.col("first_subscriptions") > 0))
+    base = F.col("month").between(F.to_date(F.lit(first_month)), F.to_date(F.lit(last_month)))
+    last = F.max_by(F.struct("month", "apparent_cac", "is_censored"), F.col("month")).alias("_last")
+    return both.agg(last, F.count_if(base).cast("int").alias("baseline_months"),
+                    F.avg(F.when(base, F.col("apparent_cac"))).alias("baseline_cac")).select(
+        F.col("_last.month").alias("last_month"), F.col("_last.apparent_cac").alias("last_cac"),
+        F.col("_last.is_censored").alias("last_is_censored"), "baseline_months", "baseline_cac",
+        (F.try_divide("_last.apparent_cac", "baseline_cac") - 1).alias("change"))

@@ -64,7 +64,7 @@ def marketing_journeys(touchpoints: DataFrame, identity: DataFrame, first_subscr
     ranked = group_totals(ranked, ["customer_key"], journey_length=F.count(F.lit(1)).cast("int"))
     ranked = ranked.join(first_subscription, "customer_key", "left")
     identified = ranked.select(
-        "touchpoint_id", "customer_key", "channel", "touchpoint_at", "touchpoint_date", "cost_eur",
+        "touchpoint_id", "customer_key", "channel", "touchpoint_at", "touchpoint_date", "cost_eur", "campaign_id",
         "influencer_code", "influencer_creator",
         F.col("touch_rank").cast("int").alias("touch_rank"), "journey_length",
         (F.col("touch_rank") == 1).alias("is_first_touch"),
@@ -80,7 +80,7 @@ def marketing_journeys(touchpoints: DataFrame, identity: DataFrame, first_subscr
     }
     anon = anonymous.select(
         "touchpoint_id", F.lit(None).cast("string").alias("customer_key"), "channel", "touchpoint_at",
-        "touchpoint_date", "cost_eur", "influencer_code", "influencer_creator",
+        "touchpoint_date", "cost_eur", "campaign_id", "influencer_code", "influencer_creator",
         *[F.lit(None).cast(t).alias(c) for c, t in nulls.items()],
     )
     return identified.unionByName(anon)

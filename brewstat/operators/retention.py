@@ -397,11 +397,39 @@ def curve_spread(curve: DataFrame, by: Sequence[str], ages: Sequence[int] = (3,
 
 def compare_active_definitions(rows: DataFrame, min_cohort: int = 30) -> DataFrame:
     """Retention by age counting a subscription as active at month end, against also not paused."""
-    eom = retention_curve(rows, min_cohort=min_cohort, active_col="is_active_eom").select(
-        "age", F.col("retention").alias("retention_eom"))
-    net = retention_curve(rows, min_cohort=min_cohort, active_col="is_active_net_of_pauses").select(
-        "age", F.col("retention").alias("retention_net_of_pauses"))
-    return eom.join(net, "age").withColumn("gap", F.col("retention_eom") - F.col("retention_net_of_pauses"))
+    eom, net = [retention_curve(rows, min_cohort=min_cohort, active_col=active).select("age", F.col("retention").alias(out))
+                for active, out in (("is_active_eom", "retention_eom"), ("is_active_net_of_pauses", "retention_net"))]
+    return eom.join(net, "age", "full").select(
+        F.col("age").cast("int").alias("age"), "retention_eom", "retention_net",
+        (F.col("retention_eom") - F.col("retention_net")).alias("gap"))
+
+
+def ltv_by_start_year(panel: DataFrame, by: str, min_cohort: int = 10, ages: Sequence[int] = (6, 12, 24)) -> DataFrame:
+    """Lifetime value per group and start year, and revenue over equal first months to compare the years.
+
+    ``projected_ltv`` is ARPU times the expected months of the reliable curve of the group's own rows,
+    NULL when that curve has no hazard to go by. ``ltv_<n>`` averages the revenue of the first n months
+    over subscriptions old enough to have had them.
+    """
+    keys = [by, "start_year"]
+    rows = panel.withColumn("start_year", F.year("cohort_month"))
+    curve = reliable_curve(retention_curve(rows, keys, min_cohort=min_cohort), keys)
+    has_hazard = F.bool_or((F.col("age") > 0) & ~F.col("is_extrapolated"))
+    months = curve.groupBy(*keys).agg(F.when(has_hazard, F.sum("retention")).alias("_months"))
+    revenue = F.col("recognized_revenue_eur")
+    per_sub = rows.groupBy(*keys, "subscription_id", "cohort_month").agg(
+        F.sum(F.when(F.col("is_active_eom"), revenue)).alias("_active_revenue"),
+        F.count_if(F.col("is_active_eom") & revenue.isNotNull()).alias("_active_months"),
+        *[F.coalesce(F.sum(F.when(F.col(AGE) < n, revenue)), F.lit(0.0)).alias(f"_first_{n}") for n in ages])
+    history = F.months_between("_last", "cohort_month")
+    value = per_sub.crossJoin(panel.agg(F.max("month_start").alias("_last"))).groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("subscriptions"),
+        F.try_divide(F.sum("_active_revenue"), F.sum("_active_months")).alias("arpu"),
+        *[F.avg(F.when(history >= n - 1, F.col(f"_first_{n}"))).alias(f"ltv_{n}") for n in ages])
+    before = value.select(by, (F.col("start_year") + 1).alias("start_year"), F.col("ltv_12").alias("_before"))
+    return value.join(months, keys, "left").join(before, keys, "left").select(
+        *keys, "subscriptions", "arpu", (F.col("arpu") * F.col("_months")).alias("projected_ltv"),
+        *[f"ltv_{n}" for n in ages], (F.try_divide("ltv_12", "_before") - 1).alias("drift_12"))
 
 
 def cohort_year_summary(matrix: DataFrame, ages: Sequence[int] = (3, 6, 12)) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -57,6 +58,10 @@ def inputs(spark: SparkSession, root: str) -> AttributionInputs:
     return ws.memo("attribution", lambda: AttributionInputs(ws))
 
 
+def _apparent_cac(ws: Workspace) -> DataFrame:
+    return a.apparent_cac(ws.touchpoints, ws.first_subscription, a.censor_cutoff(ws.history_end))
+
+
 def touchpoint_summary(spark: SparkSession, root: str) -> DataFrame:
     """Touches, raw and claim-weighted cost, people and anonymous touches by attribution status and by channel."""
     return a.touchpoint_summary(Workspace.of(spark, root).attribution)
@@ -64,8 +69,13 @@ def touchpoint_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def apparent_cac_monthly(spark: SparkSession, root: str) -> DataFrame:
     """Raw monthly spend over first subscriptions that month, flagging months past the censoring cutoff."""
-    ws = Workspace.of(spark, root)
-    return a.apparent_cac(ws.touchpoints, ws.first_subscription, a.censor_cutoff(ws.history_end))
+    return _apparent_cac(Workspace.of(spark, root)).drop("touches")
+
+
+def apparent_cac_drop(spark: SparkSession, root: str, first_month: str = "2026-01-01",
+                      last_month: str = "2026-04-01") -> DataFrame:
+    """Last month's apparent acquisition cost against a stable baseline: the bias of journeys still under way."""
+    return a.apparent_cac_drop(_apparent_cac(Workspace.of(spark, root)), first_month, last_month)
 
 
 def censored_touch_window(spark: SparkSession, root: str) -> DataFrame:
@@ -118,6 +128,29 @@ def cac_by_channel(spark: SparkSession, root: str) -> DataFrame:
     return inputs(spark, root).cac
 
 
+def campaign_cac(spark: SparkSession, root: str) -> DataFrame:
+    """Acquisition cost of each campaign within its channel, by first-touch, last-touch and linear credit."""
+    ins = inputs(spark, root)
+    return a.campaign_cac(ins.window, ins.gap)
+
+
+def attribution_gap_by_channel(spark: SparkSession, root: str) -> DataFrame:
+    """Per channel, touches and spend that reach no known person, and how much they raise its acquisition cost."""
+    ins = inputs(spark, root)
+    return a.gap_by_channel(ins.window, ins.cac)
+
+
+def journey_lengths(spark: SparkSession, root: str) -> DataFrame:
+    """How many touches journeys have, and how often journeys of each length end in a subscription."""
+    return a.journey_lengths(inputs(spark, root).window)
+
+
+def tracking_outage_effect(spark: SparkSession, root: str, start: str = "2025-01-15", end: str = "2025-06-30",
+                           controls: Sequence[str] = ("organic", "podcast_ads", "referral")) -> DataFrame:
+    """Conversion-tracking rate inside and outside an outage per channel, against channels that it spares."""
+    return a.outage_effect(Workspace.of(spark, root).touchpoints, start, end, controls)
+
+
 # DuckDB statement of the tracking-loss table, used to test the Spark job.
 TRACKING_LOSS_SQL = """
 WITH t AS (SELECT DISTINCT touchpoint_id,

@@ -147,6 +147,16 @@ def trial_conversion_audit(spark: SparkSession, root: str) -> DataFrame:
     return r.conversion_audit(ws.conversions, ws.machine_orders)
 
 
+def retention_active_definitions(spark: SparkSession, root: str) -> DataFrame:
+    """Retention by age under both definitions of an active subscription: what counting pauses as losses does."""
+    return r.compare_active_definitions(_paid_state(Workspace.of(spark, root)))
+
+
+def channel_ltv_by_cohort_year(spark: SparkSession, root: str) -> DataFrame:
+    """Lifetime value per acquisition channel and start year, to see whether a channel's value is drifting."""
+    return r.ltv_by_start_year(_paid_panel(Workspace.of(spark, root)), CHANNEL)
+
+
 # DuckDB statement of the cancellation mix, used to test the Spark job.
 CANCEL_REASON_MIX_SQL = """
 WITH c AS (SELECT gifted AS is_gifted, cancel_reason, count(*) AS cancellations
