@@ -12,28 +12,25 @@ def trial_conversions(machine_orders: DataFrame, subscriptions: DataFrame, ident
                       window_days: int = 120) -> DataFrame:
     """Trial machine orders linked to the same person's first subscription 1..window_days later.
 
-    ``machine_orders``: staged machine orders; ``subscriptions``: staged subscriptions.
-    One equi-join on the person, then conditional aggregates per order.
+    ``machine_orders``: staged machine orders; ``subscriptions``: staged subscriptions. Whoever
+    subscribed by the order day is no conversion, so only a person's very first subscription can
+    be one: each order meets that one row, never all subscriptions of the person.
     """
     person = identity.select("customer_id", "customer_key")
     trials = machine_orders.where(F.col("bundled_capsules_trial") & F.col("customer_id").isNotNull()).join(
         person, "customer_id", "left").select("order_id", "customer_key", "order_date")
     subs = subscriptions.join(person, "customer_id").select("customer_key", "subscription_id", "start_date")
-    lag = F.datediff(F.col("start_date"), F.col("order_date"))
-    in_window = lag.between(1, window_days)
-    agg = trials.join(subs, "customer_key", "left").groupBy("order_id", "customer_key", "order_date").agg(
-        F.coalesce(F.bool_or(F.col("start_date") <= F.col("order_date")), F.lit(False)).alias("was_already_subscriber"),
-        F.min_by(F.struct("subscription_id", "start_date"),
-                 F.when(in_window, F.struct("start_date", "subscription_id"))).alias("_first"),
-        F.coalesce(F.bool_or(F.col("start_date") == F.col("order_date")), F.lit(False)).alias("same_day_match"),
-    )
-    conv_id = F.when(~F.col("was_already_subscriber"), F.col("_first.subscription_id"))
-    conv_date = F.when(~F.col("was_already_subscriber"), F.col("_first.start_date"))
-    return agg.select(
-        "order_id", "customer_key", "order_date", "was_already_subscriber",
-        conv_id.alias("converted_subscription_id"), conv_date.alias("conversion_date"),
-        F.datediff(conv_date, F.col("order_date")).cast("int").alias("days_to_subscription"),
-        conv_id.isNotNull().alias("is_converted"), "same_day_match",
+    first = subs.groupBy("customer_key").agg(F.min(F.struct("start_date", "subscription_id")).alias("_first"))
+    starts = subs.select("customer_key", F.col("start_date").alias("order_date"), F.lit(True).alias("_same_day")).distinct()
+    lag = F.datediff("_first.start_date", "order_date")
+    converts = lag.between(1, window_days)
+    return trials.join(first, "customer_key", "left").join(starts, ["customer_key", "order_date"], "left").select(
+        "order_id", "customer_key", "order_date", F.coalesce(lag <= 0, F.lit(False)).alias("was_already_subscriber"),
+        F.when(converts, F.col("_first.subscription_id")).alias("converted_subscription_id"),
+        F.when(converts, F.col("_first.start_date")).alias("conversion_date"),
+        F.when(converts, lag).cast("int").alias("days_to_subscription"),
+        F.coalesce(converts, F.lit(False)).alias("is_converted"),
+        F.coalesce("_same_day", F.lit(False)).alias("same_day_match"),
     )
 
 

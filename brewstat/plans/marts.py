@@ -10,6 +10,8 @@ from brewstat.operators import marts as mart_ops
 from brewstat.operators import staging as staging_ops
 from brewstat.operators import subscriptions as subs_ops
 from brewstat.plans.workspace import Workspace
+from brewstat.session import scratch_dir
+from brewstat.sources.marts import write_mart
 
 
 def stage_customers(spark: SparkSession, root: str) -> DataFrame:
@@ -48,9 +50,16 @@ def consolidate_order_lines(spark: SparkSession, root: str) -> DataFrame:
     return Workspace.of(spark, root).lines
 
 
-def stage_catalogue(spark: SparkSession, root: str) -> DataFrame:
-    """Staged products (shipments, machines and stores are staged alongside in :class:`Workspace`)."""
-    return Workspace.of(spark, root).products
+def stage_catalogue(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Write staged products, machines, stores and shipments below ``target``; returns the products.
+
+    By default ``target`` is a new folder in the shared checkpoint directory.
+    """
+    ws = Workspace.of(spark, root)
+    target = target or scratch_dir(spark, "catalogue")
+    for name in ("products", "machines", "stores", "shipments"):
+        write_mart(getattr(ws, name), f"{target}/{name}")
+    return spark.read.parquet(f"{target}/products")
 
 
 def resolve_identity(spark: SparkSession, root: str) -> DataFrame:

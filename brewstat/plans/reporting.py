@@ -12,7 +12,8 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brewstat.operators import demand as d
+from brewstat.operators import attribution as attribution_ops
+from brewstat.operators import demand as demand_ops
 from brewstat.operators import economics as e
 from brewstat.operators import quality as q
 from brewstat.operators import retention as r
@@ -29,6 +30,27 @@ from brewstat.sources.export import export_csv, write_json
 from brewstat.sources.marts import write_mart
 
 
+# Columns of each dashboard table; a table with any other column is not exported.
+DASHBOARD_COLUMNS = {
+    "subscribers_monthly": ("month_start", "live", "active_eom", "active_net_of_pauses", "paused", "new_subscriptions"),
+    "revenue_by_channel": ("month", "stream", "revenue_eur", "month_share", "overall_share"),
+    "payment_gap": ("month_start", "collected_eur", "contracted_mrr_eur", "active", "payments_per_active", "cash_to_mrr",
+                    "ratio_to_median", "neighbour_mean", "low_rank", "is_gap_month"),
+    "capsule_demand": ("flavor", "month", "observed_units", "lost_units", "units", "lost_eur", "has_stockout"),
+    "capsule_seasonality": ("flavor", "calendar_month", "seasonal_index", "peak_month", "trough_month", "amplitude",
+                            "log2_index"),
+    "stockouts": ("flavor", "run_start", "run_end", "reference_days", "expected_lines", "expected_units",
+                  "expected_sub_units", "sub_ratio", "p_value", "adjusted_p", "is_stockout", "lost_units", "lost_eur"),
+    "retention_by_channel": ("acquisition_channel", "age", "retention", "is_extrapolated", "raw_rises", "tail"),
+    "cac_ltv": ("channel", "projected_ltv", "arpu", "loaded_cac", "ratio", "payback_months", "margin", "verdict",
+                "is_cheapest", "is_best"),
+    "cac_ltv_scenarios": ("scenario", "channel", "ratio", "rank", "changes_rank", "ratio_swing"),
+    "attribution_by_model": ("model", "channel", "credit", "conversions", "cac", "loaded_cac", "spread"),
+    "attribution_gap": ("channel", "is_paid", "touches", "orphan_touches", "orphan_share", "attributable_cost",
+                        "orphan_cost", "total_cost", "cac_attributed", "cac_loaded", "cac_uplift"),
+}
+
+
 class Results:
     """Every analysis of one source folder, built lazily on a shared workspace."""
 
@@ -80,7 +102,7 @@ class Results:
             "revenue_mix": ts.revenue_mix(ws.panel, ws.shop_orders, ws.lines, ws.machine_orders),
             "payment_gap": ts.payment_gap(ws.panel),
             "capsule_seasonality": self.seasonality,
-            "demand_mix": d.demand_mix(self.demand.grid),
+            "demand_mix": demand_ops.demand_mix(self.demand.grid),
             "stockouts": self.stockouts,
             "retention_by_channel": self.reliable,
             "ltv_by_channel": self.ltv,
@@ -94,28 +116,25 @@ class Results:
                                          ["recognized_revenue_eur", "collected_eur"]),
         }
 
-    def dashboard(self) -> dict[str, tuple[DataFrame, list[str]]]:
-        """The eleven long dashboard tables with their declared columns."""
+    def dashboard(self) -> dict[str, DataFrame]:
+        """The eleven long dashboard tables; :data:`DASHBOARD_COLUMNS` declares their columns."""
         ws, a = self.ws, self.attribution
-        grid = self.demand.grid
-        capsule = grid.groupBy("flavor", F.trunc("day", "month").alias("month")).agg(
-            F.sum("shop_units").alias("shop_units"), F.sum("sub_units").alias("sub_units"),
-            F.sum("shop_eur").alias("shop_eur"))
-        gap = a.gap.withColumn("cac_uplift", F.try_divide(F.col("loaded_cac"), F.col("attributable_cac")) - 1)
-        tables = {
+        lowest = F.coalesce(F.col("low_rank") == 1, F.lit(False))
+        cac = a.cac.select("model", "channel", "conversions", "cac", "loaded_cac")
+        return {
             "subscribers_monthly": ts.active_base_series(ws.state),
             "revenue_by_channel": ts.revenue_mix(ws.panel, ws.shop_orders, ws.lines, ws.machine_orders),
-            "payment_gap": ts.payment_gap(ws.panel),
-            "capsule_demand": capsule,
+            "payment_gap": ts.payment_gap(ws.panel).withColumn("is_gap_month", lowest),
+            "capsule_demand": self.demand.monthly,
             "capsule_seasonality": self.seasonality,
             "stockouts": self.stockouts,
             "retention_by_channel": self.reliable,
             "cac_ltv": self.cross,
             "cac_ltv_scenarios": e.ranking_robustness(self.cross, self.ltv, a.cac),
-            "attribution_by_model": a.credits,
-            "attribution_gap": gap,
+            "attribution_by_model": a.credits.join(cac, ["model", "channel"], "left").join(
+                attribution_ops.model_spread(a.credits).select("channel", "spread"), "channel"),
+            "attribution_gap": attribution_ops.gap_by_channel(a.window, a.cac),
         }
-        return {name: (df, df.columns) for name, df in tables.items()}
 
     def kpis(self) -> DataFrame:
         """Long table (id, value, unit, period) of headline figures and sized opportunities."""
@@ -240,7 +259,8 @@ def dashboard_export(spark: SparkSession, root: str) -> DataFrame:
     res = Results(spark, root)
     target = scratch_dir(spark, "dashboard")
     rows = []
-    for name, (df, columns) in res.dashboard().items():
+    for name, df in res.dashboard().items():
+        columns = DASHBOARD_COLUMNS[name]
         export_csv(df, columns, f"{target}/{name}")
         rows.append((name, ",".join(columns), f"{target}/{name}"))
     index = spark.createDataFrame(rows, "dataset string, columns string, path string")

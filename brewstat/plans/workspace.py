@@ -1,8 +1,8 @@
 """Lazily built layers over one folder of raw feeds: staging -> intermediate -> marts.
 
-Staging layers are lazy DataFrames. The four layers that many later steps
-reuse - identity, the subscription timeline, the monthly panel and the per-touch
-attribution mart - are written once to the cluster's checkpoint folder when
+Staging layers are lazy DataFrames. The five layers that many later steps
+reuse - identity, the subscription timeline, the monthly panel, the person dimension and
+the per-touch attribution mart - are written once to the cluster's checkpoint folder when
 first used (``materialize=True``, the default). Analyses then start from those
 rows: plans stay small, nothing upstream is recomputed, and a lost executor
 cannot send a long chain back to the raw scans.
@@ -10,6 +10,7 @@ cannot send a long chain back to the raw scans.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -57,8 +58,8 @@ class Workspace:
             self._memo[key] = build()
         return self._memo[key]
 
-    def _shared(self, df: DataFrame, name: str = "layer") -> DataFrame:
-        return materialize(df, name) if self._materialize else df
+    def _shared(self, df: DataFrame, name: str = "layer", partition_by: Sequence[str] = ()) -> DataFrame:
+        return materialize(df, name, partition_by) if self._materialize else df
 
     # ---- staging -------------------------------------------------------------------------------------------
     @cached_property
@@ -159,7 +160,7 @@ class Workspace:
     @cached_property
     def panel(self) -> DataFrame:
         return self._shared(subs_ops.subscriptions_monthly(
-            self.state, self.price_list, self.payments, self.revenue, self.shipments))
+            self.state, self.price_list, self.payments, self.revenue, self.shipments), "panel", ["month_start"])
 
     @cached_property
     def conversions(self) -> DataFrame:
@@ -203,8 +204,8 @@ class Workspace:
 
     @cached_property
     def customer_dim(self) -> DataFrame:
-        return marts.customer_dim(self.identity, self.subscriptions, self.payments, self.machine_orders,
-                                  self.shop_orders, self.lines)
+        return self._shared(marts.customer_dim(self.identity, self.subscriptions, self.payments, self.machine_orders,
+                                               self.shop_orders, self.lines), "customers")
 
     @cached_property
     def history_end(self) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -55,19 +56,21 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
     return fallback
 
 
-def materialize(df: DataFrame, name: str = "layer") -> DataFrame:
+def materialize(df: DataFrame, name: str = "layer", partition_by: Sequence[str] = ()) -> DataFrame:
     """Write ``df`` as Parquet under the cluster's checkpoint folder and return it read back.
 
     Used for layers that many later steps reuse (identity, the timeline, the
     panel, the attribution window, small result tables): later plans start from
     the written rows instead of re-analysing and re-running the whole chain, the
     layer is computed exactly once, and a lost executor cannot send a long chain
-    back to the raw scans. The folder comes from ``spark.checkpoint.dir`` and is deleted
+    back to the raw scans. With ``partition_by`` the rows are first gathered by those columns
+    into files of even size. The folder comes from ``spark.checkpoint.dir`` and is deleted
     when the application ends.
     """
     spark = df.sparkSession
     path = scratch_dir(spark, name)
-    df.write.mode("errorifexists").parquet(path)
+    rows = df.hint("rebalance", *partition_by) if partition_by else df
+    rows.write.mode("errorifexists").partitionBy(*partition_by).parquet(path)
     folder = spark._jvm.org.apache.hadoop.fs.Path(path)
     folder.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(folder)
-    return spark.read.parquet(path)
+    return spark.read.schema(df.schema).parquet(path).select(*df.columns) if partition_by else spark.read.parquet(path)
