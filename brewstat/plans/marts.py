@@ -171,7 +171,6 @@ def refresh_panel(spark: SparkSession, root: str, path: str, from_month: str) ->
 
 def incremental_panel_upsert(spark: SparkSession, root: str) -> DataFrame:
     """Build the stored panel by merging into an empty mart, then refresh its last three months in place."""
-    from brewstat.session import scratch_dir
 
     path = scratch_dir(spark, "panel")
     first, last = Workspace.of(spark, root).horizon.select(

@@ -24,6 +24,7 @@ from brewstat.plans.demand import Demand
 from brewstat.plans.economics import Economics, monthly_business_series
 from brewstat.plans.retention import CHANNEL
 from brewstat.plans.rfm import scores as rfm_scores_of
+from brewstat.plans.timeseries import SERIES, monthly_decomposition
 from brewstat.plans.workspace import Workspace
 from brewstat.session import materialize, scratch_dir
 from brewstat.sources.export import export_csv, write_json
@@ -32,7 +33,8 @@ from brewstat.sources.marts import write_mart
 
 # Columns of each dashboard table; a table with any other column is not exported.
 DASHBOARD_COLUMNS = {
-    "subscribers_monthly": ("month_start", "live", "active_eom", "active_net_of_pauses", "paused", "new_subscriptions"),
+    "subscribers_monthly": ("month_start", "live", "active_eom", "active_net_of_pauses", "paused", "new_subscriptions",
+                            "is_outlier"),
     "revenue_by_channel": ("month", "stream", "revenue_eur", "month_share", "overall_share"),
     "payment_gap": ("month_start", "collected_eur", "contracted_mrr_eur", "active", "payments_per_active", "cash_to_mrr",
                     "ratio_to_median", "neighbour_mean", "low_rank", "is_gap_month"),
@@ -121,8 +123,10 @@ class Results:
         ws, a = self.ws, self.attribution
         lowest = F.coalesce(F.col("low_rank") == 1, F.lit(False))
         cac = a.cac.select("model", "channel", "conversions", "cac", "loaded_cac")
+        unusual = ts.residual_outliers(monthly_decomposition(ws), SERIES).where(F.col("series") == "subscribers").select(
+            F.to_date("ds").alias("month_start"), "is_outlier")
         return {
-            "subscribers_monthly": ts.active_base_series(ws.state),
+            "subscribers_monthly": ts.active_base_series(ws.state).join(unusual, "month_start", "left"),
             "revenue_by_channel": ts.revenue_mix(ws.panel, ws.shop_orders, ws.lines, ws.machine_orders),
             "payment_gap": ts.payment_gap(ws.panel).withColumn("is_gap_month", lowest),
             "capsule_demand": self.demand.monthly,
