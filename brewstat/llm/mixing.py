@@ -7,13 +7,20 @@ takes the slot. Weights add up to 1, so every block meets its deadline, and afte
 number of slots each source is less than one block away from its weight.
 
 Weights are fractions with the common denominator ``SLOTS``: the schedule repeats
-after that many slots, and is worked out once for all corpus sizes. Sources too small
-for a slot of their own share one lane. Everything is DataFrame and SQL functions.
+after that many slots, and is worked out once for all corpus sizes.
+
+Sources too small for a slot of their own share one lane, in which single documents
+are mixed by a second schedule. Sources of nearly equal weight form a class and take
+turns. Classes are the leaves of a binary tree; each node deals its places to its two
+children by their weights, evenly spread. A document's place follows from its number
+in its source alone, so any number of sources can share the lane.
+
+Everything is DataFrame and SQL functions.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from brewstat.llm.tables import carrying, numbered, read, unpacked
@@ -22,33 +29,44 @@ from brewstat.session import materialize
 BLOCK_ROWS = 64
 SLOTS = 256
 TEMPER = 0.5
+# Classes of weights in the shared lane per doubling: members are within 2.2 % of the middle of their class.
+CLASSES = 16
+# Levels of the tree of classes, and the denominator of the shares at its nodes.
+LEVELS = 12
+PARTS = 1 << 22
+
+
+def tempered_weights(docs: DataFrame, temper: float = TEMPER) -> DataFrame:
+    """Target weights (source, weight): the sources' row counts, each raised to ``temper``.
+
+    1 keeps the natural mix and 0 makes all sources equal.
+    """
+    return docs.groupBy("source").agg(F.pow(F.count(F.lit(1)), F.lit(temper)).alias("weight"))
 
 
-def tempered_weights(docs: DataFrame, temper: float = TEMPER, slots: int = SLOTS) -> DataFrame:
-    """Target weights (lane, share) from the sources' row counts, each raised to ``temper``.
+def lane_shares(targets: DataFrame, slots: int = SLOTS) -> DataFrame:
+    """Lanes (lane, share) for target weights (source, weight); shares are whole slots that add up to ``slots``.
 
-    Shares are whole slots that add up to ``slots``; 1 keeps the natural mix and 0
-    makes all sources equal. Sources with under 1/``slots`` of the rows, and rows
-    without a source, share the null lane, so there are at most ``slots`` + 1 lanes.
+    Sources with under 1/``slots`` of the weight, and rows without a source, share the
+    null lane, which has the sum of their weights. So there are at most ``slots`` lanes.
     """
-    counts = docs.groupBy("source").agg(F.count(F.lit(1)).alias("n"))
-    total = counts.agg(F.sum("n").alias("total"))
-    lanes = counts.join(F.broadcast(total)).groupBy(
-        F.when(F.col("n") * slots >= F.col("total"), F.col("source")).alias("lane")).agg(F.sum("n").alias("n"))
-    return whole_slots(lanes.select("lane", F.pow("n", F.lit(temper)).alias("weight")), slots)
+    total = targets.agg(F.sum("weight").alias("total"))
+    lanes = targets.join(F.broadcast(total)).groupBy(
+        F.when(F.col("weight") * slots >= F.col("total"), F.col("source")).alias("lane")).agg(F.sum("weight").alias("weight"))
+    return whole_slots(lanes, slots)
 
 
 def whole_slots(weights: DataFrame, slots: int = SLOTS) -> DataFrame:
     """Round (lane, weight) to (lane, share): at least one slot each, ``slots`` in all, by largest remainder.
 
-    ``weights`` has one row per lane, fewer than ``slots``.
+    At most one lane may have less than 1/``slots`` of the weight.
     """
     every = Window.partitionBy(F.lit(0))
-    free = F.col("weight") / F.sum("weight").over(every) * (slots - F.count(F.lit(1)).over(every))
-    parts = weights.select("lane", free.alias("exact")).withColumn("whole", F.floor("exact"))
-    left = F.round(F.sum("exact").over(every)) - F.sum("whole").over(every)
+    parts = weights.select("lane", (F.col("weight") / F.sum("weight").over(every) * slots).alias("exact")).withColumn(
+        "whole", F.greatest(F.lit(1), F.floor(F.col("exact") + 1e-9)))
+    left = slots - F.sum("whole").over(every)
     rank = F.row_number().over(every.orderBy(F.desc(F.col("exact") - F.col("whole")), "lane"))
-    return parts.select("lane", (1 + F.col("whole") + (rank <= left).cast("int")).cast("int").alias("share"))
+    return parts.select("lane", (F.col("whole") + (rank <= left).cast("int")).cast("int").alias("share"))
 
 
 def schedule(shares: DataFrame, slots: int = SLOTS) -> DataFrame:
@@ -76,41 +94,89 @@ def schedule(shares: DataFrame, slots: int = SLOTS) -> DataFrame:
         F.ceil((F.col("turn") + 1) * slots / F.col("share")).alias("deadline"), "slot")
 
 
-def placed(rows: DataFrame, shares: DataFrame, block_rows: int = BLOCK_ROWS, slots: int = SLOTS) -> DataFrame:
+def class_paths(classes: DataFrame) -> DataFrame:
+    """Add to (class, members, weight) its ``path``: the steps from its leaf to the root of the tree.
+
+    A step holds the child's part of its node's places, out of ``PARTS``, and whether it
+    is the left child. Classes are sorted by weight, so that neighbours are near equal.
+    """
+    total = "aggregate(slice(leaves, int(shiftleft({0}, level)) + 1, int(shiftleft(1, level))), 0D, (a, x) -> a + x.weight)"
+    left, right = total.format("(shiftright(i, level + 1) * 2)"), total.format("(shiftright(i, level + 1) * 2 + 1)")
+    leaves = classes.agg(F.sort_array(F.collect_list(F.struct("weight", "class", "members"))).alias("leaves"))
+    return leaves.select("leaves", F.posexplode("leaves").alias("i", "leaf")).select("leaf.class", "leaf.members", F.expr(f"""
+        transform(filter(transform(sequence(0, {LEVELS - 1}), level -> struct(
+                {left} AS l, {right} AS r, shiftright(i, level) % 2 = 0 AS is_left)), n -> n.r > 0),
+            n -> transform(array(greatest(1L, least({PARTS - 1}L, bigint(round({PARTS} * n.l / (n.l + n.r)))))),
+                part -> struct(if(n.is_left, part, {PARTS} - part) AS part, int(n.is_left) AS is_left))[0])""").alias("path"))
+
+
+def lane_members(targets: DataFrame, shares: DataFrame) -> DataFrame:
+    """(source, lane, member, members, path) of every source; the last three are null outside the shared lane."""
+    own = F.broadcast(shares.select(F.col("lane").alias("own")).where("own IS NOT NULL"))
+    lanes = targets.join(own, F.col("source") == F.col("own"), "left").withColumnRenamed("own", "lane")
+    shared = lanes.where("lane IS NULL").withColumn("class", F.floor(F.log2("weight") * CLASSES))
+    shared = numbered(shared, "class", "member")
+    classes = class_paths(shared.groupBy("class").agg(F.count(F.lit(1)).alias("members"), F.sum("weight").alias("weight")))
+    return lanes.where("lane IS NOT NULL").select("source", "lane").unionByName(
+        shared.join(F.broadcast(classes), "class").select("source", "lane", "member", "members", "path"), True)
+
+
+def placed(rows: DataFrame, members: DataFrame, shares: DataFrame, block_rows: int = BLOCK_ROWS,
+           slots: int = SLOTS) -> DataFrame:
     """Add lane, block, release, deadline, slot and position to rows with a ``source``.
 
-    The shares and the schedule have at most ``slots`` rows and are broadcast.
+    ``members`` are the sources' places in the lanes. The shares and the schedule have at
+    most ``slots`` rows and are broadcast.
     """
-    lanes = F.broadcast(shares.select(F.col("lane").alias("own"), F.col("lane")).where("lane IS NOT NULL"))
-    ranked = numbered(rows.join(lanes, F.col("source") == F.col("own"), "left").drop("own"), "lane", "rank")
-    ranked = ranked.withColumn("block", F.floor(F.col("rank") / block_rows))
+    def in_lane(turn: str) -> Column:
+        return F.expr(f"aggregate(path, {turn}, (at, s) -> ((2 * at + 1) * {PARTS} - s.is_left) div (2 * s.part))")
+
+    def slot_of(rank: str) -> Column:
+        block = F.floor(F.col(rank) / block_rows)
+        return F.floor(block / F.col("share")) * slots + F.get("places", (block % F.col("share")).cast("int"))
+
+    sources = members.withColumnRenamed("source", "_source")
+    ranked = numbered(rows, "source", "nth").join(sources, F.col("source").eqNullSafe(F.col("_source")))
+    ranked = ranked.withColumn("rank", F.coalesce(in_lane("nth * members + member"), "nth")).withColumn(
+        "block", F.floor(F.col("rank") / block_rows))
+    # In the shared lane a document may take any turn of its round, in which every source of its class has one.
+    ranked = ranked.withColumn("first", in_lane("nth * members")).withColumn("last", in_lane("(nth + 1) * members - 1"))
     turns = F.broadcast(schedule(shares, slots).select(
-        F.col("lane").alias("own"), "share", "turn", "release", "deadline", "slot"))
+        F.col("lane").alias("own"), "share", "turn", "release", "deadline", "slot",
+        F.sort_array(F.collect_list("slot").over(Window.partitionBy("lane"))).alias("places")))
     # The n-th block of a lane takes turn n modulo the lane's share, a period later for each full share.
     turned = ranked.join(turns, F.col("lane").eqNullSafe(F.col("own")) & (F.col("block") % F.col("share") == F.col("turn")))
     period = F.floor(F.col("block") / F.col("share")) * slots
     return turned.select(
-        *rows.columns, "lane", "block", *[(period + F.col(c)).alias(c) for c in ("release", "deadline", "slot")],
+        *rows.columns, "lane", "block", F.coalesce(slot_of("first"), period + F.col("release")).alias("release"),
+        F.coalesce(slot_of("last") + 1, period + F.col("deadline")).alias("deadline"), (period + F.col("slot")).alias("slot"),
         ((period + F.col("slot")) * block_rows + F.col("rank") % block_rows).alias("position"))
 
 
+def mixed(rows: DataFrame, docs: DataFrame, weights: DataFrame | None) -> DataFrame:
+    """Place ``rows``, which hold the sources of ``docs``."""
+    targets = materialize(tempered_weights(docs), "targets")
+    shares = materialize(lane_shares(targets) if weights is None else weights, "weights")
+    return placed(rows, materialize(lane_members(targets, shares), "members"), shares)
+
+
 def mixed_documents(docs: DataFrame, weights: DataFrame | None = None) -> DataFrame:
     """One row per document: doc_id, source, lane, block, release, deadline, slot and position.
 
     Reading the documents by ``position`` gives the mix. ``weights`` (lane, share) are
     whole slots per period that add up to ``SLOTS``; by default they are the tempered
     natural weights. Every document is placed once: positions stay unique, a source
-    that runs out leaves its later slots empty, and the others keep their proportions.
-    Rows without a source, and sources without a lane, belong to the null lane.
+    that runs out leaves its later places empty, and the others keep their proportions.
+    Rows without a source, and sources without a lane, belong to the null lane, where
+    each source keeps its own tempered weight; release and deadline are those of the
+    document there, and of its block elsewhere.
     """
-    rows = docs.select("doc_id", "source")
-    return placed(rows, materialize(tempered_weights(docs) if weights is None else weights, "weights"))
+    return mixed(docs.select("doc_id", "source"), docs, weights)
 
 
 def in_mixed_order(docs: DataFrame, weights: DataFrame | None = None) -> DataFrame:
     """Whole rows, sorted by their position in the mix."""
-    shares = materialize(tempered_weights(docs) if weights is None else weights, "weights")
-    return unpacked(placed(carrying(docs, source="source"), shares).orderBy("position"))
+    return unpacked(mixed(carrying(docs, source="source"), docs, weights).orderBy("position"))
 
 
 def source_mix(spark: SparkSession, root: str) -> DataFrame:

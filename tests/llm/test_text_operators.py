@@ -116,6 +116,20 @@ def test_mix_stays_within_one_block_of_its_weights(spark):
     assert mixing.mixed_documents(docs.limit(0)).count() == 0
 
 
+def test_mix_gives_each_of_many_small_sources_its_weight(spark):
+    sizes = {f"small{i}": 4 for i in range(300)} | {f"medium{i}": 9 for i in range(40)} | {"large": 3600}
+    docs = documents(spark, ["x"] * sum(sizes.values())).drop("source").join(
+        spark.createDataFrame([(i, s) for i, s in enumerate(s for s, n in sizes.items() for _ in range(n))],
+                              "doc_id long, source string"), "doc_id")
+    rows = sorted(mixing.mixed_documents(docs).collect(), key=lambda r: r.position)
+    assert len({r.position for r in rows}) == len(rows) == sum(sizes.values())
+    assert all(r.release <= r.slot < r.deadline for r in rows)
+    assert {r.source for r in rows if r.lane} == {"large"}
+    start = [r.source for r in rows[:780]]  # the weights, the roots of the sizes, add up to 780
+    for source, n in sizes.items():
+        assert abs(start.count(source) - n**0.5) <= (64 if source == "large" else 1), source
+
+
 def test_ordinal_model_learns_ordered_grades():
     rng = np.random.default_rng(3)
     grades = rng.integers(0, 3, 3000)
