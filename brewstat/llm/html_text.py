@@ -3,7 +3,8 @@
 The standard library's HTML parser is fed once. Its events cut the page into lines,
 one per block element, and count the text and the tags of each. Text inside elements
 that are no article text by their tag, role or class (menus, page headers, footers,
-sidebars, notices, adverts, forms, comments) is passed over. The ratio of text to
+sidebars, notices, adverts, forms, comments) is passed over. A class or id counts only
+where it does not name a wrapper around the article. The ratio of text to
 tags is smoothed over neighbouring lines with a Gaussian kernel, and a threshold
 parts dense lines, which mark running text, from sparse ones. The content region is
 the smallest element that holds nearly all dense text; every line in it is kept,
@@ -56,58 +57,116 @@ class PageLines(HTMLParser):
     """Collects the lines of a page as (text, number of tags, number of the enclosing block).
 
     Blocks are numbered as they open, so a block's number is above its parent's; 0 is
-    the page itself. ``parent`` and ``tag_of`` describe them.
+    the page itself. ``parent`` and ``tag_of`` describe them. Elements named like page
+    furniture are numbered likewise; :meth:`settle` decides which of them to pass over
+    when the page is complete, and fills ``lines``.
     """
 
     def __init__(self) -> None:
         super().__init__()
         self.lines: list[tuple[str, int, int]] = []
         self.parent, self.tag_of = [0], [""]
-        self.open = [("", 0, False)]  # tag, block, and whether its text is passed over
+        self.outer, self.wraps = [0], [True]  # of each named element: the next one around it, and if it holds an article
+        self.has_article = False
+        self.open = [("", 0, False, 0)]  # tag, block, whether its text is passed over, and named element
         self.depth: Counter[str] = Counter()
-        self.pieces: list[str] = []
-        self.tags = 0
+        self.cut: list[tuple[list[tuple[str, int]], Counter[int], int]] = []
+        self.pieces: list[tuple[str, int]] = []
+        self.tags: Counter[int] = Counter()
 
     def end_line(self) -> None:
-        if text := SPACE.sub(" ", "".join(self.pieces)).strip():
-            self.lines.append((text, self.tags + 1, self.open[-1][1]))
-            self.tags = 0
+        if any(not text.isspace() for text, _ in self.pieces):
+            self.cut.append((self.pieces, self.tags, self.open[-1][1]))
+            self.pieces, self.tags = [], Counter()
         self.pieces.clear()
 
+    def lines_of(self, shown: list[bool]) -> list[tuple[str, int, int]]:
+        """The lines without the text and tags of named elements that are not ``shown``."""
+        lines, tags = [], 1
+        for pieces, counts, block in self.cut:
+            tags += sum(n for name, n in counts.items() if shown[name])
+            if text := SPACE.sub(" ", "".join(text for text, name in pieces if shown[name])).strip():
+                lines.append((text, tags, block))
+                tags = 1
+        return lines
+
+    def settle(self) -> None:
+        """Fill ``lines``, passing over named elements unless they wrap an article.
+
+        On a page without article and main elements, an element with most of the dense
+        text counts as such a wrapper.
+        """
+        wraps = self.wraps
+        if len(wraps) > 1 and not self.has_article:
+            everything = self.lines_of([True] * len(wraps))
+            held = [0] * len(wraps)
+            if everything:
+                texts = [cut for cut in self.cut if "".join(text for text, _ in cut[0]).strip()]
+                for (pieces, _, _), is_dense in zip(texts, dense(text_ratios(everything))):
+                    for text, name in pieces if is_dense else ():
+                        held[name] += len(text)
+            for at in range(len(held) - 1, 0, -1):
+                held[self.outer[at]] += held[at]
+            wraps = [2 * n > held[0] for n in held]
+        shown = [True]
+        for at in range(1, len(wraps)):
+            shown.append(wraps[at] and shown[self.outer[at]])
+        self.lines = self.lines_of(shown)
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in BLOCKS:
             self.end_line()
             if tag in ("p", "li", "tr"):  # one of them ends the one before
                 self.close_tag(tag)
         elif tag in GAPS:
-            self.pieces.append(" ")
-        _, block, skipped = self.open[-1]
-        self.tags += not skipped
+            self.pieces.append((" ", 0))
+        _, block, skipped, name = self.open[-1]
+        if not skipped:
+            self.tags[name] += 1
         if tag in VOID:
             return
         if tag in BLOCKS:
             self.parent.append(block)
             self.tag_of.append(tag)
             block = len(self.parent) - 1
-        self.open.append((tag, block, skipped or self.is_furniture(tag, dict(attrs))))
+        skipped = skipped or self.is_furniture(tag, dict(attrs))
+        if not skipped and tag not in ("html", "body"):
+            named = self.is_named_furniture(tag, dict(attrs))
+            if tag in ARTICLE and not self.depth["article"]:
+                # A comment can be an article too, but a page's first article is no comment.
+                if not named or not self.has_article:
+                    self.mark_wrappers(name)
+                self.has_article = True
+            elif named:
+                self.outer.append(name)
+                self.wraps.append(False)
+                name = len(self.outer) - 1
+        self.open.append((tag, block, skipped, name))
         self.depth[tag] += 1
 
+    def mark_wrappers(self, name: int) -> None:
+        while not self.wraps[name]:
+            self.wraps[name] = True
+            name = self.outer[name]
+
     def is_furniture(self, tag: str, attrs: dict[str, str | None]) -> bool:
         if tag in SKIPPED:
             return True
         if tag in ("html", "body") or tag in ARTICLE and not self.depth["article"]:
             return False
+        return (attrs.get("role") or "").lower() in SKIPPED_ROLES or "hidden" in attrs
+
+    def is_named_furniture(self, tag: str, attrs: dict[str, str | None]) -> bool:
         names = {tag, *re.split(r"[^a-z]+", f"{attrs.get('class') or ''} {attrs.get('id') or ''}".lower())}
-        if (attrs.get("role") or "").lower() in SKIPPED_ROLES or "hidden" in attrs or names & SKIPPED_NAMES:
-            return True
-        return bool(names & PAGE_NAMES) and not any(self.depth[t] for t in ARTICLE)
+        return bool(names & SKIPPED_NAMES or names & PAGE_NAMES and not any(self.depth[t] for t in ARTICLE))
 
     def handle_endtag(self, tag: str) -> None:
         if tag in BLOCKS:
             self.end_line()
         elif tag in GAPS:
-            self.pieces.append(" ")
-        self.tags += not self.open[-1][2]
+            self.pieces.append((" ", 0))
+        if not self.open[-1][2]:
+            self.tags[self.open[-1][3]] += 1
         self.close_tag(tag)
 
     def close_tag(self, tag: str) -> None:
@@ -117,7 +176,7 @@ class PageLines(HTMLParser):
         local = tag not in BLOCKS or tag in ("p", "li", "tr")
         for i in range(len(self.open) - 1, 0, -1):
             if self.open[i][0] == tag:
-                self.depth.subtract(t for t, _, _ in self.open[i:])
+                self.depth.subtract(t for t, *_ in self.open[i:])
                 del self.open[i:]
                 return
             if local and self.open[i][0] in BLOCKS:
@@ -125,7 +184,11 @@ class PageLines(HTMLParser):
 
     def handle_data(self, data: str) -> None:
         if not self.open[-1][2]:
-            self.pieces.append(data)
+            self.pieces.append((data, self.open[-1][3]))
+
+
+def text_ratios(lines: list[tuple[str, int, int]]) -> np.ndarray:
+    return np.array([len(text) / tags for text, tags, _ in lines])
 
 
 def dense(ratios: np.ndarray, smoothing: float = 1.0) -> np.ndarray:
@@ -143,7 +206,7 @@ def content_region(page: PageLines) -> np.ndarray:
     """
     lengths = np.array([len(text) for text, _, _ in page.lines], dtype=float)
     weight = np.zeros(len(page.parent))
-    held = lengths * dense(lengths / [tags for _, tags, _ in page.lines])
+    held = lengths * dense(text_ratios(page.lines))
     np.add.at(weight, [page.parent[at] for _, _, at in page.lines], held)
     for at in range(len(weight) - 1, 0, -1):
         weight[page.parent[at]] += weight[at]
@@ -178,6 +241,7 @@ def main_text(html: str | None) -> str:
     page.feed(closed_markup(html or ""))
     page.close()
     page.end_line()
+    page.settle()
     if not page.lines:
         return ""
     inside = content_region(page)

@@ -102,6 +102,17 @@ def test_page_text_keeps_the_article_only():
     assert html_text.main_text("plain &lt; text") == "plain < text"
 
 
+def test_page_text_survives_wrappers_named_like_furniture():
+    text = "<p>" + "word " * 40
+    want = ("word " * 40).strip()
+    side = '<div class="sidebar"><p>Other</div>'
+    for name in ("content-sidebar-wrap", "no-sidebar", "has-comments"):
+        assert html_text.main_text(f'<div class="{name}"><main>{text}</main>{side}</div>') == want
+        assert html_text.main_text(f'<div class="{name}"><div>{text}</div>{side}</div>') == want
+    comments = f'<ol class="comments"><li><article class="comment">{text * 3}</article></ol>'
+    assert html_text.main_text(f"<article>{text}</article>{comments}") == want
+
+
 def test_mix_stays_within_one_block_of_its_weights(spark):
     shares = spark.createDataFrame([("a", 5), ("b", 2), (None, 1)], "lane string, share int")
     order = mixing.schedule(shares, 8).orderBy("slot").collect()
