@@ -6,9 +6,9 @@ that are no article text by their tag, role or class (menus, page headers, foote
 sidebars, notices, adverts, forms, comments) is passed over. A class or id counts only
 where it does not name a wrapper around the article. The ratio of text to
 tags is smoothed over neighbouring lines with a Gaussian kernel, and a threshold
-parts dense lines, which mark running text, from sparse ones. The content region is
-the smallest element that holds nearly all dense text; every line in it is kept,
-short ones too.
+parts dense lines, which mark running text, from sparse ones. The article and main
+elements, or else the smallest element that holds all dense text, are the content
+region; every line in it is kept, short ones too.
 """
 
 from __future__ import annotations
@@ -49,6 +49,8 @@ SKIPPED_NAMES = frozenset("""
 # Names and tags that are page furniture only outside the article.
 PAGE_NAMES = frozenset("banner header masthead".split())
 ARTICLE = frozenset(("article", "main"))
+# Elements that belong to the running text they stand beside.
+BESIDE = frozenset("h1 h2 h3 h4 h5 h6 p".split())
 SPACE = re.compile(r"\s+")
 TAG_START = re.compile(r"<[a-zA-Z/!?]")
 
@@ -200,26 +202,29 @@ def dense(ratios: np.ndarray, smoothing: float = 1.0) -> np.ndarray:
 
 
 def content_region(page: PageLines) -> np.ndarray:
-    """Mask of the blocks in the smallest element that holds nearly all dense text.
+    """Mask of the blocks that hold the article.
 
-    An article or main element needs only half of it, and is not cut down further.
+    These are all article and main elements if most dense text is in them, else the
+    smallest element that holds all dense text. Headings and paragraphs that stand
+    beside that element, or beside one around it, belong to it.
     """
-    lengths = np.array([len(text) for text, _, _ in page.lines], dtype=float)
-    weight = np.zeros(len(page.parent))
-    held = lengths * dense(text_ratios(page.lines))
-    np.add.at(weight, [page.parent[at] for _, _, at in page.lines], held)
+    lengths = np.array([len(text) for text, _, _ in page.lines], dtype=np.int64)
+    weight = np.zeros(len(page.parent), dtype=np.int64)
+    np.add.at(weight, [at for _, _, at in page.lines], lengths * dense(text_ratios(page.lines)))
+    in_article = np.array([tag in ARTICLE for tag in page.tag_of])
+    for at in range(1, len(weight)):
+        in_article[at] |= in_article[page.parent[at]]
+    if 2 * weight[in_article].sum() > weight.sum():
+        return in_article
     for at in range(len(weight) - 1, 0, -1):
         weight[page.parent[at]] += weight[at]
-    region = 0
-    for at in range(1, len(weight)):
-        article = page.tag_of[at] in ARTICLE
-        if page.parent[at] == region and (article or page.tag_of[region] not in ARTICLE):
-            if weight[at] > (0.5 if article else 0.9) * weight[0]:
-                region = at
+    around = weight == weight[0]  # a chain of elements from the page down to the region
+    region = int(np.flatnonzero(around)[-1])
     inside = np.zeros(len(weight), dtype=bool)
     inside[region] = True
-    for at in range(region + 1, len(weight)):
-        inside[at] = inside[page.parent[at]]
+    for at in range(1, len(weight)):
+        beside = around[page.parent[at]] and page.tag_of[at] in BESIDE
+        inside[at] |= inside[page.parent[at]] or beside
     return inside
 
 

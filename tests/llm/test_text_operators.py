@@ -113,6 +113,15 @@ def test_page_text_survives_wrappers_named_like_furniture():
     assert html_text.main_text(f"<article>{text}</article>{comments}") == want
 
 
+def test_page_text_keeps_what_stands_beside_the_main_block():
+    block = "".join(f"<p>{i} {'word ' * 40}" for i in range(20))
+    text = html_text.main_text(f"<body><h1>Title</h1><p>Lead</p><div>{block}</div><section>{'end ' * 50}</section></body>")
+    assert text.startswith("Title\n\nLead\n\n0 word") and text.endswith("end end") and text.count("\n\n") == 22
+    assert html_text.main_text(f"<body><h1>Title</h1><p>Lead</p><div>{block}</div></body>").startswith("Title\n\nLead\n\n0 word")
+    articles = html_text.main_text(f"<article><p>{'one ' * 60}</article><article><p>{'two ' * 40}</article>")
+    assert articles.count("one") == 60 and articles.count("two") == 40
+
+
 def test_mix_stays_within_one_block_of_its_weights(spark):
     shares = spark.createDataFrame([("a", 5), ("b", 2), (None, 1)], "lane string, share int")
     order = mixing.schedule(shares, 8).orderBy("slot").collect()
