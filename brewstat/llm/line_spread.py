@@ -1,6 +1,7 @@
 """Removing boilerplate lines: lines that stand on many different sites.
 
-The spread of a line is the number of distinct sites it occurs on. Lines that occur
+The spread of a line is the number of distinct sites it occurs on. Short lines can
+agree by chance, long ones hardly can, so a few sites are enough for those. Lines that occur
 too rarely to reach the limit are set aside by a plain count. For the others,
 HyperLogLog sketches of the sites are built where the rows are and merged per line
 hash. Only lines whose estimate is too close to the limit to call get an exact
@@ -16,6 +17,9 @@ from brewstat.llm.tables import read
 from brewstat.session import materialize
 
 MIN_SITES = 10
+# Sites that are enough for a line of so many characters.
+LONG_SITES = 4
+LONG_CHARS = 40
 # log2 of a sketch's registers, and its relative standard error.
 SKETCH_BITS = 12
 SKETCH_ERROR = 1.04 / 2 ** (SKETCH_BITS / 2)
@@ -25,36 +29,44 @@ def has_word(line: Column) -> Column:
     return line.rlike(r"[^ \t-\r]")
 
 
+def trimmed(line: Column) -> Column:
+    """The line without the white space at its ends."""
+    return F.regexp_replace(line, r"^[ \t-\r]+|[ \t-\r]+$", "")
+
+
 def line_hash(line: Column) -> Column:
-    """Hash of a line without the white space at its ends."""
-    return F.xxhash64(F.regexp_replace(line, r"^[ \t-\r]+|[ \t-\r]+$", ""))
+    return F.xxhash64(trimmed(line))
 
 
-def spread_lines(lines: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
-    """The hashes (column ``line``) of ``lines`` (line, site) that stand on ``min_sites`` sites or more."""
-    frequent = lines.groupBy("line").agg(F.count("site").alias("n")).where(F.col("n") >= min_sites).select("line")
+def spread_lines(lines: DataFrame) -> DataFrame:
+    """The hashes (column ``line``) of ``lines`` (line, limit, site) that stand on ``limit`` sites or more."""
+    frequent = lines.groupBy("line", "limit").agg(F.count("site").alias("n")).where("n >= limit").select("line")
     seen = lines.join(frequent, "line")
-    spread = materialize(seen.groupBy("line").agg(
+    spread = materialize(seen.groupBy("line", "limit").agg(
         F.hll_sketch_estimate(F.hll_sketch_agg("site", F.lit(SKETCH_BITS))).alias("sites")), "spread")
-    margin = max(1.0, 4 * SKETCH_ERROR * min_sites)
-    unsure = spread.where(F.abs(F.col("sites") - min_sites) <= margin).select("line")
-    exact = lines.join(unsure, "line").groupBy("line").agg(F.countDistinct("site").alias("sites"))
-    return spread.where(F.col("sites") > min_sites + margin).select("line").union(
-        exact.where(F.col("sites") >= min_sites).select("line"))
+    margin = F.greatest(F.lit(1.0), 4 * SKETCH_ERROR * F.col("limit"))
+    unsure = spread.where(F.abs(F.col("sites") - F.col("limit")) <= margin).select("line")
+    exact = lines.join(unsure, "line").groupBy("line", "limit").agg(F.countDistinct("site").alias("sites"))
+    return spread.where(F.col("sites") > F.col("limit") + margin).select("line").union(
+        exact.where("sites >= limit").select("line"))
 
 
-def without_boilerplate(docs: DataFrame, site: str = "source", min_sites: int = MIN_SITES) -> DataFrame:
+def without_boilerplate(docs: DataFrame, site: str = "source", min_sites: int = MIN_SITES,
+                        long_sites: int = LONG_SITES) -> DataFrame:
     """One row per document: doc_id, ``n_lines``, ``n_removed`` and ``text`` without boilerplate lines.
 
     Lines end at \\n and are compared without the white space at their ends; lines
-    without a word stay. Text copied to many sites is boilerplate to this rule as well,
+    without a word stay. ``min_sites`` is the limit for short lines, ``long_sites`` for
+    long ones. Text copied to that many sites is boilerplate to this rule as well,
     so near duplicates should be removed first. A null text stays null, a row without a
     site adds nothing to the spread, and repeated rows are treated alike.
     """
     rows = docs.select("doc_id", "text", F.col(site).alias("site"), F.xxhash64("text").alias("text_hash"))
     lines = materialize(rows.select("text_hash", "site", F.explode(F.split("text", "\n")).alias("line")).where(
-        has_word(F.col("line"))).select("text_hash", "site", line_hash(F.col("line")).alias("line")), "lines")
-    removed = lines.select("text_hash", "line").join(spread_lines(lines, min_sites), "line").groupBy("text_hash").agg(
+        has_word(F.col("line"))).withColumn("line", trimmed(F.col("line"))).select(
+            "text_hash", "site", F.when(F.length("line") >= LONG_CHARS, min(min_sites, long_sites)).otherwise(
+                min_sites).alias("limit"), F.xxhash64("line").alias("line")), "lines")
+    removed = lines.select("text_hash", "line").join(spread_lines(lines), "line").groupBy("text_hash").agg(
         F.collect_set("line").alias("removed"))
     split = rows.join(removed, "text_hash", "left").withColumn("lines", F.split("text", "\n"))
     kept = F.when(F.col("removed").isNull(), F.col("lines")).otherwise(F.filter(
@@ -66,5 +78,5 @@ def without_boilerplate(docs: DataFrame, site: str = "source", min_sites: int =
 
 
 def cross_site_lines(spark: SparkSession, root: str) -> DataFrame:
-    """Every document without the lines that stand on ten sources or more."""
+    """Every document without the lines that stand on ten sources or more, or four for long lines."""
     return without_boilerplate(read(spark, root, "documents"))

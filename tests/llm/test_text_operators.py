@@ -170,6 +170,15 @@ def test_lines_on_many_sites_go(spark):
     assert rows[11].text == "own 11" and rows[12].text is None and rows[13].text == ""
 
 
+def test_long_lines_on_a_few_sites_go(spark):
+    passage = "\n".join(" ".join(f"p{i}x{j}" for j in range(15)) for i in range(4))
+    for n in (3, 4, 6):
+        texts = [f"own {i}\n{passage}\nshort" if i < n else f"own {i}" for i in range(20)]
+        rows = line_spread.without_boilerplate(documents(spark, texts, [f"s{i}" for i in range(20)])).collect()
+        assert {r.doc_id: r.text for r in rows} == {
+            i: t.replace(passage + "\n", "") if n >= 4 else t for i, t in enumerate(texts)}
+
+
 def test_contamination_matches_brute_force(spark):
     rng = random.Random(4)
     words = ["aa", "Bb", "c1", "éß"]
