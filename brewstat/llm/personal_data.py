@@ -1,8 +1,9 @@
 """Personal data in texts: fixed patterns, and credentials found by weak supervision.
 
 Emails, IP addresses, card and phone numbers follow fixed patterns and checks.
-Credentials (tokens, keys, passwords) have no fixed form. Every long word of letters
-and digits is a candidate, and four labelers vote on it: a pattern of key-like
+Credentials (tokens, keys, passwords) have no fixed form. A value assigned to the name
+of a secret, as in ``password = "..."``, is one whatever its length and characters.
+Every other long word of letters and digits is a candidate, and four labelers vote on it: a pattern of key-like
 characters, a gazetteer of credential names before it, the context of an assignment,
 and quotes around it. No votes are checked by hand: expectation-maximisation
 estimates from the votes alone how reliable each labeler is. The resulting
@@ -35,8 +36,25 @@ PATTERNS = {
 NEEDED = {"email": "@", "ip": ".", "card": "", "phone": "+"}
 IP_PART = "0*(?:25[0-5]|2[0-4][0-9]|1[0-9]{2}|[0-9]{1,2})"
 
-CREDENTIAL = r"(?:\G|(?<![A-Za-z0-9_]))(?=[A-Za-z_]*+[0-9])(?=[0-9_]*+[A-Za-z])[A-Za-z0-9_]{16,}+"
+WORD = r"(?:\G|(?<![A-Za-z0-9_]))(?=[A-Za-z_]*+[0-9])(?=[0-9_]*+[A-Za-z])[A-Za-z0-9_]{16,}+"
 CREDENTIAL_NAMES = "access|api|apikey|auth|bearer|credential|key|passwd|password|private|pwd|secret|session|token"
+# Names of secrets, and names that also stand before other things, where the value needs a digit.
+SECRET_NAMES = "apikey|api[_ -]?key|bearer|credentials?|passphrase|passwd|password|pwd|secret|(access|private|secret)[_ -]?key|token"
+OTHER_NAMES = "access|api|auth|key|private|session"
+ASSIGNED = "(?i)(?<![a-z])({names})[\"'`]? ?(=|:|=>|:=) ?"
+# A quoted value reaches to the closing quote. A bare one ends at white space and before the punctuation of a
+# sentence; after a colon it needs a digit, as "password: none" is prose.
+BARE = r"[^\s\"'`,;<>(){}\[\]]*(?<![.:!?])"
+VALUE = "|".join(
+    rf"(?<={ASSIGNED.format(names=names)}{quote}){digit}{value}"
+    for names, needed in ((SECRET_NAMES, False), (OTHER_NAMES, True))
+    for quote, value, digit in (
+        ('"', r'[^"\n]++(?=")', r'(?=[^"\n]*[0-9])' if needed else ""),
+        ("'", r"[^'\n]++(?=')", r"(?=[^'\n]*[0-9])" if needed else ""),
+        ("", rf"(?=[^\s\"'`,;<>(){{}}\[\]=:]){BARE}", r"(?=[^\s\"'`,;]*[0-9])" if needed else r"(?:(?<== ?)|(?=[^\s\"'`,;]*[0-9]))")))
+# The look at the characters just before comes first, as it rules out most places.
+CREDENTIAL = rf"(?<=[=:>][ \"']{{0,2}})(?:{VALUE})|{WORD}"
+IS_ASSIGNED = f"(?:{ASSIGNED.format(names=SECRET_NAMES + '|' + OTHER_NAMES)})[\"']?$"
 LABELERS = {
     "pattern": r"found RLIKE '^([0-9a-f]{24,}|[0-9A-F]{24,}|(?=.*[a-z])(?=.*[A-Z])[A-Za-z0-9_]{20,})$'",
     "gazetteer": rf"before RLIKE '(?i)(^|[^a-z])({CREDENTIAL_NAMES})[^A-Za-z]{{0,6}}$'",
@@ -105,8 +123,10 @@ def scanned(docs: DataFrame) -> DataFrame:
         concat('length ', least(8, length(c.found) div 8)),
         concat('digits ', 10 * length(regexp_replace(c.found, '[^0-9]', '')) div length(c.found)),
         concat('capitals ', 10 * length(regexp_replace(c.found, '[^A-Z]', '')) div length(c.found))"""
+    is_assigned = IS_ASSIGNED.replace("'", "\\'")
     candidates = F.expr(f"""transform(candidate, c -> struct(
-        c.start, c.end, array({votes}) AS votes, array({shapes}) AS shape))""")
+        c.start, c.end, array({votes}) AS votes, array({shapes}) AS shape,
+        c.before RLIKE '{is_assigned}' AS assigned, c.found RLIKE '^[A-Za-z0-9_]{{16,}}$' AS is_word))""")
     return found.select("doc_id", *fixed, candidates.alias("candidates"))
 
 
@@ -170,10 +190,10 @@ def personal_spans(docs: DataFrame) -> DataFrame:
     no spans; repeated rows are treated alike.
     """
     rows = materialize(scanned(docs.withColumn("text", F.coalesce("text", F.lit("")))), "spans")
-    model = classifier(rows.select(F.inline("candidates")))
+    model = classifier(rows.select(F.inline("candidates")).where("is_word"))
     score = f"""bias + aggregate(transform({FEATURES.replace("votes", "c.votes").replace("shape", "c.shape")},
         f -> coalesce(weights[f], 0D)), 0D, (a, b) -> a + b)"""
-    credentials = F.expr(f"transform(filter(candidates, c -> {score} > 0), c -> struct(c.start, c.end))")
+    credentials = F.expr(f"transform(filter(candidates, c -> c.assigned OR {score} > 0), c -> struct(c.start, c.end))")
     return rows.join(F.broadcast(model)).select("doc_id", *PATTERNS, credentials.alias("credential"))
 
 

@@ -231,6 +231,16 @@ def test_personal_data_matches_plain_patterns(spark):
         assert len(r.credential) == (r.doc_id >= 7)
 
 
+def test_values_assigned_to_credential_names_are_found(spark):
+    # Invented passwords and keys.
+    cases = [('password = "{}"', "Tr0ub4dor&3"), ("secret: '{}'", "correcthorsebatterystaple"), ("PWD={} ", "hunter"),
+             ('"api_key": "{}"', "123e4567-e89b-12d3-a456-426614174000"), ("key = {}.", "123e4567-e89b-12d3-a456-426614174000"),
+             ("The db_password: {}, then", "x-9"), ("Your password: none. The key: value {}", "")]
+    texts = ["é " + text.format(value) for text, value in cases]
+    for r in personal_data.personal_spans(documents(spark, texts)).collect():
+        assert [texts[r.doc_id][a:b] for a, b in r.credential] == [v for v in [cases[r.doc_id][1]] if v]
+
+
 def test_url_rules_and_classifier(spark):
     urls = [None, "no scheme", "http://A.Example.NET/en/1?x", "https://example.net", "ftp://example.net/de/", "http://example.com/de/1",
             "http://x.org/fr/#a", "http://notexample.com/de", "http://online-casino.example.com/en/1", "http://www.garden.example.com/en/1"]
