@@ -6,8 +6,8 @@ serve as holdout: a cutoff is admitted for a stratum only if the exact binomial
 tail shows, at a confidence corrected for every (stratum, rule, cutoff) tried, that
 it rejects at most the allowed share of that stratum's good documents. Of the
 admitted cutoffs the rule takes the one that separates the labelled documents
-best, and the mildest among equals. A stratum with too few labels to admit any
-cutoff keeps all its documents.
+best, and the mildest among equals; none if every one loses more than it gains.
+A stratum with too few labels to admit any cutoff keeps all its documents.
 
 Everything is DataFrame and SQL functions.
 """
@@ -106,8 +106,8 @@ def certified_cutoffs(measures: DataFrame, labels: DataFrame, strata: Sequence[s
     (1 good, 0 bad; a document labelled both ways counts as bad, other values are
     ignored). With probability 1 - ``error`` all cutoffs together reject at most
     ``max_false_rejection`` of the good documents of every stratum. ``false_cost`` is
-    how many bad documents caught make up for one good document lost when admitted
-    cutoffs are compared.
+    how many bad documents caught make up for one good document lost; a cutoff that
+    does not catch more than that is not taken.
     """
     known = labels.where("quality IN (0, 1) AND doc_id IS NOT NULL").groupBy("doc_id").agg(
         F.min("quality").alias("quality"))
@@ -123,7 +123,7 @@ def certified_cutoffs(measures: DataFrame, labels: DataFrame, strata: Sequence[s
     admitted = tested.where(binomial_tail("n_good", "good", max_false_rejection / len(RULES)) <= error / tests)
     gain = F.struct((F.col("bad") - false_cost * F.col("good")).alias("gain"), F.col("cutoff"))
     return admitted.groupBy("stratum").agg(*[
-        F.max(F.when((F.col("rule") == rule) & (F.col("bad") > 0), gain))["cutoff"].alias(f"max_{rule}")
+        F.max(F.when((F.col("rule") == rule) & (gain["gain"] > 0), gain))["cutoff"].alias(f"max_{rule}")
         for rule in RULES])
 
 

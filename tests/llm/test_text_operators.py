@@ -68,6 +68,16 @@ def test_quality_cutoffs_reject_symbols_only_where_certified(spark):
     assert kept == {i for i in range(3040) if i % 4 or i >= 3000}  # 30 good German texts certify nothing
 
 
+def test_no_cutoff_is_taken_that_loses_more_than_it_gains(spark):
+    # 10,000 good documents, 100 of them repetitive, and 3 or 600 repetitive bad ones.
+    for n_bad, taken in ((3, False), (600, True)):
+        rows = spark.range(10000 + n_bad).selectExpr(
+            "id AS doc_id", "'en' AS stratum", "100 AS n_words", "500 AS word_chars", "0 AS n_symbols", "0 AS n_capitals",
+            "if(id < 100 OR id >= 10000, 48, 0) AS n_repeat_words", "false AS base_failed")
+        cutoffs = quality_rules.certified_cutoffs(rows, rows.selectExpr("doc_id", "int(doc_id < 10000) AS quality"), ("en",))
+        assert [r.max_repetition is not None for r in cutoffs.collect()] == [taken]
+
+
 def test_shards_hold_equal_texts_and_equal_bytes(spark):
     rng = random.Random(2)
     texts = [None, None, "", "same", "same"] + ["x" * rng.randrange(1, 500) + str(i) for i in range(500)]
