@@ -35,6 +35,8 @@ SLOTS = 1 << 20
 # Shingles of a region that one task joins.
 REGION_SHINGLES = 1 << 20
 PIVOTS = 16
+# Size of the bit table that picks texts before they are shuffled: 4 MB, whatever the number of texts.
+TABLE_BITS = 25
 
 
 def shingle_set(text: bytes | None, shingle_words: int = SHINGLE_WORDS) -> np.ndarray:
@@ -269,6 +271,27 @@ def region_links(members: DataFrame, bound: int = REGION_SHINGLES, min_percent:
             F.xxhash64("region", "pivot").alias("region"), "node", "size", "shingles", "open"), "regions")
 
 
+def _picked(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Rows of ``texts`` whose text_hash may stand among the ``hash`` of ``wanted``.
+
+    A bit table saves shuffling the other texts; the few that pass by chance find no
+    partner in the join that follows.
+    """
+    slot = F.shiftrightunsigned("hash", 64 - TABLE_BITS)
+    cells = wanted.select(slot.alias("slot")).groupBy(F.shiftright("slot", 6).alias("cell")).agg(
+        F.bit_or(F.expr("shiftleft(1L, int(slot % 64))")).alias("bits")).toPandas()
+    table = np.zeros(1 << (TABLE_BITS - 6), dtype="int64")
+    table[cells["cell"].to_numpy("int64")] = cells["bits"].to_numpy("int64")
+    shared = texts.sparkSession.sparkContext.broadcast(table)
+
+    @F.pandas_udf("boolean")
+    def listed(hashes: pd.Series) -> pd.Series:
+        slots = hashes.to_numpy("int64").view("uint64") >> np.uint64(64 - TABLE_BITS)
+        return pd.Series((shared.value.view("uint64")[slots >> np.uint64(6)] >> (slots & np.uint64(63))) & np.uint64(1) == 1)
+
+    return texts.where(listed("text_hash"))
+
+
 def similar_documents(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, min_percent: int = MIN_PERCENT,
                       bound: int = REGION_SHINGLES) -> DataFrame:
     """One row per document: doc_id, ``n_shingles`` (distinct ones) and ``component_id``.
@@ -291,9 +314,9 @@ def similar_documents(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, min_p
     def whole_set(column: pd.Series) -> pd.Series:
         return pd.Series([shingle_set(text, shingle_words).tobytes() for text in column])
 
-    wanted = prints.select(F.col("row").alias("node"), F.col("doc_id").alias("id"), F.col("text_hash").alias("hash"), "size").join(
-        islands, "node")
-    members = texts.join(wanted, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_hash") == F.col("hash"))).select(
+    wanted = materialize(prints.select(F.col("row").alias("node"), F.col("doc_id").alias("id"), F.col("text_hash").alias("hash"),
+                                       "size").join(islands, "node"), "wanted")
+    members = _picked(texts, wanted).join(wanted, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_hash") == F.col("hash"))).select(
         F.col("island").alias("region"), "node", "size", whole_set("text").alias("shingles"))
     groups = connected_components(region_links(materialize(members, "sets"), bound, min_percent))
     placed = materialize(nodes.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node")), "placed")
