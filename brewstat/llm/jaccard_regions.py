@@ -20,7 +20,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from brewstat.llm.components import connected_components
@@ -122,15 +122,22 @@ def _prints(texts: DataFrame, levels: np.ndarray, shingle_words: int, min_percen
 
 
 def _islands(postings: DataFrame) -> DataFrame:
-    """(node, island) of the sets that share enough of their first shingles with others to have a partner."""
+    """(node, island) of the sets that share enough of their first shingles with others to have a partner.
+
+    Of the ``n`` shingles that a set shares, a partner has at least ``needed``. So the two
+    still meet when each keeps only its ``n - needed + 1`` rarest, which leaves out the
+    passages that many otherwise different texts have in common.
+    """
     dealt = postings.repartition("shingle")
-    lists = dealt.groupBy("shingle").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("shingle")
-    shared = materialize(dealt.join(lists, "shingle", "left_semi"), "shared")
-    likely = shared.groupBy("node", "needed").agg(F.count(F.lit(1)).alias("n")).where("n >= needed").select("node")
-    kept = materialize(shared.join(likely, "node").select("node", "shingle"), "likely")
+    lists = dealt.groupBy("shingle").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    shared = materialize(dealt.join(lists, "shingle"), "shared")
+    of_node = Window.partitionBy("node")
+    rarest = shared.withColumn("kept", F.count(F.lit(1)).over(of_node) - F.col("needed")).withColumn(
+        "place", F.row_number().over(of_node.orderBy("n", "shingle"))).where("place <= kept + 1 AND kept >= 0")
+    kept = materialize(rarest.select("node", "shingle"), "rarest")
     first = kept.groupBy("shingle").agg(F.min("node").alias("b"))
-    links = materialize(kept.join(first, "shingle").select(F.col("node").alias("a"), "b").distinct(), "island-links")
-    return connected_components(links).withColumnRenamed("component", "island")
+    links = kept.join(first, "shingle").where("node <> b").select(F.col("node").alias("a"), "b").distinct()
+    return connected_components(materialize(links, "island-links")).withColumnRenamed("component", "island")
 
 
 def spanning_links(sets: list[np.ndarray], min_percent: int = MIN_PERCENT) -> list[tuple[int, int]]:
@@ -246,28 +253,33 @@ def _measured(members: DataFrame, level: int, bound: int, min_percent: int) -> D
 
 
 def region_links(members: DataFrame, bound: int = REGION_SHINGLES, min_percent: int = MIN_PERCENT) -> DataFrame:
-    """Links (a, b) that connect all ``node`` whose sets are similar enough and stand in the same ``region``."""
-    members, found, level, before = members.withColumn("open", F.lit(True)), None, 0, float("inf")
+    """Links (a, b) that connect all ``node`` whose sets are similar enough and stand in the same ``region``.
+
+    A region is cut up where that at least halves it; otherwise its pivots don't tell
+    its documents apart, and it is joined in blocks.
+    """
+    members, found, level = members.withColumn("open", F.lit(True)), None, 0
     while True:
         sizes = members.groupBy("region").agg(F.sum("size").alias("total"))
         large = materialize(sizes.where(F.col("total") > bound), "large")
-        total = large.agg(F.sum("total")).first()[0] or 0
-        # Where pivots no longer make regions smaller, blocks join the rest.
-        split = 0 < total < 0.8 * before
-        small = members.join(large, "region", "left_anti") if split else members
-        links = _joined(small, bound, min_percent)
+        links = _joined(members.join(large, "region", "left_anti"), bound, min_percent)
         found = materialize(found.union(links) if found else links, "links")
-        if not split:
+        if large.isEmpty():
             return found
-        before, level = total, level + 1
+        level += 1
         measured = materialize(_measured(members.join(large.select("region"), "region"), level, bound, min_percent), "measured")
         found = materialize(found.union(measured.select(F.col("node").alias("a"), F.explode("links").alias("b"))), "links")
         labelled = measured.join(connected_components(found), "node", "left")
         main = labelled.where("component IS NOT NULL").groupBy("region", "component").count().groupBy("region").agg(
             F.max_by("component", "count").alias("main"))
-        placed = labelled.join(main, "region", "left").withColumn("open", ~F.coalesce(F.expr("component = main"), F.lit(False)))
-        members = materialize(placed.withColumn(
-            "pivot", F.explode(F.expr("if(open, windows, array(home))"))).select(
+        placed = materialize(labelled.join(main, "region", "left").select(
+            "region", "node", "size", "shingles", F.expr("NOT coalesce(component = main, false)").alias("open"),
+            "home", "windows").withColumn("pivots", F.expr("if(open, windows, array(home))")), "placed")
+        parts = placed.select("region", "size", F.explode("pivots").alias("pivot")).groupBy("region", "pivot").agg(
+            F.sum("size").alias("part")).groupBy("region").agg(F.max("part").alias("largest"))
+        halved = materialize(parts.join(large, "region").where("2 * largest <= total").select("region"), "halved")
+        found = materialize(found.union(_joined(placed.join(halved, "region", "left_anti"), bound, min_percent)), "links")
+        members = materialize(placed.join(halved, "region").withColumn("pivot", F.explode("pivots")).select(
             F.xxhash64("region", "pivot").alias("region"), "node", "size", "shingles", "open"), "regions")
 
 
