@@ -171,6 +171,112 @@ def cac_by_channel(credits: DataFrame, window: DataFrame, gap: DataFrame) -> Dat
         "blended_cac")
 
 
+def cost_by_group(window: DataFrame, gap: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Spend, conversions and acquisition cost of each group of touches.
+
+    All touches carry cost. Converted persons are dealt out by linear credit over the whole
+    window, so the conversions of all groups add up to the attributed persons.
+    """
+    counts = F.col("customer_key").isNotNull() & F.col("is_pre_conversion") & F.col("converted")
+    groups = window.groupBy(*by).agg(
+        F.coalesce(F.sum("weighted_cost_eur"), F.lit(0.0)).alias("spend_eur"),
+        F.coalesce(F.sum(F.when(counts, F.col("linear_credit"))), F.lit(0.0)).alias("_credit"))
+    total = groups.agg(F.sum("_credit").alias("_total")).crossJoin(gap.select("attributed"))
+    share = F.coalesce(F.try_divide(F.col("_credit"), F.col("_total")), F.lit(0.0))
+    return groups.crossJoin(F.broadcast(total)).select(
+        *by, "spend_eur", (share * F.col("attributed")).alias("conversions")).withColumn("cac_eur", _cost_per_conversion())
+
+
+def _cost_per_conversion() -> Column:
+    return F.when(F.col("spend_eur") != 0, F.try_divide("spend_eur", "conversions"))
+
+
+def cac_ltv_by_region(window: DataFrame, gap: DataFrame, regions: DataFrame, first_years: DataFrame) -> DataFrame:
+    """Acquisition cost against first-year revenue per channel and region.
+
+    ``regions`` gives the region of each customer_key. ``first_years`` has the channel,
+    customer_key and first-year revenue of every subscription that is a year old.
+    Anonymous touches are a region of their own and are never joined.
+    """
+    known = window.where("customer_key IS NOT NULL").join(regions, "customer_key", "left").fillna("no_store", ["region"])
+    touches = known.unionByName(window.where("customer_key IS NULL").withColumn("region", F.lit("unidentified")))
+    value = first_years.join(regions, "customer_key", "left").fillna("no_store", ["region"]).groupBy("channel", "region").agg(
+        F.count(F.lit(1)).alias("mature_subscriptions"), F.avg("revenue_12_eur").alias("ltv_12"))
+    rows = cost_by_group(touches, gap, ["channel", "region"]).join(value, ["channel", "region"], "full")
+    return rows.fillna(0, ["spend_eur", "conversions", "mature_subscriptions"]).withColumn(
+        "ratio", F.try_divide("ltv_12", "cac_eur")).select(
+        "channel", "region", "spend_eur", "conversions", "cac_eur", "mature_subscriptions", "ltv_12", "ratio")
+
+
+def creator_audit(window: DataFrame, gap: DataFrame, first_years: DataFrame) -> DataFrame:
+    """Cost, converted persons, their retention after a year and first-year revenue per influencer creator.
+
+    ``first_years`` has one row per person with a first subscription that is a year old.
+    A person counts in full for every creator with a usable touch.
+    """
+    by = ["influencer_creator"]
+    touches = window.where("influencer_creator IS NOT NULL")
+    cost = cost_by_group(window, gap, by).where("influencer_creator IS NOT NULL")
+    persons = usable(touches).where("converted").select(*by, "customer_key").distinct()
+    value = persons.join(first_years.drop("channel"), "customer_key", "left").groupBy(*by).agg(
+        F.count(F.lit(1)).alias("persons"), F.count("is_kept").alias("mature_persons"),
+        F.avg(F.col("is_kept").cast("double")).alias("retention_12"), F.avg("revenue_12_eur").alias("revenue_12_eur"))
+    return cost.join(value, by, "left").fillna(0, ["persons", "mature_persons"])
+
+
+def monthly_cost(window: DataFrame, gap: DataFrame) -> DataFrame:
+    """Spend, conversions and acquisition cost per channel and month, from the channel's first to its last touch month.
+
+    Channels that never cost anything are left out.
+    """
+    found = cost_by_group(window.withColumn("month", F.trunc("touchpoint_date", "month")), gap, ["channel", "month"])
+    spans = found.groupBy("channel").agg(F.min("month").alias("a"), F.max("month").alias("b"), F.sum("spend_eur").alias("all"))
+    months = spans.where(F.col("all") > 0).select(
+        "channel", F.explode(F.sequence("a", "b", F.expr("INTERVAL 1 MONTH"))).alias("month"))
+    return months.join(found, ["channel", "month"], "left").fillna(0, ["spend_eur", "conversions"])
+
+
+def marginal_cac(monthly: DataFrame, steps: int = 4) -> DataFrame:
+    """Mean spend and conversions of a channel's months by budget step, and what each further conversion costs."""
+    channel = Window.partitionBy("channel")  # bounded by the months of the history
+    place = F.row_number().over(channel.orderBy("spend_eur", "month"))
+    ranked = monthly.withColumn("budget_step", F.ceil(place * steps / F.count(F.lit(1)).over(channel)).cast("int"))
+    means = ranked.groupBy("channel", "budget_step").agg(
+        F.count(F.lit(1)).cast("int").alias("months"), F.avg("spend_eur").alias("mean_spend_eur"),
+        F.avg("conversions").alias("mean_conversions"))
+    lower = channel.orderBy("budget_step")
+    more = F.col("mean_conversions") - F.lag("mean_conversions").over(lower)
+    return means.withColumn("cac_eur", F.try_divide("mean_spend_eur", "mean_conversions")).withColumn(
+        "marginal_cac_eur", F.when(more > 0, (F.col("mean_spend_eur") - F.lag("mean_spend_eur").over(lower)) / more))
+
+
+def reranked_credit(window: DataFrame) -> DataFrame:
+    """First-touch, last-touch and linear credit when only touches before the first subscription are numbered.
+
+    Each person's touches are first counted per channel, so a very active person adds no
+    more rows than there are channels.
+    """
+    touches = usable(window).where("converted")
+    at = F.struct("touchpoint_at", "touchpoint_id")
+    per_channel = touches.groupBy("customer_key", "channel").agg(
+        F.count(F.lit(1)).alias("n"), F.min(at).alias("first"), F.max(at).alias("last"))
+    person = Window.partitionBy("customer_key")
+    shares = per_channel.select(
+        "channel", (F.col("first") == F.min("first").over(person)).cast("double").alias("first_touch"),
+        (F.col("last") == F.max("last").over(person)).cast("double").alias("last_touch"),
+        (F.col("n") / F.sum("n").over(person)).alias("linear"))
+    models = ["first_touch", "last_touch", "linear"]
+    sums = shares.groupBy("channel").agg(*[F.sum(m).alias(m) for m in models]).unpivot("channel", models, "model", "v")
+    return sums.withColumn("credit", F.try_divide(F.col("v") * 100, F.sum("v").over(Window.partitionBy("model")))).drop("v")
+
+
+def late_touch_effect(window: DataFrame, heuristic: DataFrame) -> DataFrame:
+    """Credit per model and channel, and the same when touches after the first subscription don't count."""
+    again = reranked_credit(window).withColumnRenamed("credit", "reranked_credit")
+    return heuristic.join(again, ["model", "channel"], "left").select(
+        "model", "channel", "credit", F.coalesce("reranked_credit", F.lit(0.0)).alias("reranked_credit"))
+
+
 def touchpoint_summary(attribution: DataFrame) -> DataFrame:
     """Touch counts, costs, people and anonymous touches by attribution status and by channel."""
     def by(dim: str, col: str) -> DataFrame:

@@ -46,6 +46,41 @@ def sku_versions(continuity: DataFrame) -> DataFrame:
     )
 
 
+def never_ending(products: DataFrame) -> DataFrame:
+    """SKUs (column product_sku) from which ``replaced_by_sku`` can be followed for ever.
+
+    Each round doubles the steps taken. A SKU with a successor after as many steps as
+    there are products has met a cycle.
+    """
+    links = products.select("product_sku", "replaced_by_sku").distinct()
+    ahead = materialize(links.join(links.select(F.col("product_sku").alias("replaced_by_sku")).distinct(), "replaced_by_sku").select(
+        "product_sku", F.col("replaced_by_sku").alias("to")), "ahead")
+    steps, products_known = 1, links.count()
+    while steps <= products_known and not ahead.isEmpty():
+        onward = ahead.select(F.col("product_sku").alias("to"), F.col("to").alias("then"))
+        ahead = materialize(ahead.join(onward, "to").select("product_sku", F.col("then").alias("to")).distinct(), "ahead")
+        steps *= 2
+    return ahead.select("product_sku").distinct()
+
+
+def sku_chain_audit(products: DataFrame) -> DataFrame:
+    """Every relaunch link with its fault, if any, and the days on which neither version was on sale.
+
+    Faults, first match: the successor is missing from the catalogue, the chain runs into
+    a cycle, another product names the same successor, or the flavours differ.
+    """
+    successor = products.select(
+        F.col("product_sku").alias("replaced_by_sku"), F.col("flavor").alias("next_flavor"),
+        F.to_date("launch_date").alias("next_launch"), F.lit(True).alias("exists"))
+    named = products.groupBy("replaced_by_sku").agg(F.count_distinct("product_sku").alias("named_by"))
+    links = products.where("replaced_by_sku IS NOT NULL").join(successor, "replaced_by_sku", "left").join(
+        named, "replaced_by_sku", "left").join(never_ending(products).withColumn("loops", F.lit(True)), "product_sku", "left")
+    fault = F.when(F.col("exists").isNull(), "missing").when(F.col("loops"), "cycle").when(F.col("named_by") > 1, "shared").when(
+        ~F.col("flavor").eqNullSafe(F.col("next_flavor")), "other_flavour")
+    return links.select("product_sku", "replaced_by_sku", fault.alias("fault"),
+                        (F.date_diff("next_launch", F.to_date("discontinue_date")) - 1).alias("days_off_sale"))
+
+
 SKU_CONTINUITY_SQL = """
 WITH RECURSIVE successor AS (
   SELECT DISTINCT a.product_sku, b.product_sku AS next_sku

@@ -50,13 +50,13 @@ def ltv_drivers(ltv: DataFrame) -> DataFrame:
         (F.max("arpu") - F.min("arpu")).alias("arpu_spread"),
         (F.max("expected_months") - F.min("expected_months")).alias("months_spread"),
         (F.max("projected_ltv") - F.min("projected_ltv")).alias("ltv_spread"))
-    log_gap = F.log(F.col("b.projected_ltv") / F.col("w.projected_ltv"))
+    log_gap = F.log(F.try_divide("b.projected_ltv", "w.projected_ltv"))
     ok = log_gap != 0
     return a.select(
         F.col("b.acquisition_channel").alias("best_channel"), F.col("w.acquisition_channel").alias("worst_channel"),
         "arpu_spread", "months_spread", "ltv_spread",
-        F.when(ok, F.log(F.col("b.arpu") / F.col("w.arpu")) / log_gap).alias("arpu_part"),
-        F.when(ok, F.log(F.col("b.expected_months") / F.col("w.expected_months")) / log_gap).alias("months_part"))
+        F.when(ok, F.log(F.try_divide("b.arpu", "w.arpu")) / log_gap).alias("arpu_part"),
+        F.when(ok, F.log(F.try_divide("b.expected_months", "w.expected_months")) / log_gap).alias("months_part"))
 
 
 def ranking_robustness(cross: DataFrame, ltv: DataFrame, cac: DataFrame) -> DataFrame:
@@ -91,7 +91,7 @@ def margin_sensitivity(cross: DataFrame, margins: Sequence[float] = (0.1, 0.3, 0
     rows = priced.select("channel", "projected_ltv", "loaded_cac", m)
     ratio = F.col("margin") * F.col("projected_ltv") / F.col("loaded_cac")
     return rows.select("channel", "margin", ratio.alias("margin_ratio"),
-                       (F.lit(target) * F.col("loaded_cac") / F.col("projected_ltv")).alias("break_even_margin"),
+                       F.try_divide(F.lit(target) * F.col("loaded_cac"), F.col("projected_ltv")).alias("break_even_margin"),
                        (ratio >= target).alias("meets_target"))
 
 

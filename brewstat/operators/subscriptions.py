@@ -222,6 +222,23 @@ def subscriptions_monthly(state: DataFrame, prices: DataFrame, payments: DataFra
            "_ship_value", "_late", "monthly_price_eur")
 
 
+def first_years(panel: DataFrame, subscriptions: DataFrame, age: int) -> DataFrame:
+    """First-year revenue of every subscription that started at least ``age`` months before the panel's last month.
+
+    One row per subscription: customer_key, channel, ``revenue_12_eur`` over the first 12
+    months, and ``is_kept``, whether it was active at the end of the month a year after its
+    first. Months after the end of a subscription add nothing.
+    """
+    last = F.broadcast(panel.agg(F.max("month_start").alias("last_month")))
+    old = subscriptions.select("subscription_id", F.col("cohort_month").alias("first_month")).crossJoin(last).where(
+        F.col("first_month") <= F.add_months("last_month", -age))
+    month = F.months_between("month_start", "first_month")
+    return old.join(panel, "subscription_id").groupBy("subscription_id").agg(
+        F.first("customer_key").alias("customer_key"), F.first("acquisition_channel").alias("channel"),
+        F.coalesce(F.sum(F.when(month < 12, F.col("recognized_revenue_eur"))), F.lit(0.0)).alias("revenue_12_eur"),
+        F.coalesce(F.max(F.when(month == 12, F.col("is_active_eom"))), F.lit(False)).alias("is_kept"))
+
+
 # DuckDB statement of the monthly state: range joins to the events instead of the
 # timeline window, as an independent check of the Spark job.
 SUBSCRIPTION_MONTHLY_STATE_SQL = """

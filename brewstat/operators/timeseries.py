@@ -199,8 +199,8 @@ def weekday_profile(daily: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     per = daily.groupBy(*by, wd.alias("weekday")).agg(F.count(F.lit(1)).alias("days"),
                                                       F.avg("value").alias("mean_value"))
     ratio = per.groupBy(*by).agg(
-        (F.avg(F.when(F.col("weekday") >= 5, F.col("mean_value")))
-         / F.avg(F.when(F.col("weekday") < 5, F.col("mean_value")))).alias("weekend_ratio"))
+        F.try_divide(F.avg(F.when(F.col("weekday") >= 5, F.col("mean_value"))),
+                     F.avg(F.when(F.col("weekday") < 5, F.col("mean_value")))).alias("weekend_ratio"))
     return per.join(ratio, by) if by else per.crossJoin(ratio)
 
 
@@ -243,8 +243,8 @@ def revenue_mix(panel: DataFrame, shop_orders: DataFrame, lines: DataFrame, mach
     stream_total = per.groupBy("stream").agg(F.sum("_rev").alias("_st"))
     grand = per.agg(F.sum("_rev").alias("_gt"))
     return per.join(month_total, "month").join(stream_total, "stream").crossJoin(grand).select(
-        "month", "stream", F.round("_rev", 2).alias("revenue_eur"), (F.col("_rev") / F.col("_mt")).alias("month_share"),
-        (F.col("_st") / F.col("_gt")).alias("overall_share"))
+        "month", "stream", F.round("_rev", 2).alias("revenue_eur"), F.try_divide("_rev", "_mt").alias("month_share"),
+        F.try_divide("_st", "_gt").alias("overall_share"))
 
 
 def payment_gap(panel: DataFrame, neighbours: int = 2, bottom: int = 5) -> DataFrame:
@@ -263,8 +263,8 @@ def payment_gap(panel: DataFrame, neighbours: int = 2, bottom: int = 5) -> DataF
     low = Window.orderBy(F.col("cash_to_mrr").asc_nulls_last(), "month_start")
     m = m.crossJoin(med).select(
         "*",
-        ((F.sum("cash_to_mrr").over(near) - F.coalesce(F.col("cash_to_mrr"), F.lit(0.0)))
-         / (F.count("cash_to_mrr").over(near) - F.col("cash_to_mrr").isNotNull().cast("int"))).alias("neighbour_mean"),
+        F.try_divide(F.sum("cash_to_mrr").over(near) - F.coalesce(F.col("cash_to_mrr"), F.lit(0.0)),
+                     F.count("cash_to_mrr").over(near) - F.col("cash_to_mrr").isNotNull().cast("int")).alias("neighbour_mean"),
         F.row_number().over(low).alias("_low"))
     return m.select(
         "month_start", "collected_eur", "contracted_mrr_eur", "active", "payments_per_active", "cash_to_mrr",

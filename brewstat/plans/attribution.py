@@ -6,10 +6,13 @@ from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from brewstat.operators import attribution as a
-from brewstat.session import materialize
+from brewstat.session import materialize, scratch_dir
+from brewstat.operators.subscriptions import first_years
 from brewstat.plans.workspace import Workspace
+from brewstat.sources.marts import write_mart
 
 
 class AttributionInputs:
@@ -163,3 +166,38 @@ SELECT month, channel, count(*) AS touches, count(*) FILTER (WHERE resolved_to_c
        count(*) FILTER (WHERE resolved_to_conversion) / count(*) AS resolved_rate
 FROM t GROUP BY month, channel
 """
+
+
+def cac_ltv_by_region(spark: SparkSession, root: str) -> DataFrame:
+    """What each channel costs and returns around each store city: acquisition cost against first-year revenue."""
+    i = inputs(spark, root)
+    regions = i.ws.customer_dim.select("customer_key", F.col("home_store_id").alias("store_id")).join(
+        i.ws.stores.select("store_id", F.col("city").alias("region")), "store_id").drop("store_id")
+    years = first_years(i.ws.panel, i.ws.subscriptions.where("NOT is_gifted"), 11)
+    return a.cac_ltv_by_region(i.window, i.gap, regions, years)
+
+
+def creator_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Influencer creators by the customers they bring: cost, retention after a year and first-year revenue."""
+    i = inputs(spark, root)
+    first = i.ws.subscriptions_with_person.groupBy("customer_key").agg(
+        F.min(F.struct("start_date", "subscription_id", "cohort_month", "is_gifted")).alias("s")).select("s.*")
+    return a.creator_audit(i.window, i.gap, first_years(i.ws.panel, first.where("NOT is_gifted"), 12))
+
+
+def marginal_cac(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Acquisition cost of each channel at each spending step and between steps.
+
+    The spend, conversions and cost per channel and month behind it are written to
+    ``target``, by default a new folder in the shared checkpoint directory.
+    """
+    i = inputs(spark, root)
+    target = target or scratch_dir(spark, "monthly-cost")
+    write_mart(a.monthly_cost(i.window, i.gap), target)
+    return a.marginal_cac(spark.read.parquet(target))
+
+
+def late_touch_effect(spark: SparkSession, root: str) -> DataFrame:
+    """How credit changes when touches after a customer's first subscription don't count in the journey."""
+    i = inputs(spark, root)
+    return a.late_touch_effect(i.window, i.heuristic)

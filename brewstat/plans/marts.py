@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from brewstat.operators import catalogue as catalogue_ops
 from brewstat.operators import identity as identity_ops
 from brewstat.operators import marts as mart_ops
 from brewstat.operators import staging as staging_ops
@@ -72,6 +73,11 @@ def sku_continuity(spark: SparkSession, root: str) -> DataFrame:
     return Workspace.of(spark, root).continuity
 
 
+def sku_chain_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Every relaunch link of the catalogue with its fault, so that a broken chain doesn't drop sales unseen."""
+    return catalogue_ops.sku_chain_audit(Workspace.of(spark, root).raw.products)
+
+
 def subscription_monthly_state(spark: SparkSession, root: str) -> DataFrame:
     """One row per subscription and month of life: plan, pause, active flags, churn and event counts."""
     return Workspace.of(spark, root).state.select(*subs_ops.STATE_COLUMNS)

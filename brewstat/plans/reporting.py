@@ -1,4 +1,4 @@
-"""Whole-pipeline jobs: rebuild the marts, refresh all analyses, headline KPIs and dashboard exports.
+"""Whole-pipeline jobs: refresh all analyses, headline KPIs and dashboard exports.
 
 One :class:`Results` object per source folder builds every analysis on one
 :class:`Workspace`, so identity, the timeline, the panel and the attribution
@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from brewstat.operators import attribution as attribution_ops
 from brewstat.operators import demand as demand_ops
 from brewstat.operators import economics as e
-from brewstat.operators import quality as q
 from brewstat.operators import retention as r
 from brewstat.operators import rfm
 from brewstat.operators import timeseries as ts
@@ -28,7 +27,6 @@ from brewstat.plans.timeseries import SERIES, monthly_decomposition
 from brewstat.plans.workspace import Workspace
 from brewstat.session import materialize, scratch_dir
 from brewstat.sources.export import export_csv, write_json
-from brewstat.sources.marts import write_mart
 
 
 # Columns of each dashboard table; a table with any other column is not exported.
@@ -192,56 +190,6 @@ class Results:
                                              "period").unionByName(headline)
 
 
-MART_GRAIN = {
-    "dim_customers": ["customer_key"],
-    "dim_subscriptions": ["subscription_id"],
-    "fct_subscriptions_monthly": ["subscription_id", "month_start"],
-    "fct_shipments": ["shipment_id"],
-    "fct_shop_orders": ["order_id", "product_sku"],
-    "fct_machine_orders": ["order_id"],
-    "fct_marketing_attribution": ["touchpoint_id"],
-}
-
-
-def build_marts(spark: SparkSession, root: str) -> DataFrame:
-    """Rebuild staging -> intermediate -> the seven marts, write them, then run the mart data tests.
-
-    Returns one row per (mart, check, column): not-null and unique grain keys,
-    and every non-NULL person key of a fact found in ``dim_customers``.
-    """
-    from brewstat.operators.marts import ATTRIBUTION_COLUMNS
-    from brewstat.operators.subscriptions import PANEL_COLUMNS
-
-    ws = Workspace.of(spark, root)
-    target = scratch_dir(spark, "marts")
-    marts = {
-        "dim_customers": (ws.customer_dim, ()),
-        "dim_subscriptions": (ws.subscription_dim, ()),
-        "fct_subscriptions_monthly": (ws.panel.select(*PANEL_COLUMNS), ("month_start",)),
-        "fct_shipments": (ws.shipment_facts, ()),
-        "fct_shop_orders": (ws.shop_facts, ()),
-        "fct_machine_orders": (ws.machine_facts, ()),
-        "fct_marketing_attribution": (ws.attribution.select(*ATTRIBUTION_COLUMNS), ()),
-    }
-    for name, (df, parts) in marts.items():
-        write_mart(df, f"{target}/{name}", parts)
-    read = {name: spark.read.parquet(f"{target}/{name}") for name in marts}
-    checks = []
-    for name, grain in MART_GRAIN.items():
-        df = read[name]
-        nn = q.check_not_null_and_values(df, name, grain, {})
-        checks.append(nn)
-        key = F.concat_ws("\u0001", *grain) if len(grain) > 1 else F.col(grain[0])
-        checks.append(q.check_unique(df.withColumn("_grain", key), name, "_grain").withColumn(
-            "column_name", F.lit(",".join(grain))))
-        if "customer_key" in df.columns and name != "dim_customers":
-            checks.append(q.check_relationship(df, name, "customer_key", read["dim_customers"], "customer_key"))
-    out = checks[0]
-    for c in checks[1:]:
-        out = out.unionByName(c)
-    return out.withColumnRenamed("table_name", "mart").withColumn("passed", F.col("failing_rows") == 0)
-
-
 def analysis_refresh(spark: SparkSession, root: str) -> DataFrame:
     """Rerun every analysis from the marts and hand each result on as JSON; returns what was written."""
     res = Results(spark, root)
