@@ -36,10 +36,13 @@ GAPS = frozenset("br td th".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Elements whose content is never article text.
 SKIPPED = frozenset("""
-    aside audio button canvas datalist dialog footer form head iframe math menu nav noscript object option script select
-    style svg template textarea title video
+    aside audio button canvas datalist footer head iframe math menu noscript object option script select style svg
+    template textarea title video
 """.split())
-SKIPPED_ROLES = frozenset("alert complementary contentinfo dialog form menu menubar navigation search".split())
+SKIPPED_ROLES = frozenset("alert complementary contentinfo menu menubar navigation search".split())
+# Elements and roles that are page furniture unless they wrap the article: some pages stand in one form or
+# dialog, or never close their menu.
+WRAPPING = frozenset("dialog form nav".split())
 # Words of a class or id that name page furniture.
 SKIPPED_NAMES = frozenset("""
     ad ads advert advertisement adverts breadcrumb breadcrumbs comment comments consent cookie cookies disqus footer gdpr
@@ -160,7 +163,7 @@ class PageLines(HTMLParser):
 
     def is_named_furniture(self, tag: str, attrs: dict[str, str | None]) -> bool:
         names = {tag, *re.split(r"[^a-z]+", f"{attrs.get('class') or ''} {attrs.get('id') or ''}".lower())}
-        return bool(names & SKIPPED_NAMES or names & PAGE_NAMES and not any(self.depth[t] for t in ARTICLE))
+        return bool({tag, (attrs.get("role") or "").lower()} & WRAPPING or names & SKIPPED_NAMES or names & PAGE_NAMES and not any(self.depth[t] for t in ARTICLE))
 
     def handle_endtag(self, tag: str) -> None:
         if tag in BLOCKS:

@@ -5,7 +5,8 @@ agree by chance, long ones hardly can, so a few sites are enough for those. Line
 too rarely to reach the limit are set aside by a plain count. For the others,
 HyperLogLog sketches of the sites are built where the rows are and merged per line
 hash. Only lines whose estimate is too close to the limit to call get an exact
-distinct count. Everything is DataFrame and SQL functions.
+distinct count. The first document that has such a line keeps it, so no text is lost
+from the corpus altogether. Everything is DataFrame and SQL functions.
 """
 
 from __future__ import annotations
@@ -39,16 +40,19 @@ def line_hash(line: Column) -> Column:
 
 
 def spread_lines(lines: DataFrame) -> DataFrame:
-    """The hashes (column ``line``) of ``lines`` (line, limit, site) that stand on ``limit`` sites or more."""
+    """The hashes (column ``line``) of ``lines`` (line, limit, site, doc) that stand on ``limit`` sites or more.
+
+    ``first`` is the smallest ``doc`` that has the line.
+    """
     frequent = lines.groupBy("line", "limit").agg(F.count("site").alias("n")).where("n >= limit").select("line")
     seen = lines.join(frequent, "line")
     spread = materialize(seen.groupBy("line", "limit").agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg("site", F.lit(SKETCH_BITS))).alias("sites")), "spread")
+        F.hll_sketch_estimate(F.hll_sketch_agg("site", F.lit(SKETCH_BITS))).alias("sites"), F.min("doc").alias("first")), "spread")
     margin = F.greatest(F.lit(1.0), 4 * SKETCH_ERROR * F.col("limit"))
-    unsure = spread.where(F.abs(F.col("sites") - F.col("limit")) <= margin).select("line")
-    exact = lines.join(unsure, "line").groupBy("line", "limit").agg(F.countDistinct("site").alias("sites"))
-    return spread.where(F.col("sites") > F.col("limit") + margin).select("line").union(
-        exact.where("sites >= limit").select("line"))
+    unsure = spread.where(F.abs(F.col("sites") - F.col("limit")) <= margin).select("line", "first")
+    exact = lines.join(unsure, "line").groupBy("line", "limit", "first").agg(F.countDistinct("site").alias("sites"))
+    return spread.where(F.col("sites") > F.col("limit") + margin).select("line", "first").union(
+        exact.where("sites >= limit").select("line", "first"))
 
 
 def without_boilerplate(docs: DataFrame, site: str = "source", min_sites: int = MIN_SITES,
@@ -57,18 +61,19 @@ def without_boilerplate(docs: DataFrame, site: str = "source", min_sites: int =
 
     Lines end at \\n and are compared without the white space at their ends; lines
     without a word stay. ``min_sites`` is the limit for short lines, ``long_sites`` for
-    long ones. Text copied to that many sites is boilerplate to this rule as well,
-    so near duplicates should be removed first. A null text stays null, a row without a
-    site adds nothing to the spread, and repeated rows are treated alike.
+    long ones. A boilerplate line stays in one document, the one with the smallest doc_id
+    that has it. A null text stays null, a row without a site adds nothing to the spread,
+    and repeated rows are treated alike.
     """
-    rows = docs.select("doc_id", "text", F.col(site).alias("site"), F.xxhash64("text").alias("text_hash"))
-    lines = materialize(rows.select("text_hash", "site", F.explode(F.split("text", "\n")).alias("line")).where(
+    named = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("text_hash"))
+    rows = docs.select("doc_id", "text", F.col(site).alias("site"), named.alias("doc"))
+    lines = materialize(rows.select("doc", "site", F.explode(F.split("text", "\n")).alias("line")).where(
         has_word(F.col("line"))).withColumn("line", trimmed(F.col("line"))).select(
-            "text_hash", "site", F.when(F.length("line") >= LONG_CHARS, min(min_sites, long_sites)).otherwise(
+            "doc", "site", F.when(F.length("line") >= LONG_CHARS, min(min_sites, long_sites)).otherwise(
                 min_sites).alias("limit"), F.xxhash64("line").alias("line")), "lines")
-    removed = lines.select("text_hash", "line").join(spread_lines(lines), "line").groupBy("text_hash").agg(
+    removed = lines.select("doc", "line").join(spread_lines(lines), "line").where("doc <> first").groupBy("doc").agg(
         F.collect_set("line").alias("removed"))
-    split = rows.join(removed, "text_hash", "left").withColumn("lines", F.split("text", "\n"))
+    split = rows.join(removed, "doc", "left").withColumn("lines", F.split("text", "\n"))
     kept = F.when(F.col("removed").isNull(), F.col("lines")).otherwise(F.filter(
         "lines", lambda x: ~(has_word(x) & F.array_contains("removed", line_hash(x)))))
     return split.withColumn("kept", kept).select(
@@ -78,5 +83,5 @@ def without_boilerplate(docs: DataFrame, site: str = "source", min_sites: int =
 
 
 def cross_site_lines(spark: SparkSession, root: str) -> DataFrame:
-    """Every document without the lines that stand on ten sources or more, or four for long lines."""
+    """Every document without lines that stand on ten sources or more, four for long ones; one copy of each stays."""
     return without_boilerplate(read(spark, root, "documents"))

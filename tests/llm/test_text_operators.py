@@ -172,11 +172,23 @@ def test_ordinal_model_learns_ordered_grades():
     assert model.score(ordinal_quality.word_buckets(None)) == 0
 
 
+def test_pages_wrapped_in_a_form_dialog_or_open_menu_keep_their_text():
+    text = "\n\n".join("word " * 40 + str(i) for i in range(3))
+    body = "".join(f"<p>{t}</p>" for t in text.split("\n\n"))
+    login = '<form><label>Your name</label><input></form><dialog><p>Accept cookies?</p></dialog><nav><a href="/">Home</a></nav>'
+    for start, end in (('<form id="f">', "</form>"), ("<dialog open>", "</dialog>"), ('<div role="dialog">', "</div>"),
+                       ("<nav><a>Home</a>", ""), ("", "")):
+        assert html_text.main_text(f"<body>{start}<article>{body}</article>{login}{end}</body>") == text
+        assert html_text.main_text(f"<body>{start}<main>{body}{login}</main>{end}</body>") == text
+    assert html_text.main_text(f"<form><div>{body}</div></form>{login}") == text
+
+
 def test_lines_on_many_sites_go(spark):
     texts = [f"own {i}\n  shared \n\nfew" if i < 4 else f"own {i}\nshared" for i in range(12)] + [None, ""]
     rows = {r.doc_id: r for r in line_spread.without_boilerplate(
         documents(spark, texts, [f"s{i}" for i in range(14)]), min_sites=5).collect()}
-    assert rows[0].text == "own 0\n\nfew" and (rows[0].n_lines, rows[0].n_removed) == (4, 1)
+    assert rows[0].text == texts[0] and rows[0].n_removed == 0  # one copy stays
+    assert rows[1].text == "own 1\n\nfew" and (rows[1].n_lines, rows[1].n_removed) == (4, 1)
     assert rows[11].text == "own 11" and rows[12].text is None and rows[13].text == ""
 
 
@@ -186,7 +198,13 @@ def test_long_lines_on_a_few_sites_go(spark):
         texts = [f"own {i}\n{passage}\nshort" if i < n else f"own {i}" for i in range(20)]
         rows = line_spread.without_boilerplate(documents(spark, texts, [f"s{i}" for i in range(20)])).collect()
         assert {r.doc_id: r.text for r in rows} == {
-            i: t.replace(passage + "\n", "") if n >= 4 else t for i, t in enumerate(texts)}
+            i: t.replace(passage + "\n", "") if n >= 4 and i else t for i, t in enumerate(texts)}
+
+
+def test_no_distinct_text_is_lost_to_repeated_lines(spark):
+    texts = ["a notice of some length that stands on every single site"] * 12 + ["a b", None]
+    rows = line_spread.without_boilerplate(documents(spark, texts, [f"s{i}" for i in range(14)])).collect()
+    assert sorted(r.text for r in rows if r.text) == ["a b", texts[0]]
 
 
 def test_contamination_matches_brute_force(spark):
