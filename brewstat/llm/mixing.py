@@ -6,10 +6,11 @@ ceil(j / w). Among the blocks that may start, the one with the earliest deadline
 takes the slot. Weights add up to 1, so every block meets its deadline, and after any
 number of slots each source is less than one block away from its weight.
 
-Weights are fractions with the common denominator ``SLOTS``: the schedule repeats
-after that many slots, and is worked out once for all corpus sizes.
+Such a schedule is one long chain of decisions. It is cut into periods of ``PERIOD``
+slots that are worked out side by side: :func:`schedule` finds how many blocks each
+source has had at both ends of a period, and deals the blocks between.
 
-Sources too small for a slot of their own share one lane, in which single documents
+Sources too small for a lane of their own share one, in which single documents
 are mixed by a second schedule. Sources of nearly equal weight form a class and take
 turns. Classes are the leaves of a binary tree; each node deals its places to its two
 children by their weights, evenly spread. A document's place follows from its number
@@ -27,7 +28,12 @@ from brewstat.llm.tables import carrying, numbered, read, unpacked
 from brewstat.session import materialize
 
 BLOCK_ROWS = 64
-SLOTS = 256
+# Sources with at least 1/LANES of the weight have a lane of their own.
+LANES = 256
+# Slots worked out together. A lane needs a block in every period, so its weight must be at least 1/PERIOD.
+PERIOD = 512
+# Denominator of the lanes' weights. Over a billion slots, rounding moves a lane by less than a block.
+UNIT = 1 << 30
 TEMPER = 0.5
 # Classes of weights in the shared lane per doubling: members are within 2.2 % of the middle of their class.
 CLASSES = 16
@@ -44,54 +50,84 @@ def tempered_weights(docs: DataFrame, temper: float = TEMPER) -> DataFrame:
     return docs.groupBy("source").agg(F.pow(F.count(F.lit(1)), F.lit(temper)).alias("weight"))
 
 
-def lane_shares(targets: DataFrame, slots: int = SLOTS) -> DataFrame:
-    """Lanes (lane, share) for target weights (source, weight); shares are whole slots that add up to ``slots``.
+def lane_shares(targets: DataFrame) -> DataFrame:
+    """Lanes (lane, share) for target weights (source, weight); the shares are whole and add up to ``UNIT``.
 
-    Sources with under 1/``slots`` of the weight, and rows without a source, share the
-    null lane, which has the sum of their weights. So there are at most ``slots`` lanes.
+    Sources with under 1/``LANES`` of the weight, and rows without a source, share the
+    null lane, which has the sum of their weights. If that is under 1/``LANES`` too, the
+    lightest other source joins them. So there are at most ``LANES`` lanes.
     """
-    total = targets.agg(F.sum("weight").alias("total"))
-    lanes = targets.join(F.broadcast(total)).groupBy(
-        F.when(F.col("weight") * slots >= F.col("total"), F.col("source")).alias("lane")).agg(F.sum("weight").alias("weight"))
-    return whole_slots(lanes, slots)
+    total = F.broadcast(targets.agg(F.sum("weight").alias("total")))
+    lanes = targets.join(total).groupBy(
+        F.when(F.col("weight") * LANES >= F.col("total"), F.col("source")).alias("lane"), "total").agg(
+        F.sum("weight").alias("weight"))
+    every = Window.partitionBy(F.lit(0))
+    rest = F.sum(F.when(F.col("lane").isNull(), F.col("weight"))).over(every)
+    lightest = F.min(F.when(F.col("lane").isNotNull(), F.struct("weight", "lane"))).over(every)["lane"]
+    joins = F.coalesce((rest * LANES < F.col("total")) & (F.col("lane") == lightest), F.lit(False))
+    lanes = lanes.withColumn("lane", F.when(~joins, F.col("lane"))).groupBy("lane").agg(F.sum("weight").alias("weight"))
+    # Rounding the running sum, not the single weights, makes the shares add up.
+    upto = F.sum("weight").over(every.orderBy("lane").rowsBetween(Window.unboundedPreceding, 0)) / F.sum("weight").over(every)
+    ends = lanes.select("lane", F.round(upto * UNIT).cast("long").alias("end"))
+    return ends.select("lane", (F.col("end") - F.lag("end", 1, 0).over(every.orderBy("end"))).alias("share"))
 
 
-def whole_slots(weights: DataFrame, slots: int = SLOTS) -> DataFrame:
-    """Round (lane, weight) to (lane, share): at least one slot each, ``slots`` in all, by largest remainder.
+def _release(block: str, share: str) -> str:
+    return f"(({block}) * total div {share})"
 
-    At most one lane may have less than 1/``slots`` of the weight.
-    """
-    every = Window.partitionBy(F.lit(0))
-    parts = weights.select("lane", (F.col("weight") / F.sum("weight").over(every) * slots).alias("exact")).withColumn(
-        "whole", F.greatest(F.lit(1), F.floor(F.col("exact") + 1e-9)))
-    left = slots - F.sum("whole").over(every)
-    rank = F.row_number().over(every.orderBy(F.desc(F.col("exact") - F.col("whole")), "lane"))
-    return parts.select("lane", (F.col("whole") + (rank <= left).cast("int")).cast("int").alias("share"))
 
+def _deadline(block: str, share: str) -> str:
+    return f"((({block} + 1) * total + {share} - 1) div {share})"
 
-def schedule(shares: DataFrame, slots: int = SLOTS) -> DataFrame:
-    """(lane, turn, release, deadline, slot) of every block in one period of ``slots`` slots.
 
-    One fold over the slots: its state is the number of blocks each lane has had, and
-    each slot goes to the released block with the earliest deadline.
+def _dealt(had: str, start: str, limit: str) -> str:
+    """SQL: deal ``PERIOD`` slots from slot ``start`` on; returns (had, order).
+
+    ``had`` counts the blocks that each lane has had, and ``limit`` those that it may have
+    had at the end, which are then all due by the end. ``order`` lists lane and block of every slot.
+    """
+    return f"""aggregate(sequence(0, {PERIOD - 1}),
+        struct({had} AS had, cast(array() AS array<struct<i: int, block: bigint>>) AS order),
+        (state, k) -> transform(array(array_min(filter(
+                transform(lanes, (x, i) -> struct(
+                    if(state.had[i] < {limit}[i] AND {_release("state.had[i]", "x.share")} <= {start} + k,
+                       {_deadline("state.had[i]", "x.share")}, NULL) AS deadline, i AS i)),
+                c -> c.deadline IS NOT NULL)).i),
+            pick -> struct(transform(state.had, (n, i) -> n + int(i = pick)) AS had,
+                           concat(state.order, array(struct(pick AS i, state.had[pick] AS block))) AS order))[0])"""
+
+
+def schedule(periods: DataFrame, shares: DataFrame) -> DataFrame:
+    """(lane, block, slot) of all slots in ``periods`` (period), for lanes (lane, share) of any whole shares.
+
+    The blocks had at a period's start must follow from its number alone, so that
+    neighbouring periods agree. One period earlier, each lane is given the blocks due by then,
+    and the slots left over go to the next deadlines. From there no deadline can be missed, and dealing
+    one period leads to a state that the blocks' release times allow as well. Every lane
+    gets a block in each period, so it never has had more at the start than at the end.
     """
-    lanes = F.sort_array(F.collect_list(F.struct(F.coalesce("lane", F.lit("")).alias("name"), "lane", "share")))
-    folded = shares.agg(lanes.alias("lanes")).select("lanes", F.expr(f"""
-        aggregate(sequence(0, {slots - 1}),
-            struct(transform(lanes, x -> 0) AS had, cast(array() AS array<int>) AS order),
-            (state, slot) -> transform(array(array_min(filter(
-                    transform(lanes, (x, i) -> struct(
-                        cast(ceil((state.had[i] + 1) * {slots}D / x.share) AS int) AS deadline, i AS i)),
-                    c -> floor(state.had[c.i] * {slots}D / lanes[c.i].share) <= slot)).i),
-                pick -> struct(transform(state.had, (n, i) -> n + int(i = pick)) AS had,
-                               concat(state.order, array(pick)) AS order))[0],
-            state -> state.order)""").alias("order"))
-    turns = folded.select("lanes", F.posexplode("order").alias("slot", "i")).select(
-        F.expr("lanes[i].lane").alias("lane"), F.expr("lanes[i].share").alias("share"), "slot")
-    turn = F.row_number().over(Window.partitionBy("lane").orderBy("slot")) - 1
-    return turns.withColumn("turn", turn).select(
-        "lane", "share", "turn", F.floor(F.col("turn") * slots / F.col("share")).alias("release"),
-        F.ceil((F.col("turn") + 1) * slots / F.col("share")).alias("deadline"), "slot")
+    lanes = shares.agg(
+        F.sort_array(F.collect_list(F.struct(F.coalesce("lane", F.lit("")).alias("name"), "lane",
+                                             F.col("share").cast("long").alias("share")))).alias("lanes"),
+        F.sum("share").cast("long").alias("total"))
+    # Row sizes say nothing of the work per period, so the number of tasks is set here.
+    tasks = int(periods.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ends = periods.repartition(tasks, "period").join(F.broadcast(lanes)).withColumn(
+        "boundary", F.explode(F.array(F.col("period"), F.col("period") + 1)))
+    ends = ends.withColumn("before", F.greatest(F.col("boundary") - 1, F.lit(0)) * PERIOD)
+    ends = ends.withColumn("due", F.expr("transform(lanes, x -> x.share * before div total)"))
+    ends = ends.withColumn("next", F.expr(f"""transform(slice(array_sort(filter(
+        transform(lanes, (x, i) -> struct({_deadline("due[i]", "x.share")} AS deadline, i AS i)),
+        c -> lanes[c.i].share * before % total > 0)), 1, int(before - aggregate(due, 0L, (a, n) -> a + n))), c -> c.i)"""))
+    ends = ends.withColumn("had", F.expr("transform(due, (n, i) -> n + int(array_contains(next, i)))"))
+    free = f"array_repeat({(1 << 63) - 1}L, size(lanes))"
+    ends = ends.withColumn("had", F.when(F.col("boundary") == 0, F.col("had")).otherwise(
+        F.expr(_dealt("had", "before", free))["had"]))
+    both = ends.groupBy("period").agg(F.min_by("had", "boundary").alias("start"), F.max_by("had", "boundary").alias("end"))
+    dealt = both.repartition(tasks, "period").join(F.broadcast(lanes)).select(
+        "period", "lanes", F.expr(_dealt("start", f"period * {PERIOD}", "end"))["order"].alias("order"))
+    return dealt.select("period", "lanes", F.posexplode("order").alias("k", "at")).select(
+        F.expr("lanes[at.i].lane").alias("lane"), "at.block", (F.col("period") * PERIOD + F.col("k")).alias("slot"))
 
 
 def class_paths(classes: DataFrame) -> DataFrame:
@@ -121,62 +157,60 @@ def lane_members(targets: DataFrame, shares: DataFrame) -> DataFrame:
         shared.join(F.broadcast(classes), "class").select("source", "lane", "member", "members", "path"), True)
 
 
-def placed(rows: DataFrame, members: DataFrame, shares: DataFrame, block_rows: int = BLOCK_ROWS,
-           slots: int = SLOTS) -> DataFrame:
+def placed(rows: DataFrame, members: DataFrame, shares: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Add lane, block, release, deadline, slot and position to rows with a ``source``.
 
-    ``members`` are the sources' places in the lanes. The shares and the schedule have at
-    most ``slots`` rows and are broadcast.
+    ``members`` are the sources' places in the lanes. There are at most ``LANES`` shares, which
+    are broadcast. The schedule covers the periods in which a row may stand, and is joined by block.
     """
     def in_lane(turn: str) -> Column:
         return F.expr(f"aggregate(path, {turn}, (at, s) -> ((2 * at + 1) * {PARTS} - s.is_left) div (2 * s.part))")
 
-    def slot_of(rank: str) -> Column:
-        block = F.floor(F.col(rank) / block_rows)
-        return F.floor(block / F.col("share")) * slots + F.get("places", (block % F.col("share")).cast("int"))
-
-    sources = members.withColumnRenamed("source", "_source")
-    ranked = numbered(rows, "source", "nth").join(sources, F.col("source").eqNullSafe(F.col("_source")))
-    ranked = ranked.withColumn("rank", F.coalesce(in_lane("nth * members + member"), "nth")).withColumn(
-        "block", F.floor(F.col("rank") / block_rows))
+    lanes = F.broadcast(shares.select(
+        F.col("lane").alias("own"), "share", F.sum("share").over(Window.partitionBy(F.lit(0))).alias("total")))
+    ranked = numbered(rows, "source", "nth").join(
+        members.withColumnRenamed("source", "_source"), F.col("source").eqNullSafe(F.col("_source"))).join(
+        lanes, F.col("lane").eqNullSafe(F.col("own")))
+    ranked = ranked.withColumn("rank", F.coalesce(in_lane("nth * members + member"), "nth"))
     # In the shared lane a document may take any turn of its round, in which every source of its class has one.
-    ranked = ranked.withColumn("first", in_lane("nth * members")).withColumn("last", in_lane("(nth + 1) * members - 1"))
-    turns = F.broadcast(schedule(shares, slots).select(
-        F.col("lane").alias("own"), "share", "turn", "release", "deadline", "slot",
-        F.sort_array(F.collect_list("slot").over(Window.partitionBy("lane"))).alias("places")))
-    # The n-th block of a lane takes turn n modulo the lane's share, a period later for each full share.
-    turned = ranked.join(turns, F.col("lane").eqNullSafe(F.col("own")) & (F.col("block") % F.col("share") == F.col("turn")))
-    period = F.floor(F.col("block") / F.col("share")) * slots
-    return turned.select(
-        *rows.columns, "lane", "block", F.coalesce(slot_of("first"), period + F.col("release")).alias("release"),
-        F.coalesce(slot_of("last") + 1, period + F.col("deadline")).alias("deadline"), (period + F.col("slot")).alias("slot"),
-        ((period + F.col("slot")) * block_rows + F.col("rank") % block_rows).alias("position"))
-
-
-def mixed(rows: DataFrame, docs: DataFrame, weights: DataFrame | None) -> DataFrame:
-    """Place ``rows``, which hold the sources of ``docs``."""
-    targets = materialize(tempered_weights(docs), "targets")
-    shares = materialize(lane_shares(targets) if weights is None else weights, "weights")
-    return placed(rows, materialize(lane_members(targets, shares), "members"), shares)
-
-
-def mixed_documents(docs: DataFrame, weights: DataFrame | None = None) -> DataFrame:
-    """One row per document: doc_id, source, lane, block, release, deadline, slot and position.
+    ranked = ranked.withColumn("first", F.coalesce(in_lane("nth * members"), "rank")).withColumn(
+        "last", F.coalesce(in_lane("(nth + 1) * members - 1"), "rank"))
+    ranked = materialize(ranked.select(
+        *rows.columns, "lane", "share", "total", F.expr(f"rank div {block_rows}").alias("block"),
+        (F.col("rank") % block_rows).alias("place"), F.expr(_release(f"first div {block_rows}", "share")).alias("release"),
+        F.expr(_deadline(f"last div {block_rows}", "share")).alias("deadline")), "ranks")
+    periods = ranked.select(F.explode(F.array(
+        F.expr(f"{_release('block', 'share')} div {PERIOD}"),
+        F.expr(f"({_deadline('block', 'share')} - 1) div {PERIOD}"))).alias("period")).distinct()
+    slots = schedule(periods, shares).select(F.col("lane").alias("own"), F.col("block").alias("nth_block"), "slot")
+    return ranked.join(slots, F.col("lane").eqNullSafe(F.col("own")) & (F.col("block") == F.col("nth_block"))).select(
+        *rows.columns, "lane", "block", "release", "deadline", "slot",
+        (F.col("slot") * block_rows + F.col("place")).alias("position"))
+
+
+def mixed_documents(docs: DataFrame, weights: DataFrame | None = None, key: str = "doc_id") -> DataFrame:
+    """One row per document: its key, source, lane, block, release, deadline, slot and position.
 
     Reading the documents by ``position`` gives the mix. ``weights`` (lane, share) are
-    whole slots per period that add up to ``SLOTS``; by default they are the tempered
-    natural weights. Every document is placed once: positions stay unique, a source
+    whole numbers in proportion to the target weights, each at least 1/``PERIOD`` of their sum; by default
+    they are the tempered natural weights. Every document is placed once: positions stay unique, a source
     that runs out leaves its later places empty, and the others keep their proportions.
     Rows without a source, and sources without a lane, belong to the null lane, where
     each source keeps its own tempered weight; release and deadline are those of the
-    document there, and of its block elsewhere.
+    document there, and of its block elsewhere. Texts play no part; repeated rows each get a
+    place, and an empty table gives no rows.
     """
-    return mixed(docs.select("doc_id", "source"), docs, weights)
+    targets = materialize(tempered_weights(docs), "targets")
+    shares = materialize(lane_shares(targets) if weights is None else weights, "weights")
+    return placed(docs.select(key, "source"), materialize(lane_members(targets, shares), "members"), shares)
 
 
 def in_mixed_order(docs: DataFrame, weights: DataFrame | None = None) -> DataFrame:
-    """Whole rows, sorted by their position in the mix."""
-    return unpacked(mixed(carrying(docs, source="source"), docs, weights).orderBy("position"))
+    """Whole rows, sorted by their position in the mix, which :func:`mixed_documents` describes."""
+    # Places are worked out without the texts.
+    stored = materialize(carrying(docs, source="source").withColumn("_doc", F.monotonically_increasing_id()), "documents")
+    places = mixed_documents(stored, weights, "_doc").select("_doc", "position")
+    return unpacked(stored.join(places, "_doc").orderBy("position"))
 
 
 def source_mix(spark: SparkSession, root: str) -> DataFrame:

@@ -16,7 +16,7 @@ import heapq
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brewstat.llm.tables import carrying, numbered, read, unpacked
+from brewstat.llm.tables import carrying, numbered, read, stored_position, unpacked
 from brewstat.session import materialize
 
 SHARDS = 16
@@ -103,11 +103,16 @@ def sharded_documents(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
 
 
 def assign_shards(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
-    """Whole rows with their ``shard``; a column of that name is replaced."""
-    rows = carrying(docs, text="text").select("_row", text_size("text").alias("size"),
-                                              F.xxhash64("text").alias("text_hash"))
-    table = shard_table(group_sizes(rows.drop("_row")), shards)
-    return unpacked(with_shard(rows, table), shard=F.col("shard"))
+    """Whole rows with their ``shard`` and ``position``; columns of these names are replaced.
+
+    Reading a shard by ``position`` gives its rows in the order of ``docs`` (:func:`stored_position`).
+    Equal texts, and all null texts, share a shard; repeated rows stay, and an empty table gives no rows.
+    """
+    rows = carrying(docs.withColumn("_position", stored_position(docs)), text="text", _position="_position").select(
+        F.col("_row").dropFields("_position").alias("_row"), "_position", text_size("text").alias("size"),
+        F.xxhash64("text").alias("text_hash"))
+    table = shard_table(group_sizes(rows.select("size", "text_hash")), shards)
+    return unpacked(with_shard(rows, table), shard=F.col("shard"), position=F.col("_position"))
 
 
 def document_shards(spark: SparkSession, root: str) -> DataFrame:

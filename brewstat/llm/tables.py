@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -29,6 +30,22 @@ def unpacked(rows: DataFrame, **added: Column) -> DataFrame:
                        *[column.alias(name) for name, column in added.items()])
 
 
+def stored_position(rows: DataFrame) -> Column:
+    """A number that sorts ``rows`` in the order in which Spark wrote them.
+
+    Spark packs the files it reads by size, so row order alone is lost on a large table. File names hold
+    the number of the task that wrote them and of its file. Rows that were not read from files keep the order they have.
+    """
+    try:
+        rows.select("_metadata.row_index")
+    except AnalysisException:
+        return F.monotonically_increasing_id()
+    task, part = (F.regexp_extract("_metadata.file_name", pattern, 1).try_cast("long")
+                  for pattern in (r"^part-(\d+)", r"-c(\d+)\."))
+    file = F.coalesce(task, F.lit(0)) * 1000 + F.coalesce(part, F.lit(0))
+    return F.shiftleft(file, 34) + F.col("_metadata.row_index")
+
+
 def numbered(rows: DataFrame, key: str, out: str) -> DataFrame:
     """Store ``rows`` and number those of equal ``key`` from 0 without gaps, as column ``out``.
 

@@ -18,7 +18,7 @@ def test_each_stage_removes_what_it_should(spark, tmp_path):
     spark.createDataFrame([(0, 1, 0)], "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
     spark.createDataFrame([(1, passage)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
     out = corpus_pipeline.run(spark, str(tmp_path))
-    assert out.columns == [*docs.columns, "shard"]
+    assert out.columns == [*docs.columns, "shard", "position"]
     assert sorted((r.doc_id, r.text) for r in out.collect()) == list(enumerate(clean))
 
 

@@ -9,6 +9,7 @@ import re
 import zlib
 
 import numpy as np
+import pytest
 import xxhash
 from pyspark.sql import functions as F
 
@@ -132,20 +133,47 @@ def test_page_text_keeps_what_stands_beside_the_main_block():
     assert articles.count("one") == 60 and articles.count("two") == 40
 
 
-def test_mix_stays_within_one_block_of_its_weights(spark):
-    shares = spark.createDataFrame([("a", 5), ("b", 2), (None, 1)], "lane string, share int")
-    order = mixing.schedule(shares, 8).orderBy("slot").collect()
-    assert [r.slot for r in order] == list(range(8)) and all(r.release <= r.slot < r.deadline for r in order)
-    for t in range(1, 9):
-        for lane, share in (("a", 5), ("b", 2), (None, 1)):
-            assert abs(sum(r.lane == lane for r in order[:t]) - t * share / 8) < 1
+@pytest.mark.parametrize("weights", [{"a": 5, "b": 2, None: 1}, {f"s{i:02}": 1 for i in range(20)},
+                                     {"a": 1000003, "b": 77777, "c": 77776, "d": 4001, None: 300007}])
+def test_mix_stays_within_one_block_of_its_weights(spark, weights):
+    shares = spark.createDataFrame(list(weights.items()), "lane string, share long")
+    periods = 31  # a million rows in blocks of 64
+    order = mixing.schedule(spark.range(periods).withColumnRenamed("id", "period"), shares).orderBy("slot").collect()
+    assert [r.slot for r in order] == list(range(periods * mixing.PERIOD))
+    had, total = dict.fromkeys(weights, 0), sum(weights.values())
+    for r in order:
+        assert r.block == had[r.lane]
+        had[r.lane] += 1
+        assert all(abs(had[lane] * total - (r.slot + 1) * w) < total for lane, w in weights.items())
+
+
+def test_a_later_period_is_dealt_alike_without_the_earlier_ones(spark):
+    shares = spark.createDataFrame([("a", 31), ("b", 17), ("c", 5)], "lane string, share long")
+    periods = spark.range(6).withColumnRenamed("id", "period")
+    late = [tuple(r) for r in mixing.schedule(periods.where("period = 5"), shares).orderBy("slot").collect()]
+    assert late == [tuple(r) for r in mixing.schedule(periods, shares).orderBy("slot").collect()][5 * mixing.PERIOD:]
+
+
+def test_every_document_has_its_place_in_the_mix(spark):
     docs = documents(spark, ["x"] * 3000, ("a", "a", "a", "b", None))
     rows = mixing.mixed_documents(docs).collect()
     assert len({r.position for r in rows}) == 3000 and all(r.release <= r.slot < r.deadline for r in rows)
-    assert mixing.in_mixed_order(docs.withColumn("lane", F.lit(1))).columns == [*docs.columns, "lane"]
+    ordered = mixing.in_mixed_order(docs.withColumn("lane", F.lit(1)))
+    assert ordered.columns == [*docs.columns, "lane"]
+    assert [r.source for r in ordered.collect()] == [r.source for r in sorted(rows, key=lambda r: r.position)]
     assert mixing.mixed_documents(docs.limit(0)).count() == 0
 
 
+def test_shards_keep_the_order_of_their_input(spark, tmp_path):
+    docs = documents(spark, [f"text {i}" for i in range(400)]).repartition(7).orderBy(F.crc32("text"))
+    docs.write.option("maxRecordsPerFile", 30).parquet(f"{tmp_path}/docs")
+    stored = spark.read.parquet(f"{tmp_path}/docs")
+    rows = sharding.assign_shards(stored).collect()
+    ordered = [r.text for r in sorted(rows, key=lambda r: r.position)]
+    assert ordered == sorted(ordered, key=lambda t: zlib.crc32(t.encode())) and len(ordered) == 400
+    assert len({r.position for r in sharding.assign_shards(docs).collect()}) == 400  # rows that no file holds
+
+
 def test_mix_gives_each_of_many_small_sources_its_weight(spark):
     sizes = {f"small{i}": 4 for i in range(300)} | {f"medium{i}": 9 for i in range(40)} | {"large": 3600}
     docs = documents(spark, ["x"] * sum(sizes.values())).drop("source").join(
