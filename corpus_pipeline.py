@@ -35,7 +35,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Deal the documents into shards of near-equal bytes (column ``shard``)."""
+    """Deal the documents into shards of near-equal bytes (column ``shard``); ``position`` keeps the mix."""
     return sharding.assign_shards(docs)
 
 
