@@ -14,7 +14,7 @@ import inspect
 from brewstat import plans
 
 MODULES = (plans.marts, plans.quality, plans.timeseries, plans.demand, plans.retention, plans.rfm,
-           plans.attribution, plans.economics, plans.approx, plans.reporting, plans.campaigns)
+           plans.attribution, plans.economics, plans.approx, plans.reporting, plans.campaigns, plans.panel_refresh)
 
 
 def available() -> dict[str, object]:

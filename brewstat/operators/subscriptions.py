@@ -130,15 +130,20 @@ def charges_with_plan(timeline: DataFrame) -> DataFrame:
     ).drop("_kind")
 
 
-def plan_price_list(charges: DataFrame) -> DataFrame:
-    """Median collected charge per (tier, plan); month-0 charges of discounted subscriptions skipped."""
+def price_counts(charges: DataFrame) -> DataFrame:
+    """How often each amount was collected per (tier, plan); month-0 charges of discounted subscriptions skipped."""
     usable = charges.where(
         F.col("is_collected") & F.col("_in_life")
         & ~((F.col("months_since_start") == 0) & F.coalesce(F.col("had_welcome_discount"), F.lit(False)))
     )
-    med = F.median("amount_eur")
-    return usable.groupBy("tier", F.col("plan_at_month").alias("plan")).agg(
-        F.count(F.lit(1)).alias("payments_observed"), med.alias("_median")
+    return usable.groupBy("tier", F.col("plan_at_month").alias("plan"), "amount_eur").agg(
+        F.count(F.lit(1)).alias("charges"))
+
+
+def median_prices(counts: DataFrame) -> DataFrame:
+    """Median collected charge per (tier, plan) from :func:`price_counts`."""
+    return counts.groupBy("tier", "plan").agg(
+        F.sum("charges").alias("payments_observed"), F.percentile("amount_eur", 0.5, F.col("charges")).alias("_median")
     ).select(
         "tier", "plan", plan_months(F.col("plan")).alias("plan_months"), "payments_observed",
         F.round("_median", 2).alias("cycle_price_eur"),
@@ -146,6 +151,11 @@ def plan_price_list(charges: DataFrame) -> DataFrame:
     )
 
 
+def plan_price_list(charges: DataFrame) -> DataFrame:
+    """Price of each tier and plan: the median of its collected charges."""
+    return median_prices(price_counts(charges))
+
+
 def amortize_revenue(charges: DataFrame) -> DataFrame:
     """Spread each collected charge evenly over the months its plan covers, from its month on."""
     n = F.coalesce(plan_months(F.col("plan_at_month")), F.lit(1))
@@ -166,6 +176,25 @@ PANEL_COLUMNS = (
 )
 
 
+def _with_prices(months: DataFrame, prices: DataFrame) -> DataFrame:
+    """Add each month's contracted and paused recurring revenue."""
+    # The price list has a row per tier and plan: broadcast, so that the panel is not dealt out by so few keys.
+    priced = months.join(
+        F.broadcast(prices.select("tier", F.col("plan").alias("plan_at_month"), "monthly_price_eur")),
+        ["tier", "plan_at_month"], "left",
+    )
+    price = F.coalesce(F.col("monthly_price_eur"), F.lit(0.0))
+    return priced.withColumns({
+        "contracted_mrr_eur": F.round(F.when(F.col("is_active_net_of_pauses"), price).otherwise(0.0), 2),
+        "paused_mrr_eur": F.round(F.when(F.col("is_paused"), price).otherwise(0.0), 2),
+    }).drop("monthly_price_eur")
+
+
+def repriced(panel: DataFrame, prices: DataFrame) -> DataFrame:
+    """Panel rows with their recurring revenue at other ``prices``."""
+    return _with_prices(panel, prices).select(*panel.columns)
+
+
 def subscriptions_monthly(state: DataFrame, prices: DataFrame, payments: DataFrame, revenue: DataFrame,
                           shipments: DataFrame) -> DataFrame:
     """The monthly panel: state + MRR + cash + recognised revenue + shipments per subscription-month.
@@ -197,18 +226,10 @@ def subscriptions_monthly(state: DataFrame, prices: DataFrame, payments: DataFra
             F.sum("_late").alias("_late"),
         )
     )
-    price = F.coalesce(F.col("monthly_price_eur"), zero.cast("double"))
-    # The price list has a row per tier and plan: broadcast, so that the panel is not dealt out by so few keys.
-    priced = state.join(
-        F.broadcast(prices.select("tier", F.col("plan").alias("plan_at_month"), "monthly_price_eur")),
-        ["tier", "plan_at_month"], "left",
-    )
-    return priced.join(measures, ["subscription_id", "month_start"], "left").select(
+    return _with_prices(state, prices).join(measures, ["subscription_id", "month_start"], "left").select(
         "*",
         (F.col("is_churn_month") & ~F.coalesce(F.col("is_involuntary_churn"), F.lit(False))).alias(
             "is_voluntary_churn_month"),
-        F.round(F.when(F.col("is_active_net_of_pauses"), price).otherwise(0.0), 2).alias("contracted_mrr_eur"),
-        F.round(F.when(F.col("is_paused"), price).otherwise(0.0), 2).alias("paused_mrr_eur"),
         F.round(F.coalesce(F.col("_collected"), zero), 2).alias("collected_eur"),
         F.round(F.coalesce(F.col("_failed"), zero), 2).alias("failed_amount_eur"),
         F.coalesce(F.col("_n_collected"), zero).cast("bigint").alias("payments_collected"),
@@ -219,7 +240,7 @@ def subscriptions_monthly(state: DataFrame, prices: DataFrame, payments: DataFra
         F.round(F.coalesce(F.col("_ship_value"), zero), 2).alias("shipment_value_eur"),
         F.coalesce(F.col("_late"), zero).cast("bigint").alias("shipments_late"),
     ).drop("_collected", "_failed", "_n_collected", "_n_failed", "_revenue", "_shipments", "_capsules",
-           "_ship_value", "_late", "monthly_price_eur")
+           "_ship_value", "_late")
 
 
 def first_years(panel: DataFrame, subscriptions: DataFrame, age: int) -> DataFrame:

@@ -1,8 +1,8 @@
 """Queries: each function takes (spark, root) and returns a DataFrame."""
 
 from brewstat.plans import (
-    approx, attribution, campaigns, demand, economics, marts, quality, reporting, retention, rfm, timeseries,
+    approx, attribution, campaigns, demand, economics, marts, panel_refresh, quality, reporting, retention, rfm, timeseries,
 )
 
-__all__ = ["approx", "attribution", "campaigns", "demand", "economics", "marts", "quality", "reporting", "retention", "rfm",
-           "timeseries"]
+__all__ = ["approx", "attribution", "campaigns", "demand", "economics", "marts", "panel_refresh", "quality", "reporting", "retention",
+           "rfm", "timeseries"]

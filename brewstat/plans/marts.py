@@ -160,31 +160,6 @@ def order_grain_check(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-INCREMENTAL_COLUMNS = ("subscription_id", "month_start", "customer_key", "is_active_eom", "is_paused",
-                       "contracted_mrr_eur", "collected_eur", "recognized_revenue_eur")
-
-
-def refresh_panel(spark: SparkSession, root: str, path: str, from_month: str) -> DataFrame:
-    """Merge the panel's months from ``from_month`` on, recomputed from all source rows, into the stored mart.
-
-    The sources are read anew, so rows that arrived since an earlier query are seen.
-    """
-    from brewstat.sources.marts import merge_months
-
-    panel = Workspace(spark, root).panel.select(*INCREMENTAL_COLUMNS)
-    return merge_months(panel, path, "month_start", from_month).select(*INCREMENTAL_COLUMNS)
-
-
-def incremental_panel_upsert(spark: SparkSession, root: str) -> DataFrame:
-    """Build the stored panel by merging into an empty mart, then refresh its last three months in place."""
-
-    path = scratch_dir(spark, "panel")
-    first, last = Workspace.of(spark, root).horizon.select(
-        F.lit("1900-01-01").alias("first"), F.add_months("horizon_month", -2).cast("string").alias("last")).first()
-    refresh_panel(spark, root, path, first)
-    return refresh_panel(spark, root, path, last)
-
-
 # DuckDB statement of the order-grain check, used to test the Spark job.
 ORDER_GRAIN_CHECK_SQL = """
 WITH l AS (SELECT order_id, product_sku, sum(quantity * unit_price) AS amount
