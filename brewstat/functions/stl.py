@@ -12,12 +12,21 @@ import math
 
 import numpy as np
 
+# Neighbours weighed at once; bounds the memory of a fit.
+BLOCK_CELLS = 1 << 20
+
 
 def _next_odd(x: float) -> int:
     n = int(math.ceil(x))
     return n if n % 2 == 1 else n + 1
 
 
+def _robust(near: np.ndarray, trust: np.ndarray) -> np.ndarray:
+    """Neighbour weights times robustness weights; where no neighbour is trusted, nearness alone counts."""
+    w = near * trust
+    return np.where(w.sum(axis=-1, keepdims=True) > 0, w, near)
+
+
 def _loess(y: np.ndarray, x: np.ndarray, at: np.ndarray, span: int, degree: int,
            weights: np.ndarray | None = None) -> np.ndarray:
     """Local polynomial (degree 0 or 1) fit of y(x) at ``at``, tricube neighbour weights.
@@ -39,7 +48,7 @@ def _loess(y: np.ndarray, x: np.ndarray, at: np.ndarray, span: int, degree: int,
         h = h + (span - n) / 2.0 * step
     h = np.maximum(h, 1e-12)
     u = np.clip(dist / h[:, None], 0, 1)
-    w = (1 - u ** 3) ** 3 * w_rob[idx]
+    w = _robust((1 - u ** 3) ** 3, w_rob[idx])
     sw = w.sum(axis=1)
     ys = y[idx]
     with np.errstate(invalid="ignore", divide="ignore"):
@@ -54,6 +63,20 @@ def _loess(y: np.ndarray, x: np.ndarray, at: np.ndarray, span: int, degree: int,
         return ym + slope * (at - xm)
 
 
+def _smooth(y: np.ndarray, span: int, weights: np.ndarray | None = None) -> np.ndarray:
+    """Local linear fit at every point of an evenly spaced series.
+
+    A wide span gives a smooth curve, so it is fitted at about a hundred points per span and
+    interpolated between them. Memory then grows with the length of the series, not with its product with the span.
+    """
+    pos = np.arange(len(y), dtype=float)
+    jump = max(1, span // 100)
+    at = pos if jump == 1 else np.unique(np.append(pos[::jump], pos[-1]))
+    size = max(1, BLOCK_CELLS // min(span, len(y)))
+    fit = np.concatenate([_loess(y, pos, at[i:i + size], span, 1, weights) for i in range(0, len(at), size)])
+    return fit if jump == 1 else np.interp(pos, at, fit)
+
+
 def _cycle_subseries(y: np.ndarray, weights: np.ndarray, period: int, span: int, degree: int) -> np.ndarray:
     """Smooth each cycle-subseries and extend it one point on either side (length n + 2 * period).
 
@@ -88,7 +111,7 @@ def _loess_rows(ys: np.ndarray, ws: np.ndarray, span: int, degree: int) -> np.nd
         h = h + (span - m) / 2.0
     h = np.maximum(h, 1e-12)
     tri = (1 - np.clip(dist / h[:, None], 0, 1) ** 3) ** 3
-    w = tri[None, :, :] * ws[:, idx]
+    w = _robust(tri[None, :, :], ws[:, idx])
     yv = ys[:, idx]
     sw = w.sum(axis=2)
     with np.errstate(invalid="ignore", divide="ignore"):
@@ -124,15 +147,14 @@ def stl(y: np.ndarray, period: int, seasonal: int = 7, robust: bool = True, seas
     t = np.zeros(n)
     s = np.zeros(n)
     rw = np.ones(n)
-    pos = np.arange(n, dtype=float)
     for _ in range(outer + 1):
         for _ in range(inner):
             detrended = y - t
             cycle = _cycle_subseries(detrended, rw, period, seasonal, seasonal_deg)
             low = _moving_average(_moving_average(_moving_average(cycle, period), period), 3)
-            low = _loess(low, pos, pos, low_pass, 1)
+            low = _smooth(low, low_pass)
             s = cycle[period: period + n] - low
-            t = _loess(y - s, pos, pos, trend, 1, rw)
+            t = _smooth(y - s, trend, rw)
         if outer == 0:
             break
         r = np.abs(y - s - t)

@@ -41,20 +41,25 @@ def asof_join(left: DataFrame, right: DataFrame, on: Sequence[str], left_ts: str
               right_cols: Sequence[str], tie: str | None = None) -> DataFrame:
     """Left join each left row to the latest right row with ``right_ts`` at or before ``left_ts``.
 
-    Both sides are unioned and one window per key carries the latest right row
-    forward (right rows sort before left rows at equal times; ``tie`` breaks ties
-    between right rows). No range join is formed, so the cost is a sort per key.
+    ``tie`` breaks ties between right rows of equal time. Both sides are lined up per key and day, where a
+    window carries the latest right row forward; a left row without one that day takes the last
+    right row of the key's earlier days. No range join is formed, and a hot key is spread over
+    the days of history. Null keys match each other; null times come before all others.
     """
     on, right_cols = list(on), list(right_cols)
-    payload = F.struct(*[F.col(c) for c in right_cols])
-    r = right.select(*on, F.col(right_ts).alias("_t"), F.lit(0).alias("_side"),
-                     F.col(tie).alias("_tie") if tie else F.lit(None).cast("string").alias("_tie"),
-                     payload.alias("_payload"))
     left_cols = [c for c in left.columns if c not in on]
-    l = left.select(*on, F.col(left_ts).alias("_t"), F.lit(1).alias("_side"), F.lit(None).cast("string").alias("_tie"),
-                    F.struct(*[F.col(c) for c in left_cols]).alias("_left"))
-    rows = r.unionByName(l, allowMissingColumns=True)
-    w = Window.partitionBy(*on).orderBy("_t", "_side", "_tie").rowsBetween(Window.unboundedPreceding, 0)
-    matched = rows.withColumn("_match", F.last("_payload", ignorenulls=True).over(w)).where(F.col("_side") == 1)
-    return matched.select(*on, *[F.col(f"_left.{c}").alias(c) for c in left_cols],
-                          *[F.col(f"_match.{c}").alias(c) for c in right_cols])
+    tie_col = F.col(tie) if tie else F.lit(None).cast("string")
+    r = right.select(F.struct(*on).alias("_key"), F.col(right_ts).alias("_t"), F.lit(0).alias("_side"), tie_col.alias("_tie"),
+                     F.struct(*right_cols).alias("_found"))
+    l = left.select(F.struct(*on).alias("_key"), F.col(left_ts).alias("_t"), F.lit(1).alias("_side"),
+                    F.struct(*left_cols).alias("_left"))
+    rows = r.unionByName(l, allowMissingColumns=True).withColumn("_day", F.struct(F.to_date("_t").alias("day")))
+    days = rows.groupBy("_key", "_day").agg(
+        F.max_by("_found", F.when(F.col("_side") == 0, F.struct("_t", "_tie"))).alias("_last"))
+    earlier = Window.partitionBy("_key").orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    carried = days.select("_key", "_day", F.last("_last", ignorenulls=True).over(earlier).alias("_carried"))
+    so_far = Window.partitionBy("_key", "_day").orderBy("_t", "_side", "_tie").rowsBetween(Window.unboundedPreceding, 0)
+    matched = rows.withColumn("_match", F.last("_found", ignorenulls=True).over(so_far)).where(F.col("_side") == 1).join(
+        carried, ["_key", "_day"]).withColumn("_match", F.coalesce("_match", "_carried"))
+    return matched.select(*[F.col("_key")[c].alias(c) for c in on], *[F.col("_left")[c].alias(c) for c in left_cols],
+                          *[F.col("_match")[c].alias(c) for c in right_cols])

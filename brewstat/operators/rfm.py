@@ -1,10 +1,9 @@
 """RFM (recency, frequency, monetary) scores and segments for identified shop buyers.
 
-Quantile scores need each value's average rank over *all* buyers. An
-unpartitioned window would put every buyer into one task, so ranks come from
-value counts instead: distinct values are cut into range buckets, a running sum
-inside each bucket plus the (tiny) table of bucket totals gives the count of
-smaller values. The three measures are ranked together in one pass.
+A quantile score needs each value's average rank over *all* buyers, yet scores only
+change at a few values. :func:`cut_values` finds those from counts per value range and
+looks at single values only in the ranges where a score changes. Buyers are then
+scored in place, without a shuffle on their values, which a third of them may share.
 """
 
 from __future__ import annotations
@@ -12,57 +11,56 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-def value_ranks(long: DataFrame, buckets: int = 64) -> DataFrame:
-    """Per (measure, value): rows with a smaller value (``less``), equal ones and the measure's total.
 
-    ``long`` has columns ``measure`` and ``value`` (double). Bucket bounds are
-    approximate quantiles of each measure's distinct values, computed in the plan.
+def cut_values(df: DataFrame, columns: list[str], q: int = 5, ranges: int = 256) -> DataFrame:
+    """One row, ``cuts``: for each column the values at which the quantile score rises.
+
+    The score of x exceeds k when q * (rows below x + (rows equal to x + 1) / 2) > k * rows. NULLs are not ranked.
     """
-    counts = long.groupBy("measure", "value").agg(F.count(F.lit(1)).alias("equal"))
-    probs = [i / buckets for i in range(1, buckets)]
-    bounds = counts.groupBy("measure").agg(F.percentile_approx("value", probs, 10000).alias("_bounds"))
-    bucket = F.size(F.filter("_bounds", lambda b: b < F.col("value")))
-    counts = counts.join(F.broadcast(bounds), "measure").withColumn("_b", bucket).drop("_bounds")
-    in_bucket = Window.partitionBy("measure", "_b").orderBy("value").rowsBetween(Window.unboundedPreceding, -1)
-    local = counts.withColumn("_before", F.coalesce(F.sum("equal").over(in_bucket), F.lit(0)))
-    totals = counts.groupBy("measure", "_b").agg(F.sum("equal").alias("_bt"))
-    # At most `buckets` rows per measure: running sums over bucket totals are tiny windows.
-    offsets = totals.select("measure", "_b", F.coalesce(F.sum("_bt").over(
-        Window.partitionBy("measure").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_off"),
-        F.sum("_bt").over(Window.partitionBy("measure")).alias("total"))
-    return local.join(F.broadcast(offsets), ["measure", "_b"]).select(
-        "measure", "value", (F.col("_off") + F.col("_before")).alias("less"), "equal", "total")
-
-
-def quantile_scores(df: DataFrame, key: str, scores: dict[str, tuple[str, bool]], q: int = 5) -> DataFrame:
-    """Tie-aware quantile scores 1..q of several columns in one pass.
+    pairs = [F.struct(F.lit(c).alias("measure"), F.col(c).cast("double").alias("value")) for c in columns]
+    values = df.select(F.inline(F.array(*pairs))).where(F.col("value").isNotNull())
+    # Approximate bounds may differ between two runs, so they are fetched once: `ranges` numbers per measure.
+    found = values.groupBy("measure").agg(
+        F.percentile_approx("value", [i / ranges for i in range(1, ranges)], 10000).alias("_bounds")).collect()
+    bounds = df.sparkSession.createDataFrame(found, "measure string, _bounds array<double>")
+    placed = values.join(F.broadcast(bounds), "measure").select(
+        "measure", "value", F.size(F.filter("_bounds", lambda b: b < F.col("value"))).alias("_range"))
+    # At most `ranges` rows per measure from here on, but for the values inside open ranges.
+    whole = Window.partitionBy("measure")
+    counts = placed.groupBy("measure", "_range").agg(F.count(F.lit(1)).alias("_n"), F.min("value").alias("_first")).select(
+        "*", F.sum("_n").over(whole).alias("_total"),
+        (F.sum("_n").over(whole.orderBy("_range")) - F.col("_n")).alias("_below")).select(
+        "*", F.explode(F.sequence(F.lit(1), F.lit(q - 1))).alias("k"))
+    above = counts.where(q * F.col("_below") >= F.col("k") * F.col("_total")).select(
+        "measure", "k", F.col("_first").alias("value"))
+    opened = counts.where((q * F.col("_below") < F.col("k") * F.col("_total"))
+                          & (q * (F.col("_below") + F.col("_n")) > F.col("k") * F.col("_total")))
+    searched = placed.join(F.broadcast(opened.select("measure", "_range").distinct()), ["measure", "_range"]).groupBy(
+        "measure", "_range", "value").agg(F.count(F.lit(1)).alias("_equal"))
+    upto = F.sum("_equal").over(Window.partitionBy("measure", "_range").orderBy("value"))
+    inside = searched.withColumn("_upto", upto).join(F.broadcast(opened), ["measure", "_range"]).where(
+        q * (2 * (F.col("_below") + F.col("_upto")) - F.col("_equal") + 1) > 2 * F.col("k") * F.col("_total")).select(
+        "measure", "k", "value")
+    cuts = above.unionByName(inside).groupBy("measure", "k").agg(F.min("value").alias("value"))
+    return cuts.groupBy("measure").agg(F.collect_list("value").alias("_cuts")).agg(
+        F.map_from_entries(F.collect_list(F.struct("measure", "_cuts"))).alias("cuts"))
+
+
+def quantile_scores(df: DataFrame, scores: dict[str, tuple[str, bool]], q: int = 5) -> DataFrame:
+    """Add tie-aware quantile scores 1..q of several columns.
 
     ``scores`` maps output name -> (column, reverse). score = clip(ceil(q * average
     rank / n), 1, q) with average rank = rows below + (ties + 1) / 2; reverse gives
-    q + 1 - score. All measures share one value-count job and one pivot back to ``key``.
+    q + 1 - score. A NULL has no score.
     """
-    pairs = [F.struct(F.lit(out).alias("measure"), F.col(col).cast("double").alias("value"))
-             for out, (col, _) in scores.items()]
-    long = df.select(key, F.explode(F.array(*pairs)).alias("_m")).select(key, "_m.measure", "_m.value")
-    ranks = value_ranks(long)
-    avg_rank = F.col("less") + (F.col("equal") + 1) / 2.0
-    score = F.least(F.lit(q), F.greatest(F.lit(1), F.ceil(F.lit(q) * avg_rank / F.col("total"))))
-    for out, (_, reverse) in scores.items():
-        if reverse:
-            score = F.when(F.col("measure") == out, F.lit(q + 1) - score).otherwise(score)
-    scored = long.join(ranks, ["measure", "value"]).select(key, "measure", score.cast("int").alias("_s"))
-    wide = scored.groupBy(key).agg(*[F.max(F.when(F.col("measure") == out, F.col("_s"))).alias(out) for out in scores])
-    return df.join(wide, key, "left")
-
-
-def quantile_score(df: DataFrame, col: str, out: str, q: int = 5, reverse: bool = False,
-                   key: str | None = None) -> DataFrame:
-    """Tie-aware quantile score of one column (see :func:`quantile_scores`)."""
-    if key is None:
-        key = "_row"
-        df = df.withColumn(key, F.monotonically_increasing_id())
-        return quantile_scores(df, key, {out: (col, reverse)}, q).drop(key)
-    return quantile_scores(df, key, {out: (col, reverse)}, q)
+    def score(column: str, reverse: bool) -> F.Column:
+        value = F.col(column).cast("double")
+        reached = F.size(F.filter(F.coalesce(F.col("cuts")[column], F.array().cast("array<double>")), lambda cut: cut <= value))
+        return F.when(value.isNotNull(), (q - reached) if reverse else (reached + 1)).cast("int")
+
+    cuts = cut_values(df, sorted({column for column, _ in scores.values()}), q)
+    return df.crossJoin(F.broadcast(cuts)).select(
+        *df.columns, *[score(column, reverse).alias(out) for out, (column, reverse) in scores.items()])
 
 
 def rfm_base(shop_orders: DataFrame, lines: DataFrame, identity: DataFrame, as_of: DataFrame) -> DataFrame:
@@ -80,8 +78,8 @@ def rfm_base(shop_orders: DataFrame, lines: DataFrame, identity: DataFrame, as_o
 
 def rfm_scores(base: DataFrame) -> DataFrame:
     """Tie-aware 1-5 recency, frequency and monetary scores and the three-digit code."""
-    s = quantile_scores(base, "customer_key", {"r_score": ("recency_days", True), "f_score": ("frequency", False),
-                                               "m_score": ("monetary", False)})
+    s = quantile_scores(base, {"r_score": ("recency_days", True), "f_score": ("frequency", False),
+                               "m_score": ("monetary", False)})
     return s.select("customer_key", "recency_days", "frequency", "monetary", "r_score", "f_score", "m_score",
                     F.concat(F.col("r_score").cast("string"), F.col("f_score").cast("string"),
                              F.col("m_score").cast("string")).alias("rfm_code"))

@@ -77,7 +77,7 @@ def rolling_mean(series: DataFrame, by: Sequence[str], order_col: str, value_col
         "rolling_mean"))
 
 
-_DECOMP_SCHEMA = ["ds date", "value double", "trend double", "seasonal double", "resid double",
+_DECOMP_SCHEMA = ["value double", "trend double", "seasonal double", "resid double",
                   "adjusted double", "seasonal_by_period map<int,double>", "status string"]
 
 
@@ -88,7 +88,7 @@ def decompose(series: DataFrame, by: Sequence[str], periods: Sequence[int], robu
     the seasonal part per period.
     """
     by = list(by)
-    key_fields = [series.schema[k] for k in by]
+    key_fields = [series.schema[k] for k in (*by, "ds")]
     ddl = ", ".join([f"`{f.name}` {f.dataType.simpleString()}" for f in key_fields] + _DECOMP_SCHEMA)
     periods = list(periods)
 

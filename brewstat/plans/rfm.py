@@ -14,7 +14,8 @@ def scores(ws: Workspace) -> DataFrame:
     """RFM scores as of the history end (the latest date in the feeds), written once per workspace."""
     def build() -> DataFrame:
         as_of = ws.history_end.select(F.col("history_end").alias("as_of"))
-        return materialize(rfm.rfm_scores(rfm.rfm_base(ws.shop_orders, ws.lines, ws.identity, as_of)), "rfm")
+        base = materialize(rfm.rfm_base(ws.shop_orders, ws.lines, ws.identity, as_of), "rfm-base")
+        return materialize(rfm.rfm_scores(base), "rfm")
 
     return ws.memo("rfm_scores", build)
 

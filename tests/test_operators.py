@@ -156,7 +156,7 @@ def test_retention_curve_example(spark):
 
 def test_tie_aware_scores(spark):
     df = spark.createDataFrame([(i, v) for i, v in enumerate([1, 1, 1, 2, 3])], "k int, v int")
-    scored = {r.k: r.s for r in rfm.quantile_score(df, "v", "s").collect()}
+    scored = {r.k: r.s for r in rfm.quantile_scores(df, {"s": ("v", False)}).collect()}
     assert [scored[i] for i in range(5)] == [2, 2, 2, 4, 5]
 
 
