@@ -1,14 +1,13 @@
 """Personal data in texts: fixed patterns, and credentials found by weak supervision.
 
 Emails, IP addresses, card and phone numbers follow fixed patterns and checks.
-Credentials (tokens, keys, passwords) have no fixed form. A value assigned to the name
-of a secret, as in ``password = "..."``, is one whatever its length and characters.
-Every other long word of letters and digits is a candidate, and four labelers vote on it: a pattern of key-like
-characters, a gazetteer of credential names before it, the context of an assignment,
-and quotes around it. No votes are checked by hand: expectation-maximisation
-estimates from the votes alone how reliable each labeler is. The resulting
-probabilities train the final classifier of spans, a naive Bayes model on votes and
-shape.
+Credentials (tokens, keys, passwords) have no fixed form. Candidates are values assigned to the
+name of a secret, as in ``password = "..."``, and every other long word of letters and digits. Five
+labelers vote on each: a pattern of key-like characters, a gazetteer of credential names before it,
+an assignment to the name of a secret, the context of any assignment, and quotes around it. No
+votes are checked by hand: expectation-maximisation estimates from the votes alone how
+reliable each labeler is. The resulting probabilities train the final classifier of spans, a
+logistic regression on votes and shape, which decides on every candidate.
 
 Everything is DataFrame and SQL functions. Each text is read once; candidates stay
 with their document, and only counts per vote pattern and per feature are gathered.
@@ -18,6 +17,9 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.ml import Pipeline
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -60,7 +62,13 @@ LABELERS = {
     "gazetteer": rf"before RLIKE '(?i)(^|[^a-z])({CREDENTIAL_NAMES})[^A-Za-z]{{0,6}}$'",
     "assignment": r"before RLIKE '[A-Za-z_] ?(=|:|=>) ?[\"\']?$'",
     "quotes": r"before RLIKE '[\"\'`]$' AND after RLIKE '^[\"\'`]'",
+    "secret": "before RLIKE '" + IS_ASSIGNED.replace("'", "\\'") + "'",
 }
+# Each labeler's vote rates on true and on false credentials before any vote is seen. They count as
+# PRIOR_VOTES candidates. Labelers share causes of error, so no rate is taken to be beyond the limits.
+HIT_RATES, SLIP_RATES = (0.7, 0.7, 0.7, 0.7, 0.9), (0.2, 0.2, 0.2, 0.2, 0.1)
+PRIOR_VOTES = 10
+RATE_LIMITS = (0.05, 0.95)
 ROUNDS = 40
 
 
@@ -123,10 +131,7 @@ def scanned(docs: DataFrame) -> DataFrame:
         concat('length ', least(8, length(c.found) div 8)),
         concat('digits ', 10 * length(regexp_replace(c.found, '[^0-9]', '')) div length(c.found)),
         concat('capitals ', 10 * length(regexp_replace(c.found, '[^A-Z]', '')) div length(c.found))"""
-    is_assigned = IS_ASSIGNED.replace("'", "\\'")
-    candidates = F.expr(f"""transform(candidate, c -> struct(
-        c.start, c.end, array({votes}) AS votes, array({shapes}) AS shape,
-        c.before RLIKE '{is_assigned}' AS assigned, c.found RLIKE '^[A-Za-z0-9_]{{16,}}$' AS is_word))""")
+    candidates = F.expr(f"transform(candidate, c -> struct(c.start, c.end, array({votes}) AS votes, array({shapes}) AS shape))")
     return found.select("doc_id", *fixed, candidates.alias("candidates"))
 
 
@@ -135,23 +140,24 @@ def reliabilities(candidates: DataFrame) -> DataFrame:
 
     Expectation-maximisation over the counts of vote patterns, at most 2 to the number of
     labelers. Labelers are taken to err independently and to start better than chance.
-    Each rate starts from one vote either way, so no rate reaches 0 or 1.
     """
     patterns = candidates.groupBy("votes").agg(F.count(F.lit(1)).cast("double").alias("n")).agg(
         F.collect_list(F.struct("votes", "n")).alias("patterns"))
     every = ", ".join(str(i) for i in range(len(LABELERS)))
+    hits, slips = (f"array({', '.join(f'{rate}D' for rate in rates)})" for rates in (HIT_RATES, SLIP_RATES))
+    rate = "greatest({}D, least({}D, ({{}} + {} * {{}}[l]) / ({{}} + {})))".format(*RATE_LIMITS, PRIOR_VOTES, PRIOR_VOTES)
     total = "aggregate(transform(judged, p -> {}), 0D, (a, b) -> a + b)"
     true, false = total.format("p.n * p.r"), total.format("p.n * (1 - p.r)")
     true_votes, false_votes = total.format("p.n * p.r * p.votes[l]"), total.format("p.n * (1 - p.r) * p.votes[l]")
     return patterns.select(F.expr(f"""
         aggregate(sequence(1, {ROUNDS}),
-            struct(0.5D AS share, transform(array({every}), l -> 0.7D) AS hit, transform(array({every}), l -> 0.2D) AS slip),
+            struct(0.5D AS share, {hits} AS hit, {slips} AS slip),
             (s, round) -> transform(
                 array(transform(patterns, p -> struct(p.votes AS votes, p.n AS n, {posterior("s", "p.votes")} AS r))),
                 judged -> struct(
                     ({true} + 1) / ({true} + {false} + 2) AS share,
-                    transform(array({every}), l -> ({true_votes} + 1) / ({true} + 2)) AS hit,
-                    transform(array({every}), l -> ({false_votes} + 1) / ({false} + 2)) AS slip))[0])""").alias("rates"))
+                    transform(array({every}), l -> {rate.format(true_votes, hits, true)}) AS hit,
+                    transform(array({every}), l -> {rate.format(false_votes, slips, false)}) AS slip))[0])""").alias("rates"))
 
 
 def posterior(rates: str, votes: str) -> str:
@@ -165,21 +171,23 @@ def posterior(rates: str, votes: str) -> str:
 FEATURES = "concat(transform(votes, (v, l) -> concat('vote ', l, ' ', v)), shape)"
 
 
-def classifier(candidates: DataFrame) -> DataFrame:
-    """One row: the bias and the weight of every feature of a naive Bayes model.
+def classifier(candidates: DataFrame) -> tuple[dict[str, float], float]:
+    """The weight of every feature and the bias of a logistic regression; a positive sum means a credential.
 
-    It learns from the probabilities that the votes give. Features take a fixed number
-    of values, under a hundred, so the model is bounded.
+    It learns from the probabilities that the votes give: candidates that agree in all features
+    count as one true and one false example, weighted by number and probability. Features take
+    a fixed number of values, under a hundred, so examples and model are bounded.
     """
-    judged = candidates.join(F.broadcast(reliabilities(candidates))).withColumn("r", F.expr(posterior("rates", "votes")))
-    sums = judged.select("r", F.explode(F.expr(FEATURES)).alias("feature")).groupBy("feature").agg(
-        F.sum("r").alias("of_true"), F.sum(1 - F.col("r")).alias("of_false"))
-    totals = judged.agg(F.coalesce(F.sum("r"), F.lit(0.0)).alias("all_true"),
-                        F.coalesce(F.sum(1 - F.col("r")), F.lit(0.0)).alias("all_false"))
-    weight = F.expr("ln((of_true + 1) / (all_true + 2)) - ln((of_false + 1) / (all_false + 2))")
-    return sums.join(F.broadcast(totals)).agg(
-        F.map_from_entries(F.collect_list(F.struct("feature", weight))).alias("weights"),
-        F.first(F.expr("ln((all_true + 1) / (all_false + 1))")).alias("bias"))
+    groups = candidates.groupBy("votes", "shape").agg(F.count(F.lit(1)).alias("n"))
+    judged = groups.join(F.broadcast(reliabilities(candidates))).withColumn("r", F.expr(posterior("rates", "votes")))
+    examples = materialize(judged.select(F.expr(FEATURES).alias("found"), F.expr(
+        "inline(array(struct(1D AS label, n * r AS weight), struct(0D AS label, n * (1 - r) AS weight)))")), "examples")
+    if examples.isEmpty():
+        return {}, 0.0
+    words, model = Pipeline(stages=[
+        CountVectorizer(inputCol="found", outputCol="features", binary=True),
+        LogisticRegression(weightCol="weight", regParam=1e-4, maxIter=100, standardization=False)]).fit(examples).stages
+    return dict(zip(words.vocabulary, model.coefficients.toArray().tolist())), model.intercept
 
 
 def personal_spans(docs: DataFrame) -> DataFrame:
@@ -190,11 +198,13 @@ def personal_spans(docs: DataFrame) -> DataFrame:
     no spans; repeated rows are treated alike.
     """
     rows = materialize(scanned(docs.withColumn("text", F.coalesce("text", F.lit("")))), "spans")
-    model = classifier(rows.select(F.inline("candidates")).where("is_word"))
-    score = f"""bias + aggregate(transform({FEATURES.replace("votes", "c.votes").replace("shape", "c.shape")},
+    weights, bias = classifier(rows.select(F.inline("candidates")))
+    known = F.create_map(*[F.lit(x) for pair in weights.items() for x in pair]) if weights else F.expr(
+        "cast(map() AS map<string, double>)")
+    score = f"""{bias}D + aggregate(transform({FEATURES.replace("votes", "c.votes").replace("shape", "c.shape")},
         f -> coalesce(weights[f], 0D)), 0D, (a, b) -> a + b)"""
-    credentials = F.expr(f"transform(filter(candidates, c -> c.assigned OR {score} > 0), c -> struct(c.start, c.end))")
-    return rows.join(F.broadcast(model)).select("doc_id", *PATTERNS, credentials.alias("credential"))
+    credentials = F.expr(f"transform(filter(candidates, c -> {score} > 0), c -> struct(c.start, c.end))")
+    return rows.withColumn("weights", known).select("doc_id", *PATTERNS, credentials.alias("credential"))
 
 
 def joined_spans(kinds: list[str]) -> Column:

@@ -35,8 +35,7 @@ ALLOWED = """
     www.university.test/en/9021  history.museum.test/es/310  cooking.kitchen.test/fr/1877/  www.railway.test/de/5521
     blog.astronomy.test/en/777  science.journal.test/en/6120.html  www.orchestra.test/de/93  travel.islands.test/es/4410
     health.clinic.test/en/2209/  m.theatre.test/fr/15  www.parliament.test/en/8300  docs.software.test/en/guide
-    blog.photography.test/es/640  www.school.test/fr/7210  nature.park.test/de/3001/  www.thethere.test/en/5150
-    m.thatother.test/en/610  otherthing.test/en/7004.html  blog.within.test/de/1920  www.another.test/es/88  thanks.test/fr/402
+    blog.photography.test/es/640  www.school.test/fr/7210  nature.park.test/de/3001/
     sports.club.test/en/results  books.reading.test/en/12  m.painting.test/de/777.html  www.bakery.test/fr/2020  maps.test/es/9
 """
 GRAMS = (3, 4)

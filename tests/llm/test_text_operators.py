@@ -297,6 +297,36 @@ def test_values_assigned_to_credential_names_are_found(spark):
         assert [texts[r.doc_id][a:b] for a, b in r.credential] == [v for v in [cases[r.doc_id][1]] if v]
 
 
+def test_credentials_are_told_from_other_long_words(spark):
+    # Invented tokens and passwords among digests and identifiers that are no secrets.
+    rng = random.Random(8)
+    digest = lambda: hashlib.sha1(str(rng.random()).encode()).hexdigest()
+    secret = [lambda v: f'token = "{v}"', lambda v: f"export API_KEY={v}", lambda v: f"password: '{v}'", lambda v: f'"client_secret": "{v}"']
+    plain = [lambda v: f"see commit {v} for this", lambda v: f"open table_{v[:12]} and", lambda v: f"build = {v}", lambda v: f"({v})"]
+    texts, is_secret = [None], [False]
+    for i in range(400):
+        value = digest() if i % 3 else f"Pass{i}word!"
+        is_secret.append(i % 2 == 0)
+        texts.append("é " + rng.choice(secret if is_secret[-1] else plain)(value if is_secret[-1] else digest()) + " end")
+    found = {r.doc_id: len(r.credential) for r in personal_data.personal_spans(documents(spark, texts)).collect()}
+    caught = sum(found[i] for i, s in enumerate(is_secret) if s) / sum(is_secret)
+    wrong = sum(found[i] for i, s in enumerate(is_secret) if not s) / (len(texts) - sum(is_secret))
+    assert caught >= 0.95 and wrong <= 0.05, (caught, wrong)
+    assert personal_data.personal_spans(documents(spark, [])).count() == 0
+
+
+def test_url_classifier_on_hosts_it_has_not_seen(spark):
+    labelled = url_filter.labelled_urls(spark).withColumn("fold", F.abs(F.hash("host")) % 5).cache()
+    right = total = 0
+    for fold in range(5):
+        held = labelled.where(F.col("fold") == fold)
+        urls = held.select(F.monotonically_increasing_id().alias("page_id"), F.concat(F.lit("http://"), "host", "path").alias("url"), "label")
+        want = {r.page_id: "block" if r.label else "allow" for r in urls.collect()}
+        got = url_filter.judged_urls(urls, labelled.where(F.col("fold") != fold), rules=()).collect()
+        right, total = right + sum(r.verdict == want[r.page_id] for r in got), total + len(got)
+    assert total == labelled.count() and right >= 0.6 * total, (right, total)
+
+
 def test_url_rules_and_classifier(spark):
     urls = [None, "no scheme", "http://A.Example.NET/en/1?x", "https://example.net", "ftp://example.net/de/", "http://example.com/de/1",
             "http://x.org/fr/#a", "http://notexample.com/de", "http://online-casino.example.com/en/1", "http://www.garden.example.com/en/1"]
