@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 from pyspark.sql.utils import AnalysisException
 
 from brewstat.operators.staging import stage_payments, stage_touchpoints
@@ -24,9 +25,10 @@ TOUCH_COLUMNS = ("touchpoint_id", "customer_id", "channel", "campaign_id", "cost
                  "touchpoint_month", "influencer_code", "influencer_creator", "is_resolved_to_conversion")
 
 
-def _existing(spark: SparkSession, path: str, columns: list[str]) -> DataFrame | None:
+def _existing(spark: SparkSession, path: str, schema: StructType) -> DataFrame | None:
+    """Rows stored under ``path``; its files may all be missing yet, as a batch without rows writes none."""
     try:
-        return spark.read.parquet(path).select(*columns)
+        return spark.read.schema(schema).parquet(path)
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
@@ -35,7 +37,7 @@ def _existing(spark: SparkSession, path: str, columns: list[str]) -> DataFrame |
 
 def _new_rows(batch: DataFrame, target: str, key: str, month: str) -> DataFrame:
     """Rows of ``batch`` whose key is not yet stored in the target's partitions for the batch's months."""
-    stored = _existing(batch.sparkSession, target, [key, month])
+    stored = _existing(batch.sparkSession, target, batch.select(key, month).schema)
     if stored is None:
         return batch
     months = batch.select(month).distinct()
@@ -49,6 +51,10 @@ def _source(spark: SparkSession, table: str, landing: str, max_files: int, recur
     return reader.parquet(landing)
 
 
+def _staged_touches(touches: DataFrame) -> DataFrame:
+    return stage_touchpoints(touches).withColumnRenamed("cost_eur", "cost").select(*TOUCH_COLUMNS)
+
+
 def stream_touchpoints(spark: SparkSession, landing: str, target: str, checkpoint: str,
                        max_files_per_trigger: int = 1, available_now: bool = True,
                        recursive: bool = False) -> StreamingQuery:
@@ -56,8 +62,7 @@ def stream_touchpoints(spark: SparkSession, landing: str, target: str, checkpoin
     source = _source(spark, "marketing_touchpoints", landing, max_files_per_trigger, recursive)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        staged = stage_touchpoints(batch).withColumnRenamed("cost_eur", "cost").select(*TOUCH_COLUMNS)
-        _new_rows(staged, target, "touchpoint_id", "touchpoint_month").write.mode("append").partitionBy(
+        _new_rows(_staged_touches(batch), target, "touchpoint_id", "touchpoint_month").write.mode("append").partitionBy(
             "touchpoint_month").parquet(target)
 
     writer = source.writeStream.foreachBatch(upsert).option("checkpointLocation", checkpoint)
@@ -81,7 +86,7 @@ def stream_daily_cash(spark: SparkSession, landing: str, charges: str, daily: st
         fresh = _new_rows(staged, charges, "payment_id", "payment_month")
         fresh.write.mode("append").partitionBy("payment_month").parquet(charges)
         months = staged.select("payment_month").distinct()
-        touched = spark.read.parquet(charges).join(F.broadcast(months), "payment_month", "left_semi")
+        touched = spark.read.schema(staged.schema).parquet(charges).join(F.broadcast(months), "payment_month", "left_semi")
         daily_cash(touched).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
             "payment_month").parquet(daily)
 
@@ -102,9 +107,11 @@ def daily_cash(charges: DataFrame) -> DataFrame:
 
 
 def read_daily_cash(spark: SparkSession, daily: str) -> DataFrame:
-    return spark.read.parquet(daily).select("payment_date", "charges", "collected_charges", "collected_eur",
-                                            "failed_eur")
+    empty = daily_cash(stage_payments(spark.createDataFrame([], RAW_SCHEMAS["payments"])))
+    return spark.read.schema(empty.schema).parquet(daily).select(
+        "payment_date", "charges", "collected_charges", "collected_eur", "failed_eur")
 
 
 def read_touchpoints(spark: SparkSession, target: str) -> DataFrame:
-    return spark.read.parquet(target).select(*TOUCH_COLUMNS)
+    empty = _staged_touches(spark.createDataFrame([], RAW_SCHEMAS["marketing_touchpoints"]))
+    return spark.read.schema(empty.schema).parquet(target).select(*TOUCH_COLUMNS)
