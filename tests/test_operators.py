@@ -235,6 +235,10 @@ def test_rank_within_hot_key_matches_row_number(spark):
     df = spark.createDataFrame(rows, "k string, t date, id string")
     want = df.withColumn("r", F.row_number().over(Window.partitionBy("k").orderBy("t", "id")))
     assert sorted(rank_within(df, ["k"], ["t", "id"], "r").collect(), key=str) == sorted(want.collect(), key=str)
+    totals = want.select("*", F.count(F.lit(1)).over(Window.partitionBy("k")).alias("n"),
+                         F.min("id").over(Window.partitionBy("k")).alias("low"))
+    found = rank_within(df, ["k"], ["t", "id"], "r", size="n", lowest={"low": F.col("id")}).select(*totals.columns)
+    assert sorted(found.collect(), key=str) == sorted(totals.collect(), key=str)
 
 
 def test_residual_outliers_use_the_sample_deviation(spark):
