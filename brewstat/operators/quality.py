@@ -142,13 +142,17 @@ INGEST_PARENTS = {
 
 
 def classify_rows(df: DataFrame, name: str, table: Callable[[str], DataFrame]) -> DataFrame:
-    """Distinct rows of a raw table with ``failed_rule`` (NULL when the row is kept)."""
-    rows = df.distinct()
+    """Distinct rows of a raw table with ``failed_rule`` (NULL when the row is kept).
+
+    Rows without a parent id are looked up by a key of their own, which no parent has, so
+    that they don't all meet in one task.
+    """
+    rows = df.distinct().withColumn("_own", F.concat(F.lit("#"), F.xxhash64(*df.columns).cast("string")))
     reasons = [F.when(F.col(c).isNull(), F.lit(f"not_null:{c}")) for c in NEVER_NULL[name]]
     for i, (col, parent, key) in enumerate(INGEST_PARENTS.get(name, ())):
         flag = f"_has_parent_{i}"
-        keys = table(parent).select(F.col(key).alias(col)).distinct().withColumn(flag, F.lit(True))
-        rows = rows.join(keys, col, "left")
+        keys = table(parent).select(F.col(key).alias("_key")).distinct().withColumn(flag, F.lit(True))
+        rows = rows.withColumn("_id", F.coalesce(col, "_own")).join(keys, F.col("_id") == F.col("_key"), "left").drop("_id", "_key")
         reasons.append(F.when(F.col(col).isNotNull() & F.col(flag).isNull(), F.lit(f"relationship:{col}")))
     failed = F.coalesce(*reasons) if reasons else F.lit(None).cast("string")
     return rows.withColumn("failed_rule", failed).select(*df.columns, "failed_rule")

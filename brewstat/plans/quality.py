@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from brewstat.operators import quality as q
 from brewstat.sources.raw import RAW_TABLES, RawSource
-from brewstat.session import scratch_dir
+from brewstat.session import materialize, scratch_dir
 
 
 def raw_quality_report(spark: SparkSession, root: str) -> DataFrame:
@@ -34,6 +34,7 @@ def ingest(spark: SparkSession, root: str, target: str) -> DataFrame:
         for c in df.columns:
             if dict(df.dtypes)[c] == "timestamp_ntz" and name != "marketing_touchpoints":
                 classified = classified.withColumn(c, F.to_date(c))
+        classified = materialize(classified, f"checked-{name}")  # read three times below
         classified.where(F.col("failed_rule").isNull()).drop("failed_rule").write.mode("overwrite").parquet(
             f"{target}/{name}")
         classified.where(F.col("failed_rule").isNotNull()).write.mode("overwrite").parquet(

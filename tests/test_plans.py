@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import re
 
 import pytest
@@ -53,3 +54,37 @@ def test_rows_of_a_person_are_spread_over_days(spark, query):
 def test_transitions_need_no_window_per_person(spark):
     plan = executed(attribution.markov_transitions(spark, data_root("sf0.01")))
     assert "windowspecdefinition(customer_key" not in plan
+
+
+def test_touches_are_shuffled_once_for_their_rank_and_credit(spark):
+    from brewstat.operators import marts as ops
+    from brewstat.plans.workspace import Workspace
+
+    ws = Workspace.of(spark, data_root("sf0.01"))
+    touches = ws.person_touches
+    plan = executed(ops.marketing_attribution(touches, ops.shared_claim_weights(touches)))
+    moved = [line for line in plan.splitlines() if "Exchange hashpartitioning(" in line]
+    assert sum("hashpartitioning(_key" in line and "_day" in line for line in moved) <= 3
+    assert not any("hashpartitioning(customer_key#" in line and "_date" not in line for line in moved)
+
+
+def test_rows_without_a_parent_id_are_spread(spark):
+    from pyspark.sql import functions as F
+
+    from brewstat.operators.quality import classify_rows
+    from brewstat.sources.raw import RAW_SCHEMAS
+
+    day = dt.datetime(2025, 1, 1)  # made-up orders, none with a customer
+    tables = {"shop_orders": [(f"o{i}", None, day, "web", None) for i in range(200)], "customers": [], "stores": []}
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        rows = classify_rows(spark.createDataFrame(tables["shop_orders"], RAW_SCHEMAS["shop_orders"]), "shop_orders",
+                             lambda name: spark.createDataFrame(tables[name], RAW_SCHEMAS[name]))
+        found = rows.groupBy(F.spark_partition_id()).agg(F.count("order_id"), F.count("failed_rule")).collect()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert len(found) > 1 and sum(r[1] for r in found) == 200 and sum(r[2] for r in found) == 0
