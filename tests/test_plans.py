@@ -88,3 +88,11 @@ def test_rows_without_a_parent_id_are_spread(spark):
         for k, v in before.items():
             spark.conf.set(k, v)
     assert len(found) > 1 and sum(r[1] for r in found) == 200 and sum(r[2] for r in found) == 0
+
+
+def test_subscription_attributes_stay_out_of_the_timeline_window(spark):
+    from brewstat.plans.workspace import Workspace
+
+    plan = executed(Workspace(spark, data_root("sf0.01"), materialize=False).timeline)
+    windows = [line for line in plan.splitlines() if "Window [" in line and "_plan_state" in line]
+    assert windows and not any("max(tier" in line or "max(customer_key" in line for line in windows)
