@@ -96,3 +96,15 @@ def test_subscription_attributes_stay_out_of_the_timeline_window(spark):
     plan = executed(Workspace(spark, data_root("sf0.01"), materialize=False).timeline)
     windows = [line for line in plan.splitlines() if "Window [" in line and "_plan_state" in line]
     assert windows and not any("max(tier" in line or "max(customer_key" in line for line in windows)
+
+
+def test_partitions_follow_the_rows_of_the_feeds(spark, monkeypatch):
+    from brewstat.plans import workspace
+
+    monkeypatch.setattr(workspace, "ROWS_PER_TASK", 1000)
+    ws = workspace.Workspace(spark, data_root("sf0.01"), materialize=False)
+    assert ws.tasks > spark.sparkContext.defaultParallelism
+    for table, keys in ((ws.timeline, ["subscription_id"]), (ws.revenue, ["subscription_id", "revenue_month"]),
+                        (ws.payments, ["payment_id"])):
+        by = ", ".join(rf"{key}#\d+" for key in keys)
+        assert re.search(rf"Exchange hashpartitioning\({by}, {ws.tasks}\), REPARTITION_BY_NUM", executed(table))
