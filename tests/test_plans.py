@@ -105,6 +105,6 @@ def test_partitions_follow_the_rows_of_the_feeds(spark, monkeypatch):
     ws = workspace.Workspace(spark, data_root("sf0.01"), materialize=False)
     assert ws.tasks > spark.sparkContext.defaultParallelism
     for table, keys in ((ws.timeline, ["subscription_id"]), (ws.revenue, ["subscription_id", "revenue_month"]),
-                        (ws.payments, ["payment_id"])):
+                        (ws.customer_dim, ["customer_id"]), (ws.payments, ["payment_id"])):
         by = ", ".join(rf"{key}#\d+" for key in keys)
         assert re.search(rf"Exchange hashpartitioning\({by}, {ws.tasks}\), REPARTITION_BY_NUM", executed(table))
