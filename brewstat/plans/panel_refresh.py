@@ -21,7 +21,7 @@ from brewstat.operators import identity as identity_ops
 from brewstat.operators import staging
 from brewstat.operators import subscriptions as subs_ops
 from brewstat.plans.workspace import Workspace
-from brewstat.session import materialize, scratch_dir
+from brewstat.session import dealt, materialize, scratch_dir
 from brewstat.sources.marts import merge_months, read_months, write_mart
 from brewstat.sources.raw import RawSource
 from brewstat.sources.releases import publish, published_release, read_published, write_release
@@ -45,12 +45,12 @@ def rows_in(raw: RawSource, feed: str, files: DataFrame) -> DataFrame:
     return rows.select("*", F.col("_metadata.file_path").alias("_file")).join(names, "_file", "left_semi").select(*rows.columns)
 
 
-def _timeline(feeds: dict[str, DataFrame], people: DataFrame, horizon: DataFrame) -> DataFrame:
+def _timeline(feeds: dict[str, DataFrame], people: DataFrame, horizon: DataFrame, tasks: int | None = None) -> DataFrame:
     carry = (*subs_ops.SUBSCRIPTION_ATTRIBUTES, "customer_key", "acquisition_channel")
     subscriptions = staging.stage_subscriptions(feeds["subscriptions"]).join(people, "customer_id", "left")
     return materialize(subs_ops.subscription_timeline(
         subscriptions, staging.stage_subscription_events(feeds["subscription_events"]),
-        staging.stage_payments(feeds["payments"]), horizon, carry), "timeline")
+        staging.stage_payments(dealt(feeds["payments"], tasks, "payment_id")), horizon, carry, tasks), "timeline")
 
 
 def changed_subscriptions(raw: RawSource, seen: DataFrame, files: DataFrame, grew: bool) -> DataFrame:
@@ -98,7 +98,8 @@ def refresh_panel(spark: SparkSession, root: str, path: str, from_month: str) ->
         changed = changed_subscriptions(raw, seen["files"], files, grew)
         feeds = {feed: rows.join(changed, "subscription_id", "left_semi") for feed, rows in feeds.items()}
     people = read_published(spark, f"{path}/people")
-    timeline = _timeline(feeds, people, horizon)
+    tasks = ws.tasks if rebuild else None
+    timeline = _timeline(feeds, people, horizon, tasks)
     charges = subs_ops.charges_with_plan(timeline)
     counts = subs_ops.price_counts(charges)
     if not rebuild:
@@ -109,8 +110,9 @@ def refresh_panel(spark: SparkSession, root: str, path: str, from_month: str) ->
     counts = materialize(counts, "counts")
     prices = subs_ops.median_prices(counts)
     rows = subs_ops.subscriptions_monthly(
-        subs_ops.monthly_state(timeline), prices, staging.stage_payments(feeds["payments"]),
-        subs_ops.amortize_revenue(charges), staging.stage_shipments(feeds["shipments"])).select(*subs_ops.PANEL_COLUMNS)
+        subs_ops.monthly_state(timeline), prices, charges.withColumnRenamed("month_start", "payment_month"),
+        subs_ops.amortize_revenue(charges, tasks), staging.stage_shipments(feeds["shipments"]), tasks).select(
+        *subs_ops.PANEL_COLUMNS)
     if not rebuild:
         kept = read_months(spark, panel).where(F.col("month_start") >= F.to_date(F.lit(from_month)))
         rows = rows.unionByName(subs_ops.repriced(kept.join(changed, "subscription_id", "left_anti"), prices))
