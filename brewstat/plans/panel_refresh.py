@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from brewstat.operators import identity as identity_ops
 from brewstat.operators import staging
 from brewstat.operators import subscriptions as subs_ops
-from brewstat.plans.workspace import Workspace
+from brewstat.plans.workspace import Workspace, tasks_for
 from brewstat.session import dealt, materialize, scratch_dir
 from brewstat.sources.marts import merge_months, read_months, write_mart
 from brewstat.sources.raw import RawSource
@@ -98,7 +98,7 @@ def refresh_panel(spark: SparkSession, root: str, path: str, from_month: str) ->
         changed = changed_subscriptions(raw, seen["files"], files, grew)
         feeds = {feed: rows.join(changed, "subscription_id", "left_semi") for feed, rows in feeds.items()}
     people = read_published(spark, f"{path}/people")
-    tasks = ws.tasks if rebuild else None
+    tasks = tasks_for(spark, raw.payments, raw.shipments) if rebuild else None
     timeline = _timeline(feeds, people, horizon, tasks)
     charges = subs_ops.charges_with_plan(timeline)
     counts = subs_ops.price_counts(charges)
