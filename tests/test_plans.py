@@ -104,7 +104,20 @@ def test_partitions_follow_the_rows_of_the_feeds(spark, monkeypatch):
     monkeypatch.setattr(workspace, "ROWS_PER_TASK", 1000)
     ws = workspace.Workspace(spark, data_root("sf0.01"), materialize=False)
     assert ws.tasks > spark.sparkContext.defaultParallelism
-    for table, keys in ((ws.timeline, ["subscription_id"]), (ws.revenue, ["subscription_id", "revenue_month"]),
+    for table, keys in ((ws.timeline, ["subscription_id"]), (ws.revenue, ["subscription_id"]),
                         (ws.customer_dim, ["customer_id"]), (ws.payments, ["payment_id"])):
         by = ", ".join(rf"{key}#\d+" for key in keys)
         assert re.search(rf"Exchange hashpartitioning\({by}, {ws.tasks}\), REPARTITION_BY_NUM", executed(table))
+
+
+def test_panel_sources_are_shuffled_once_and_before_charges_are_spread(spark, monkeypatch):
+    from brewstat.plans import workspace
+
+    monkeypatch.setattr(workspace, "ROWS_PER_TASK", 1000)
+    built = workspace.Workspace(spark, data_root("sf0.01"))
+    ws = workspace.Workspace(spark, data_root("sf0.01"), materialize=False)
+    ws.timeline = built.timeline
+    moved = [line for line in executed(ws.panel).splitlines() if f", {ws.tasks})" in line and "Exchange hashpartitioning(" in line]
+    assert moved and all(re.search(r"hashpartitioning\((subscription_id|payment_id)#\d+, \d+\)", line) for line in moved)
+    assert "Exchange hashpartitioning(subscription_id#" in executed(ws.revenue).split("Generate")[1]
+    assert not any("month_start" in spec for spec in re.findall(r"Exchange hashpartitioning\((.*?)\)", executed(ws.panel)))
