@@ -121,3 +121,28 @@ def test_panel_sources_are_shuffled_once_and_before_charges_are_spread(spark, mo
     assert moved and all(re.search(r"hashpartitioning\((subscription_id|payment_id)#\d+, \d+\)", line) for line in moved)
     assert "Exchange hashpartitioning(subscription_id#" in executed(ws.revenue).split("Generate")[1]
     assert not any("month_start" in spec for spec in re.findall(r"Exchange hashpartitioning\((.*?)\)", executed(ws.panel)))
+
+
+def test_order_lines_are_shuffled_once_for_their_facts(spark):
+    from brewstat.plans.workspace import Workspace
+
+    plan = executed(Workspace(spark, data_root("sf0.01")).shop_facts)
+    moved = [line for line in plan.splitlines() if "Exchange hashpartitioning(" in line and "order_id#" in line]
+    assert 1 <= len(moved) <= 2  # the lines, and their orders unless those are broadcast
+
+
+def test_rows_without_a_customer_are_not_shuffled_for_their_person(spark):
+    from brewstat.operators.marts import with_person
+
+    rows = spark.createDataFrame([("t1", "c1"), ("t2", None), ("t3", "c9")], "touchpoint_id string, customer_id string")
+    identity = spark.createDataFrame([("c1", "p1")], "customer_id string, customer_key string")
+    found = with_person(rows, identity)
+    assert {(r.touchpoint_id, r.customer_key) for r in found.collect()} == {("t1", "p1"), ("t2", None), ("t3", None)}
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        plan = executed(with_person(rows, identity))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    shuffled = re.findall(r"Exchange [^\n]*\n([^\n]*)", plan)
+    assert len(shuffled) == 2 and all("isnotnull(customer_id#" in below for below in shuffled)
