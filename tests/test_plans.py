@@ -146,3 +146,22 @@ def test_rows_without_a_customer_are_not_shuffled_for_their_person(spark):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     shuffled = re.findall(r"Exchange [^\n]*\n([^\n]*)", plan)
     assert len(shuffled) == 2 and all("isnotnull(customer_id#" in below for below in shuffled)
+
+
+def test_marts_are_not_shuffled_to_meet_their_few_broken_keys(spark):
+    from pyspark.sql import functions as F
+
+    from brewstat.operators.mart_rules import MartRules, broken_rows
+
+    mart = spark.range(20_000).union(spark.range(1)).select("id", (F.col("id") % 100).alias("who"))
+    people = spark.range(99).select(F.col("id").alias("who"))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "50000")
+        found = broken_rows(mart, MartRules(["id"], known={"person": ("who", "people", "who", True)}), {"people": people}.get)
+        plan = executed(found)
+        rules = found.select(F.explode("broken").alias("rule")).groupBy("rule").count().collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "Exchange hashpartitioning(" not in plan
+    assert {r["rule"]: r["count"] for r in rules} == {"key": 2, "person": 200}
