@@ -165,3 +165,10 @@ def test_marts_are_not_shuffled_to_meet_their_few_broken_keys(spark):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     assert "Exchange hashpartitioning(" not in plan
     assert {r["rule"]: r["count"] for r in rules} == {"key": 2, "person": 200}
+
+
+def test_charges_are_summed_per_subscription_before_persons_are_looked_up(spark):
+    from brewstat.plans.workspace import Workspace
+
+    plan = executed(Workspace(spark, data_root("sf0.01"), materialize=False).customer_dim)
+    assert re.search(r"HashAggregate\(keys=\[subscription_id#\d+\], functions=\[sum\(", plan)
