@@ -172,3 +172,14 @@ def test_charges_are_summed_per_subscription_before_persons_are_looked_up(spark)
 
     plan = executed(Workspace(spark, data_root("sf0.01"), materialize=False).customer_dim)
     assert re.search(r"HashAggregate\(keys=\[subscription_id#\d+\], functions=\[sum\(", plan)
+
+
+def test_timeline_sources_meet_without_a_second_shuffle(spark, monkeypatch):
+    from brewstat.plans import workspace
+
+    monkeypatch.setattr(workspace, "ROWS_PER_TASK", 1000)
+    plan = executed(workspace.Workspace(spark, data_root("sf0.01"), materialize=False).timeline)
+    between = plan[plan.index("Window ["):plan.index("Union")]
+    assert "Exchange" not in between
+    months = plan[plan.index("Generate explode(sequence("):]
+    assert re.match(r"[^\n]*\n(?:[^\n]*(?:Project|Filter)[^\n]*\n)*[^\n]*Exchange hashpartitioning\(subscription_id#", months)
